@@ -44,11 +44,12 @@ def is_file_path(path: ColumnOrName) -> Column:
 def escape_path(name: ColumnOrName) -> Column:
     """Any text as an ASCII path that file systems accept and Spark's readers do not hide.
 
-    The text is URL-encoded, which frees three characters as marks:
+    The text is URL-encoded, which frees four characters as marks:
 
     * ``!/`` breaks a segment that is too long, counting from its end so that the ending stays.
     * ``@`` closes a repeat of the start of a broken segment, so that name patterns still match.
-    * ``~`` shields empty and hidden names, and ends folders so that no file has a folder's name.
+    * ``~`` ends every folder, so that no file has a folder's name.
+    * ``^`` shields a name that would be empty or hidden.
     """
 
     def shorten(segment: Column) -> Column:
@@ -59,12 +60,12 @@ def escape_path(name: ColumnOrName) -> Column:
 
     encoded = F.transform(F.split(name, "/"), lambda segment: F.url_encode(segment))
     path = F.array_join(F.transform(encoded, shorten), "~/")
-    return F.regexp_replace(path, r"(?<![^/])(?=[_.]|\z)|(?<=\._COPYING_)\z", "~")
+    return F.regexp_replace(path, r"(?<![^/])(?=[_.]|\z)|(?<=\._COPYING_)\z", "^")
 
 
 def unescape_path(path: ColumnOrName) -> Column:
     """The text that :func:`escape_path` was given."""
-    return F.url_decode(F.regexp_replace(path, "~|!/(?:[^/@]*@)?", ""))
+    return F.url_decode(F.regexp_replace(path, "[~^]|!/(?:[^/@]*@)?", ""))
 
 
 def uri_path(uri: ColumnOrName) -> Column:
