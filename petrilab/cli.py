@@ -11,6 +11,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from petrilab.jobs import DATASET_JOBS, FILE_JOBS, STREAMING_JOBS
@@ -37,6 +38,8 @@ _ARGUMENT_TYPES = {
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
+    if getattr(options, "save_as", None) and not options.output:
+        parser.error("--save-as needs --output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("petrilab").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"petrilab {options.name}").getOrCreate()
@@ -47,8 +50,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             repeat(lambda: _run_batch(spark, options), options.every)
         else:
             _run_batch(spark, options)
-    except UnknownDatasetError as error:
-        parser.exit(1, f"petrilab: {error}\n")
+    except (UnknownDatasetError, AnalysisException) as error:
+        parser.exit(1, f"petrilab: {str(error).strip().splitlines()[0]}\n")
 
 
 def repeat(run: Callable[[], None], seconds: float) -> None:
@@ -65,8 +68,8 @@ def repeat(run: Callable[[], None], seconds: float) -> None:
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
     result: DataFrame = options.job(**_arguments(spark, options))
     if options.save_as:
-        result = Collection(spark, options.output or ".").publish(options.save_as, result)
-    result.show(options.show)
+        result = Collection(spark, options.output).publish(options.save_as, result)
+    result.show(options.show, truncate=40)
 
 
 def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
@@ -103,4 +106,6 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(parameter.name, **reading)
     else:
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+        command.add_argument(
+            flag, default=parameter.default, help="default: %(default)s", **reading
+        )

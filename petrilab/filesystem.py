@@ -1,18 +1,29 @@
-"""Small metadata operations on any file system that the Spark session can reach."""
+"""Direct access to shared storage: through Hadoop beside the session, through Arrow in tasks."""
 
 from __future__ import annotations
 
+import copy
+import string
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Hadoop's names for the schemes that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class Location:
     """A file or folder given by a Hadoop address, such as ``/mnt/lab`` or ``s3a://lab/data``."""
 
     def __init__(self, spark: SparkSession, address: str):
-        self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(address))
+        self._jvm = spark._jvm
+        path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(address))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
 
@@ -20,11 +31,11 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return self._moved_to(self._path.suffix(f"/{name}"))
 
     @property
     def parent(self) -> Location:
-        return Location(self._spark, self._path.getParent().toString())
+        return self._moved_to(self._path.getParent())
 
     @property
     def uri(self) -> str:
@@ -75,3 +86,31 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was created by another writer")
+
+    def _moved_to(self, path: JavaObject) -> Location:
+        other = copy.copy(self)
+        other._path = path
+        return other
+
+
+def arrow_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind a URI, for use inside a task."""
+    scheme, _, rest = uri.partition(":")
+    ascii_rest = quote(rest, safe=string.punctuation)
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{ascii_rest}")
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list folders in two tasks per core, unless the session says otherwise.
+
+    By default Spark starts a task for each folder, which costs far more than listing it.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

@@ -24,6 +24,7 @@ from petrilab.functions.expressions import ColumnOrName, bind
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
 

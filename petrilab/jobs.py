@@ -52,6 +52,7 @@ DATASET_JOBS = _by_name(
     curves.state_outbreak_facets,
     feed.approx_positivity_breaks,
     feed.approx_reporting_sites,
+    feed.case_reporting_delays,
     feed.feed_rolling_mean,
     feed.feed_running_totals,
     forecasts.forecast_backtest,
@@ -59,6 +60,7 @@ DATASET_JOBS = _by_name(
     forecasts.site_fitted_smoothing,
     forecasts.site_trend_lines,
     locations.case_location_clusters,
+    locations.case_location_counties,
     locations.case_location_hexbins,
     questions.ask,
     questions.sql_case_rollup,
@@ -69,6 +71,7 @@ DATASET_JOBS = _by_name(
     upstream.update_from_upstream,
     charts.car_model_palette_index,
     charts.car_scatter_chart,
+    charts.crash_box_plots,
     charts.crash_mean_intervals,
     charts.crash_ranked_bars,
     charts.crash_rates_sorted,
@@ -76,6 +79,7 @@ DATASET_JOBS = _by_name(
     charts.nation_seven_day_events,
     charts.walk_facet_panels,
     maps.county_case_choropleth,
+    maps.downloaded_map_viewports,
     maps.latest_rate_per_region,
     maps.unemployment_case_scatter,
     maps.unemployment_map_frames,
@@ -85,6 +89,7 @@ DATASET_JOBS = _by_name(
     cars.mpg_ridge_cross_validation,
     cars.origin_logistic_classifier,
     cars.origin_random_forest,
+    cars.origin_roc_curves,
     cars.seeded_random_columns,
     vectors.approx_nearest_vectors,
     vectors.nearest_vectors_to_probes,
@@ -96,6 +101,7 @@ FILE_JOBS = _by_name(
     corpus.ingest_corpus,
     corpus.learn_corpus_vectors,
     corpus.unpack_corpus,
+    maintenance.add_files,
     maintenance.load_buckets,
     readers.find_files,
     readers.read_csv_reports,

@@ -23,7 +23,7 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 
 def holdout_split(row_id: str, label: str, test_every: int = 5) -> Column:
-    """``unlabelled`` without a label, else ``test`` for one id in ``test_every``, else ``train``."""
+    """``unlabelled`` without a label, ``test`` for one id in ``test_every``, else ``train``."""
     is_test = F.col(row_id) % test_every == 0
     return F.when(F.col(label).isNull(), UNLABELLED).when(is_test, TEST).otherwise(TRAIN)
 
@@ -92,5 +92,7 @@ def _fit(
     indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(labelled)
     if not indexer.labels:
         return None
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_label", labels=indexer.labels
+    )
     return Pipeline(stages=[*stages, naming]).fit(indexer.transform(labelled))

@@ -1,14 +1,24 @@
-"""Judging predicted labels against true ones. Rows that lack either label are left out."""
+"""Judging and tuning classifiers."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.param import Param
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petrilab.functions.draws import seeded_int
 from petrilab.functions.numbers import total
+from petrilab.operators.ordering import running_totals
+from petrilab.operators.partitioning import salted_join
+from petrilab.workspace import materialize
 
 
 def confusion_counts(rows: DataFrame, truth: str, prediction: str) -> DataFrame:
-    """The number of rows ``n`` for each pair of ``true_label`` and ``predicted_label``."""
-    pairs = rows.select(F.col(truth).alias("true_label"), F.col(prediction).alias("predicted_label"))
+    """The number of rows ``n`` for each non-null ``true_label`` and ``predicted_label``."""
+    pairs = rows.select(
+        F.col(truth).alias("true_label"), F.col(prediction).alias("predicted_label")
+    )
     return pairs.dropna().groupBy("true_label", "predicted_label").agg(F.count("*").alias("n"))
 
 
@@ -42,3 +52,48 @@ def classification_report(confusion: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def roc_curves(rows: DataFrame, label: str, score: str, is_positive: Column) -> DataFrame:
+    """Each label's exact ROC curve: one point for every different score, its ``threshold``.
+
+    The rates are those of calling positive all rows that reach the threshold. A rate is null if
+    the label has no positive, or no negative, rows at all.
+    """
+    counts = materialize(
+        rows.groupBy(label, F.col(score).alias("threshold")).agg(
+            F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+        )
+    )
+    sizes = counts.groupBy(label).agg(F.sum("positives").alias("p"), F.sum("negatives").alias("n"))
+    called = {"tp": "positives", "fp": "negatives"}
+    points = running_totals(counts, called, [F.desc("threshold")], by=[label])
+    key_counts = counts.groupBy(label).count()
+    return salted_join(points, sizes, [label], "threshold", key_counts=key_counts).select(
+        label,
+        "threshold",
+        F.try_divide("fp", "n").alias("false_positive_rate"),
+        F.try_divide("tp", "p").alias("true_positive_rate"),
+    )
+
+
+def cross_validate(
+    rows: DataFrame,
+    row_id: str,
+    estimator: Estimator,
+    grid: list[dict[Param, object]],
+    evaluator: Evaluator,
+    folds: int = 5,
+    seed: int = 0,
+) -> CrossValidatorModel:
+    """Tune any MLlib estimator on folds that depend on the rows' ids and not on their order."""
+    folded = rows.withColumn("fold", seeded_int(row_id, low=0, high=folds, seed=seed))
+    validator = CrossValidator(
+        estimator=estimator,
+        estimatorParamMaps=grid,
+        evaluator=evaluator,
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=len(grid),
+    )
+    return validator.fit(folded)

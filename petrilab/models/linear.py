@@ -62,9 +62,8 @@ def cross_validate_ridge(
         for penalty in penalties:
             model = _solve(training, features, penalty)
             fitted.append((fold, penalty, model.intercept, list(model.coefficients.values())))
-    models = small_table(
-        rows.sparkSession, fitted, "fold int, penalty double, intercept double, weights array<double>"
-    )
+    schema = "fold int, penalty double, intercept double, weights array<double>"
+    models = small_table(rows.sparkSession, fitted, schema)
 
     terms = (F.col("weights")[i] * F.col(name) for i, name in enumerate(features))
     error = sum(terms, F.col("intercept")) - F.col(label)
@@ -81,7 +80,9 @@ def cross_validate_ridge(
         .agg(by_fold_order.alias("fold_rmse"))
         .agg(F.sort_array(F.collect_list(score)).alias("ranking"))
         .select(F.posexplode("ranking"))
-        .select("col.penalty", "col.fold_rmse", "col.mean_rmse", (F.col("pos") == 0).alias("is_best"))
+        .select(
+            "col.penalty", "col.fold_rmse", "col.mean_rmse", (F.col("pos") == 0).alias("is_best")
+        )
     )
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from petrilab.functions.numbers import is_finite
 
+_ROWS_FOR_ORIGIN = 101
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -61,25 +63,32 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
 def moments_by_fold(
     rows: DataFrame, columns: Sequence[str], fold_key: Column, folds: int
 ) -> dict[int, Moments]:
-    """The moments of the complete rows of each occupied fold, ``fold_key`` modulo ``folds``."""
+    """The moments of the complete rows of each occupied fold, ``fold_key`` modulo ``folds``.
+
+    Plain means of products stay within Spark's generated code, which a few dozen covariance
+    aggregates do not. The values are first shifted to near zero, so no digits are lost by it.
+    """
+    rows = complete_rows(rows, columns)
+    typical = rows.select(*columns).head(_ROWS_FOR_ORIGIN)
+    if not typical:
+        return {}
+    origin = np.median(np.array(typical, float), axis=0)
     values = [F.col(name).cast("double") for name in columns]
+    shifted = [value - centre for value, centre in zip(values, origin.tolist())]
     upper = np.triu_indices(len(columns))
-    summary = (
-        complete_rows(rows, columns)
-        .groupBy(F.pmod(fold_key, folds).alias("fold"))
-        .agg(
-            F.count("*").alias("n"),
-            F.array(*map(F.avg, values)).alias("mean"),
-            F.array(*[F.covar_pop(values[i], values[j]) for i, j in zip(*upper)]).alias("upper"),
-            F.array(*map(F.min, values)).alias("low"),
-            F.array(*map(F.max, values)).alias("high"),
-        )
+    summary = rows.groupBy(F.pmod(fold_key, folds).alias("fold")).agg(
+        F.count("*").alias("n"),
+        F.array(*map(F.sum, shifted)).alias("sums"),
+        F.array(*[F.sum(shifted[i] * shifted[j]) for i, j in zip(*upper)]).alias("products"),
+        F.array(*map(F.min, values)).alias("low"),
+        F.array(*map(F.max, values)).alias("high"),
     )
 
     def assemble(fold: Row) -> Moments:
-        covariance = np.zeros((len(columns), len(columns)))
-        covariance[upper] = covariance.T[upper] = fold.upper
-        mean, low, high = map(np.array, (fold.mean, fold.low, fold.high))
-        return Moments(fold.n, mean, covariance, low, high)
+        products = np.zeros((len(columns), len(columns)))
+        products[upper] = products.T[upper] = fold.products
+        offset = np.array(fold.sums) / fold.n
+        covariance = products / fold.n - np.outer(offset, offset)
+        return Moments(fold.n, origin + offset, covariance, np.array(fold.low), np.array(fold.high))
 
     return {fold.fold: assemble(fold) for fold in summary.collect()}

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from petrilab.filesystem import arrow_filesystem
 from petrilab.sources.fetch import read_bytes
-from petrilab.sources.files import arrow_filesystem
 
 BatchModel = Callable[[np.ndarray], dict[str, np.ndarray]]
 

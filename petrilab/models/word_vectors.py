@@ -87,7 +87,9 @@ class WordVectors:
         if self.model is None:
             averaged = documents.withColumn("vector", F.array_repeat(F.lit(0.0), self.dimensions))
         else:
-            averaged = self.model.transform(documents).withColumn("vector", vector_to_array("vector"))
+            averaged = self.model.transform(documents).withColumn(
+                "vector", vector_to_array("vector")
+            )
         known = salted_join(
             documents.select(document_id, F.explode("words").alias("word")),
             self.vocabulary.select("word"),

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -90,17 +92,25 @@ def map_groups(
     result_schema = _parsed(result_schema)
     arrow_schema = to_arrow_schema(result_schema)
 
-    def apply(group: pa.Table) -> pa.Table:
-        result = function(group.drop_columns(by).to_pandas(use_threads=False))
-        if isinstance(result, pd.DataFrame):
-            table = pa.Table.from_pandas(result, arrow_schema, preserve_index=False)
-        else:
-            table = pa.Table.from_pylist(list(result), arrow_schema)
-        keys = [pa.repeat(group.column(key)[0], len(table)) for key in by]
-        return pa.Table.from_arrays(keys + table.columns, by + arrow_schema.names)
-
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            starts = np.flatnonzero(table["_starts_group"].to_numpy())
+            frame = table.drop_columns([*by, "_starts_group"]).to_pandas(use_threads=False)
+            sources, records = [], []
+            for start, stop in zip(starts, [*starts[1:], len(table)]):
+                result = function(frame.iloc[start:stop].reset_index(drop=True))
+                records.extend(_records(result) if isinstance(result, pd.DataFrame) else result)
+                sources.extend([start] * (len(records) - len(sources)))
+            keys = table.select(by).take(pa.array(sources, pa.int64()))
+            results = pa.Table.from_pylist(records, arrow_schema)
+            yield from pa.table(
+                keys.columns + results.columns, by + arrow_schema.names
+            ).to_batches()
+
+    # Many groups share one Arrow batch; a stream per group costs more than most functions do.
+    starts_group = F.row_number().over(Window.partitionBy(*by).orderBy(*by)) == 1
     schema = StructType([*rows.select(*by).schema, *result_schema])
-    return rows.groupBy(*by).applyInArrow(apply, schema)
+    return rows.withColumn("_starts_group", starts_group).mapInArrow(apply, schema)
 
 
 def estimated_bytes(row: tuple) -> int:
@@ -108,5 +118,22 @@ def estimated_bytes(row: tuple) -> int:
     return _ROW_OVERHEAD_BYTES + sum(len(value) for value in row if isinstance(value, bytes | str))
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches of rows that are sorted by group anew, so that no group spans two."""
+    pending = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["_starts_group"].to_numpy(zero_copy_only=False))
+        if len(starts) and (pending or starts[-1]):
+            yield pa.Table.from_batches([*pending, batch.slice(0, starts[-1])])
+            pending, batch = [], batch.slice(starts[-1])
+        pending.append(batch)
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _records(frame: pd.DataFrame) -> list[dict]:
+    return pa.Table.from_pandas(frame, preserve_index=False, nthreads=1).to_pylist()
+
+
 def _parsed(data_type: DataType | str) -> DataType:
     return DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type

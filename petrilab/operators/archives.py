@@ -1,5 +1,8 @@
 """Unpacking gzip tar archives and gzip text that lie in a binary ``content`` column.
 
+A row without content may instead give the ``address`` of a file in shared storage, which is then
+streamed. That lifts Spark's limit of 2 GiB for a value.
+
 Gzip proves a stream whole only at its very end, so every input is read through before its first
 row is given out: a damaged file never leaves partial rows behind. Nothing is written to disk.
 """
@@ -9,20 +12,26 @@ import io
 import tarfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petrilab.filesystem import arrow_filesystem
 from petrilab.functions.text import BYTE_ORDER_MARK
 from petrilab.operators.apply import estimated_bytes, expand_documents, map_documents
 
 # Output up to this size is kept from the checking pass; anything larger is unpacked again.
 KEPT_BYTES = 64 * 2**20
+MAX_VALUE_BYTES = 2**31 - 2**25
 
 _CHUNK_BYTES = 2**20
-_DAMAGE = (OSError, EOFError, ValueError, zlib.error, tarfile.TarError)
+# A failure of the storage itself is no damage: it fails the task, which Spark then retries.
+_DAMAGE = (gzip.BadGzipFile, EOFError, ValueError, zlib.error, tarfile.TarError)
 _ENTRY_SCHEMA = "member_index int, member_name string, kind string, content binary, problem string"
+_Source = dict[str, bytes | str | None]
 
 
 class _Entry(NamedTuple):
@@ -41,13 +50,13 @@ def extract_archives(archives: DataFrame, max_members: int | None = None) -> Dat
     damaged archive gives one row with index -1, kind ``damaged`` and the reason in ``problem``.
     """
 
-    def entries(content: bytes) -> Iterable[_Entry]:
+    def entries(source: _Source) -> Iterable[_Entry]:
         try:
-            return _read_through(lambda: _tar_entries(content, max_members))
+            return _read_through(lambda: _tar_entries(source, max_members))
         except _DAMAGE as error:
             return [_Entry(-1, None, "damaged", problem=f"damaged archive: {error}")]
 
-    return expand_documents(archives, "content", entries, _ENTRY_SCHEMA)
+    return expand_documents(_with_source(archives), "source", entries, _ENTRY_SCHEMA)
 
 
 def archive_texts(archives: DataFrame) -> DataFrame:
@@ -57,7 +66,7 @@ def archive_texts(archives: DataFrame) -> DataFrame:
     texts. An archive's texts share one row, so prefer :func:`extract_archives` for large ones.
     """
     outcome = "status string, texts array<string>, problem string"
-    unpacked = map_documents(archives, "content", _decoded_files, outcome)
+    unpacked = map_documents(_with_source(archives), "source", _decoded_files, outcome)
     return unpacked.select("*", "result.*").drop("result")
 
 
@@ -68,16 +77,23 @@ def gzip_lines(files: DataFrame) -> DataFrame:
     become U+FFFD. Concatenated gzip members form one text.
     """
 
-    def chunks(content: bytes) -> Iterable[tuple]:
+    def chunks(source: _Source) -> Iterable[tuple]:
         try:
-            return _read_through(lambda: ((chunk, None) for chunk in _line_chunks(content)))
+            return _read_through(lambda: ((chunk, None) for chunk in _line_chunks(source)))
         except _DAMAGE as error:
             return [(None, f"damaged gzip: {error}")]
 
-    unpacked = expand_documents(files, "content", chunks, "lines string, problem string")
+    unpacked = expand_documents(
+        _with_source(files), "source", chunks, "lines string, problem string"
+    )
     return unpacked.withColumn("line", F.explode_outer(F.split("lines", "\n"))).drop("lines")
 
 
+def _with_source(files: DataFrame) -> DataFrame:
+    given = [name for name in ("content", "address") if name in files.columns]
+    return files.withColumn("source", F.struct(*given)).drop(*given)
+
+
 def _read_through(read: Callable[[], Iterator[tuple]]) -> Iterable[tuple]:
     """The rows of ``read()``, after a complete pass has shown that it does not fail."""
     kept, size = [], 0
@@ -88,21 +104,29 @@ def _read_through(read: Callable[[], Iterator[tuple]]) -> Iterable[tuple]:
     return kept if size <= KEPT_BYTES else read()
 
 
-def _open_gzip(content: bytes) -> gzip.GzipFile:
-    if not content:
-        raise EOFError("the file is empty")
-    return gzip.GzipFile(fileobj=io.BytesIO(content))
+@contextmanager
+def _open_gzip(source: _Source) -> Iterator[gzip.GzipFile]:
+    if source["content"] is None:
+        system, path = arrow_filesystem(source["address"])
+        file = system.open_input_file(path)
+    else:
+        file = pa.BufferReader(source["content"])
+    with file:
+        if file.size() == 0:
+            raise EOFError("the file is empty")
+        buffered = io.BufferedReader(file, min(file.size(), _CHUNK_BYTES))
+        with gzip.GzipFile(fileobj=buffered, mode="rb") as stream:
+            yield stream
 
 
-def _tar_entries(content: bytes, max_members: int | None = None) -> Iterator[_Entry]:
+def _tar_entries(source: _Source, max_members: int | None = None) -> Iterator[_Entry]:
     with (
-        _open_gzip(content) as stream,
+        _open_gzip(source) as stream,
         tarfile.open(fileobj=stream, mode="r:", encoding="utf-8", errors="replace") as archive,
     ):
         for index, member in enumerate(archive):
             if max_members is None or index < max_members:
-                data = archive.extractfile(member).read() if member.isfile() else None
-                yield _Entry(index, member.name.rstrip("/"), _kind(member), data)
+                yield _entry(archive, member, index)
         # tarfile takes an unreadable header for the end of the archive.
         stream.seek(archive.offset)
         if any(stream.read(tarfile.BLOCKSIZE)):
@@ -111,21 +135,26 @@ def _tar_entries(content: bytes, max_members: int | None = None) -> Iterator[_En
             pass
 
 
-def _kind(member: tarfile.TarInfo) -> str:
+def _entry(archive: tarfile.TarFile, member: tarfile.TarInfo, index: int) -> _Entry:
+    name = member.name.rstrip("/")
+    if member.isfile() and member.size > MAX_VALUE_BYTES:
+        return _Entry(index, name, "file", problem="too large for a single value")
     if member.isfile():
-        return "file"
-    if member.isdir():
-        return "directory"
-    return "link" if member.issym() or member.islnk() else "other"
+        return _Entry(index, name, "file", archive.extractfile(member).read())
+    if member.issym() or member.islnk():
+        return _Entry(index, name, "link")
+    return _Entry(index, name, "directory" if member.isdir() else "other")
 
 
-def _decoded_files(content: bytes) -> tuple[str, list[str] | None, str | None]:
+def _decoded_files(source: _Source) -> tuple[str, list[str] | None, str | None]:
     try:
-        files = [entry for entry in _tar_entries(content) if entry.kind == "file"]
+        files = [entry for entry in _tar_entries(source) if entry.kind == "file"]
     except _DAMAGE as error:
         return "damaged", None, f"damaged archive: {error}"
     texts = []
     for file in files:
+        if file.problem:
+            return "damaged", None, f"{file.member_name} is {file.problem}"
         try:
             texts.append(file.content.decode())
         except UnicodeDecodeError:
@@ -133,9 +162,9 @@ def _decoded_files(content: bytes) -> tuple[str, list[str] | None, str | None]:
     return "ok", texts, None
 
 
-def _line_chunks(content: bytes) -> Iterator[str]:
+def _line_chunks(source: _Source) -> Iterator[str]:
     """The text in pieces of whole lines, which are separated but not ended by LF."""
-    with io.TextIOWrapper(_open_gzip(content), encoding="utf-8", errors="replace") as text:
+    with _open_gzip(source) as stream, io.TextIOWrapper(stream, "utf-8", "replace") as text:
         chunk = text.read(_CHUNK_BYTES).removeprefix(BYTE_ORDER_MARK)
         while chunk:
             yield (chunk + text.readline()).removesuffix("\n")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from petrilab.functions.csv_text import INTEGER_PATTERN, csv_fields, csv_records, typed_field
 from petrilab.functions.expressions import once
+from petrilab.functions.geometry import polygons
 from petrilab.functions.json_text import parse_document
 from petrilab.functions.text import decode_utf8, is_utf8
 
@@ -32,7 +33,6 @@ _FEATURE_COLLECTION = """
         geometry: struct<type: string, coordinates: string>
     >>
 """
-_POLYGONS = "array<array<array<array<double>>>>"
 
 
 def json_documents(files: DataFrame, layout: str, strict_strings: bool = True) -> DataFrame:
@@ -72,15 +72,6 @@ def geojson_features(files: DataFrame) -> DataFrame:
     )
 
 
-def polygons(geometry: Column) -> Column:
-    """A geometry's polygons, rings, points and coordinates; null unless it is made of polygons."""
-    coordinates = geometry["coordinates"]
-    nested = F.when(geometry["type"] == "MultiPolygon", coordinates).when(
-        geometry["type"] == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))
-    )
-    return F.from_json(nested, _POLYGONS)
-
-
 def csv_rows(files: DataFrame, schema: str) -> DataFrame:
     """One row per record after each file's header, with its fields typed by position.
 

@@ -77,6 +77,28 @@ def scatter_table(
     )
 
 
+def ranked_bars(rows: DataFrame, row_id: str, category: str, measures: Sequence[str]) -> DataFrame:
+    """One bar per non-null ``category``: ``bar_rank``, ``n_rows`` and each ``mean_<measure>``.
+
+    The bars stand in the order in which their categories first appear when the rows are sorted by
+    the first measure, highest first and missing last. Each category's top row tells that order,
+    so the rows themselves are never sorted.
+    """
+    leading = finite(measures[0])
+    means = {f"mean_{name}": F.avg(finite(name)) for name in measures}
+    bars = (
+        rows.filter(F.col(category).isNotNull())
+        .groupBy(category)
+        .agg(
+            F.min(F.struct(leading.isNull(), -leading, row_id)).alias("_top_row"),
+            F.count("*").alias("n_rows"),
+            *[mean.alias(name) for name, mean in means.items()],
+        )
+    )
+    ranked = number_rows(bars, ["_top_row"], "bar_rank", start=1)
+    return ranked.select(category, F.col("bar_rank").cast("int"), "n_rows", *means)
+
+
 def choropleth(
     features: DataFrame,
     values: DataFrame,

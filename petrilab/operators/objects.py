@@ -69,7 +69,9 @@ def list_objects(objects: DataFrame, listings: Sequence[Listing]) -> DataFrame:
         objects.filter(key.startswith(commonprefix([listing.prefix for listing in listings])))
         .select(*OBJECT_KEY, "size_bytes", F.inline(F.array(*asked)))
         .filter(key.startswith(prefix))
-        .withColumns({"entry_name": F.when(is_folder, folder).otherwise(key), "is_folder": is_folder})
+        .withColumns(
+            {"entry_name": F.when(is_folder, folder).otherwise(key), "is_folder": is_folder}
+        )
         .groupBy("bucket_name", "prefix", "is_recursive", "entry_name", "is_folder")
         .agg(F.max(F.when(~F.col("is_folder"), F.col("size_bytes"))).alias("size_bytes"))
     )

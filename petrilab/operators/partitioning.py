@@ -12,15 +12,23 @@ ROWS_PER_TASK = 500_000
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
+_MIN_SPLIT_BYTES = 4 * 2**20
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work.
 
-    A scan that already has a split for at least every second core is returned as it is, so large
-    inputs are never shuffled.
+    A scan that is large enough to have a split for every second core is returned as it is, so
+    large inputs are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * _scanned_bytes(scan) < cores * _MIN_SPLIT_BYTES else scan
+
+
+def pack(scan: DataFrame) -> DataFrame:
+    """Merge the splits of a scan of many tiny files, without a shuffle, but keep all cores busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(2 * cores, _scanned_bytes(scan) // _MIN_SPLIT_BYTES))
 
 
 def salted_join(
@@ -32,9 +40,9 @@ def salted_join(
     key_counts: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` of any size that has one row per key, without a straggler.
+    """Join ``rows`` to a ``lookup`` of any size that has few rows per key, without a straggler.
 
-    The rows of a hot key are split by a hash of ``spread_by``, and only that key's lookup row is
+    The rows of a hot key are split by a hash of ``spread_by``, and only that key's lookup rows are
     repeated to meet them. Rows with a null key match nothing and are scattered as well. ``how``
     is ``inner`` or ``left``. ``key_counts`` has the keys and their ``count`` in ``rows``; give it
     where it is known, to save a pass.
@@ -59,3 +67,9 @@ def salted_join(
     salted = rows.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_splits")
     repeated = lookup.join(hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_splits")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, as Spark knows it from listing them."""
+    sources = scan._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

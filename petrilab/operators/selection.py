@@ -47,20 +47,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFram
     return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
 
 
-def matching(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose key is among the ``arrivals``.
-
-    Spark broadcasts the arriving keys if it finds them few, so a large table is scanned for a
-    small delivery but not shuffled.
-    """
-    return stored.join(arrivals.select(*keys).distinct(), list(keys), "left_semi")
-
-
-def absent_from(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``arrivals``, one per key, whose key is not ``stored``."""
-    return arrivals.join(matching(stored.select(*keys), arrivals, keys), list(keys), "left_anti")
-
-
 def preview(rows: DataFrame, order_by: Sequence[str], n: int = 25) -> DataFrame:
     """The first ``n`` rows by ascending ``order_by``, with their ``position`` from 1."""
     entry = F.struct(F.struct(*order_by).alias("key"), F.struct(*rows.columns).alias("row"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petrilab.functions.expressions import bind
 from petrilab.functions.text import word_counts
 from petrilab.operators.partitioning import salted_join
 from petrilab.workspace import materialize
@@ -15,10 +16,15 @@ def term_frequencies(documents: DataFrame) -> DataFrame:
 
 def vocabulary(documents: DataFrame) -> DataFrame:
     """Every ``word`` with its ``occurrences`` and ``df``, the documents that contain it."""
+    both_lists = bind(F.col("words"), lambda words: F.array(words, F.array_distinct(words)))
     return (
-        term_frequencies(documents.select("words"))
+        documents.select(F.posexplode(both_lists).alias("list", "words"))
+        .select("list", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(F.sum("tf").alias("occurrences"), F.count("*").alias("df"))
+        .agg(
+            F.count_if(F.col("list") == 0).alias("occurrences"),
+            F.count_if(F.col("list") == 1).alias("df"),
+        )
     )
 
 
@@ -28,13 +34,14 @@ def tf_idf(documents: DataFrame, document_id: str) -> DataFrame:
     The weight is ``tf * ln((N + 1) / (df + 1))``, where ``N`` counts all documents, wordless ones
     included. Words are kept as they are, never hashed together or pruned.
     """
-    frequencies = materialize(vocabulary(documents).select("word", "df"))
+    different_words = F.explode(F.array_distinct("words")).alias("word")
+    frequencies = materialize(documents.select(different_words).groupBy("word").count())
     n_documents = documents.agg(F.count("*")).scalar()
     weight = F.col("tf") * F.ln((n_documents + 1) / (F.col("df") + 1))
     return salted_join(
         term_frequencies(documents.select(document_id, "words")),
-        frequencies,
+        frequencies.withColumnRenamed("count", "df"),
         ["word"],
         spread_by=document_id,
-        key_counts=frequencies.withColumnRenamed("df", "count"),
+        key_counts=frequencies,
     ).select(document_id, "word", "tf", "df", weight.alias("weight"))

@@ -89,7 +89,9 @@ class TileSearch:
         def every(count: str, role: str) -> Column:
             return F.when(F.col(role), F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array())
 
-        own_row, own_col = F.pmod(F.xxhash64("id"), "grid_rows"), F.pmod(F.xxhash64("id"), "grid_cols")
+        own_row, own_col = F.pmod(F.xxhash64("id"), "grid_rows"), F.pmod(
+            F.xxhash64("id"), "grid_cols"
+        )
         tiles = F.array_union(
             F.transform(every("grid_cols", "is_query"), lambda col: tile(own_row, col)),
             F.transform(every("grid_rows", "is_member"), lambda row: tile(row, own_col)),

@@ -9,6 +9,7 @@ from petrilab.operators.encodings import facet_panels
 from petrilab.operators.reshape import long_to_wide
 from petrilab.operators.series import fill_calendar
 from petrilab.plans.epidemic.reports import counties, current_reports, daily_cases
+from petrilab.workspace import materialize
 
 AGE_COLUMNS = {"age_0_17": "0-17", "age_18_44": "18-44", "age_45_64": "45-64", "age_65_up": "65+"}
 
@@ -44,22 +45,22 @@ def state_outbreak_facets(spark: SparkSession, root: str, threshold: int = 100)
         .agg(F.sum("cases").alias("cases"))
     )
     curve = Window.partitionBy("state_code").orderBy("day")
-    outbreaks = (
+    outbreaks = materialize(
         fill_calendar(daily, ["state_code"])
         .withColumn("total", running_sum("cases", curve))
         .withColumn("start", F.min(F.when(F.col("total") >= threshold, F.col("day"))).over(curve))
         .dropna(subset="start")
+        .select(
+            "state_code",
+            F.datediff("day", "start").alias("step"),
+            "day",
+            rebased("total", curve).alias("growth"),
+        )
     )
-    starts = outbreaks.filter(F.col("day") == F.col("start")).select("state_code", "start")
-    panels = facet_panels(starts, ["start", "state_code"]).select(
+    panels = facet_panels(outbreaks.filter(F.col("step") == 0), ["day", "state_code"]).select(
         "state_code", F.col("panel_row").cast("int"), "panel_col"
     )
-    return outbreaks.select(
-        "state_code",
-        F.datediff("day", "start").alias("step"),
-        "day",
-        rebased("total", curve).alias("growth"),
-    ).join(panels, "state_code")
+    return outbreaks.join(panels, "state_code")
 
 
 def site_calendar_grid(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Statistics of the report feed as a whole."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrilab.functions.dates import date_range, week_start
-from petrilab.functions.windows import WEEK_DAYS
+from petrilab.functions.windows import WEEK_DAYS, running_sum
 from petrilab.operators.ordering import running_totals, trailing_means
+from petrilab.plans.datasets import load_dataset
 from petrilab.plans.epidemic.reports import COUNTS, VERSION_KEY, current_reports
-from petrilab.sources.collection import load_dataset
 
 # Sketches of 2^14 registers have a standard error below 1%.
 SKETCH_BITS = 14
@@ -29,6 +29,29 @@ def feed_rolling_mean(spark: SparkSession, root: str, n: int = 7) -> DataFrame:
     return trailing_means(reports, means, ["issued_at", "report_id"], n).select("report_id", *means)
 
 
+def case_reporting_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How soon each testing week's reports first came in: how complete recent figures are.
+
+    For each ``delay_days`` from the day of testing to the first version, ``share_in`` is the part
+    of the week's reports that had arrived by then.
+    """
+    week = Window.partitionBy("week_start")
+    delay = F.datediff(F.col("first_issued_at").cast("date"), "report_date")
+    arrived = running_sum("n_reports", week.orderBy("delay_days"))
+    return (
+        load_dataset(spark, root, "case_reports")
+        .groupBy("report_id")
+        .agg(
+            F.min("issued_at").alias("first_issued_at"),
+            F.max_by("report_date", "issued_at").alias("report_date"),
+        )
+        .dropna(subset="report_date")
+        .groupBy(week_start("report_date").alias("week_start"), delay.alias("delay_days"))
+        .agg(F.count("*").alias("n_reports"))
+        .withColumn("share_in", arrived / F.sum("n_reports").over(week))
+    )
+
+
 def approx_reporting_sites(spark: SparkSession, root: str) -> DataFrame:
     """Estimates of the different reports and sites per day, and of the sites per trailing week.
 

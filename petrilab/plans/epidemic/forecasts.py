@@ -32,8 +32,9 @@ def site_fitted_smoothing(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_trend_line(days: pd.DataFrame) -> list[dict]:
     """The least-squares line of a report's cases on the days since the site's first report."""
-    first_day = min(days["report_date"])
-    x = np.array([(day - first_day).days for day in days["report_date"]], float)
+    dates = days["report_date"].tolist()
+    first_day = min(dates)
+    x = np.array([(day - first_day).days for day in dates], float)
     reports, cases = days["n_reports"].to_numpy(), days["cases"].to_numpy()
     n_points = int(reports.sum())
     line = {"first_day": first_day, "n_points": n_points}

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrilab.functions.geometry import polygons
 from petrilab.functions.numbers import total
 from petrilab.models.clustering import cluster_points
 from petrilab.operators.encodings import hexbin
-from petrilab.plans.epidemic.reports import current_reports
+from petrilab.operators.spatial import points_in_regions
+from petrilab.plans.epidemic.reports import counties, current_reports
+from petrilab.workspace import materialize
 
 
 def case_location_hexbins(spark: SparkSession, root: str, width: float = 0.5) -> DataFrame:
@@ -21,6 +24,24 @@ def case_location_clusters(spark: SparkSession, root: str, k: int = 12) -> DataF
     return clustered.select("report_id", "cluster", "centre_x", "centre_y")
 
 
+def case_location_counties(spark: SparkSession, root: str) -> DataFrame:
+    """Each located report's stated ``county_id`` beside the ``located_county_id`` on the map.
+
+    This recovers missing or misspelt counties and shows up wrong positions. The located county is
+    null outside all shapes, and the one with the smallest id where shapes overlap.
+    """
+    reports = materialize(_located_reports(spark, root, "county_id"))
+    shapes = counties(spark, root).select(
+        F.col("county_id").alias("region"), polygons(F.col("geometry")).alias("polygons")
+    )
+    located = (
+        points_in_regions(reports.drop("county_id"), "report_id", "longitude", "latitude", shapes)
+        .groupBy("report_id")
+        .agg(F.min("region").alias("located_county_id"))
+    )
+    return reports.select("report_id", "county_id").join(located, "report_id", "left")
+
+
 def _located_reports(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     is_on_earth = F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
     reports = current_reports(spark, root, "longitude", "latitude", *columns)

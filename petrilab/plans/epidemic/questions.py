@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petrilab.plans.epidemic.reports import latest_versions
+from petrilab.plans.epidemic.reports import PUBLISHED_REPORTS, latest_versions
 from petrilab.sources.collection import Collection
 
 # Folding the reports by site first means that the rollup triples only those few rows.
@@ -76,10 +76,11 @@ FROM calendar LATERAL VIEW explode(starts) AS week_start
 def ask(spark: SparkSession, root: str, question: str) -> DataFrame:
     """Answer a Spark SQL ``question`` that names datasets of the collection as its tables.
 
-    It may also use ``current_reports``: the latest version of each of the ``case_reports``.
+    Where the collection has no published ``current_reports``, that name stands for the latest
+    version of each of its ``case_reports``.
     """
     collection = Collection(spark, root)
-    if "current_reports" not in question.lower():
+    if PUBLISHED_REPORTS not in question.lower() or PUBLISHED_REPORTS in collection.names():
         return collection.sql(question)
     reports = latest_versions(collection.load("case_reports"))
     return collection.sql(question, current_reports=reports)

@@ -5,10 +5,9 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrilab.plans.epidemic.reports import latest_versions
-from petrilab.sources.collection import job_output, load_dataset
-
-PUBLISHED_REPORTS = "current_reports"
+from petrilab.plans.datasets import load_dataset
+from petrilab.plans.epidemic.reports import PUBLISHED_REPORTS, latest_versions
+from petrilab.sources.collection import job_output
 
 
 def refresh_case_reports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -9,13 +9,9 @@ from pyspark.sql import functions as F
 
 from petrilab.functions.numbers import total
 from petrilab.operators.selection import last_per_key
-from petrilab.sources.collection import load_dataset
+from petrilab.plans.datasets import load_dataset
 
-CASE_REPORT_SCHEMA = """
-    report_id bigint, issued_at timestamp_ntz, report_date date, county_id string, site_id bigint,
-    age_group string, tests int, cases int, deaths int, longitude double, latitude double,
-    remark string
-"""
+PUBLISHED_REPORTS = "current_reports"
 VERSION_KEY = ["report_id", "issued_at"]
 COUNTS = ["tests", "cases", "deaths"]
 # A report without its position and its free text.

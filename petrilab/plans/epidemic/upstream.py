@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 from petrilab.functions.expressions import once
 from petrilab.functions.text import decode_utf8
 from petrilab.operators.partitioning import spread
-from petrilab.plans.epidemic.refresh import PUBLISHED_REPORTS
-from petrilab.plans.epidemic.reports import CASE_REPORT_SCHEMA, latest_versions
+from petrilab.plans.datasets import SCHEMAS, load_dataset
+from petrilab.plans.epidemic.reports import PUBLISHED_REPORTS, latest_versions
 from petrilab.plans.literature.corpus import publish_papers
-from petrilab.sources.collection import Collection, job_output, load_dataset
+from petrilab.sources.collection import Collection, job_output
 from petrilab.sources.fetch import fetch
 from petrilab.sources.tables import SharedTable
 from petrilab.workspace import materialize
@@ -89,7 +89,7 @@ def _stale_datasets(mirror: DataFrame, shared: Collection) -> set[str]:
 
 
 def _publish_reports(files: DataFrame, shared: Collection) -> None:
-    schema = StructType.fromDDL(CASE_REPORT_SCHEMA)
+    schema = StructType.fromDDL(SCHEMAS["case_reports"])
     lines = F.split(decode_utf8("content", errors="replace"), r"\r?\n")
     report = F.from_json(
         "line", StructType([*schema]).add("raw", "string"), {"columnNameOfCorruptRecord": "raw"}

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from petrilab.functions.numbers import finite
 from petrilab.functions.windows import WEEK_DAYS, rebased, running_sum, trailing_mean
 from petrilab.operators.bootstrap import mean_intervals
-from petrilab.operators.encodings import category_indexes, facet_panels, scatter_table
+from petrilab.operators.encodings import category_indexes, facet_panels, ranked_bars, scatter_table
 from petrilab.operators.ordering import number_rows, running_totals, trailing_means
+from petrilab.operators.quantiles import box_plots
 from petrilab.operators.reshape import array_to_columns, array_to_rows, wide_to_long
 from petrilab.operators.series import fill_calendar
-from petrilab.sources.collection import load_dataset
+from petrilab.plans.datasets import load_dataset
 
 LINES = ("A", "B", "C", "D")
 # The day that has number 0 in ``daily_changes``.
@@ -45,14 +46,15 @@ def daily_smoothed_lines(spark: SparkSession, root: str, days_per_task: int = 50
     The mean is over seven rows; absent days are not filled. If the series can be longer than
     ``days_per_task``, they are split over several tasks.
     """
+    days = load_dataset(spark, root, "daily_changes")
     changes = (
-        array_to_columns(load_dataset(spark, root, "daily_changes"), "changes", LINES)
+        array_to_columns(days, "changes", LINES)
         .groupBy("series_id", "day_no")
         .agg(*[F.max(finite(line)).alias(line) for line in LINES])
     )
     levels = {f"level_{line}": line for line in LINES}
     means = {f"smoothed_{line}": f"level_{line}" for line in LINES}
-    span = changes.agg(F.max("day_no").cast("long") - F.min("day_no")).first()[0] or 0
+    span = days.agg(F.max("day_no").cast("long") - F.min("day_no")).first()[0] or 0
     if span < days_per_task:
         series = Window.partitionBy("series_id").orderBy("day_no")
         wide = changes.withColumns({name: running_sum(of, series) for name, of in levels.items()})
@@ -93,7 +95,9 @@ def car_model_palette_index(spark: SparkSession, root: str) -> DataFrame:
 
 def crash_rates_sorted(spark: SparkSession, root: str) -> DataFrame:
     """All road sections with their ``position`` by collision rate, highest first, missing last."""
-    sections = _crash_rates(spark, root).drop("alcohol")
+    sections = load_dataset(spark, root, "crash_rates").select(
+        "record_id", "abbrev", finite("total").alias("total")
+    )
     ranked = number_rows(sections, [F.desc_nulls_last("total"), "record_id"], "position", start=1)
     return ranked.select("record_id", "position", "abbrev", "total")
 
@@ -101,32 +105,18 @@ def crash_rates_sorted(spark: SparkSession, root: str) -> DataFrame:
 def crash_ranked_bars(spark: SparkSession, root: str) -> DataFrame:
     """Each state's mean rates of all and of alcohol-involved collisions, as ranked bars.
 
-    The bars stand in the order in which the states first appear among the sorted sections, which
-    is found from each state's worst section without sorting any.
+    A bar's place follows the state's worst road section, not its mean.
     """
-    section_order = F.struct(F.col("total").isNull(), -F.col("total"), "record_id")
-    bars = (
-        _crash_rates(spark, root)
-        .filter(F.col("abbrev").isNotNull())
-        .groupBy("abbrev")
-        .agg(
-            F.min(section_order).alias("worst_section"),
-            F.count("*").alias("n_rows"),
-            F.avg("total").alias("mean_total"),
-            F.avg("alcohol").alias("mean_alcohol"),
-        )
-    )
-    return number_rows(bars, ["worst_section"], "bar_rank", start=1).select(
-        "abbrev", F.col("bar_rank").cast("int"), "n_rows", "mean_total", "mean_alcohol"
-    )
+    sections = load_dataset(spark, root, "crash_rates")
+    return ranked_bars(sections, "record_id", "abbrev", ["total", "alcohol"])
 
 
 def crash_mean_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Each state's mean collision rate with its 95% bootstrap error bar."""
-    intervals = mean_intervals(_crash_rates(spark, root), "abbrev", "total")
+    intervals = mean_intervals(load_dataset(spark, root, "crash_rates"), "abbrev", "total")
     return intervals.withColumnRenamed("mean", "mean_total")
 
 
-def _crash_rates(spark: SparkSession, root: str) -> DataFrame:
-    rates = {name: finite(name) for name in ("total", "alcohol")}
-    return load_dataset(spark, root, "crash_rates").withColumns(rates)
+def crash_box_plots(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's collision rates as a box plot, which shows the spread that a bar hides."""
+    return box_plots(load_dataset(spark, root, "crash_rates"), "abbrev", "total")

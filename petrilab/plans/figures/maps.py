@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from petrilab.functions.csv_text import typed_field
+from petrilab.functions.geometry import bounds, viewport
 from petrilab.functions.numbers import finite, per_100k
 from petrilab.functions.paths import folder_name
 from petrilab.operators.documents import csv_columns, geojson_features
 from petrilab.operators.encodings import choropleth, scatter_table
+from petrilab.operators.partitioning import spread
 from petrilab.operators.selection import first_per_key, last_per_key
+from petrilab.plans.datasets import load_dataset
 from petrilab.plans.epidemic.reports import counties, current_reports
-from petrilab.sources.collection import job_output, load_dataset
+from petrilab.sources.collection import job_output
 from petrilab.sources.files import FileTree
 from petrilab.workspace import materialize
 
@@ -74,11 +77,34 @@ def colour_downloaded_maps(tree: FileTree, output: str | None = None) -> DataFra
     )
 
 
+def downloaded_map_viewports(spark: SparkSession, root: str, pixels: int = 800) -> DataFrame:
+    """The bounds of each downloaded GeoJSON map, and the centre and zoom that show all of it.
+
+    ``zoom`` is the closest level of a square web map, ``pixels`` wide, that still does.
+    """
+    downloads = load_dataset(spark, root, "map_downloads").filter(F.col("url").endswith(".json"))
+    return (
+        geojson_features(spread(downloads.select("url", "content")))
+        .select("url", F.inline(F.array(bounds(F.flatten("polygons")))))
+        .dropna()
+        .groupBy("url")
+        .agg(
+            *[F.min(side).alias(side) for side in ("west", "south")],
+            *[F.max(side).alias(side) for side in ("east", "north")],
+        )
+        .withColumn("view", viewport(F.struct("west", "south", "east", "north"), pixels))
+        .select("*", "view.*")
+        .drop("view")
+    )
+
+
 def county_case_choropleth(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Every county coloured by its cases per 100,000 people; ``county_map`` has the geometry."""
     features = counties(spark, root).select("county_id", "region_name", "geometry")
     rates = materialize(_county_case_rates(spark, root).select("county_id", "cases", "value"))
-    coloured = choropleth(features, rates, ["county_id"]).withColumnRenamed("county_id", "feature_id")
+    coloured = choropleth(features, rates, ["county_id"]).withColumnRenamed(
+        "county_id", "feature_id"
+    )
     published = job_output(spark, output, "county-map").publish("county_map", coloured)
     return published.drop("geometry")
 
@@ -109,7 +135,9 @@ def unemployment_map_frames(spark: SparkSession, root: str) -> DataFrame:
     regions = load_dataset(spark, root, "region_shapes").select("feature_id", "region_kind")
     rates = materialize(
         latest_rate_per_region(spark, root).select(
-            F.col("region_id").alias("feature_id"), "rate_month", F.col("unemployment").alias("value")
+            F.col("region_id").alias("feature_id"), "rate_month", F.col(
+                "unemployment"
+            ).alias("value")
         )
     )
     # The calendar bounds the list of months.
@@ -131,7 +159,9 @@ def unemployment_case_scatter(spark: SparkSession, root: str) -> DataFrame:
         .withColumnRenamed("county_id", "feature_id")
         .select("feature_id", "state_code", "population", "unemployment", "value")
     )
-    markers = scatter_table(regions, "feature_id", "unemployment", "value", "state_code", "population")
+    markers = scatter_table(
+        regions, "feature_id", "unemployment", "value", "state_code", "population"
+    )
     return markers.select("feature_id", "state_code", "x", "y", "hue_index", "marker_size")
 
 

@@ -23,7 +23,7 @@ from petrilab.operators.partitioning import spread
 from petrilab.operators.profiles import json_field_profile
 from petrilab.operators.selection import preview, top_per_key
 from petrilab.operators.terms import tf_idf, vocabulary
-from petrilab.sources.collection import load_dataset
+from petrilab.plans.datasets import load_dataset
 
 METADATA_LAYOUT = "license string, pages bigint, authors array<struct<name: string, lab: string>>"
 TEXT_PROFILE = "n_chars bigint, n_words bigint, n_distinct_words bigint, top_word string"

@@ -12,7 +12,8 @@ from petrilab.models.word_vectors import WordVectors
 from petrilab.operators.archives import archive_texts, extract_archives
 from petrilab.operators.documents import json_documents
 from petrilab.operators.partitioning import spread
-from petrilab.sources.collection import Collection, job_output, load_dataset
+from petrilab.plans.datasets import load_dataset
+from petrilab.sources.collection import Collection, job_output
 from petrilab.sources.files import FileTree
 
 ARTICLE_LAYOUT = """
@@ -21,6 +22,7 @@ ARTICLE_LAYOUT = """
     authors array<string>,
     body array<struct<section: string, text: string>>
 """
+MAX_CARRIED_BYTES = 128 * 2**20
 PROBLEMS = "corpus_problems"
 FILE_IDENTITY = ["archive_path", "member_index", "member_name"]
 
@@ -28,16 +30,16 @@ FILE_IDENTITY = ["archive_path", "member_index", "member_name"]
 def read_archives(tree: FileTree, releases: DataFrame | None = None) -> DataFrame:
     """Every file of ``tree`` as an archive: ``archive_path``, ``modified_at`` and ``content``.
 
-    Copying files resets their times. ``releases`` may give the true ``modified_at`` for each
-    ``archive_path``.
+    One that is too large to carry in a row has its ``address`` instead. Copying files resets
+    their times, so ``releases`` may give the true ``modified_at`` for each ``archive_path``.
     """
-    archives = tree.files(include_empty=True).withColumnRenamed("path", "archive_path")
+    archives = tree.files_or_addresses(MAX_CARRIED_BYTES).withColumnRenamed("path", "archive_path")
     if releases is not None:
         times = releases.select("archive_path", F.col("modified_at").alias("released_at"))
         archives = archives.join(times, "archive_path", "left").withColumn(
             "modified_at", F.coalesce("released_at", "modified_at")
         )
-    return archives.select("archive_path", "modified_at", "content")
+    return archives.select("archive_path", "modified_at", "content", "address")
 
 
 def article_files(archives: DataFrame) -> DataFrame:
@@ -72,7 +74,9 @@ def archive_entry_listing(spark: SparkSession, root: str) -> DataFrame:
 def unpack_corpus(tree: FileTree, output: str | None = None) -> DataFrame:
     """One row per archive with its ``status`` and, if that is ``ok``, its files' ``texts``."""
     results = job_output(tree.spark, output, "unpack-corpus")
-    unpacked = results.publish("archive_texts", archive_texts(read_archives(tree).drop("modified_at")))
+    unpacked = results.publish(
+        "archive_texts", archive_texts(read_archives(tree).drop("modified_at"))
+    )
     results.report_problems(PROBLEMS, unpacked, ["archive_path"])
     return unpacked.select(
         "archive_path", "status", F.array_size("texts").cast("long").alias("n_files"), "texts"
@@ -91,7 +95,7 @@ def archive_heads(tree: FileTree, output: str | None = None, n: int = 6) -> Data
 def ingest_corpus(
     tree: FileTree, output: str | None = None, releases: DataFrame | None = None
 ) -> DataFrame:
-    """Build the table ``papers`` from a folder of archives; see :func:`publish_papers`."""
+    """Build the table ``papers``, the newest valid version of each, from a folder of archives."""
     results = job_output(tree.spark, output, "ingest-corpus")
     return publish_papers(read_archives(tree, releases), results)
 

@@ -15,8 +15,9 @@ from petrilab.models.evaluation import classification_report, confusion_counts
 from petrilab.models.topics import TopicModel
 from petrilab.models.word_vectors import WordVectors
 from petrilab.operators.neighbours import exact_neighbours
+from petrilab.plans.datasets import load_dataset
 from petrilab.plans.literature.articles import tokenized_articles
-from petrilab.sources.collection import job_output, load_dataset
+from petrilab.sources.collection import job_output
 from petrilab.workspace import materialize
 
 

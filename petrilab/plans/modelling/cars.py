@@ -18,11 +18,12 @@ from petrilab.models.classifiers import (
     predict_probabilities,
 )
 from petrilab.models.components import PrincipalComponents
-from petrilab.models.evaluation import accuracy, confusion_counts
+from petrilab.models.evaluation import accuracy, confusion_counts, roc_curves
 from petrilab.models.linear import cross_validate_ridge, fit_linear
 from petrilab.models.moments import complete_rows
 from petrilab.models.scaling import Standardizer
-from petrilab.sources.collection import Collection, job_output, load_dataset
+from petrilab.plans.datasets import load_dataset
+from petrilab.sources.collection import Collection, job_output
 
 MEASURES = ("displacement", "horsepower", "weight", "acceleration", "mpg")
 MPG_FEATURES = ("model_year", "displacement", "horsepower", "weight", "acceleration")
@@ -112,6 +113,15 @@ def origin_random_forest(spark: SparkSession, root: str, output: str | None = No
     return predicted.select("car_id", "split", "predicted_origin")
 
 
+def origin_roc_curves(spark: SparkSession, root: str) -> DataFrame:
+    """How well the logistic model tells each origin from the others, on the held-out cars."""
+    cars = _split_cars(spark, root)
+    model = fit_logistic(cars.filter(F.col("split") == TRAIN), MEASURES, "origin")
+    scored = predict_probabilities(model, cars.filter(F.col("split") == TEST), "candidate_origin")
+    is_own = F.col("origin") == F.col("candidate_origin")
+    return roc_curves(scored, "candidate_origin", "probability", is_own)
+
+
 def _split_cars(spark: SparkSession, root: str) -> DataFrame:
     cars = complete_rows(load_dataset(spark, root, "cars"), MEASURES)
     return cars.withColumn("split", holdout_split("car_id", "origin"))

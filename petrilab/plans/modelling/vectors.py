@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from petrilab.filesystem import Location
 from petrilab.models.scoring import DenseNetwork, score_batches
 from petrilab.operators.neighbours import approximate_neighbours, exact_neighbours, usable_vectors
-from petrilab.sources.collection import load_dataset
+from petrilab.plans.datasets import load_dataset
 
 DIMENSIONS = 64
 

@@ -17,7 +17,7 @@ from petrilab.operators.objects import (
     with_sizes,
 )
 from petrilab.operators.requests import already_stored
-from petrilab.sources.collection import load_dataset
+from petrilab.plans.datasets import load_dataset
 
 REPORT_LISTINGS = (Listing(""), Listing("reports/"), Listing("reports", is_recursive=True))
 

@@ -45,20 +45,26 @@ class Collection:
 
     def address(self, name: str) -> str:
         if not _NAME.fullmatch(name):
-            raise ValueError(f"{name!r} is no dataset name: use letters, digits and inner '_' or '-'")
+            raise ValueError(
+                f"{name!r} is no dataset name: use letters, digits and inner '_' or '-'"
+            )
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> SharedTable:
         return SharedTable(self.spark, self.address(name))
 
-    def load(self, name: str) -> DataFrame:
-        """The dataset ``name``; a published one has the column types it was published with."""
+    def load(self, name: str, schema: str | None = None) -> DataFrame:
+        """The dataset ``name``.
+
+        A published one has the column types it was published with. Plain files are read with
+        ``schema``, or with inferred types if there is none.
+        """
         address = self.address(name)
         if Location(self.spark, address).exists() and self.table(name).exists():
             return self.table(name).read()
         for file_format in READ_OPTIONS:
             if Location(self.spark, f"{address}.{file_format}").exists():
-                return scan_table(self.spark, f"{address}.{file_format}", file_format)
+                return scan_table(self.spark, f"{address}.{file_format}", file_format, schema)
         known = ", ".join(self.names()) or "nothing"
         raise UnknownDatasetError(f"no dataset named {name!r} in {self.root}, which holds {known}")
 
@@ -86,7 +92,9 @@ class Collection:
 
     def report_problems(self, name: str, rows: DataFrame, identify_by: Sequence[str]) -> None:
         """Publish the columns ``identify_by`` and the ``problem`` of the rows that have one."""
-        self.publish(name, rows.filter(F.col("problem").isNotNull()).select(*identify_by, "problem"))
+        self.publish(
+            name, rows.filter(F.col("problem").isNotNull()).select(*identify_by, "problem")
+        )
 
     def sql(self, text: str, **tables: DataFrame) -> DataFrame:
         """Run a query whose tables are this collection's datasets, or ``tables``, by name.
@@ -116,11 +124,6 @@ class Collection:
         return model_class.load(editions.address(editions.current()["folders"][0]))
 
 
-def load_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The dataset ``name`` of the collection at ``root``."""
-    return Collection(spark, root).load(name)
-
-
 def job_output(spark: SparkSession, output: str | None, job: str) -> Collection:
     """Where a job keeps what it writes: ``output``, or else a new folder in shared storage."""
     return Collection(spark, output or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-from petrilab.sources.files import arrow_filesystem
+from petrilab.filesystem import arrow_filesystem
 
 _WEB_SCHEMES = ("http", "https", "ftp")
 _FIRST_PAUSE_SECONDS = 0.5

@@ -2,17 +2,16 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrilab.filesystem import Location
+from petrilab.filesystem import Location, arrow_filesystem, batched_listing
 from petrilab.functions.expressions import ColumnOrName, column
 from petrilab.functions.paths import escape_path, is_file_path, unescape_path, uri_path
 from petrilab.functions.text import decode_utf8
+from petrilab.operators.partitioning import pack
 
 # Left alone, a file stream skips files that are dated a week before the newest it has seen.
 UNLIMITED_FILE_AGE = "36500d"
@@ -23,14 +22,6 @@ _PLAIN_MOUNTS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-# Hadoop's names for the schemes that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def arrow_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path behind a URI, for use inside a task."""
-    scheme = urlsplit(uri).scheme
-    return fs.FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + uri[len(scheme) :])
 
 
 @dataclass(frozen=True)
@@ -54,18 +45,23 @@ class FileTree:
         Spark plans no task for an empty file. With ``include_empty`` these are added, without a
         time, from the listing that Spark has made anyway.
         """
-        scan = self.spark.read.load(self.root, "binaryFile", **self._options(pattern))
-        files = self._describe(scan)
+        scan = self._scan("binaryFile", pattern)
+        files = pack(self._describe(scan))
         if not include_empty:
             return files
-        listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-        empty = (
-            self.spark.createDataFrame(listing)
-            .select(self._path_of("uri").alias("path"))
-            .join(files.select("path"), "path", "left_anti")
-            .withColumns({"size_bytes": F.lit(0), "content": F.lit(b"")})
+        empty = self._listing(scan).filter(F.col("size_bytes") == 0).drop("address")
+        return files.unionByName(empty.withColumn("content", F.lit(b"")))
+
+    def files_or_addresses(self, max_bytes: int) -> DataFrame:
+        """Like :meth:`files`, but an empty or larger file has an ``address`` and no content.
+
+        A task can stream such a file from there, whatever its size.
+        """
+        scan = self._scan("binaryFile", None)
+        is_carried = F.col("size_bytes").between(1, max_bytes)
+        return pack(self._describe(scan).filter(is_carried)).unionByName(
+            self._listing(scan).filter(~is_carried), allowMissingColumns=True
         )
-        return files.unionByName(empty, allowMissingColumns=True)
 
     def arrivals(self, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`files` as a stream, in which each non-empty file appears once."""
@@ -81,11 +77,8 @@ class FileTree:
         Lines end at LF, CRLF or CR. A leading byte-order mark is dropped and bytes that are not
         UTF-8 become U+FFFD. Files are decompressed according to their ending.
         """
-        scan = self.spark.read.load(self.root, "text", **self._options(pattern))
-        return scan.select(
-            self._path_of("_metadata.file_path").alias("path"),
-            decode_utf8("value", errors="replace").alias("line"),
-        )
+        line = decode_utf8("value", errors="replace").alias("line")
+        return pack(self._with_paths(self._scan("text", pattern)).select("path", line))
 
     def write(self, files: DataFrame) -> None:
         """Write each row's ``content`` to its ``path``, in parallel. Paths must be unique.
@@ -117,6 +110,19 @@ class FileTree:
         encoded = F.replace(F.replace(encoded, F.lit("%2F"), F.lit("/")), F.lit("+"), F.lit("%20"))
         return F.concat(F.lit(f"{Location(self.spark, self.root).uri}/"), encoded)
 
+    def _scan(self, file_format: str, pattern: str | None) -> DataFrame:
+        with batched_listing(self.spark):
+            return self.spark.read.load(str(self.root), file_format, **self._options(pattern))
+
+    def _listing(self, scan: DataFrame) -> DataFrame:
+        """Every listed file, empty ones too, with its ``address`` but without its content."""
+        addresses = pa.table({"address": pa.array(scan.inputFiles(), pa.string())})
+        return (
+            self._with_paths(self.spark.createDataFrame(addresses), "address")
+            .join(pack(self._describe(scan).drop("content")), "path", "left")
+            .fillna({"size_bytes": 0})
+        )
+
     def _options(self, pattern: str | None) -> dict[str, str]:
         selection = {"pathGlobFilter": pattern} if pattern else {}
         return {"recursiveFileLookup": "true", **selection, **_PLAIN_MOUNTS}
@@ -124,18 +130,18 @@ class FileTree:
     def _describe(self, scan: DataFrame) -> DataFrame:
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         modified_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
-        return scan.select(
-            self._path_of("_metadata.file_path").alias("path"),
-            modified_at.alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            "content",
+        return self._with_paths(scan).select(
+            "path", modified_at.alias("modified_at"), F.col("length").alias("size_bytes"), "content"
         )
 
-    def _path_of(self, uri: ColumnOrName) -> Column:
+    def _with_paths(self, rows: DataFrame, uri: str = "_metadata.file_path") -> DataFrame:
+        """Set ``path``, and drop the few markers that Spark lets through, such as ``_a=b``."""
         root = Location(self.spark, self.root)
         folder = root.parent if root.is_file() else root
         path = F.substr(uri_path(uri), F.lit(len(folder.path.rstrip("/")) + 2))
-        return unescape_path(path) if self.escaped else path
+        if self.escaped:
+            return rows.withColumn("path", unescape_path(path))
+        return rows.withColumn("path", path).filter(~F.col("path").rlike("(?<![^/])_"))
 
     def _name_on_disk(self, path: ColumnOrName) -> Column:
         if self.escaped:

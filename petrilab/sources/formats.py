@@ -35,17 +35,22 @@ LOSSLESS_READ_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": _MICROSECONDS,
-    "csv": {**_STANDARD_CSV, **_MICROSECONDS, "lineSep": "\n", "nullValue": "﷐"},
+    "csv": {**_STANDARD_CSV, **_MICROSECONDS, "lineSep": "\n", "nullValue": "\ufdd0"},
 }
 
 
 def scan_table(
-    spark: SparkSession, address: str, file_format: str, schema: str | None = None
+    spark: SparkSession,
+    address: str,
+    file_format: str,
+    schema: str | None = None,
+    **options: object,
 ) -> DataFrame:
     """The files at ``address`` as one table; types are inferred unless ``schema`` is given.
 
-    JSON has one record per line. CSV has a header and may have line breaks in quoted fields.
+    CSV has a header and may have line breaks in quoted fields. JSON has one record per line, or
+    one nested document per file with the reader option ``multiLine=True``.
     """
     if file_format not in READ_OPTIONS:
         raise ValueError(f"the format must be one of {sorted(READ_OPTIONS)}, not {file_format!r}")
-    return spark.read.load(address, file_format, schema, **READ_OPTIONS[file_format])
+    return spark.read.load(address, file_format, schema, **(READ_OPTIONS[file_format] | options))

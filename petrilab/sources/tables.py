@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from petrilab.filesystem import batched_listing
 from petrilab.functions.expressions import quoted
 from petrilab.operators.selection import last_per_key
 from petrilab.sources.editions import Editions
@@ -33,22 +34,32 @@ class SharedTable:
     def exists(self) -> bool:
         return self.editions.latest() is not None
 
-    def read(self) -> DataFrame:
-        """The current edition. Later writes do not affect the returned DataFrame."""
+    def read(self, matching: DataFrame | None = None, on: Sequence[str] = ()) -> DataFrame:
+        """The current edition. Later writes do not affect the returned DataFrame.
+
+        With ``matching``, only the rows that share their keys, or the part ``on`` of them, with
+        one of its rows. Spark broadcasts those values if it finds them few, so a large table is
+        scanned for a small delivery but not shuffled.
+        """
         edition = self.editions.current()
         schema = StructType.fromJson(edition["schema"])
         keys, pending = edition["keys"], edition["pending"]
-        settled = self._load(edition, [f for f in edition["folders"] if f not in pending], schema)
-        if not pending:
-            return settled
-        marked = StructType([*schema]).add("_edition", "long").add("_deleted", "boolean")
-        changes = self._load(edition, pending, marked)
-        newest = changes if len(pending) == 1 else last_per_key(changes, keys, "_edition")
-        return (
-            settled.join(changes.select(*keys), keys, "left_anti")
-            .unionByName(newest.filter(~F.col("_deleted")).select(*schema.names))
-            .select(*schema.names)
-        )
+
+        def load(folders: list[str], columns: StructType) -> DataFrame:
+            rows, shared = self._load(edition, folders, columns), list(on or keys)
+            if matching is None:
+                return rows
+            return rows.join(matching.select(*shared).distinct(), shared, "left_semi")
+
+        rows = load([folder for folder in edition["folders"] if folder not in pending], schema)
+        if pending:
+            marked = StructType([*schema]).add("_edition", "long").add("_deleted", "boolean")
+            changes = load(pending, marked)
+            newest = changes if len(pending) == 1 else last_per_key(changes, keys, "_edition")
+            rows = rows.join(changes.select(*keys), keys, "left_anti").unionByName(
+                newest.filter("NOT _deleted").drop("_edition", "_deleted")
+            )
+        return rows.select(*map(quoted, schema.names))
 
     def replace(
         self,
@@ -111,7 +122,9 @@ class SharedTable:
             return
 
         number = F.lit(edition["number"] + 1).cast("long")
-        folder = self._write(edition, reduce(DataFrame.union, changes).withColumn("_edition", number))
+        folder = self._write(
+            edition, reduce(DataFrame.union, changes).withColumn("_edition", number)
+        )
         grown = {name: [*edition[name], folder] for name in ("folders", "pending")}
         self._publish({**edition, **grown}, edition, batch_id)
         if len(grown["pending"]) >= MAX_PENDING_CHANGES:
@@ -136,12 +149,18 @@ class SharedTable:
         return folder
 
     def _load(self, edition: dict, folders: list[str], schema: StructType) -> DataFrame:
-        options = LOSSLESS_READ_OPTIONS[edition["format"]]
+        def load(paths: list[str]) -> DataFrame:
+            options = LOSSLESS_READ_OPTIONS[edition["format"]]
+            return self.spark.read.load(paths, edition["format"], schema, **options)
+
         paths = [self.editions.address(folder) for folder in folders]
+        if not paths:
+            return load([]).limit(0)
+        if not edition["partition_by"]:
+            return load(paths)
         # Spark discovers partition folders under only one root at a time.
-        loads = [[path] for path in paths] if edition["partition_by"] else [paths]
-        parts = (self.spark.read.load(load, edition["format"], schema, **options) for load in loads)
-        return reduce(DataFrame.union, parts).select(*map(quoted, schema.names))
+        with batched_listing(self.spark):
+            return reduce(DataFrame.union, (load([path]) for path in paths))
 
     def _publish(self, edition: dict, previous: dict | None, batch_id: int | None) -> None:
         if batch_id is None and previous:
@@ -156,4 +175,4 @@ def _holds(edition: dict | None, batch_id: int | None) -> bool:
 
 def _conformed(rows: DataFrame, edition: dict) -> DataFrame:
     schema = StructType.fromJson(edition["schema"])
-    return rows.select(*[quoted(field.name).cast(field.dataType) for field in schema])
+    return rows.to(schema.toNullable())

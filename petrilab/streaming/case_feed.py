@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petrilab.functions.dates import hour_start
-from petrilab.operators.selection import absent_from, first_per_key, matching
-from petrilab.plans.epidemic.reports import CASE_REPORT_SCHEMA, COUNTS, VERSION_KEY, latest_versions
+from petrilab.plans.datasets import SCHEMAS
+from petrilab.plans.epidemic.reports import COUNTS, VERSION_KEY, latest_versions
 from petrilab.sources.collection import Collection
-from petrilab.streaming.deliveries import Tally, follow, read_deliveries
+from petrilab.streaming.deliveries import Tally, follow, ingest_new_rows, read_deliveries
 from petrilab.workspace import cached
 
 # A version is delayed if it is issued more than this many days after the day it reports on.
@@ -27,16 +27,8 @@ def ingest_versions(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append to ``report_versions`` every version that it does not hold yet."""
-    tables = Collection(spark, target)
-    feed = read_deliveries(spark, landing, CASE_REPORT_SCHEMA, files_per_batch)
-    versions = tables.table("report_versions")
-    versions.create_if_absent(feed.schema, VERSION_KEY)
-
-    def absorb(delivery: DataFrame, batch_id: int) -> None:
-        arrivals = first_per_key(delivery, VERSION_KEY, VERSION_KEY)
-        versions.append(absent_from(versions.read(), arrivals, VERSION_KEY), batch_id)
-
-    return follow(feed, tables, "ingest_versions", absorb, every)
+    feed = read_deliveries(spark, landing, SCHEMAS["case_reports"], files_per_batch)
+    return ingest_new_rows(feed, Collection(spark, target), "report_versions", VERSION_KEY, every)
 
 
 def upsert_reports(
@@ -48,12 +40,12 @@ def upsert_reports(
 ) -> StreamingQuery:
     """Keep ``live_reports`` at the latest version of every report."""
     tables = Collection(spark, target)
-    feed = read_deliveries(spark, landing, CASE_REPORT_SCHEMA, files_per_batch)
+    feed = read_deliveries(spark, landing, SCHEMAS["case_reports"], files_per_batch)
     reports = tables.table("live_reports")
     reports.create_if_absent(feed.schema, ["report_id"])
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:
-        newer = _newer_versions(delivery, reports.read().select(*VERSION_KEY))
+        newer = _newer_versions(delivery, reports.read(matching=delivery).select(*VERSION_KEY))
         reports.merge(upserts=newer, batch_id=batch_id)
 
     return follow(feed, tables, "upsert_reports", absorb, every)
@@ -72,7 +64,7 @@ def track_county_totals(
     """
     tables = Collection(spark, target)
     county_day = ["county_id", "report_date"]
-    feed = read_deliveries(spark, landing, CASE_REPORT_SCHEMA, files_per_batch)
+    feed = read_deliveries(spark, landing, SCHEMAS["case_reports"], files_per_batch)
     feed = feed.select(*VERSION_KEY, *county_day, *COUNTS)
     counted = tables.table("counted_reports")
     counted.create_if_absent(feed.schema, ["report_id"])
@@ -90,7 +82,7 @@ def track_county_totals(
         )
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:
-        with cached(_newer_versions(delivery, counted.read())) as newer:
+        with cached(_newer_versions(delivery, counted.read(matching=delivery))) as newer:
             # The totals go first: a replay needs the old reports to know what to take back.
             taken_back = contribution(newer.select("replaced.*"), -1)
             totals.add(contribution(newer, 1).union(taken_back), batch_id)
@@ -111,7 +103,7 @@ def watch_feed(
     ``seen_versions`` remembers the versions that have been counted.
     """
     tables = Collection(spark, target)
-    feed = read_deliveries(spark, landing, CASE_REPORT_SCHEMA, files_per_batch)
+    feed = read_deliveries(spark, landing, SCHEMAS["case_reports"], files_per_batch)
     seen = tables.table("seen_versions")
     seen.create_if_absent(feed.select(*VERSION_KEY).schema, VERSION_KEY)
     hours = Tally(
@@ -121,7 +113,7 @@ def watch_feed(
     )
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:
-        known = matching(seen.read(), delivery, VERSION_KEY).withColumn("is_known", F.lit(True))
+        known = seen.read(matching=delivery).withColumn("is_known", F.lit(True))
         copies = delivery.groupBy(*VERSION_KEY, "report_date").count()
         is_new = F.col("is_known").isNull()
         is_delayed = F.datediff(F.col("issued_at").cast("date"), "report_date") > DELAY_DAYS
@@ -141,9 +133,7 @@ def watch_feed(
 
 def _newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivery's reports that are new or later than stored, with the row they ``replaced``."""
-    held = matching(stored, delivery, ["report_id"]).select(
-        "report_id", F.struct(*stored.columns).alias("replaced")
-    )
+    held = stored.select("report_id", F.struct(*stored.columns).alias("replaced"))
     return (
         latest_versions(delivery)
         .join(held, "report_id", "left")

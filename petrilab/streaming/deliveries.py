@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from petrilab.filesystem import batched_listing
+from petrilab.operators.selection import first_per_key
 from petrilab.sources.collection import Collection
 from petrilab.sources.files import UNLIMITED_FILE_AGE
 from petrilab.sources.tables import SharedTable
@@ -37,16 +39,29 @@ def follow(
     the call works off what has landed and returns when it is done. The checkpoint lies beside the
     tables in ``target``, since its batch numbers and theirs belong together.
     """
-    writer = stream.writeStream.foreachBatch(absorb).option(
-        "checkpointLocation", f"{target.root}/_checkpoints/{job}"
-    )
-    if every:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(absorb).trigger(**trigger)
+    with batched_listing(stream.sparkSession):
+        query = writer.start(checkpointLocation=f"{target.root}/_checkpoints/{job}")
+    if not every:
+        query.awaitTermination()
     return query
 
 
+def ingest_new_rows(
+    stream: DataFrame, target: Collection, name: str, keys: Sequence[str], every: str | None = None
+) -> StreamingQuery:
+    """Append to the dataset ``name`` one row for each of the non-null ``keys`` that it lacks."""
+    table = target.table(name)
+    table.create_if_absent(stream.schema, keys)
+
+    def absorb(delivery: DataFrame, batch_id: int) -> None:
+        arrivals, held = first_per_key(delivery, keys, keys), table.read(delivery, on=keys)
+        table.append(arrivals.join(held, list(keys), "left_anti"), batch_id)
+
+    return follow(stream, target, name, absorb, every)
+
+
 class Tally:
     """A table of sums by key, to which each micro-batch adds its part exactly once."""
 

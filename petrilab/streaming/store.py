@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from petrilab.operators.objects import OBJECT_KEY, list_buckets, with_sizes
+from petrilab.operators.objects import OBJECT_KEY, with_sizes
 from petrilab.operators.requests import (
     PUT,
     REMOVE,
@@ -13,16 +13,11 @@ from petrilab.operators.requests import (
     live_requests,
     usable_requests,
 )
-from petrilab.operators.selection import matching
+from petrilab.plans.datasets import SCHEMAS
 from petrilab.plans.storage.inventory import stored_objects
 from petrilab.sources.collection import Collection
 from petrilab.streaming.deliveries import Tally, follow, read_deliveries
 
-REQUEST_SCHEMA = """
-    request_id bigint, requested_at timestamp_ntz, verb string, bucket_name string,
-    object_key string, file_path string, content binary
-"""
-
 _USAGE = ["n_objects", "total_bytes"]
 _LOG_COLUMNS = [*OBJECT_KEY, *REQUEST_ORDER, "verb", "size_bytes"]
 
@@ -45,23 +40,23 @@ def track_store_usage(
     """
     tables = Collection(spark, target)
     log, usage_table = tables.table("request_log"), tables.table("bucket_usage")
+    if not log.exists():
+        log.replace(_as_first_puts(stored_objects(spark, root)))
     if not usage_table.exists():
-        objects = stored_objects(spark, root)
-        log.replace(_as_first_puts(objects))
-        usage_table.replace(list_buckets(objects).select("bucket_name", *_USAGE))
+        sums = F.count("*").alias("n_objects"), F.sum("size_bytes").alias("total_bytes")
+        usage_table.replace(log.read().groupBy("bucket_name").agg(*sums))
     usage = Tally(usage_table, "bucket_name string", _USAGE, keep=F.col("n_objects") > 0)
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:
-        earlier = log.read()
         # The usage goes first: a replay needs the old log to know what changes.
-        usage.add(_usage_changes(matching(earlier, delivery, OBJECT_KEY), delivery), batch_id)
+        usage.add(_usage_changes(log.read(matching=delivery, on=OBJECT_KEY), delivery), batch_id)
         if (batch_id + 1) % prune_every:
             log.append(delivery, batch_id)
         else:
-            log.replace(live_requests(delivery.unionByName(earlier)), batch_id=batch_id)
+            log.replace(live_requests(delivery.unionByName(log.read())), batch_id=batch_id)
 
-    requests = usable_requests(read_deliveries(spark, landing, REQUEST_SCHEMA, files_per_batch))
-    narrow = with_sizes(requests).select(*_LOG_COLUMNS)
+    requests = read_deliveries(spark, landing, SCHEMAS["object_requests"], files_per_batch)
+    narrow = with_sizes(usable_requests(requests)).select(*_LOG_COLUMNS)
     return follow(narrow, tables, "track_store_usage", absorb, every)
 
 
@@ -83,5 +78,7 @@ def _usage_changes(history: DataFrame, delivery: DataFrame) -> DataFrame:
     return (
         deciding_requests(cases, [*OBJECT_KEY, "sign"])
         .filter(F.col("verb") != REMOVE)
-        .withColumns({"n_objects": F.col("sign"), "total_bytes": F.col("sign") * F.col("size_bytes")})
+        .withColumns(
+            {"n_objects": F.col("sign"), "total_bytes": F.col("sign") * F.col("size_bytes")}
+        )
     )

@@ -113,7 +113,7 @@ def _articles(rng: random.Random) -> list[tuple]:
         "Virology": "Straße ÉCOLE naïve µm ٤٢ 瑠禾",
         "": "model rate curve fit peak",
     }
-    bodies = [None, "", " \t—…", "only", "a_b a-b a’b é x² ½ 🧪 A B", "same words here"]
+    bodies = [None, "", " \t—…", "only", "a_b a-b a’b e\u0301 x² ½ 🧪 A\u00a0B", "same words here"]
     bodies += ["HERE words same", "long " * 3000 + "tail"]
     metadata = [
         None,
@@ -223,7 +223,11 @@ def _downloads() -> dict[str, bytes | None]:
     ring = [[0, 0.5], [1e-7, -170.12345678901234], [1, 1, 9], [0, 0.5]]
     features = [
         {"id": "AA", "properties": {"name": "Ä", "rank": 1, "more": [1]}, "geometry": None},
-        {"id": "BB", "properties": None, "geometry": {"type": "Polygon", "coordinates": [ring] * 2}},
+        {
+            "id": "BB",
+            "properties": None,
+            "geometry": {"type": "Polygon", "coordinates": [ring] * 2},
+        },
         {"id": "CC", "geometry": {"coordinates": [[ring], [ring]], "type": "MultiPolygon"}},
         {"id": "CC", "properties": {}, "geometry": {"type": "Point", "coordinates": [1, 2]}},
         {"id": "DD", "properties": {"name": None, "rank": None}},
@@ -313,7 +317,9 @@ def _cars(rng: random.Random) -> list[tuple]:
         size, power, acceleration, mpg = (_or_else(rng, m, *NOT_NUMBERS) for m in measures)
         model = rng.choice(["hot", "hot", "Hot", "hot ", "", None, f"rare {car_id}"])
         year = _or_else(rng, rng.randint(2000, 2010))
-        rows.append((car_id, model, origin, year, size, power, _or_else(rng, weight), acceleration, mpg))
+        rows.append(
+            (car_id, model, origin, year, size, power, _or_else(rng, weight), acceleration, mpg)
+        )
     return rows
 
 

@@ -35,7 +35,7 @@ def utf8(content: bytes | None) -> str | None:
 
 
 def lines(content: bytes) -> list[str]:
-    pieces = re.split("\r\n|\r|\n", content.decode(errors="replace").removeprefix("﻿"))
+    pieces = re.split("\r\n|\r|\n", content.decode(errors="replace").removeprefix("\ufeff"))
     return pieces[:-1] if pieces[-1] == "" else pieces
 
 
@@ -78,8 +78,29 @@ def document(text: str | None, layout: dict) -> dict | None:
     return value if _fits(value, layout) else None
 
 
+def features(content: bytes | None) -> list[dict]:
+    parsed = json_value(utf8(content))
+    is_collection = isinstance(parsed, dict) and parsed.get("type") == "FeatureCollection"
+    return parsed["features"] if is_collection else []
+
+
+def current_reports(versions: list[dict]) -> list[dict]:
+    by_issue = sorted(versions, key=lambda row: row["issued_at"])
+    return list({row["report_id"]: row for row in by_issue}.values())
+
+
+def located_reports(versions: list[dict]) -> list[dict]:
+    return [
+        row
+        for row in current_reports(versions)
+        if is_finite(row["longitude"], row["latitude"])
+        and abs(row["longitude"]) <= 180
+        and abs(row["latitude"]) <= 90
+    ]
+
+
 def csv_records(content: bytes) -> list[list[str]]:
-    text = content.decode(errors="replace").removeprefix("﻿")
+    text = content.decode(errors="replace").removeprefix("\ufeff")
     return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
 
 

@@ -1,5 +1,6 @@
 """Helpers for comparing results with independent computations."""
 
+import contextlib
 import gzip
 import io
 import math
@@ -41,6 +42,12 @@ def assert_matches_sql(result: DataFrame, sql: str, root: str) -> None:
     _assert_same(tuples(actual), tuples(expected), 1e-9)
 
 
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -12,8 +12,7 @@ from tests.support import assert_rows, table_rows, tuples
 
 
 def current_reports(root):
-    versions = sorted(table_rows(root, "case_reports"), key=lambda row: row["issued_at"])
-    return list({row["report_id"]: row for row in versions}.values())
+    return brute_force.current_reports(table_rows(root, "case_reports"))
 
 
 def test_distinct_counts_are_within_five_percent(spark, root):
@@ -80,17 +79,16 @@ def test_any_function_can_be_applied_to_each_site(spark, awkward):
         for row in current_reports(awkward)
         if None not in (row["site_id"], row["report_date"], row["cases"])
     )
-    result = forecasts.site_trend_lines(spark, awkward, busy_days, "report_date date, n_reports int")
+    result = forecasts.site_trend_lines(
+        spark, awkward, busy_days, "report_date date, n_reports int"
+    )
     assert_rows(result, [(*key, n) for key, n in counts.items() if n > 1])
 
 
 def test_location_clusters_are_compact(spark, root):
     positions = {
         row["report_id"]: (row["longitude"], row["latitude"])
-        for row in current_reports(root)
-        if brute_force.is_finite(row["longitude"], row["latitude"])
-        and abs(row["longitude"]) <= 180
-        and abs(row["latitude"]) <= 90
+        for row in brute_force.located_reports(table_rows(root, "case_reports"))
     }
     rows = tuples(locations.case_location_clusters(spark, root))
     assert sorted(row[0] for row in rows) == sorted(positions)

@@ -103,7 +103,9 @@ def test_related_articles_come_close_to_the_best(spark, root):
         suggestions[article_id].append((-similarity, related_id))
         assert place == len(suggestions[article_id]) <= 5
         assert similarity >= 0.2
-        assert similarity == pytest.approx(cosines[row_of[article_id], row_of[related_id]], abs=1e-9)
+        assert similarity == pytest.approx(
+            cosines[row_of[article_id], row_of[related_id]], abs=1e-9
+        )
     assert all(listed == sorted(set(listed)) for listed in suggestions.values())
     assert sum(row[-1] for row in found) >= 0.85 * np.sort(cosines)[:, -5:].sum()
 
@@ -174,7 +176,9 @@ def test_clusters_follow_the_subjects(spark, root):
     assert clusters.keys() == expected.keys() and set(clusters.values()) <= set(range(8))
     assert_same_words_same_outcome(root, clusters)
     if len(clusters) > 200:
-        assert brute_force.purity([(c, expected[key]["subject"]) for key, c in clusters.items()]) >= 0.65
+        assert brute_force.purity(
+            [(c, expected[key]["subject"]) for key, c in clusters.items()]
+        ) >= 0.65
 
 
 def test_subject_classifier_labels_every_article_with_words(spark, root):

@@ -18,7 +18,9 @@ with_rows = pytest.mark.parametrize("root", ["sample", "awkward"], indirect=True
 
 
 def complete_cars(root, columns):
-    rows = [row for row in table_rows(root, "cars") if brute_force.is_finite(*map(row.get, columns))]
+    rows = [
+        row for row in table_rows(root, "cars") if brute_force.is_finite(*map(row.get, columns))
+    ]
     return rows, np.array([[row[name] for name in columns] for row in rows], float)
 
 
@@ -38,6 +40,7 @@ def split_of(car):
         cars.car_principal_components,
         cars.origin_logistic_classifier,
         cars.origin_random_forest,
+        cars.origin_roc_curves,
         vectors.approx_nearest_vectors,
     ],
 )
@@ -76,7 +79,9 @@ def test_ridge_cross_validation(spark, root):
     result = tuples(cars.mpg_ridge_cross_validation(spark, root))
     assert sorted(row[0] for row in result) == list(scores)
     for penalty, fold_rmse, mean_rmse, is_best in result:
-        assert [*fold_rmse, mean_rmse] == pytest.approx([*scores[penalty], np.mean(scores[penalty])])
+        assert [*fold_rmse, mean_rmse] == pytest.approx(
+            [*scores[penalty], np.mean(scores[penalty])]
+        )
         assert is_best == (penalty == min(scores, key=lambda p: np.mean(scores[p])))
 
 
@@ -88,7 +93,9 @@ def test_principal_components(spark, root, tmp_path):
     directions = np.array([d * np.sign(d[np.abs(d).argmax()]) for d in directions[:2]])
     expected = [(row["car_id"], *projected) for row, projected in zip(rows, scores @ directions.T)]
     assert_rows(cars.car_principal_components(spark, root, str(tmp_path)), expected)
-    shares = Collection(spark, tmp_path).load("car_components").select("component", "variance_share")
+    shares = Collection(spark, tmp_path).load("car_components").select(
+        "component", "variance_share"
+    )
     assert_rows(shares.distinct(), zip((1, 2), spreads**2 / (spreads**2).sum()))
 
 
@@ -107,7 +114,9 @@ def test_logistic_probabilities_are_those_of_the_optimum(spark, root, tmp_path):
     train = splits == "train"
     origins = sorted({row["origin"] for row in rows if split_of(row) == "train"})
     targets = np.array([[row["origin"] == origin for origin in origins] for row in rows])
-    scores = with_intercept((values - values[train].mean(axis=0)) / values[train].std(axis=0, ddof=1))
+    scores = with_intercept(
+        (values - values[train].mean(axis=0)) / values[train].std(axis=0, ddof=1)
+    )
 
     weights = np.zeros((6, len(origins)))
     for _ in range(4000):
@@ -126,7 +135,22 @@ def test_logistic_probabilities_are_those_of_the_optimum(spark, root, tmp_path):
     assert len(result) == len(expected)
     assert {row[:3]: row[3] for row in result} == pytest.approx(expected, rel=0.002)
     hits = (chances.argmax(axis=1) == targets.argmax(axis=1))[splits == "test"]
-    assert_rows(Collection(spark, tmp_path).load("origin_accuracy"), [(len(hits), hits.mean())], 0.005)
+    assert_rows(
+        Collection(spark, tmp_path).load("origin_accuracy"), [(len(hits), hits.mean())], 0.005
+    )
+
+
+@with_rows
+def test_roc_curves_rise_to_the_corner_and_beat_chance(spark, root):
+    curves = cars.origin_roc_curves(spark, root).toPandas().sort_values(
+        "threshold", ascending=False
+    )
+    assert curves["candidate_origin"].nunique() == 3
+    for _, curve in curves.groupby("candidate_origin"):
+        false, true = curve["false_positive_rate"], curve["true_positive_rate"]
+        assert false.is_monotonic_increasing and true.is_monotonic_increasing
+        assert (false.iloc[-1], true.iloc[-1]) == (1, 1)
+        assert (true * false.diff()).sum() > 0.6
 
 
 @with_rows
@@ -153,7 +177,9 @@ def test_approximate_neighbours_come_close_to_the_best(spark, root):
     usable = {
         row["vec_id"]: vector
         for row in table_rows(root, "embeddings")
-        if len(vector := row["embedding"] or []) == 64 and brute_force.is_finite(*vector) and any(vector)
+        if len(
+            vector := row["embedding"] or []
+        ) == 64 and brute_force.is_finite(*vector) and any(vector)
     }
     units = brute_force.unit(np.array(list(usable.values())))
     cosines = units @ units.T
@@ -166,6 +192,8 @@ def test_approximate_neighbours_come_close_to_the_best(spark, root):
         neighbours[vec_id].append((-similarity, neighbour_id))
         assert place == len(neighbours[vec_id])
         assert similarity == pytest.approx(cosines[row_of[vec_id], row_of[neighbour_id]], abs=1e-9)
-    assert {vec_id: len(listed) for vec_id, listed in neighbours.items()} == dict.fromkeys(usable, 10)
+    assert {
+        vec_id: len(listed) for vec_id, listed in neighbours.items()
+    } == dict.fromkeys(usable, 10)
     assert all(listed == sorted(set(listed)) for listed in neighbours.values())
     assert np.mean([row[-1] for row in found]) >= np.sort(cosines)[:, -10:].mean() - 0.03

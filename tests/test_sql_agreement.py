@@ -1,12 +1,13 @@
 """Every job that has a SQL file beside it returns what DuckDB computes from that file."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 import petrilab
 from petrilab.jobs import DATASET_JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 SQL_FILES = sorted(Path(petrilab.__file__).parent.rglob("*.sql"))
 
@@ -14,4 +15,5 @@ SQL_FILES = sorted(Path(petrilab.__file__).parent.rglob("*.sql"))
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
 def test_job_agrees_with_its_sql(spark, root, sql_file):
     result = DATASET_JOBS[sql_file.stem](spark, root)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
     assert_matches_sql(result, sql_file.read_text(encoding="utf-8"), root)

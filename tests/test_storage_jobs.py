@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from petrilab.plans.datasets import load_dataset
 from petrilab.plans.storage import inventory, maintenance
-from petrilab.sources.collection import Collection, load_dataset
+from petrilab.sources.collection import Collection
 from petrilab.sources.object_store import ObjectStore
 from petrilab.sources.tables import SharedTable
 from tests import brute_force
@@ -69,7 +70,9 @@ def test_ignored_requests_are_kept_with_their_reasons(spark, awkward, tmp_path):
 
 @pytest.mark.parametrize("change", [ObjectStore.put, ObjectStore.add, ObjectStore.remove])
 def test_a_failed_change_loses_no_object(spark, awkward, tmp_path, change):
-    store, objects = ObjectStore(SharedTable(spark, tmp_path)), load_dataset(spark, awkward, "stored_objects")
+    store, objects = ObjectStore(SharedTable(spark, tmp_path)), load_dataset(
+        spark, awkward, "stored_objects"
+    )
     store.load(objects)
     before = tuples(store.objects())
     key = F.when(F.col("object_key") == "lines.txt", F.raise_error("executor lost"))
@@ -79,7 +82,9 @@ def test_a_failed_change_loses_no_object(spark, awkward, tmp_path, change):
 
 
 def test_a_store_with_a_folder_per_bucket_can_lose_a_whole_bucket(spark, sample, tmp_path):
-    store, objects = ObjectStore(SharedTable(spark, tmp_path)), load_dataset(spark, sample, "stored_objects")
+    store, objects = ObjectStore(SharedTable(spark, tmp_path)), load_dataset(
+        spark, sample, "stored_objects"
+    )
     store.load(objects, folder_per_bucket=True)
     assert list(tmp_path.glob("data/*/bucket_name=maps"))
     store.remove(objects.filter("bucket_name = 'maps'"))
