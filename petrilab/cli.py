@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from petrilab.jobs import DATASET_JOBS, FILE_JOBS, STREAMING_JOBS
 from petrilab.sources.collection import Collection, UnknownDatasetError
 from petrilab.sources.files import FileTree
+from petrilab.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -66,10 +67,11 @@ def repeat(run: Callable[[], None], seconds: float) -> None:
 
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
-    result: DataFrame = options.job(**_arguments(spark, options))
-    if options.save_as:
-        result = Collection(spark, options.output).publish(options.save_as, result)
-    result.show(options.show, truncate=40)
+    with scratch_scope():
+        result: DataFrame = options.job(**_arguments(spark, options))
+        if options.save_as:
+            result = Collection(spark, options.output).publish(options.save_as, result)
+        result.show(options.show, truncate=40)
 
 
 def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:

@@ -5,15 +5,12 @@ from __future__ import annotations
 import copy
 import string
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Hadoop's names for the schemes that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -62,13 +59,6 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self, label: str) -> Location:
-        """Create a uniquely named folder in this one that lasts until the application exits."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -93,24 +83,22 @@ class Location:
         return other
 
 
+class TemporaryFolder(Location):
+    """A new, uniquely named folder in ``parent`` that lasts at most until the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._made = self._path
+        self._system.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)
+
+
 def arrow_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a URI, for use inside a task."""
     scheme, _, rest = uri.partition(":")
     ascii_rest = quote(rest, safe=string.punctuation)
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{ascii_rest}")
-
-
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, list folders in two tasks per core, unless the session says otherwise.
-
-    By default Spark starts a task for each folder, which costs far more than listing it.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)

@@ -38,7 +38,7 @@ def cluster_points(
     y: str,
     k: int,
     tolerance: float = 0.09,
-    starts: int = 4,
+    starts: int = 3,
     seed: int = 0,
 ) -> DataFrame:
     """Add each point's ``cluster`` and that cluster's ``centre_x`` and ``centre_y``.
@@ -54,7 +54,7 @@ def cluster_points(
     if not span:
         return points.withColumns({"cluster": F.lit(0), "centre_x": F.col(x), "centre_y": F.col(y)})
 
-    centres = _coarse_centres(plane, k, span / _GRID_CELLS, tolerance / 3, starts, seed)
+    centres = _coarse_centres(plane, k, span / _GRID_CELLS, tolerance / 1.5, starts, seed)
     centres = _settled_centres(plane, centres, k, tolerance)
     xs, ys = (F.lit(list(axis)) for axis in zip(*centres))
     return points.withColumn("cluster", _nearest_centre(F.col(x), F.col(y), centres)).withColumns(

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from petrilab.functions.numbers import is_finite_vector
 from petrilab.operators.selection import top_per_key
-from petrilab.operators.tiles import TILE_ROWS, TileSearch, sparse_cosines, unit_rows
+from petrilab.operators.tiles import (
+    TILE_ROWS,
+    TileSearch,
+    search_in_place,
+    search_within_cells,
+    sparse_cosines,
+    unit_rows,
+)
 from petrilab.workspace import materialize
 
 # The most vector elements that are broadcast, as queries or as landmarks: 64 MiB of doubles.
@@ -69,12 +76,12 @@ def exact_neighbours(
     queries, members = materialize(queries.select("id", "vector")), members.select("id", "vector")
     elements = queries.agg(F.sum(F.size("vector"))).first()[0] or 0
     if elements <= max_broadcast_elements:
-        return _ranked(search.in_place(queries.toArrow(), members), k)
+        return _ranked(search_in_place(queries.toArrow(), members, search), k)
     both = queries.withColumn("is_query", F.lit(True)).unionByName(
         members.withColumn("is_query", F.lit(False))
     )
     placed = both.withColumns({"is_member": ~F.col("is_query"), "cell": F.lit(0)})
-    return _ranked(search.within_cells(placed), k)
+    return _ranked(search_within_cells(placed, search), k)
 
 
 def approximate_neighbours(vectors: DataFrame, k: int, max_mean_loss: float = 0.028) -> DataFrame:
@@ -150,7 +157,7 @@ def _search_cells(indexed: DataFrame, search: TileSearch, tolerance: Tolerance)
         F.col("place").isNotNull().alias("is_member"),
     )
     candidates = (
-        search.within_cells(placed)
+        search_within_cells(placed, search)
         .repartition("query_id")
         .groupBy("query_id", "neighbour_id")
         .agg(F.max("similarity").alias("similarity"))
@@ -162,7 +169,7 @@ def _sufficient_depth(indexed: DataFrame, search: TileSearch, tolerance: Toleran
     """The least depth at which the trial queries are safely within ``tolerance``, if any is."""
     trial = indexed.orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES)
     wide = replace(search, k=_TRIAL_LIST_FACTOR * search.k)
-    truth = _ranked(wide.in_place(trial.select("id", "vector").toArrow(), indexed), wide.k)
+    truth = _ranked(search_in_place(trial.select("id", "vector").toArrow(), indexed, wide), wide.k)
 
     def overlap(depth: int) -> Column:
         return F.arrays_overlap(F.slice("query_cells", 1, depth), F.slice("cells", 1, depth))

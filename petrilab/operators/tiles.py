@@ -61,11 +61,7 @@ def sparse_cosines(vectors: pa.Array, queries: np.ndarray, members: np.ndarray)
 
 @dataclass(frozen=True)
 class TileSearch:
-    """What to look for: each query's ``k`` most similar members, ties going to the smaller id.
-
-    The methods return candidates (``query_id``, ``neighbour_id``, ``similarity``), up to ``k``
-    for each query and tile.
-    """
+    """What to look for: each query's ``k`` most similar members, ties going to the smaller id."""
 
     k: int
     cosines: Cosines = dense_cosines
@@ -73,63 +69,8 @@ class TileSearch:
     min_similarity: float = -1.0
     tile_rows: int = TILE_ROWS
 
-    def within_cells(self, placed: DataFrame) -> DataFrame:
-        """Search each ``cell`` of ``placed``; a large cell is cut into a grid of tiles."""
-        sizes = materialize(
-            placed.groupBy("cell").agg(
-                F.count("*").alias("count"),
-                F.ceil(F.count_if("is_query") / self.tile_rows).alias("grid_rows"),
-                F.ceil(F.count_if("is_member") / self.tile_rows).alias("grid_cols"),
-            )
-        ).filter((F.col("grid_rows") > 0) & (F.col("grid_cols") > 0))
-
-        def tile(row: Column, col: Column) -> Column:
-            return F.struct(row.alias("row"), col.alias("col"))
-
-        def every(count: str, role: str) -> Column:
-            return F.when(F.col(role), F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array())
-
-        own_row, own_col = F.pmod(F.xxhash64("id"), "grid_rows"), F.pmod(
-            F.xxhash64("id"), "grid_cols"
-        )
-        tiles = F.array_union(
-            F.transform(every("grid_cols", "is_query"), lambda col: tile(own_row, col)),
-            F.transform(every("grid_rows", "is_member"), lambda row: tile(row, own_col)),
-        )
-
-        def search(rows: pa.Table) -> pa.Table:
-            return self._best(rows)
-
-        return (
-            salted_join(placed, sizes.drop("count"), ["cell"], spread_by="id", key_counts=sizes)
-            .select("*", F.inline(tiles))
-            .select(
-                "cell",
-                "row",
-                "col",
-                "id",
-                "vector",
-                (F.col("is_query") & (F.col("row") == own_row)).alias("is_query"),
-                (F.col("is_member") & (F.col("col") == own_col)).alias("is_member"),
-            )
-            .groupBy("cell", "row", "col")
-            .applyInArrow(search, _candidate_schema(placed))
-        )
-
-    def in_place(self, queries: pa.Table, members: DataFrame) -> DataFrame:
-        """Search all ``members`` where they lie, for queries that are few enough to broadcast."""
-        shared = members.sparkSession.sparkContext.broadcast(_with_roles(queries, is_query=True))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                local = _with_roles(pa.table(batch), is_query=False)
-                for asking in _slices(shared.value.cast(local.schema), self.tile_rows):
-                    for searched in _slices(local, self.tile_rows):
-                        yield from self._best(pa.concat_tables([asking, searched])).to_batches()
-
-        return members.select("id", "vector").mapInArrow(search, _candidate_schema(members))
-
-    def _best(self, tile: pa.Table) -> pa.Table:
+    def candidates(self, tile: pa.Table) -> pa.Table:
+        """Up to ``k`` rows of ``query_id``, ``neighbour_id`` and ``similarity`` per query."""
         tile = tile.sort_by("id")
         ids = tile["id"].combine_chunks()
         queries = np.flatnonzero(tile["is_query"].to_numpy())
@@ -150,6 +91,57 @@ class TileSearch:
         )
 
 
+def search_within_cells(placed: DataFrame, search: TileSearch) -> DataFrame:
+    """The candidates from each ``cell`` of ``placed``; a large cell is cut into a grid of tiles."""
+    sizes = materialize(
+        placed.groupBy("cell").agg(
+            F.count("*").alias("count"),
+            F.ceil(F.count_if("is_query") / search.tile_rows).alias("grid_rows"),
+            F.ceil(F.count_if("is_member") / search.tile_rows).alias("grid_cols"),
+        )
+    ).filter((F.col("grid_rows") > 0) & (F.col("grid_cols") > 0))
+
+    def tile(row: Column, col: Column) -> Column:
+        return F.struct(row.alias("row"), col.alias("col"))
+
+    def every(count: str, role: str) -> Column:
+        return F.when(F.col(role), F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array())
+
+    # A query visits all tiles of its row, and a member all tiles of its column.
+    own_row = F.pmod(F.xxhash64("id"), "grid_rows")
+    own_col = F.pmod(F.xxhash64("id"), "grid_cols")
+    tiles = F.array_union(
+        F.transform(every("grid_cols", "is_query"), lambda col: tile(own_row, col)),
+        F.transform(every("grid_rows", "is_member"), lambda row: tile(row, own_col)),
+    )
+    roles = {
+        "is_query": F.col("is_query") & (F.col("row") == own_row),
+        "is_member": F.col("is_member") & (F.col("col") == own_col),
+    }
+    return (
+        salted_join(placed, sizes.drop("count"), ["cell"], spread_by="id", key_counts=sizes)
+        .select("*", F.inline(tiles))
+        .withColumns(roles)
+        .select("cell", "row", "col", "id", "vector", *roles)
+        .groupBy("cell", "row", "col")
+        .applyInArrow(lambda rows: search.candidates(rows), _candidate_schema(placed))
+    )
+
+
+def search_in_place(queries: pa.Table, members: DataFrame, search: TileSearch) -> DataFrame:
+    """The candidates from all ``members``, which stay where they lie, for broadcast queries."""
+    shared = members.sparkSession.sparkContext.broadcast(_with_roles(queries, is_query=True))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            local = _with_roles(pa.table(batch), is_query=False)
+            for asking in _slices(shared.value.cast(local.schema), search.tile_rows):
+                for searched in _slices(local, search.tile_rows):
+                    yield from search.candidates(pa.concat_tables([asking, searched])).to_batches()
+
+    return members.select("id", "vector").mapInArrow(scan, _candidate_schema(members))
+
+
 def _largest_per_row(matrix: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Where each row has its ``k`` largest values from ``least`` up; the leftmost on ties."""
     kth = min(k, matrix.shape[1])

@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrilab.filesystem import Location, arrow_filesystem, batched_listing
+from petrilab.filesystem import Location, arrow_filesystem
 from petrilab.functions.expressions import ColumnOrName, column
 from petrilab.functions.paths import escape_path, is_file_path, unescape_path, uri_path
 from petrilab.functions.text import decode_utf8
 from petrilab.operators.partitioning import pack
+from petrilab.settings import batched_listing
 
 # Left alone, a file stream skips files that are dated a week before the newest it has seen.
 UNLIMITED_FILE_AGE = "36500d"

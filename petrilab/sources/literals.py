@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """The rows as one partition that is part of the plan, so no Python worker has to start."""
+    """The rows as a table that is part of the plan, so no Python worker has to start."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(columns))
-    return spark.createDataFrame(table, columns).coalesce(1)
+    return spark.createDataFrame(table, columns)

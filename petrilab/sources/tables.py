@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from petrilab.filesystem import batched_listing
 from petrilab.functions.expressions import quoted
 from petrilab.operators.selection import last_per_key
+from petrilab.settings import batched_listing
 from petrilab.sources.editions import Editions
 from petrilab.sources.formats import LOSSLESS_READ_OPTIONS, LOSSLESS_WRITE_OPTIONS
 
@@ -32,7 +32,7 @@ class SharedTable:
         self.editions = Editions(spark, root)
 
     def exists(self) -> bool:
-        return self.editions.latest() is not None
+        return "schema" in (self.editions.latest() or {})
 
     def read(self, matching: DataFrame | None = None, on: Sequence[str] = ()) -> DataFrame:
         """The current edition. Later writes do not affect the returned DataFrame.
@@ -42,7 +42,7 @@ class SharedTable:
         scanned for a small delivery but not shuffled.
         """
         edition = self.editions.current()
-        schema = StructType.fromJson(edition["schema"])
+        schema = _schema(edition)
         keys, pending = edition["keys"], edition["pending"]
 
         def load(folders: list[str], columns: StructType) -> DataFrame:
@@ -97,7 +97,7 @@ class SharedTable:
         if edition["pending"]:
             self.merge(upserts=rows, batch_id=batch_id)
         elif not _holds(edition, batch_id):
-            folder = self._write(edition, _conformed(rows, edition))
+            folder = self._write(edition, _conformed(rows, _schema(edition)))
             self._publish({**edition, "folders": [*edition["folders"], folder]}, edition, batch_id)
 
     def merge(
@@ -110,14 +110,12 @@ class SharedTable:
         edition = self.editions.current()
         if not edition["keys"]:
             raise ValueError(f"the table at {self.editions.root} has no keys to merge on")
-        changes = []
+        schema, changes = _schema(edition), []
         if upserts is not None:
-            changes.append(_conformed(upserts, edition).withColumn("_deleted", F.lit(False)))
+            changes.append(_conformed(upserts, schema).withColumn("_deleted", F.lit(False)))
         if deletes is not None:
-            names = StructType.fromJson(edition["schema"]).names
-            blanks = {name: F.lit(None) for name in names if name not in edition["keys"]}
-            gone = _conformed(deletes.withColumns(blanks), edition)
-            changes.append(gone.withColumn("_deleted", F.lit(True)))
+            only_keys = deletes.select(*edition["keys"]).to(schema)
+            changes.append(only_keys.withColumn("_deleted", F.lit(True)))
         if not changes or _holds(edition, batch_id):
             return
 
@@ -173,6 +171,9 @@ def _holds(edition: dict | None, batch_id: int | None) -> bool:
     return None not in (last_batch, batch_id) and batch_id <= last_batch
 
 
-def _conformed(rows: DataFrame, edition: dict) -> DataFrame:
-    schema = StructType.fromJson(edition["schema"])
-    return rows.to(schema.toNullable())
+def _schema(edition: dict) -> StructType:
+    return StructType.fromJson(edition["schema"]).toNullable()
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*map(quoted, schema.names)).to(schema)

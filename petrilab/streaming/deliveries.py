@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from petrilab.filesystem import batched_listing
 from petrilab.operators.selection import first_per_key
+from petrilab.settings import adaptive_caching, batched_listing
 from petrilab.sources.collection import Collection
 from petrilab.sources.files import UNLIMITED_FILE_AGE
 from petrilab.sources.tables import SharedTable
@@ -41,7 +41,8 @@ def follow(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(absorb).trigger(**trigger)
-    with batched_listing(stream.sparkSession):
+    # A query keeps the settings that it was started with.
+    with batched_listing(stream.sparkSession), adaptive_caching(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{target.root}/_checkpoints/{job}")
     if not every:
         query.awaitTermination()

@@ -2,14 +2,17 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petrilab.filesystem import Location
+from petrilab.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -28,8 +31,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in shared storage that lasts until the application exits."""
-    return str(Location(spark, shared_folder(spark)).make_temporary_folder(f"petrilab-{label}"))
+    """A new, empty folder in shared storage.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until the application exits.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark), f"petrilab-{label}")
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made within the block as it ends; use up their results by then."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -174,6 +174,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     )
 
 
+def test_a_scope_frees_its_own_scratch_folders_only(spark):
+    def new_folder():
+        return Path(workspace.scratch_folder(spark, "test").removeprefix("file:"))
+
+    before = new_folder()
+    with workspace.scratch_scope():
+        within = new_folder()
+        assert within.exists()
+    assert (before.exists(), within.exists(), new_folder().exists()) == (True, False, True)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.unset.dir")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
