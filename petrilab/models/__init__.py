@@ -1 +1 @@
-"""Fitting, applying and judging models on Spark."""
+"""Fitting, applying and evaluating models on Spark."""

@@ -14,6 +14,7 @@ from petrilab.workspace import cached, materialize
 
 Point = list[float]
 
+_MAX_ITERATIONS = 100
 _GRID_CELLS = 1024
 _MIN_CELLS_PER_RADIUS = 3
 
@@ -89,9 +90,8 @@ def _coarse_centres(
         mean = F.struct(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
         cells = materialize(plane.groupBy(*cell).agg(mean.alias("mean")).select("mean.*"))
         vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(cells)
-        return fit_kmeans(
-            vectors, KMeans(k=k, weightCol="n", tol=tolerance, maxIter=100), starts, seed
-        )
+        estimator = KMeans(k=k, weightCol="n", tol=tolerance, maxIter=_MAX_ITERATIONS)
+        return fit_kmeans(vectors, estimator, starts, seed)
 
     model = fit(F.floor(F.col("x") / width), F.floor(F.col("y") / width))
     if math.sqrt(model.summary.trainingCost / plane.count()) < _MIN_CELLS_PER_RADIUS * width:
@@ -107,7 +107,8 @@ def _settled_centres(
     extent = F.greatest(F.max(x) - F.min(x), F.max(y) - F.min(y))
     is_wide = extent == F.max(x) - F.min(x)
     edge = [F.when(is_wide, F.max_by(axis, x)).otherwise(F.max_by(axis, y)) for axis in (x, y)]
-    while True:
+    was_split = False
+    for _ in range(_MAX_ITERATIONS):
         clusters = (
             plane.groupBy(_nearest_centre(x, y, centres).alias("number"))
             .agg(
@@ -120,9 +121,11 @@ def _settled_centres(
         widest = sorted(clusters, key=lambda cluster: -cluster.extent)[: k - len(clusters)]
         restarts = [cluster.edge for cluster in widest if cluster.extent > 0]
         is_settled = all(math.dist(centres[c.number], c.mean) <= tolerance for c in clusters)
-        if is_settled and not restarts:
-            return centres
+        if is_settled and not restarts and not was_split:
+            break
+        was_split = bool(restarts)
         centres = [cluster.mean for cluster in sorted(clusters)] + restarts
+    return centres
 
 
 def _nearest_centre(x: Column, y: Column, centres: list[Point]) -> Column:

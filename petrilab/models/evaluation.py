@@ -1,4 +1,4 @@
-"""Judging and tuning classifiers."""
+"""Evaluating and tuning classifiers."""
 
 from pyspark.ml import Estimator
 from pyspark.ml.evaluation import Evaluator

@@ -122,7 +122,7 @@ def csv_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
-    """The type of each column of each CSV file, judged on all of that file's records.
+    """The type of each column of each CSV file, inferred from all of that file's records.
 
     The columns besides ``content`` identify a file. ``inferred_type`` is ``empty``, ``integer``,
     ``decimal`` or ``text``, and ``n_values`` counts the non-empty values. Records whose number of

@@ -31,7 +31,7 @@ from petrilab.workspace import materialize
 
 # The most vector elements that are broadcast, as queries or as landmarks: 64 MiB of doubles.
 MAX_BROADCAST_ELEMENTS = 2**23
-DEPTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 24, 32, 48)
+DEPTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24, 32, 48)
 TRIAL_QUERIES = 256
 
 # A trial query's exact list is this many times k long, to show what stands in for a miss.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +43,18 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has few rows per key, without a straggler.
 
-    The rows of a hot key are split by a hash of ``spread_by``, and only that key's lookup rows are
-    repeated to meet them. Rows with a null key match nothing and are scattered as well. ``how``
-    is ``inner`` or ``left``. ``key_counts`` has the keys and their ``count`` in ``rows``; give it
-    where it is known, to save a pass.
+    A lookup whose size is within the session's broadcast limit is simply joined. Beyond it, the
+    rows of a hot key are split by a hash of ``spread_by``, and only that key's lookup rows are
+    repeated to meet them. Rows with a null key match nothing and are scattered as well.
+
+    ``how`` is ``inner`` or ``left``. ``key_counts`` has the keys and their ``count`` in ``rows``;
+    give it where it is known, to save a pass.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     keys = list(keys)
+    if _is_broadcast(lookup):
+        return rows.join(lookup, keys, how)
     if key_counts is None:
         key_counts = rows.groupBy(*keys).count()
     hot_keys = F.broadcast(
@@ -69,7 +74,17 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check will have these rows broadcast in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _plan_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
+
+
 def _scanned_bytes(scan: DataFrame) -> int:
     """The size of the files behind a scan, as Spark knows it from listing them."""
     sources = scan._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return sum(_plan_bytes(sources.apply(i)) for i in range(sources.size()))
+
+
+def _plan_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

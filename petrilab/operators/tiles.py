@@ -43,10 +43,13 @@ def sparse_cosines(vectors: pa.Array, queries: np.ndarray, members: np.ndarray)
     """Cosines between different rows of two selections of unit vectors of ``(term, weight)``."""
     entries = pc.list_flatten(vectors)
     terms = entries.field("term").dictionary_encode().indices.to_numpy()
+    rows = pc.list_parent_indices(vectors).to_numpy()
+    # Only a term that links a query to another member needs a column.
     is_shared = np.bincount(terms) > 1
+    for selection in (queries, members):
+        is_shared &= np.bincount(terms, np.isin(rows, selection)) > 0
     kept = is_shared[terms]
-    rows = pc.list_parent_indices(vectors).to_numpy()[kept]
-    weights = entries.field("weight").to_numpy()[kept]
+    rows, weights = rows[kept], entries.field("weight").to_numpy()[kept]
     columns = (np.cumsum(is_shared) - 1)[terms[kept]]
 
     cosines = np.zeros((len(queries), len(members)))

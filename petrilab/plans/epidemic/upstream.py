@@ -51,9 +51,10 @@ def update_from_upstream(spark: SparkSession, root: str, output: str | None = No
     shared.publish("built_from", mirror.drop("content"))
 
     def summary(dataset: str) -> DataFrame:
-        return fetched.filter(F.col("dataset") == dataset).agg(
+        counts = fetched.filter(F.col("dataset") == dataset).agg(
             F.count("*").alias("n_sources"), F.count("problem").alias("n_unreachable")
-        ).select(
+        )
+        return counts.select(
             F.lit(dataset).alias("dataset"),
             "*",
             F.lit(dataset in stale).alias("was_rebuilt"),

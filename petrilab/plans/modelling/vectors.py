@@ -14,11 +14,12 @@ DIMENSIONS = 64
 def nearest_vectors_to_probes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` vectors most like each label's mean vector: its most typical examples, exactly."""
     vectors = _usable_embeddings(spark, root)
-    mean = F.array(*[F.avg(F.col("vector")[i]) for i in range(DIMENSIONS)])
+    # The sum points the same way as the mean, which is all that a cosine sees.
+    direction = F.array(*[F.sum(F.col("vector")[i]) for i in range(DIMENSIONS)])
     probes = (
         vectors.filter(F.col("label").isNotNull())
         .groupBy(F.col("label").cast("long").alias("id"))
-        .agg(mean.alias("vector"))
+        .agg(direction.alias("vector"))
     )
     return exact_neighbours(usable_vectors(probes, "id", "vector", DIMENSIONS), vectors, k).select(
         F.col("query_id").cast("int").alias("probe_label"),

@@ -71,7 +71,7 @@ def decode_object_text(spark: SparkSession, root: str, strict: bool = False) ->
 
 
 def infer_csv_column_types(spark: SparkSession, root: str) -> DataFrame:
-    """The column types of every stored UTF-8 CSV file, each judged on its own."""
+    """The column types of every stored UTF-8 CSV file, each taken on its own."""
     is_csv = F.col("object_key").endswith(".csv") & is_utf8("content")
     return infer_column_types(
         stored_objects(spark, root).filter(is_csv).select(*OBJECT_KEY, "content")

@@ -33,7 +33,8 @@ class FileTree:
     Names that start with ``_`` or ``.`` are markers and are not read.
 
     In an ``escaped`` tree the names on disk are encoded, so that any text at all can be a path:
-    use one to export object keys or web addresses without loss.
+    use one to export object keys or web addresses without loss. Patterns then see the encoded
+    names, in which ASCII letters, digits, dots, hyphens and underscores are unchanged.
     """
 
     spark: SparkSession

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from petrilab.workspace import PARQUET_OPTIONS
+
 _STANDARD_CSV = {"header": "true", "escape": '"', "multiLine": "true"}
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -18,7 +20,7 @@ READ_OPTIONS = {
 
 # By default Spark trims CSV text, cuts times to milliseconds and reads empty text as null.
 LOSSLESS_WRITE_OPTIONS = {
-    "parquet": {},
+    "parquet": PARQUET_OPTIONS,
     "orc": {},
     "json": _MICROSECONDS,
     "csv": {

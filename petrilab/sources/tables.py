@@ -119,10 +119,8 @@ class SharedTable:
         if not changes or _holds(edition, batch_id):
             return
 
-        number = F.lit(edition["number"] + 1).cast("long")
-        folder = self._write(
-            edition, reduce(DataFrame.union, changes).withColumn("_edition", number)
-        )
+        number = F.lit(edition["number"] + 1).cast("long").alias("_edition")
+        folder = self._write(edition, reduce(DataFrame.union, changes).select("*", number))
         grown = {name: [*edition[name], folder] for name in ("folders", "pending")}
         self._publish({**edition, **grown}, edition, batch_id)
         if len(grown["pending"]) >= MAX_PENDING_CHANGES:
@@ -168,7 +166,11 @@ class SharedTable:
 
 def _holds(edition: dict | None, batch_id: int | None) -> bool:
     last_batch = edition["batch_id"] if edition else None
-    return None not in (last_batch, batch_id) and batch_id <= last_batch
+    if last_batch is None or batch_id is None:
+        return False
+    if batch_id < last_batch:
+        raise ValueError(f"batch {batch_id} after batch {last_batch}: was the checkpoint lost?")
+    return batch_id == last_batch
 
 
 def _schema(edition: dict) -> StructType:

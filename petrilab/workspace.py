@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from petrilab.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Parquet first measures its buffer after 100 rows, which is too late if each holds a whole file.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -57,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

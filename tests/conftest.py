@@ -53,7 +53,17 @@ def empty(sample: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_tables.write(tables, sample, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Take no table for small enough to broadcast, so that joins run as they do on a cluster."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def root(request: pytest.FixtureRequest) -> str:
-    """Each of the collections in turn."""
+    """Each of the collections in turn; the awkward one with the plans meant for large tables."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)

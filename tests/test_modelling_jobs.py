@@ -1,4 +1,4 @@
-"""The car models and the vector search, against NumPy."""
+"""The car models, the error bars and the vector search, against NumPy."""
 
 from collections import Counter, defaultdict
 
@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 
 from petrilab.models.classifiers import predict_labels
 from petrilab.models.scaling import Standardizer
+from petrilab.plans.figures.charts import crash_mean_intervals
 from petrilab.plans.modelling import cars, vectors
 from petrilab.sources.collection import Collection
 from petrilab.sources.literals import small_table
@@ -99,6 +100,26 @@ def test_principal_components(spark, root, tmp_path):
     assert_rows(shares.distinct(), zip((1, 2), spreads**2 / (spreads**2).sum()))
 
 
+def test_error_bars_surround_each_states_mean(spark, root):
+    totals = defaultdict(list)
+    for row in table_rows(root, "crash_rates"):
+        totals[row["abbrev"]] += filter(brute_force.is_finite, [row["total"]])
+    rows = tuples(crash_mean_intervals(spark, root))
+    assert sorted(row[:2] for row in rows) == sorted(
+        (state, len(values)) for state, values in totals.items() if state is not None
+    )
+    for state, n, mean, low, high in rows:
+        values = totals[state]
+        assert mean == (pytest.approx(np.mean(values)) if values else None)
+        if n < 2:
+            assert low is None and high is None
+        else:
+            assert min(values) - 1e-9 <= low <= mean <= high <= max(values) + 1e-9
+        if n >= 30:
+            error = np.std(values, ddof=1) / np.sqrt(n)
+            assert (mean - low, high - mean) == pytest.approx([1.96 * error] * 2, abs=0.5 * error)
+
+
 def test_kept_scales_standardize_new_cars(spark, sample, tmp_path):
     cars.car_standardized_features(spark, sample, str(tmp_path))
     standardizer = Standardizer.from_table(Collection(spark, tmp_path).load("car_scales"))

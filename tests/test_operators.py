@@ -59,17 +59,15 @@ def test_trailing_means_equal_a_single_window(long_series, by, n):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join(spark, long_series, how):
+def test_salted_join_equals_a_plain_join(spark, as_if_large, long_series, how):
     lookup = spark.range(90).select(F.col("id").alias("series"), (-F.col("id")).alias("found"))
     joined = salted_join(long_series, lookup, ["series"], "id", how, rows_per_task=200)
     assert_rows(joined, tuples(long_series.join(lookup, "series", how)))
 
 
-def test_salted_join_spreads_the_hot_key(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = session.range(30_000).withColumn("key", F.least("id", F.lit(99)))
-    lookup = session.range(100).withColumnRenamed("id", "key")
+def test_salted_join_spreads_the_hot_key(spark, as_if_large):
+    rows = spark.range(30_000).withColumn("key", F.least("id", F.lit(99)))
+    lookup = spark.range(100).withColumnRenamed("id", "key")
     joined = salted_join(rows, lookup, ["key"], "id", rows_per_task=200)
     assert max(n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())) < 20_000
 
@@ -161,7 +159,7 @@ def test_bootstrap_bounds_match_endless_resampling(spark, monkeypatch, values_pe
 
 
 @pytest.mark.parametrize("max_broadcast_elements", [neighbours.MAX_BROADCAST_ELEMENTS, 0])
-def test_exact_neighbours_by_broadcast_and_by_tiles(spark, max_broadcast_elements):
+def test_exact_neighbours_by_broadcast_and_by_tiles(spark, as_if_large, max_broadcast_elements):
     matrix = np.random.default_rng(0).normal(size=(90, 5))
     matrix[::3] = matrix[0]
     vectors = vector_table(spark, matrix)

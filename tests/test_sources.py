@@ -73,6 +73,13 @@ def test_a_replayed_batch_is_skipped_even_after_compaction(spark, tmp_path):
     assert_rows(table.read(), [(1, "a")])
 
 
+def test_a_stream_that_starts_over_is_refused(spark, tmp_path):
+    table = SharedTable(spark, tmp_path)
+    table.replace(pairs(spark, {1: "a"}), batch_id=5)
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.append(pairs(spark, {2: "b"}), batch_id=0)
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     table = SharedTable(spark, tmp_path)
     table.replace(spark.range(1))
