@@ -36,13 +36,8 @@ class Location:
 
     @property
     def uri(self) -> str:
-        """The address with its special characters percent-encoded."""
-        return self._path.toUri().toASCIIString()
-
-    @property
-    def path(self) -> str:
-        """The address without its scheme and host."""
-        return self._path.toUri().getPath()
+        """The address as a URI, with spaces and reserved characters percent-encoded."""
+        return self._path.toUri().toString()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

@@ -40,7 +40,8 @@ def csv_fields(record: ColumnOrName) -> Column:
         return F.when(field.startswith('"'), plain).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(fields, unquote)
+    has_quotes = column(record).contains('"')
+    return F.when(has_quotes, F.transform(fields, unquote)).otherwise(F.split(record, ","))
 
 
 def typed_field(field: ColumnOrName, data_type: DataType) -> Column:

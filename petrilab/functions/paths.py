@@ -68,7 +68,7 @@ def unescape_path(path: ColumnOrName) -> Column:
     return F.url_decode(F.regexp_replace(path, "[~^]|!/(?:[^/@]*@)?", ""))
 
 
-def uri_path(uri: ColumnOrName) -> Column:
-    """The path of a URI with its percent-escapes decoded; a ``+`` stays a plus sign."""
-    path = F.regexp_replace(column(uri), r"\A[^:/]+:(?://[^/]*)?", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def percent_decode(text: ColumnOrName) -> Column:
+    """Part of a URI with its percent-escapes decoded; a ``+`` stays a plus sign."""
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(column(text).contains("%"), decoded).otherwise(column(text))

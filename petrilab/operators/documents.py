@@ -17,8 +17,11 @@ from petrilab.functions.expressions import once
 from petrilab.functions.geometry import polygons
 from petrilab.functions.json_text import parse_document
 from petrilab.functions.text import decode_utf8, is_utf8
+from petrilab.operators.objects import with_sizes
 
 NOT_UTF8 = "not UTF-8"
+LARGE_FILE_BYTES = 2**20
+RECORDS_PER_RUN = 1024
 
 # Column types from the narrowest to the widest; a column takes the widest among its values.
 _INFERRED_TYPES = ["empty", "integer", "decimal", "text"]
@@ -90,7 +93,7 @@ def csv_rows(files: DataFrame, schema: str) -> DataFrame:
         .withColumn("values", once(F.struct(*values)))
         .withColumn("problem", problem)
         .select(
-            *files.drop("content").columns,
+            *_identity(files),
             *[F.when(F.col("problem").isNull(), F.col("values")[name]).alias(name) for name in raw],
             "record",
             "problem",
@@ -112,7 +115,7 @@ def csv_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
     return (
         _csv_fields(files.withColumn("is_utf8", is_utf8("content")))
         .select(
-            *files.drop("content").columns,
+            *_identity(files),
             F.coalesce("record_index", F.lit(0)).alias("record_index"),
             *[F.get("fields", position).alias(name) for name, position in positions.items()],
             problem.alias("problem"),
@@ -128,7 +131,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     ``decimal`` or ``text``, and ``n_values`` counts the non-empty values. Records whose number of
     fields differs from the header's are left out.
     """
-    file = files.drop("content").columns
+    file = _identity(files)
     value = F.col("value")
     width = (
         F.when((F.col("record_index") == 0) | (value == ""), 0)
@@ -150,16 +153,34 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 
 def _csv_fields(files: DataFrame) -> DataFrame:
-    """Each ``record`` with its ``fields`` and its file's ``header``; nulls for an empty file."""
-    return (
+    """Each ``record`` with its ``fields`` and its file's ``header``; nulls for an empty file.
+
+    Only finding the records needs a file whole. If any file is large, they are then spread over
+    the cluster in runs, so that its fields do not keep a single task busy.
+    """
+    last_record = F.greatest(F.size("records") - 1, F.lit(0))
+    runs = (
         files.withColumn("records", once(csv_records(decode_utf8("content", errors="replace"))))
         .withColumn("header", once(csv_fields(F.get("records", 0))))
-        .select("*", F.posexplode_outer("records").alias("record_index", "record"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_record, F.lit(RECORDS_PER_RUN))))
+        .withColumn("run", F.slice("records", F.col("start") + 1, RECORDS_PER_RUN))
         .drop("content", "records")
+    )
+    if (with_sizes(files).agg(F.max("size_bytes")).first()[0] or 0) > LARGE_FILE_BYTES:
+        runs = runs.hint("rebalance")
+    return (
+        runs.select("*", F.posexplode_outer("run").alias("offset", "record"))
+        .withColumn("record_index", F.col("start") + F.col("offset"))
+        .select(*_identity(files), "header", "record_index", "record")
         .withColumn("fields", once(csv_fields("record")))
     )
 
 
+def _identity(files: DataFrame) -> list[str]:
+    """The columns that name a file. A ``size_bytes`` beside them spares measuring its content."""
+    return files.drop("content", "size_bytes").columns
+
+
 def _first_problem(rows: DataFrame, problem: Column) -> Column:
     """``problem``, unless an earlier step has already found one."""
     return F.coalesce("problem", problem) if "problem" in rows.columns else problem

@@ -50,9 +50,9 @@ def colour_downloaded_maps(tree: FileTree, output: str | None = None) -> DataFra
 
     def files_named(name: str) -> DataFrame:
         named = files.filter(F.col("path").endswith(f"/{name}"))
-        return named.select(folder_name("path").alias("map_url"), "content")
+        return named.select(folder_name("path").alias("map_url"), "size_bytes", "content")
 
-    features = materialize(geojson_features(files_named(SHAPES_FILE)))
+    features = materialize(geojson_features(files_named(SHAPES_FILE).drop("size_bytes")))
     records = materialize(csv_columns(files_named(RATES_FILE), ["State", "Unemployment"]))
     results = job_output(tree.spark, output, "state-maps")
     unusable = results.publish(

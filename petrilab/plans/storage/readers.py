@@ -58,7 +58,7 @@ def read_csv_reports(
     """
     results = job_output(tree.spark, output, "csv-reports")
     is_valid = F.col("problem").isNull()
-    parsed = csv_rows(BucketTree(tree).objects(pattern).select(*OBJECT_KEY, "content"), schema)
+    parsed = csv_rows(BucketTree(tree).objects(pattern).drop("modified_at"), schema)
     records = results.publish(
         "report_records", parsed.withColumn("record", F.when(~is_valid, F.col("record")))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from petrilab.filesystem import Location, arrow_filesystem
 from petrilab.functions.expressions import ColumnOrName, column
-from petrilab.functions.paths import escape_path, is_file_path, unescape_path, uri_path
+from petrilab.functions.paths import escape_path, is_file_path, percent_decode, unescape_path
 from petrilab.functions.text import decode_utf8
 from petrilab.operators.partitioning import pack
 from petrilab.settings import batched_listing
@@ -119,8 +119,10 @@ class FileTree:
     def _listing(self, scan: DataFrame) -> DataFrame:
         """Every listed file, empty ones too, with its ``address`` but without its content."""
         addresses = pa.table({"address": pa.array(scan.inputFiles(), pa.string())})
+        # The listing spells out an empty host, which the scan's own column leaves out.
+        uri = F.regexp_replace("address", r"\A([^:/]+:)///", "$1/")
         return (
-            self._with_paths(self.spark.createDataFrame(addresses), "address")
+            self._with_paths(self.spark.createDataFrame(addresses), uri)
             .join(pack(self._describe(scan).drop("content")), "path", "left")
             .fillna({"size_bytes": 0})
         )
@@ -136,14 +138,19 @@ class FileTree:
             "path", modified_at.alias("modified_at"), F.col("length").alias("size_bytes"), "content"
         )
 
-    def _with_paths(self, rows: DataFrame, uri: str = "_metadata.file_path") -> DataFrame:
-        """Set ``path``, and drop the few markers that Spark lets through, such as ``_a=b``."""
+    def _with_paths(self, rows: DataFrame, uri: ColumnOrName = "_metadata.file_path") -> DataFrame:
+        """Set ``path``, and drop the few markers that Spark lets through, such as ``_a=b``.
+
+        This runs for every line of a text scan, so the root is cut off without a pattern.
+        """
         root = Location(self.spark, self.root)
         folder = root.parent if root.is_file() else root
-        path = F.substr(uri_path(uri), F.lit(len(folder.path.rstrip("/")) + 2))
+        depth = str(folder).rstrip("/").count("/") + 1
+        below_root = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
         if self.escaped:
-            return rows.withColumn("path", unescape_path(path))
-        return rows.withColumn("path", path).filter(~F.col("path").rlike("(?<![^/])_"))
+            return rows.withColumn("path", unescape_path(percent_decode(below_root)))
+        is_marker = below_root.startswith("_") | below_root.contains("/_")
+        return rows.filter(~is_marker).withColumn("path", percent_decode(below_root))
 
     def _name_on_disk(self, path: ColumnOrName) -> Column:
         if self.escaped:

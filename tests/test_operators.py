@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from petrilab.functions.windows import running_sum, trailing_mean
-from petrilab.operators import apply, archives, bootstrap, neighbours, ordering
+from petrilab.operators import apply, archives, bootstrap, documents, neighbours, ordering
 from petrilab.operators.objects import Listing, list_objects
 from petrilab.operators.partitioning import salted_join
 from petrilab.operators.profiles import column_profile
@@ -104,6 +104,15 @@ def test_profile_takes_nan_and_zero_as_one_value_each(spark):
     assert_rows(column_profile(small_table(spark, values, "`a.b` double")), [("a.b", 5, 1, 2)])
 
 
+def test_csv_records_keep_their_place_and_header_across_runs(spark, monkeypatch):
+    monkeypatch.setattr(documents, "LARGE_FILE_BYTES", 1000)
+    numbers = range(1, 3 * documents.RECORDS_PER_RUN)
+    content = "other,n\n" + "".join(f'"a\nb",{number}\n' for number in numbers)
+    files = small_table(spark, [(content.encode(),)], "content binary")
+    expected = [(0, "n", None), *[(number, str(number), None) for number in numbers]]
+    assert_rows(documents.csv_columns(files, ["n"]), expected)
+
+
 def test_large_archives_are_streamed_in_batches(spark, monkeypatch):
     monkeypatch.setattr(archives, "KEPT_BYTES", 1000)
     monkeypatch.setattr(apply, "BATCH_BYTES", 1000)
