@@ -1,22 +1,15 @@
-"""K-means clusters of points and of documents."""
+"""K-means clusters of feature vectors and of documents."""
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrilab.models.topics import fit_topical_vocabulary
-from petrilab.workspace import cached, materialize
-
-Point = list[float]
-
-_MAX_ITERATIONS = 100
-_GRID_CELLS = 1024
-_MIN_CELLS_PER_RADIUS = 3
+from petrilab.workspace import cached
 
 
 def fit_kmeans(rows: DataFrame, estimator: KMeans, starts: int, seed: int) -> KMeansModel:
@@ -33,36 +26,6 @@ def fit_kmeans(rows: DataFrame, estimator: KMeans, starts: int, seed: int) -> KM
         return min(pool.map(run, range(starts)), key=lambda model: model.summary.trainingCost)
 
 
-def cluster_points(
-    points: DataFrame,
-    x: str,
-    y: str,
-    k: int,
-    tolerance: float = 0.09,
-    starts: int = 3,
-    seed: int = 0,
-) -> DataFrame:
-    """Add each point's ``cluster`` and that cluster's ``centre_x`` and ``centre_y``.
-
-    The many iterations of k-means run on the weighted means of a fine grid's cells, whose number
-    does not grow with the data. Passes over all points then move the centres until each is within
-    ``tolerance`` of its points' mean, which usually holds at once. With fewer than ``k``
-    different points, each is a cluster.
-    """
-    points = materialize(points)
-    plane = points.select(F.col(x).alias("x"), F.col(y).alias("y"))
-    span = plane.agg(F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))).first()[0]
-    if not span:
-        return points.withColumns({"cluster": F.lit(0), "centre_x": F.col(x), "centre_y": F.col(y)})
-
-    centres = _coarse_centres(plane, k, span / _GRID_CELLS, tolerance / 1.5, starts, seed)
-    centres = _settled_centres(plane, centres, k, tolerance)
-    xs, ys = (F.lit(list(axis)) for axis in zip(*centres))
-    return points.withColumn("cluster", _nearest_centre(F.col(x), F.col(y), centres)).withColumns(
-        {"centre_x": xs[F.col("cluster")], "centre_y": ys[F.col("cluster")]}
-    )
-
-
 def cluster_documents(documents: DataFrame, k: int, starts: int = 3, seed: int = 0) -> DataFrame:
     """Replace each document's ``words``, of which it needs at least one, by its ``cluster``.
 
@@ -79,55 +42,3 @@ def cluster_documents(documents: DataFrame, k: int, starts: int = 3, seed: int =
     estimator = KMeans(k=k, distanceMeasure="cosine", predictionCol="cluster")
     model = fit_kmeans(vectors.select("features"), estimator, starts, seed)
     return model.transform(vectors).select(*kept, "cluster")
-
-
-def _coarse_centres(
-    plane: DataFrame, k: int, width: float, tolerance: float, starts: int, seed: int
-) -> list[Point]:
-    """K-means on the cells of a grid, or on the different points if that grid proves too coarse."""
-
-    def fit(*cell: Column) -> KMeansModel:
-        mean = F.struct(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
-        cells = materialize(plane.groupBy(*cell).agg(mean.alias("mean")).select("mean.*"))
-        vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(cells)
-        estimator = KMeans(k=k, weightCol="n", tol=tolerance, maxIter=_MAX_ITERATIONS)
-        return fit_kmeans(vectors, estimator, starts, seed)
-
-    model = fit(F.floor(F.col("x") / width), F.floor(F.col("y") / width))
-    if math.sqrt(model.summary.trainingCost / plane.count()) < _MIN_CELLS_PER_RADIUS * width:
-        model = fit(F.struct("x", "y"))
-    return [centre.tolist() for centre in model.clusterCenters()]
-
-
-def _settled_centres(
-    plane: DataFrame, centres: list[Point], k: int, tolerance: float
-) -> list[Point]:
-    """Lloyd's iteration over all points; a missing centre starts at the edge of a wide cluster."""
-    x, y = F.col("x"), F.col("y")
-    extent = F.greatest(F.max(x) - F.min(x), F.max(y) - F.min(y))
-    is_wide = extent == F.max(x) - F.min(x)
-    edge = [F.when(is_wide, F.max_by(axis, x)).otherwise(F.max_by(axis, y)) for axis in (x, y)]
-    was_split = False
-    for _ in range(_MAX_ITERATIONS):
-        clusters = (
-            plane.groupBy(_nearest_centre(x, y, centres).alias("number"))
-            .agg(
-                F.array(F.avg(x), F.avg(y)).alias("mean"),
-                extent.alias("extent"),
-                F.array(*edge).alias("edge"),
-            )
-            .collect()
-        )
-        widest = sorted(clusters, key=lambda cluster: -cluster.extent)[: k - len(clusters)]
-        restarts = [cluster.edge for cluster in widest if cluster.extent > 0]
-        is_settled = all(math.dist(centres[c.number], c.mean) <= tolerance for c in clusters)
-        if is_settled and not restarts and not was_split:
-            break
-        was_split = bool(restarts)
-        centres = [cluster.mean for cluster in sorted(clusters)] + restarts
-    return centres
-
-
-def _nearest_centre(x: Column, y: Column, centres: list[Point]) -> Column:
-    distances = F.array(*[(x - across) ** 2 + (y - up) ** 2 for across, up in centres])
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

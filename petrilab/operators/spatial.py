@@ -10,13 +10,13 @@ from petrilab.workspace import materialize
 
 
 def points_in_regions(
-    points: DataFrame, point_id: str, x: str, y: str, regions: DataFrame, cell_width: float = 1.0
+    points: DataFrame, point_id: str, x: str, y: str, regions: DataFrame, cell_width: float = 0.2
 ) -> DataFrame:
     """One row per point and enclosing polygon, with that polygon's ``region``.
 
     ``regions`` has a ``region`` and its ``polygons``; holes count as outside. Both sides are put
     on a square grid, so this is an equi-join in which a point meets only the polygons near it,
-    and of those only the edges at its height. Choose cells about as wide as a typical polygon.
+    and of those only the edges at its height. A typical polygon should span a few cells.
     """
 
     def cell(position: Column) -> Column:
@@ -31,14 +31,16 @@ def points_in_regions(
 
     outlines = materialize(
         regions.select("region", F.explode("polygons").alias("rings"))
-        .withColumn("box", once(bounds(F.col("rings"))))
-        .withColumn("_row", every_cell("box.south", "box.north"))
+        .withColumn("_box", once(bounds(F.col("rings"))))
+        .withColumn("_row", every_cell("_box.south", "_box.north"))
         .withColumn("_sides", F.filter(edges(F.col("rings")), touches_row))
-        .select("region", "_sides", "_row", every_cell("box.west", "box.east").alias("_col"))
+        .withColumn("_col", every_cell("_box.west", "_box.east"))
+        .drop("rings")
     )
     gridded = points.withColumns({"_row": cell(F.col(y)), "_col": cell(F.col(x))})
+    is_near = F.col(x).between(F.col("_box.west"), F.col("_box.east"))
     return (
         salted_join(gridded, outlines, ["_row", "_col"], spread_by=point_id)
-        .filter(encloses(F.col("_sides"), F.col(x), F.col(y)))
+        .filter(is_near & encloses(F.col("_sides"), F.col(x), F.col(y)))
         .select(*points.columns, "region")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from petrilab.functions.geometry import polygons
 from petrilab.functions.numbers import total
-from petrilab.models.clustering import cluster_points
+from petrilab.models.areas import cluster_points
 from petrilab.operators.encodings import hexbin
 from petrilab.operators.spatial import points_in_regions
 from petrilab.plans.epidemic.reports import counties, current_reports

@@ -8,7 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from petrilab.models import classifiers
-from petrilab.models.clustering import cluster_documents, cluster_points
+from petrilab.models.areas import cluster_points
+from petrilab.models.clustering import cluster_documents
 from petrilab.models.components import PrincipalComponents
 from petrilab.models.evaluation import cross_validate, roc_curves
 from petrilab.models.linear import cross_validate_ridge, fit_linear
