@@ -107,7 +107,10 @@ def _read_through(read: Callable[[], Iterator[tuple]]) -> Iterable[tuple]:
 @contextmanager
 def _open_gzip(source: _Source) -> Iterator[gzip.GzipFile]:
     if source["content"] is None:
-        system, path = arrow_filesystem(source["address"])
+        try:
+            system, path = arrow_filesystem(source["address"])
+        except pa.ArrowInvalid as error:
+            raise OSError(f"cannot stream {source['address']}") from error
         file = system.open_input_file(path)
     else:
         file = pa.BufferReader(source["content"])

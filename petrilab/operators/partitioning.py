@@ -14,6 +14,7 @@ ROWS_PER_TASK = 500_000
 MAX_HOT_KEYS = 10_000
 
 _MIN_SPLIT_BYTES = 4 * 2**20
+_MAX_SPLIT_BYTES = 128 * 2**20
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -27,9 +28,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def pack(scan: DataFrame) -> DataFrame:
-    """Merge the splits of a scan of many tiny files, without a shuffle, but keep all cores busy."""
+    """Merge the many splits of a small scan of tiny files into two per core, without a shuffle.
+
+    A scan beyond the size of one ordinary split is returned as it is, since merging could put its
+    large files together.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(2 * cores, _scanned_bytes(scan) // _MIN_SPLIT_BYTES))
+    return scan.coalesce(2 * cores) if _scanned_bytes(scan) <= _MAX_SPLIT_BYTES else scan
 
 
 def salted_join(

@@ -102,10 +102,9 @@ def county_case_choropleth(spark: SparkSession, root: str, output: str | None =
     """Every county coloured by its cases per 100,000 people; ``county_map`` has the geometry."""
     features = counties(spark, root).select("county_id", "region_name", "geometry")
     rates = materialize(_county_case_rates(spark, root).select("county_id", "cases", "value"))
-    coloured = choropleth(features, rates, ["county_id"]).withColumnRenamed(
-        "county_id", "feature_id"
-    )
-    published = job_output(spark, output, "county-map").publish("county_map", coloured)
+    coloured = choropleth(features, rates, ["county_id"])
+    results = job_output(spark, output, "county-map")
+    published = results.publish("county_map", coloured.withColumnRenamed("county_id", "feature_id"))
     return published.drop("geometry")
 
 
@@ -135,9 +134,9 @@ def unemployment_map_frames(spark: SparkSession, root: str) -> DataFrame:
     regions = load_dataset(spark, root, "region_shapes").select("feature_id", "region_kind")
     rates = materialize(
         latest_rate_per_region(spark, root).select(
-            F.col("region_id").alias("feature_id"), "rate_month", F.col(
-                "unemployment"
-            ).alias("value")
+            F.col("region_id").alias("feature_id"),
+            "rate_month",
+            F.col("unemployment").alias("value"),
         )
     )
     # The calendar bounds the list of months.

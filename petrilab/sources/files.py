@@ -55,14 +55,15 @@ class FileTree:
         return files.unionByName(empty.withColumn("content", F.lit(b"")))
 
     def files_or_addresses(self, max_bytes: int) -> DataFrame:
-        """Like :meth:`files`, but an empty or larger file has an ``address`` and no content.
+        """All :meth:`files`, empty ones too, but a larger one has an ``address`` and no content.
 
         A task can stream such a file from there, whatever its size.
         """
-        scan = self._scan("binaryFile", None)
-        is_carried = F.col("size_bytes").between(1, max_bytes)
-        return pack(self._describe(scan).filter(is_carried)).unionByName(
-            self._listing(scan).filter(~is_carried), allowMissingColumns=True
+        scan, size = self._scan("binaryFile", None), F.col("size_bytes")
+        carried = pack(self._describe(scan).filter(size <= max_bytes))
+        others = self._listing(scan).filter(~size.between(1, max_bytes))
+        return carried.unionByName(
+            others.withColumn("content", F.when(size == 0, F.lit(b""))), allowMissingColumns=True
         )
 
     def arrivals(self, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:

@@ -198,9 +198,9 @@ def test_approximate_neighbours_come_close_to_the_best(spark, root):
     usable = {
         row["vec_id"]: vector
         for row in table_rows(root, "embeddings")
-        if len(
-            vector := row["embedding"] or []
-        ) == 64 and brute_force.is_finite(*vector) and any(vector)
+        if len(vector := row["embedding"] or []) == 64
+        and brute_force.is_finite(*vector)
+        and any(vector)
     }
     units = brute_force.unit(np.array(list(usable.values())))
     cosines = units @ units.T

@@ -7,6 +7,7 @@ import tarfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -135,6 +136,13 @@ def test_a_broken_tar_inside_a_sound_gzip_is_damaged(spark):
     assert_rows(archives.extract_archives(rows).select("kind"), [("damaged",)] * 3)
 
 
+@pytest.mark.parametrize("address", ["file:///no/such/archive.tar.gz", "odd://host/a.tar.gz"])
+def test_unreachable_storage_is_not_taken_for_damage(spark, address):
+    rows = small_table(spark, [(None, address)], "content binary, address string")
+    with pytest.raises(PythonException, match="FileNotFoundError|cannot stream"):
+        archives.extract_archives(rows).collect()
+
+
 def test_gzip_lines_do_not_depend_on_chunk_borders(spark, monkeypatch):
     monkeypatch.setattr(archives, "_CHUNK_BYTES", 5)
     text = "".join(random.Random(0).choices(["a", "é", "\n", "\r", "\r\n"], k=3000)).encode()
