@@ -49,10 +49,11 @@ class FileTree:
         """
         scan = self._scan("binaryFile", pattern)
         files = pack(self._describe(scan))
-        if not include_empty:
-            return files
-        empty = self._listing(scan).filter(F.col("size_bytes") == 0).drop("address")
-        return files.unionByName(empty.withColumn("content", F.lit(b"")))
+        return files.unionByName(self._empty_files(scan)) if include_empty else files
+
+    def empty_files(self, pattern: str | None = None) -> DataFrame:
+        """Only the :meth:`files` of zero bytes."""
+        return self._empty_files(self._scan("binaryFile", pattern))
 
     def files_or_addresses(self, max_bytes: int) -> DataFrame:
         """All :meth:`files`, empty ones too, but a larger one has an ``address`` and no content.
@@ -128,6 +129,10 @@ class FileTree:
             .fillna({"size_bytes": 0})
         )
 
+    def _empty_files(self, scan: DataFrame) -> DataFrame:
+        empty = self._listing(scan).filter(F.col("size_bytes") == 0)
+        return empty.drop("address").withColumn("content", F.lit(b""))
+
     def _options(self, pattern: str | None) -> dict[str, str]:
         selection = {"pathGlobFilter": pattern} if pattern else {}
         return {"recursiveFileLookup": "true", **selection, **_PLAIN_MOUNTS}

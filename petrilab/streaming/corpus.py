@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from petrilab.functions.text import words
+from petrilab.operators.archives import extract_archives
 from petrilab.operators.terms import vocabulary
 from petrilab.plans.literature.corpus import FILE_IDENTITY, article_files, body_texts
 from petrilab.sources.collection import Collection
 from petrilab.sources.files import FileTree
+from petrilab.sources.tables import SharedTable
 from petrilab.streaming.deliveries import Tally, follow
 from petrilab.workspace import cached
 
@@ -35,7 +37,21 @@ def track_vocabulary(
             found = vocabulary(files.select(words("text").alias("words")))
             counts.add(found.withColumnRenamed("df", "n_files"), batch_id)
             problems.append(files.filter(F.col("problem").isNotNull()), batch_id)
+        if every:
+            _report_empty_files(landing, problems)
 
+    _report_empty_files(landing, problems)
     arrivals = landing.arrivals(files_per_batch=files_per_batch)
     archives = arrivals.select(F.col("path").alias("archive_path"), "content")
     return follow(archives, tables, "track_vocabulary", absorb, every)
+
+
+def _report_empty_files(landing: FileTree, problems: SharedTable) -> None:
+    """A file stream never shows an archive of zero bytes, so these are found by listing."""
+    unreported = (
+        landing.empty_files()
+        .select(F.col("path").alias("archive_path"), "content")
+        .join(problems.read(), "archive_path", "left_anti")
+    )
+    if not unreported.isEmpty():
+        problems.append(extract_archives(unreported))

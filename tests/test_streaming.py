@@ -129,6 +129,19 @@ def test_vocabulary_grows_with_each_archive(spark, landing, target, run_with_cra
     assert_rows(problems, [("1.tar.gz", "cut.json"), ("2.tar.gz", "cut.json"), ("3.tar.gz", None)])
 
 
+def test_an_empty_archive_is_reported_once(spark, landing, target):
+    tree = FileTree(spark, write_files(landing, {"first.tar.gz": b""}))
+    track_vocabulary(tree, target.root)
+    query = track_vocabulary(tree, target.root, every="100 milliseconds")
+    try:
+        write_files(landing, {"second.tar.gz": b""})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    problems = target.load("landing_problems").select("archive_path")
+    assert_rows(problems, [("first.tar.gz",), ("second.tar.gz",)])
+
+
 def test_a_job_on_an_interval_picks_up_later_deliveries(spark, awkward, landing, target):
     query = case_feed.ingest_versions(spark, str(landing), target.root, every="100 milliseconds")
     try:
