@@ -20,6 +20,11 @@ def adaptive_caching(spark: SparkSession) -> AbstractContextManager[None]:
     return _default_to(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free a query's shuffle files as it ends, for one whose result is stored."""
+    return _default_to(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
 @contextmanager
 def _default_to(spark: SparkSession, setting: str, value: int | bool) -> Iterator[None]:
     if spark.conf.get(setting, None) is not None:
