@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from petrilab.llm.decontamination import drop_contaminated
 from petrilab.llm.line_dedup import remove_common_blocks
 from petrilab.llm.queries import packing_plan
-from petrilab.llm.resampling import keep_resampled, labelled_target
+from petrilab.llm.resampling import keep_like_labelled
 from petrilab.llm.simhash import drop_near_duplicates
 from petrilab.settings import freeing_shuffles
 from petrilab.sources.collection import Collection
@@ -20,7 +20,7 @@ from petrilab.workspace import PARQUET_OPTIONS, scratch_folder, scratch_scope
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws as resembling the well labelled."""
-    return keep_resampled(docs, *labelled_target(docs, Collection(spark, sf_dir).load("labels")))
+    return keep_like_labelled(docs, Collection(spark, sf_dir).load("labels"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from petrilab.llm.line_dedup import find_common_blocks
 from petrilab.llm.packing import pack
 from petrilab.llm.quality_rules import apply_quality_rules
 from petrilab.llm.repeats import remove_repeats
-from petrilab.llm.resampling import importance_resample, labelled_target
+from petrilab.llm.resampling import resample_like_labelled
 from petrilab.llm.secret_scan import BASE_RULES, scan_history
 from petrilab.llm.sharding import assign_shards, shard_of
 from petrilab.llm.simhash import near_duplicate_groups
@@ -110,8 +110,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def importance_sample(spark: SparkSession, root: str) -> DataFrame:
     """How much each document resembles those that ``labels`` calls good, and if it is drawn."""
-    docs = _documents(spark, root)
-    return importance_resample(docs, *labelled_target(docs, Collection(spark, root).load("labels")))
+    return resample_like_labelled(_documents(spark, root), Collection(spark, root).load("labels"))
 
 
 def document_shards(spark: SparkSession, root: str, n_shards: int = N_SHARDS) -> DataFrame:

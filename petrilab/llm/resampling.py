@@ -1,8 +1,10 @@
 """Selecting the documents that resemble a target, by importance resampling (Xie et al., 2023).
 
 Target and raw text are each modelled as a bag of hashed tokens and token pairs. A document's
-importance weight is the ratio of its probabilities under the two models. Adding Gumbel noise to the
-log weights and taking the top k draws k documents without replacement in proportion to them.
+importance weight is the ratio of its probabilities under the two models. The method compares
+examples of one length, so the log ratio of the whole text is scaled to ``EXAMPLE_NGRAMS``; otherwise
+a slight leaning would outweigh all else in a long text. Adding Gumbel noise to the log weights and
+taking the top k draws k documents without replacement in proportion to their weights.
 
 Tokens are lower-cased words and runs of punctuation. A token that repeats the one before counts as
 a special token, so that the models see stammering whichever word it repeats.
@@ -31,51 +33,42 @@ from petrilab.workspace import materialize
 BUCKET_BITS = 16
 # Added to every bucket of both models, at the target's scale, so that rare n-grams say little.
 PSEUDO_COUNT = 10.0
-MAX_TARGET_DOCUMENTS = 200_000
+EXAMPLE_NGRAMS = 256
+MAX_LABELLED = 200_000
+# Rejecting a good document counts as much as keeping this many bad ones.
+WRONG_REJECTION_COST = 3.0
 
 _STAMMER = zlib.crc32(b"<same again>")
 _ODD = np.uint32(0x9E3779B1)
 _SCORED = "doc bigint, digest bigint, doc_id bigint, log_weight double"
 
 
-def importance_resample(
-    docs: DataFrame, target: DataFrame, share: float, seed: int = 0
-) -> DataFrame:
+def importance_resample(docs: DataFrame, target: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``log_weight``, ``sampling_key`` and ``kept``.
 
-    ``target`` has a ``text``. The ``share`` of all rows, rounded up, with the highest keys is kept,
-    along with any that tie with the last. Without target text all weights are equal.
+    ``target`` has a ``text``. The ``k`` rows with the highest keys are kept, along with any that
+    tie with the last. Without target text all weights are equal.
     """
-    return _verdicts(docs, target, share, seed).drop(*KEY)
+    return _gumbel_top_k(_weighted(docs, target), k, seed).drop(*KEY)
 
 
-def keep_resampled(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` that :func:`importance_resample` keeps."""
-    return without(docs, _verdicts(docs, target, share, seed).filter(~F.col("kept")))
+def resample_like_labelled(
+    docs: DataFrame, labels: DataFrame, seed: int = 0, max_labelled: int = MAX_LABELLED
+) -> DataFrame:
+    """:func:`importance_resample`, with target and ``k`` learned from some documents' ``labels``.
 
+    Up to ``max_labelled`` ids with a ``quality`` are drawn by hash. Those that no label calls bad
+    or ``toxic`` are the target. ``k`` is the number of documents above the weight that best parts
+    the bad from the good among the drawn, so a clean corpus stays whole, as does an unlabelled one.
+    """
+    return _labelled_verdicts(docs, labels, seed, max_labelled).drop(*KEY)
 
-def labelled_target(
-    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TARGET_DOCUMENTS
-) -> tuple[DataFrame, float]:
-    """A target and a share to keep, from the ``quality`` and ``toxic`` labels of some ``doc_id``.
 
-    At most ``max_documents`` of the labelled documents are drawn, by a hash of the id. Those that
-    no label calls bad or toxic are the target. The share is that of good quality among them plus two
-    standard errors, so that doubt favours keeping. Without labels, it is all.
-    """
-    drawn = materialize(
-        labels.filter(F.col("quality").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
-    )
-    is_good = F.col("quality") == 1
-    n_drawn, good = drawn.agg(F.count("*"), F.avg(is_good.cast("int"))).first()
-    share = min(good + 2 * math.sqrt(good * (1 - good) / n_drawn), 1.0) if n_drawn else 1.0
-    wanted = drawn.filter(is_good & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    return docs.join(F.broadcast(wanted), "doc_id", "left_semi"), share
+def keep_like_labelled(
+    docs: DataFrame, labels: DataFrame, seed: int = 0, max_labelled: int = MAX_LABELLED
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`resample_like_labelled` keeps."""
+    return without(docs, _labelled_verdicts(docs, labels, seed, max_labelled).filter("NOT kept"))
 
 
 def ngram_counts(docs: DataFrame) -> np.ndarray:
@@ -99,32 +92,54 @@ def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     return np.log((target_counts + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
 
 
-def gumbel_top_k(weighted: DataFrame, k: int, seed: int) -> DataFrame:
-    """Add ``sampling_key`` and ``kept`` to stored rows that have a ``KEY`` and a ``log_weight``."""
-    key = F.col("sampling_key")
-    noise = -F.ln(-F.ln(seeded_uniform(*KEY, seed=seed)))
-    drawn = weighted.withColumn("sampling_key", F.col("log_weight") + noise)
-    tied = drawn.filter(key.isNotNull()).groupBy(key).count()
-    ranked = running_totals(tied, {"so_far": "count"}, order_by=[key.desc()])
-    lowest = ranked.filter(F.col("so_far") - F.col("count") < k).agg(F.min(key)).first()[0]
-    return drawn.withColumn("kept", F.coalesce(key >= F.lit(lowest), F.lit(False)))
+def _labelled_verdicts(docs: DataFrame, labels: DataFrame, seed: int, limit: int) -> DataFrame:
+    is_good, is_toxic = F.min("quality") == 1, F.max("toxic").eqNullSafe(1)
+    drawn = materialize(
+        labels.dropna(subset=["doc_id", "quality"])
+        .groupBy("doc_id")
+        .agg(is_good.alias("is_good"), is_toxic.alias("is_toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(limit)
+    )
+    wanted = drawn.filter("is_good AND NOT is_toxic").select("doc_id")
+    weighted = _weighted(docs, docs.join(F.broadcast(wanted), "doc_id", "left_semi"))
 
+    examples = weighted.join(F.broadcast(drawn), "doc_id").select("log_weight", "is_good").dropna()
+    cut = _parting_weight(*(column.to_numpy() for column in examples.toArrow().columns))
+    return _gumbel_top_k(weighted, weighted.filter(F.col("log_weight") > cut).count(), seed)
 
-def _verdicts(docs: DataFrame, target: DataFrame, share: float, seed: int) -> DataFrame:
-    if not 0 <= share <= 1:
-        raise ValueError(f"the share to keep must be from 0 to 1, not {share}")
+
+def _parting_weight(log_weights: np.ndarray, is_good: np.ndarray) -> float:
+    """The log weight up to which rejecting pays best, given what a wrong rejection costs."""
+    cuts, place = np.unique(log_weights, return_inverse=True)
+    gains = np.cumsum(np.bincount(place, np.where(is_good, -WRONG_REJECTION_COST, 1.0)))
+    return float(cuts[gains.argmax()]) if gains.max(initial=0) > 0 else -math.inf
+
+
+def _weighted(docs: DataFrame, target: DataFrame) -> DataFrame:
     ratios = log_ratios(ngram_counts(target), ngram_counts(docs))
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, buckets, owners in _hashed_ngrams(batches):
             sums = np.bincount(owners, ratios[buckets], len(batch))
-            is_blank = np.bincount(owners, minlength=len(batch)) == 0
-            weights = pa.array(sums, pa.float64(), mask=is_blank)
+            counts = np.bincount(owners, minlength=len(batch))
+            weights = pa.array(sums * EXAMPLE_NGRAMS / np.maximum(counts, 1), mask=counts == 0)
             yield batch.drop_columns("text").append_column("log_weight", weights)
 
-    texts = keyed(spread(docs)).select(*KEY, F.col("row.doc_id").cast("long"), "row.text")
-    weighted = materialize(texts.toDF(*KEY, "doc_id", "text").mapInArrow(weigh, _SCORED))
-    return gumbel_top_k(weighted, math.ceil(round(share * weighted.count(), 6)), seed)
+    doc_id = F.col("row.doc_id").cast("long").alias("doc_id")
+    texts = keyed(spread(docs)).select(*KEY, doc_id, "row.text")
+    return materialize(texts.mapInArrow(weigh, _SCORED))
+
+
+def _gumbel_top_k(weighted: DataFrame, k: int, seed: int) -> DataFrame:
+    """The k-th highest key is found in sorted ranges, so no task or session gathers the top k."""
+    key = F.col("sampling_key")
+    noise = -F.ln(-F.ln(seeded_uniform(*KEY, seed=seed)))
+    drawn = weighted.withColumn("sampling_key", F.col("log_weight") + noise)
+    tied = drawn.filter(key.isNotNull()).groupBy(key).count()
+    ranked = running_totals(tied, {"so_far": "count"}, order_by=[key.desc()])
+    lowest = ranked.filter(F.col("so_far") - F.col("count") < k).agg(F.min(key)).first()[0]
+    return drawn.withColumn("kept", F.coalesce(key >= F.lit(lowest), F.lit(False)))
 
 
 def _hashed_ngrams(
