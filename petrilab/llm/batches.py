@@ -1,5 +1,6 @@
 """Working on Arrow batches of texts with NumPy, inside tasks."""
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -43,10 +44,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordEncoder:
     """Turns texts into unsigned 32-bit numbers word by word, encoding a recurring word once.
 
-    ``encode`` gives the numbers of each word in a list.
+    ``encode`` gives the numbers of one word.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, encode: Callable[[str], list[int]]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
 
@@ -57,12 +58,14 @@ class WordEncoder:
         encoded = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
         sizes = pc.binary_length(encoded).to_numpy() // 4
         counts = np.bincount(owners, sizes, len(texts)).astype(np.int64)
-        return np.frombuffer(encoded.buffers()[2] or b"", "<u4", counts.sum()), counts
+        return np.frombuffer(encoded.buffers()[2] or b"", np.uint32, counts.sum()), counts
 
     def _look_up(self, words: Sequence[str]) -> pa.Array:
-        known = self._known
-        if len(known) > _MAX_REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in words if word not in known]
-        known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self._encode(new))))
-        return pa.array([known[word] for word in words], pa.large_binary())
+        if len(self._known) > _MAX_REMEMBERED_WORDS:
+            self._known.clear()
+        recall = self._known.get
+        return pa.array([recall(word) or self._learn(word) for word in words], pa.large_binary())
+
+    def _learn(self, word: str) -> bytes:
+        self._known[word] = encoded = array("I", self._encode(word)).tobytes()
+        return encoded

@@ -147,9 +147,7 @@ def _hashed_ngrams(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of rows, each with the buckets of its n-grams and the row that each belongs to."""
     tokenize = re.compile(r"\w+|[^\w\s]+").findall
-    encode = WordEncoder(
-        lambda words: ([zlib.crc32(x.encode()) for x in tokenize(word.lower())] for word in words)
-    )
+    encode = WordEncoder(lambda word: [zlib.crc32(x.encode()) for x in tokenize(word.lower())])
     for batch in text_slices(batches):
         hashes, counts = encode(batch["text"])
         owners = np.repeat(np.arange(len(batch)), counts)

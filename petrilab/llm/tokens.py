@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -15,7 +16,10 @@ from petrilab.llm.batches import WordEncoder, places_in_runs, text_slices
 from petrilab.operators.partitioning import spread
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_WHITE_SPACE_PROBE = " It's  two\twords,\r\n12 of\x0bthe\x0cé \n\n. "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_PROBE = " It's  Two\twords,\r\n12 of\x0bthe\x0cGrößeren. é \n\n. "
+
+_Encode = Callable[[str], list[int]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,23 +54,47 @@ def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray
     """A function from texts to all their ids and each text's number of them.
 
     A tokenizer that drops white space treats each word on its own, so it is asked only once for
-    each different word, which is several times faster.
+    each different word, which is many times faster. A probe shows whether this is such a tokenizer.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), 256):
-            some = tokenizer.encode_batch_fast(texts[start : start + 256], add_special_tokens=False)
-            yield from (encoding.ids for encoding in some)
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(each, "<u4") for each in encode(texts.fill_null("").to_pylist())]
+        ids = [np.array(encode(text.as_py() or ""), np.uint32) for text in texts]
         return np.concatenate(ids), np.array([len(each) for each in ids])
 
-    whole, *by_word = encode([_WHITE_SPACE_PROBE, *_WHITE_SPACE_PROBE.split()])
-    return WordEncoder(encode) if whole == list(chain(*by_word)) else encode_whole
+    if tokenizer.normalizer and tokenizer.pre_tokenizer:
+        encode_word = _with_shortcut(tokenizer, encode)
+        if encode(_PROBE) == list(chain(*map(encode_word, _PROBE.split()))):
+            return WordEncoder(encode_word)
+    return encode_whole
+
+
+def _with_shortcut(tokenizer: Tokenizer, encode: _Encode) -> _Encode:
+    """``encode`` for one word, which hands a word of Latin letters straight to the model.
+
+    Normalizing and splitting a word cost far more than the model does, and all that they do to such
+    a word is respell each letter. Those spellings are asked of the tokenizer once.
+    """
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spellings = {x: "".join(prepared(x)) for x in _LATIN_LETTERS}
+    letters = "".join(x for x, spelled in spellings.items() if prepared(2 * x) == [2 * spelled])
+    plain, table = re.compile(f"([a-z{letters}]+)([.,]?)"), str.maketrans(spellings)
+    model, endings = tokenizer.model, {ending: encode(ending) for ending in ("", ".", ",")}
+
+    def encode_word(word: str) -> list[int]:
+        if not (parts := plain.fullmatch(word)):
+            return encode(word)
+        return [x.id for x in model.tokenize(parts[1].translate(table))] + endings[parts[2]]
+
+    return encode_word
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length: int) -> pa.RecordBatch:
@@ -74,7 +102,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length: int
     owners = np.repeat(np.arange(len(counts)), n_pieces)
     numbers = places_in_runs(n_pieces)
     lengths = np.minimum(counts[owners] - numbers * max_length, max_length)
-    pieces = np.split(ids, np.cumsum(lengths)[:-1])
+    pieces = np.split(ids.astype("<u4", copy=False), np.cumsum(lengths)[:-1])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),

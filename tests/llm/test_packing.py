@@ -75,7 +75,8 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_give_back_every_documents_tokens(spark, name):
-    texts = [prose(1, 200), None, "It's  ΟΔΟΣ\r\n 12 é́ ́x <|endoftext|>", prose(2, 9)]
+    symbols = [*map(chr, range(0x250)), *"est .,'" * 60, "\u0301", "Σ", "中", "<|endoftext|>"]
+    texts = [prose(1, 200), None, "".join(random.Random(0).choices(symbols, k=9000)), "It's ΟΔΟΣ"]
     packing = pack(token_pieces(documents(spark, texts), tokenizer_file(name), 1, 64), 64)
     sequences = {x.sequence_id: np.frombuffer(x.ids, "<u4") for x in packing.sequences().collect()}
     restored = [[] for _ in texts]
