@@ -52,12 +52,13 @@ class _Runs(NamedTuple):
 
 
 def shared_passages(
-    texts: DataFrame, window: int, shard_bytes: int = SHARD_BYTES, route_bytes: int = ROUTE_BYTES
+    texts: DataFrame, window: int, shard_bytes: int, route_bytes: int, cuts_periodic: bool
 ) -> DataFrame:
     """Cut from ``texts`` (``doc``, ``digest``, ``data``) the passages that may share a window.
 
     A passage has those columns, its ``start`` in the text and a ``route``. Every window that two
     documents hold lies, at each of its occurrences, in one passage, and these have the same route.
+    With ``cuts_periodic``, text that repeats a short period comes as few different short passages.
     """
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -76,7 +77,7 @@ def shared_passages(
         .repartition(n_shards, "shard")
     )
     passages = shards.cogroup(routes.groupBy("shard")).applyInArrow(
-        lambda shard, known: _cut_passages(shard, known, window, n_shards),
+        lambda shard, known: _cut_passages(shard, known, window, n_shards, cuts_periodic),
         f"{_SECTIONS}, route bigint",
     )
     is_single_window = F.col("route") == _BY_WINDOW
@@ -145,7 +146,9 @@ def _route_anchors(bucket: pa.Table, route_bytes: int) -> pa.Table:
     return _as_lists("shard", shards[kept], anchor=anchors[kept], route=routes[group[kept]])
 
 
-def _cut_passages(shard: pa.Table, known: pa.Table, window: int, n_buckets: int) -> pa.Table:
+def _cut_passages(
+    shard: pa.Table, known: pa.Table, window: int, n_buckets: int, cuts_periodic: bool
+) -> pa.Table:
     """Join the consecutive windows of each section that have one route into passages."""
     shard = _in_order(shard)
     runs = _anchor_runs(shard, window, n_buckets)
@@ -153,7 +156,8 @@ def _cut_passages(shard: pa.Table, known: pa.Table, window: int, n_buckets: int)
     found = pc.index_in(runs.anchor, pa.array(anchors)).fill_null(-1).to_numpy()
     route = np.append(routes, _UNSHARED)[found]
 
-    first = np.flatnonzero((route != np.roll(route, 1)) | (runs.start == 0) | runs.is_sequel)
+    is_cut = (runs.start == 0) | (runs.is_sequel & cuts_periodic)
+    first = np.flatnonzero(is_cut | (route != np.roll(route, 1)))
     last = np.append(first[1:], len(route)) - 1
     first, last = first[route[first] != _UNSHARED], last[route[first] != _UNSHARED]
     most = np.where(route[first] == _BY_WINDOW, 1, _SECTION_BYTES)
@@ -189,7 +193,7 @@ def _anchor_runs(shard: pa.Table, window: int, n_buckets: int) -> _Runs:
     mixed = _scrambled(np.concatenate(hashes))
     anchor = (((mixed >> 32) % n_buckets) << 32 | mixed & 0xFFFFFFFF).astype(np.int64)
     section = np.repeat(np.arange(len(shard)), [len(changes) for changes in starts])
-    # Only periodic text keeps an anchor for long. Cut short, it makes few different passages.
+    # Only periodic text keeps an anchor for long. Cutting it makes its length count as load.
     whole, start, stop = _cut(np.concatenate(starts), np.concatenate(stops), 2 * window)
     return _Runs(section[whole], start, stop, anchor[whole], np.diff(whole, prepend=-1) == 0)
 

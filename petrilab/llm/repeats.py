@@ -13,7 +13,7 @@ Repeated rows are treated alike.
 import hashlib
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     A byte is removed if it lies in a repeat that an earlier document of the input holds. Spans are
     maximal and have a ``start`` and an exclusive ``end``. They may cut through a character.
     """
-    passages = _stored_passages(docs, search)
+    passages = _stored_passages(docs, search, cuts_periodic=True)
     copied = _search(passages, search, _copied_spans, f"first_doc bigint, spans {_SPANS}")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("length").alias("end")))
     spans = F.when(F.col("doc") > F.col("first_doc"), whole).otherwise(F.col("spans"))
@@ -81,7 +81,7 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     places hold may it come in parts, that passage and the stretches beside it, each with all its
     own occurrences. A null id is given as the largest 64-bit number.
     """
-    passages = _stored_passages(docs, search)
+    passages = _stored_passages(docs, search, cuts_periodic=False)
     inner = _search(passages, search, _occurrences, "part binary, offset bigint, length bigint")
     places = passages.drop("data", "route").withColumnRenamed("length", "size")
     occurrences = materialize(
@@ -100,10 +100,10 @@ def _text_bytes() -> Column:
     return F.coalesce("row.text", F.lit("")).cast("binary").alias("data")
 
 
-def _stored_passages(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+def _stored_passages(docs: DataFrame, search: RepeatSearch, cuts_periodic: bool) -> DataFrame:
     """The possibly shared passages, each named ``passage`` by its bytes."""
     texts = keyed(docs).select(*KEY, _text_bytes())
-    passages = shared_passages(texts, search.min_length, search.shard_bytes, search.route_bytes)
+    passages = shared_passages(texts, *astuple(search), cuts_periodic)
     marks = {"passage": F.unhex(F.md5("data")), "length": F.length("data").cast("long")}
     with freeing_shuffles(docs.sparkSession):
         return materialize(passages.withColumns(marks))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from petrilab.llm import sketches
+from petrilab.llm import resampling, sketches
 from petrilab.llm.quality_rules import apply_quality_rules
 from petrilab.llm.resampling import importance_resample, ngram_counts, resample_like_labelled
 from petrilab.sources.collection import Collection
@@ -53,7 +53,8 @@ def test_ngrams_are_counted_within_each_text(spark):
     assert sorted(counts[counts > 0]) == [1] * 5 + [2] * 3
 
 
-def test_draws_follow_the_importance_weights(spark):
+def test_draws_follow_the_importance_weights(spark, monkeypatch):
+    monkeypatch.setattr(resampling, "EXAMPLE_NGRAMS", 1)
     docs = documents(spark, ["red", "blue"] * 10_000)
     target = documents(spark, ["red", "red", "red", "blue"] * 1000)
     rows = importance_resample(docs, target, k=600).collect()
@@ -66,6 +67,13 @@ def test_draws_follow_the_importance_weights(spark):
     assert {row.doc_id for row in again.collect()} == drawn
 
 
+def test_a_text_weighs_the_same_however_long_it_goes_on_alike(spark):
+    docs = documents(spark, ["red blue " * 200, "red blue " * 20_000, "one two " * 9000])
+    short, long, other = importance_resample(docs, docs.limit(1), k=2).orderBy("doc_id").collect()
+    assert short.log_weight == pytest.approx(long.log_weight, rel=0.01)
+    assert (short.kept, long.kept, other.kept) == (True, True, False)
+
+
 def test_held_out_labels_are_met(spark, sample):
     tables = Collection(spark, sample)
     given = tables.load("labels").filter("doc_id % 2 = 0")

@@ -100,7 +100,7 @@ def test_groups_list_all_occurrences_and_cover_every_shared_window(spark):
     def places(part):
         return {(n, at) for n, x in enumerate(texts) for at in range(len(x)) if x.startswith(part, at)}
 
-    assert all(listed == places(part) for part, listed in found.items() if "ab" * 50 not in part)
+    assert all(listed == places(part) for part, listed in found.items())
     windows = {text[at : at + 50] for text in texts for at in range(len(text) - 49)}
     shared = {window for window in windows if sum(window in text for text in texts) > 1}
     assert {part[at : at + 50] for part in found for at in range(len(part) - 49)} == shared
