@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from petrilab.functions.expressions import bind
 from petrilab.llm.patience import align
-from petrilab.llm.rows import KEY, keyed
+from petrilab.llm.rows import KEY, join_back, keyed
 from petrilab.llm.udfs import row_function
 from petrilab.operators.partitioning import salted_join, spread
 from petrilab.workspace import materialize
@@ -72,7 +72,7 @@ def _with_blocks(docs: DataFrame, min_block_chars: int) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(block)).alias("blocks"))
     )
-    return keyed(docs).join(materialize(blocks), KEY, "left")
+    return join_back(keyed(docs), blocks, "left")
 
 
 def _shared_lines(docs: DataFrame) -> DataFrame:

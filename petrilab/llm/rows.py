@@ -28,9 +28,18 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def join_back(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join what was found for each ``KEY`` to the rows that carry the texts.
+
+    Findings grow with the corpus, so they are never broadcast and the plan is the same at any size.
+    They are far smaller than the texts, which a hash join spares from being sorted.
+    """
+    return rows.join(materialize(findings).hint("shuffle_hash"), KEY, how)
+
+
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents, unchanged, whose ``KEY`` is not among ``keys``."""
-    return keyed(docs).join(materialize(keys.select(*KEY)), KEY, "left_anti").select("row.*")
+    return join_back(keyed(docs), keys.select(*KEY), "left_anti").select("row.*")
 
 
 def number_with_ties(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:

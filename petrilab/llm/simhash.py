@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petrilab.llm.components import LINKS, Links, as_stars, connected_components
-from petrilab.llm.rows import KEY, keyed
+from petrilab.llm.rows import KEY, join_back, keyed
 from petrilab.operators.partitioning import salted_join, spread
 from petrilab.workspace import materialize
 
@@ -85,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """Exactly one row of each group of near copies: one with the smallest ``doc_id``."""
     _, members = _grouped_fingerprints(docs, simhash)
     firsts = members.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    kept = keyed(docs).join(materialize(firsts.select(*KEY)), KEY, "left_semi")
+    kept = join_back(keyed(docs), firsts.select(*KEY), "left_semi")
     return kept.dropDuplicates(KEY).select("row.*")
 
 
