@@ -21,11 +21,21 @@ class Editions:
         self.root = str(root).rstrip("/")
         self._descriptions = Location(spark, f"{self.root}/editions")
         self._data = Location(spark, f"{self.root}/data")
+        self._last_seen = 0
 
     def latest(self) -> dict | None:
-        """The newest description, with its ``number``; None if nothing is published."""
-        names = [name for name in self._descriptions.names() if name.endswith(".json")]
-        return json.loads((self._descriptions / names[-1]).read_text()) if names else None
+        """The newest description, with its ``number``; None if nothing is published.
+
+        Numbers have no gaps, so it is found by doubling and halving steps, without a listing.
+        """
+        number, step = self._last_seen, 1
+        while self._description(number + step).exists():
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if self._description(number + step).exists():
+                number += step
+        self._last_seen = number
+        return json.loads(self._description(number).read_text()) if number else None
 
     def current(self) -> dict:
         """The newest description, which must exist."""
@@ -38,7 +48,7 @@ class Editions:
         """Make ``description`` the edition that follows ``after``; fails if another writer has."""
         number = after["number"] + 1 if after else 1
         text = json.dumps({**description, "number": number}, indent=2)
-        (self._descriptions / f"{number:010}.json").create_text(text)
+        self._description(number).create_text(text)
 
     def new_folder(self) -> str:
         """The name of a data folder that nobody has used."""
@@ -49,5 +59,18 @@ class Editions:
 
     def unused_folders(self) -> list[str]:
         """The data of superseded editions and failed attempts, for the owner's retention policy."""
-        used = (self.latest() or {}).get("folders", [])
-        return [self.address(name) for name in self._data.names() if name not in used]
+        used = set((self.latest() or {}).get("folders", []))
+        divided = {folder.partition("/")[0] for folder in used if "/" in folder}
+        folders = [
+            folder
+            for name in self._data.names()
+            for folder in (self.partitions(name) if name in divided else [name])
+        ]
+        return [self.address(folder) for folder in folders if folder not in used]
+
+    def partitions(self, folder: str) -> list[str]:
+        """The partition folders that were written inside ``folder``."""
+        return [f"{folder}/{name}" for name in (self._data / folder).names() if "=" in name]
+
+    def _description(self, number: int) -> Location:
+        return self._descriptions / f"{number:010}.json"

@@ -1,5 +1,6 @@
 """A shared table that can be replaced, extended and merged into while others read it."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,15 +14,17 @@ from petrilab.settings import batched_listing
 from petrilab.sources.editions import Editions
 from petrilab.sources.formats import LOSSLESS_READ_OPTIONS, LOSSLESS_WRITE_OPTIONS
 
-# With this many sets of changes to merge on every read, the table is rewritten as one.
-MAX_PENDING_CHANGES = 24
+# A part of a table that has gathered this many folders is rewritten as one.
+MAX_FOLDERS = 12
 
 
 class SharedTable:
     """A table under ``root``, of which every write makes a new edition in one step.
 
     :meth:`append` and :meth:`merge` write only their own rows, so their cost follows the size of
-    the change and not that of the table.
+    the change and not that of the table. A table may be ``split_by`` an integer SQL expression of its
+    keys, such as their week. Each value is then a part with its own partition folders, and a lookup
+    or a compaction touches only the parts concerned. An unsplit table is a single part.
 
     Streaming jobs pass their ``batch_id`` to a write. A batch that the table already holds is
     skipped, which makes a replay after a crash harmless.
@@ -38,28 +41,15 @@ class SharedTable:
         """The current edition. Later writes do not affect the returned DataFrame.
 
         With ``matching``, only the rows that share their keys, or the part ``on`` of them, with
-        one of its rows. Spark broadcasts those values if it finds them few, so a large table is
-        scanned for a small delivery but not shuffled.
+        one of its rows. Only their parts are scanned. Spark broadcasts those values if it finds
+        them few, so a small delivery does not make it shuffle the table.
         """
         edition = self.editions.current()
-        schema = _schema(edition)
-        keys, pending = edition["keys"], edition["pending"]
-
-        def load(folders: list[str], columns: StructType) -> DataFrame:
-            rows, shared = self._load(edition, folders, columns), list(on or keys)
-            if matching is None:
-                return rows
-            return rows.join(matching.select(*shared).distinct(), shared, "left_semi")
-
-        rows = load([folder for folder in edition["folders"] if folder not in pending], schema)
-        if pending:
-            marked = StructType([*schema]).add("_edition", "long").add("_deleted", "boolean")
-            changes = load(pending, marked)
-            newest = changes if len(pending) == 1 else last_per_key(changes, keys, "_edition")
-            rows = rows.join(changes.select(*keys), keys, "left_anti").unionByName(
-                newest.filter("NOT _deleted").drop("_edition", "_deleted")
-            )
-        return rows.select(*map(quoted, schema.names))
+        if matching is None:
+            return self._read(edition, edition["folders"])
+        parts = _parts_holding(edition, matching)
+        folders = [folder for folder in edition["folders"] if _part(folder) in parts]
+        return self._read(edition, folders, matching.select(*(on or edition["keys"])).distinct())
 
     def replace(
         self,
@@ -68,6 +58,7 @@ class SharedTable:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         batch_id: int | None = None,
+        split_by: str | None = None,
     ) -> None:
         """Make ``rows`` the whole table; they may be derived from its current edition.
 
@@ -81,15 +72,24 @@ class SharedTable:
             "schema": rows.schema.jsonValue(),
             "keys": list(keys),
             "partition_by": list(partition_by),
+            "split_by": split_by,
             "pending": [],
         }
-        self._publish({**edition, "folders": [self._write(edition, rows)]}, previous, batch_id)
+        self._publish({**edition, "folders": self._write(edition, rows)}, previous, batch_id)
+
+    def replace_parts(self, rows: DataFrame, holding: DataFrame) -> None:
+        """Put ``rows`` in place of the parts into which the rows of ``holding`` would fall."""
+        edition = self.editions.current()
+        self._rewrite(edition, _parts_holding(edition, holding), rows)
 
-    def create_if_absent(self, schema: StructType, keys: Sequence[str] = ()) -> None:
+    def create_if_absent(
+        self, schema: StructType, keys: Sequence[str] = (), split_by: str | None = None
+    ) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
             layout = {"format": "parquet", "schema": schema.jsonValue(), "partition_by": []}
-            self._publish({**layout, "keys": list(keys), "folders": [], "pending": []}, None, None)
+            contents = {"keys": list(keys), "split_by": split_by, "folders": [], "pending": []}
+            self._publish(layout | contents, None, None)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``. If the table has keys, theirs must be new to it."""
@@ -97,8 +97,9 @@ class SharedTable:
         if edition["pending"]:
             self.merge(upserts=rows, batch_id=batch_id)
         elif not _holds(edition, batch_id):
-            folder = self._write(edition, _conformed(rows, _schema(edition)))
-            self._publish({**edition, "folders": [*edition["folders"], folder]}, edition, batch_id)
+            folders = edition["folders"] + self._write(edition, _conformed(rows, _schema(edition)))
+            self._publish({**edition, "folders": folders}, edition, batch_id)
+            self.compact(MAX_FOLDERS)
 
     def merge(
         self,
@@ -120,29 +121,61 @@ class SharedTable:
             return
 
         number = F.lit(edition["number"] + 1).cast("long").alias("_edition")
-        folder = self._write(edition, reduce(DataFrame.union, changes).select("*", number))
-        grown = {name: [*edition[name], folder] for name in ("folders", "pending")}
+        folders = self._write(edition, reduce(DataFrame.union, changes).select("*", number))
+        grown = {name: edition[name] + folders for name in ("folders", "pending")}
         self._publish({**edition, **grown}, edition, batch_id)
-        if len(grown["pending"]) >= MAX_PENDING_CHANGES:
-            self.compact()
+        self.compact(MAX_FOLDERS)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that readers have nothing left to merge."""
+    def compact(self, min_folders: int = 1) -> None:
+        """Rewrite as one folder each part that has ``min_folders``, leaving nothing to merge."""
         edition = self.editions.current()
-        self.replace(self.read(), edition["keys"], edition["partition_by"], edition["format"])
+        sizes = Counter(map(_part, edition["folders"]))
+        if crowded := {part for part, size in sizes.items() if size >= min_folders}:
+            folders = [folder for folder in edition["folders"] if _part(folder) in crowded]
+            self._rewrite(edition, crowded, self._read(edition, folders))
+
+    def _read(self, edition: dict, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        schema, keys = _schema(edition), edition["keys"]
+        pending = sorted(set(folders).intersection(edition["pending"]))
+
+        def load(some: list[str], columns: StructType) -> DataFrame:
+            rows = self._load(edition, some, columns)
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
 
-    def _write(self, edition: dict, rows: DataFrame) -> str:
-        folder = self.editions.new_folder()
-        if edition["partition_by"]:
+        rows = load(sorted(set(folders).difference(pending)), schema)
+        if pending:
+            marked = StructType([*schema]).add("_edition", "long").add("_deleted", "boolean")
+            changes = load(pending, marked)
+            is_one_each = len(set(map(_part, pending))) == len(pending)
+            newest = changes if is_one_each else last_per_key(changes, keys, "_edition")
+            rows = rows.join(changes.select(*keys), keys, "left_anti").unionByName(
+                newest.filter("NOT _deleted").drop("_edition", "_deleted")
+            )
+        return rows.select(*map(quoted, schema.names))
+
+    def _rewrite(self, edition: dict, parts: set[str], rows: DataFrame) -> None:
+        lists = {
+            name: [folder for folder in edition[name] if _part(folder) not in parts]
+            for name in ("folders", "pending")
+        }
+        lists["folders"] += self._write(edition, _conformed(rows, _schema(edition)))
+        self._publish({**edition, **lists}, edition, None)
+
+    def _write(self, edition: dict, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to a new folder, and name what was written for each part."""
+        folder, partition_by = self.editions.new_folder(), edition["partition_by"]
+        if split_by := edition.get("split_by"):
+            rows, partition_by = rows.withColumn("_part", F.expr(split_by)), ["_part", *partition_by]
+        if partition_by:
             # Gathers each partition's rows into few files, yet splits a partition that is large.
-            rows = rows.hint("rebalance", *edition["partition_by"])
+            rows = rows.hint("rebalance", *partition_by)
         rows.write.save(
             self.editions.address(folder),
             edition["format"],
-            partitionBy=edition["partition_by"] or None,
+            partitionBy=partition_by or None,
             **LOSSLESS_WRITE_OPTIONS[edition["format"]],
         )
-        return folder
+        return self.editions.partitions(folder) if split_by else [folder]
 
     def _load(self, edition: dict, folders: list[str], schema: StructType) -> DataFrame:
         def load(paths: list[str]) -> DataFrame:
@@ -164,6 +197,17 @@ class SharedTable:
         self.editions.publish({**edition, "batch_id": batch_id}, after=previous)
 
 
+def _part(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
+def _parts_holding(edition: dict, rows: DataFrame) -> set[str]:
+    """The parts into which ``rows`` fall; there are no more of them than a table has folders."""
+    if not edition.get("split_by") or not edition["folders"]:
+        return {""}
+    return {str(row[0]) for row in rows.selectExpr(edition["split_by"]).distinct().collect()}
+
+
 def _holds(edition: dict | None, batch_id: int | None) -> bool:
     last_batch = edition["batch_id"] if edition else None
     if last_batch is None or batch_id is None:

@@ -2,6 +2,9 @@
 
 Each job reads ``landing`` and keeps its tables in the collection ``target``. ``every`` is an
 interval such as ``"1 hour"``; without it the job catches up once and returns.
+
+The tables are split by time or by ranges of report ids, so a delivery reads only the parts that it
+falls in, however long the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +15,21 @@ from petrilab.functions.dates import hour_start
 from petrilab.plans.datasets import SCHEMAS
 from petrilab.plans.epidemic.reports import COUNTS, VERSION_KEY, latest_versions
 from petrilab.sources.collection import Collection
-from petrilab.streaming.deliveries import Tally, follow, ingest_new_rows, read_deliveries
+from petrilab.streaming.deliveries import (
+    Tally,
+    follow,
+    ingest_new_rows,
+    periods_of,
+    read_deliveries,
+)
 from petrilab.workspace import cached
 
 # A version is delayed if it is issued more than this many days after the day it reports on.
 DELAY_DAYS = 7
+DAYS_PER_PART = 7
+
+# Ids that are given out together share a part, and ids of any spread make at most 1,024 parts.
+_ID_RANGES = "pmod(report_id DIV 1000000, 1024)"
 
 
 def ingest_versions(
@@ -25,10 +38,12 @@ def ingest_versions(
     target: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    days_per_part: int = DAYS_PER_PART,
 ) -> StreamingQuery:
     """Append to ``report_versions`` every version that it does not hold yet."""
     feed = read_deliveries(spark, landing, SCHEMAS["case_reports"], files_per_batch)
-    return ingest_new_rows(feed, Collection(spark, target), "report_versions", VERSION_KEY, every)
+    tables, periods = Collection(spark, target), periods_of("issued_at", days_per_part)
+    return ingest_new_rows(feed, tables, "report_versions", VERSION_KEY, every, periods)
 
 
 def upsert_reports(
@@ -42,7 +57,7 @@ def upsert_reports(
     tables = Collection(spark, target)
     feed = read_deliveries(spark, landing, SCHEMAS["case_reports"], files_per_batch)
     reports = tables.table("live_reports")
-    reports.create_if_absent(feed.schema, ["report_id"])
+    reports.create_if_absent(feed.schema, ["report_id"], _ID_RANGES)
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:
         newer = _newer_versions(delivery, reports.read(matching=delivery).select(*VERSION_KEY))
@@ -67,12 +82,13 @@ def track_county_totals(
     feed = read_deliveries(spark, landing, SCHEMAS["case_reports"], files_per_batch)
     feed = feed.select(*VERSION_KEY, *county_day, *COUNTS)
     counted = tables.table("counted_reports")
-    counted.create_if_absent(feed.schema, ["report_id"])
+    counted.create_if_absent(feed.schema, ["report_id"], _ID_RANGES)
     totals = Tally(
         tables.table("county_daily_totals"),
         "county_id string, report_date date",
         ["n_reports", *COUNTS],
         keep=F.col("n_reports") > 0,
+        split_by=periods_of("report_date", 91),
     )
 
     def contribution(reports: DataFrame, sign: int) -> DataFrame:
@@ -97,6 +113,7 @@ def watch_feed(
     target: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    days_per_part: int = DAYS_PER_PART,
 ) -> StreamingQuery:
     """Keep ``hourly_feed_counts``: the rows, different versions and delayed ones per hour of issue.
 
@@ -105,11 +122,13 @@ def watch_feed(
     tables = Collection(spark, target)
     feed = read_deliveries(spark, landing, SCHEMAS["case_reports"], files_per_batch)
     seen = tables.table("seen_versions")
-    seen.create_if_absent(feed.select(*VERSION_KEY).schema, VERSION_KEY)
+    periods = periods_of("issued_at", days_per_part)
+    seen.create_if_absent(feed.select(*VERSION_KEY).schema, VERSION_KEY, periods)
     hours = Tally(
         tables.table("hourly_feed_counts"),
         "hour_start timestamp_ntz",
         ["n_rows", "n_versions", "n_delayed"],
+        split_by=periods_of("hour_start", 364),
     )
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:

@@ -12,6 +12,12 @@ from petrilab.settings import adaptive_caching, batched_listing
 from petrilab.sources.collection import Collection
 from petrilab.sources.files import UNLIMITED_FILE_AGE
 from petrilab.sources.tables import SharedTable
+from petrilab.workspace import cached
+
+
+def periods_of(column: str, days: int) -> str:
+    """What to split a table by so that each part has ``days`` of a date or time ``column``."""
+    return f"unix_date(CAST({column} AS DATE)) DIV {days}"
 
 
 def read_deliveries(
@@ -50,11 +56,19 @@ def follow(
 
 
 def ingest_new_rows(
-    stream: DataFrame, target: Collection, name: str, keys: Sequence[str], every: str | None = None
+    stream: DataFrame,
+    target: Collection,
+    name: str,
+    keys: Sequence[str],
+    every: str | None = None,
+    split_by: str | None = None,
 ) -> StreamingQuery:
-    """Append to the dataset ``name`` one row for each of the non-null ``keys`` that it lacks."""
+    """Append to the dataset ``name`` one row for each of the non-null ``keys`` that it lacks.
+
+    With ``split_by``, a delivery is compared only with the stored parts that its rows fall in.
+    """
     table = target.table(name)
-    table.create_if_absent(stream.schema, keys)
+    table.create_if_absent(stream.schema, keys, split_by)
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:
         arrivals, held = first_per_key(delivery, keys, keys), table.read(delivery, on=keys)
@@ -67,22 +81,31 @@ class Tally:
     """A table of sums by key, to which each micro-batch adds its part exactly once."""
 
     def __init__(
-        self, table: SharedTable, key_schema: str, sums: Sequence[str], keep: Column | None = None
+        self,
+        table: SharedTable,
+        key_schema: str,
+        sums: Sequence[str],
+        keep: Column | None = None,
+        split_by: str | None = None,
     ):
-        """Rows that no longer meet ``keep``, such as a count of zero, leave the table."""
+        """Keys are never null. Rows that no longer meet ``keep``, such as a count of 0, leave."""
         schema = StructType.fromDDL(key_schema)
         self.table, self.keys, self.sums, self.keep = table, [*schema.names], list(sums), keep
         for name in sums:
             schema.add(name, "long")
-        table.create_if_absent(schema)
+        table.create_if_absent(schema, self.keys, split_by)
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add any number of rows per key, negative ones to take figures back."""
-        totals = (
-            changes.select(*self.keys, *self.sums)
-            .unionByName(self.table.read())
-            .groupBy(*self.keys)
-            .agg(*[F.sum(name).alias(name) for name in self.sums])
-        )
-        kept = totals if self.keep is None else totals.filter(self.keep)
-        self.table.replace(kept, batch_id=batch_id)
+        """Add any number of rows per key, negative ones to take figures back.
+
+        Only the keys that change are written.
+        """
+        with cached(self._summed(changes)) as changed:
+            totals = self._summed(changed.unionByName(self.table.read(matching=changed)))
+            if self.keep is None:
+                self.table.merge(totals, batch_id=batch_id)
+            else:
+                self.table.merge(totals.filter(self.keep), totals.filter(~self.keep), batch_id)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.sums])

@@ -18,6 +18,7 @@ from petrilab.plans.storage.inventory import stored_objects
 from petrilab.sources.collection import Collection
 from petrilab.streaming.deliveries import Tally, follow, read_deliveries
 
+_OBJECTS_PER_PART = 1_000_000
 _USAGE = ["n_objects", "total_bytes"]
 _LOG_COLUMNS = [*OBJECT_KEY, *REQUEST_ORDER, "verb", "size_bytes"]
 
@@ -41,10 +42,11 @@ def track_store_usage(
     tables = Collection(spark, target)
     log, usage_table = tables.table("request_log"), tables.table("bucket_usage")
     if not log.exists():
-        log.replace(_as_first_puts(stored_objects(spark, root)))
+        objects = _as_first_puts(stored_objects(spark, root))
+        log.replace(objects, split_by=_key_hashes(objects.count()))
     if not usage_table.exists():
         sums = F.count("*").alias("n_objects"), F.sum("size_bytes").alias("total_bytes")
-        usage_table.replace(log.read().groupBy("bucket_name").agg(*sums))
+        usage_table.replace(log.read().groupBy("bucket_name").agg(*sums), ["bucket_name"])
     usage = Tally(usage_table, "bucket_name string", _USAGE, keep=F.col("n_objects") > 0)
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:
@@ -53,13 +55,19 @@ def track_store_usage(
         if (batch_id + 1) % prune_every:
             log.append(delivery, batch_id)
         else:
-            log.replace(live_requests(delivery.unionByName(log.read())), batch_id=batch_id)
+            live = live_requests(delivery.unionByName(log.read()))
+            log.replace(live, batch_id=batch_id, split_by=_key_hashes(log.read().count()))
 
     requests = read_deliveries(spark, landing, SCHEMAS["object_requests"], files_per_batch)
     narrow = with_sizes(usable_requests(requests)).select(*_LOG_COLUMNS)
     return follow(narrow, tables, "track_store_usage", absorb, every)
 
 
+def _key_hashes(n_rows: int) -> str:
+    """What to split a log of this length by, so that its parts have a fixed size."""
+    return f"pmod(xxhash64(bucket_name, object_key), {1 + n_rows // _OBJECTS_PER_PART})"
+
+
 def _as_first_puts(objects: DataFrame) -> DataFrame:
     """Stored objects as puts without a time, which sort before every real request."""
     untimed = {
