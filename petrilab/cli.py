@@ -41,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     if getattr(options, "save_as", None) and not options.output:
         parser.error("--save-as needs --output")
+    if options.name not in STREAMING_JOBS and options.every and not options.output:
+        parser.error("--every needs --output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("petrilab").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"petrilab {options.name}").getOrCreate()
@@ -51,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             repeat(lambda: _run_batch(spark, options), options.every)
         else:
             _run_batch(spark, options)
-    except (UnknownDatasetError, AnalysisException) as error:
+    except (UnknownDatasetError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"petrilab: {str(error).strip().splitlines()[0]}\n")
 
 

@@ -4,6 +4,7 @@
 follows the first document.
 """
 
+import secrets
 from functools import reduce
 from operator import and_
 
@@ -27,6 +28,8 @@ _STANDARD_JSON = {
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
+# No text can know this name, so none can pass off its own ending as the envelope's.
+_SEAL = f"seal{secrets.token_hex(12)}"
 
 
 def parse_document(text: ColumnOrName, layout: StructType, strict_strings: bool = True) -> Column:
@@ -45,21 +48,17 @@ def parse_document(text: ColumnOrName, layout: StructType, strict_strings: bool
 
 
 def _parse_single_object(text: ColumnOrName, layout: StructType) -> Column:
-    """Parse ``text`` inside an envelope, which is read to its end only if nothing trails."""
-    envelope = (
-        StructType()
-        .add("documents", ArrayType(layout))
-        .add("sealed", BooleanType())
-        .add("corrupt", StringType())
-    )
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"sealed":true}'))
-    return bind(
-        F.from_json(wrapped, envelope, _STANDARD_JSON),
-        lambda parsed: F.when(
-            parsed["sealed"] & parsed["corrupt"].isNull() & (F.size(parsed["documents"]) == 1),
-            parsed["documents"][0],
-        ),
-    )
+    """Parse ``text`` in a list before a seal, which comes second only if nothing trails."""
+    element = StructType([*layout]).add(_SEAL, BooleanType())
+    envelope = StructType().add(_SEAL, ArrayType(element)).add("corrupt", StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+    def unwrap(parsed: Column) -> Column:
+        elements = parsed[_SEAL]
+        is_whole = parsed["corrupt"].isNull() & F.get(elements, 1)[_SEAL]
+        return F.when(is_whole, elements[0].dropFields(_SEAL))
+
+    return bind(F.from_json(wrapped, envelope, _STANDARD_JSON), unwrap)
 
 
 def _with_variant_strings(layout: DataType) -> DataType:

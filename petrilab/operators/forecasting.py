@@ -7,7 +7,6 @@ and ``smoothed``, the level of simple exponential smoothing.
 """
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -53,29 +52,36 @@ def backtest(
     Every day with a full season behind it and ``horizon`` days after it is an origin from which
     the value ``horizon`` days later is forecast.
     """
+    history, first_origin = F.col("history"), max(season, 2)
+    last_origin = F.size(history) - horizon
+    n_origins = (last_origin - first_origin + 1).cast("long")
+
+    def state(level: Column, absolute: Column, squared: Column) -> Column:
+        return F.struct(level.alias("level"), absolute.alias("absolute"), squared.alias("squared"))
+
+    def advance(before: Column, origin: Column) -> Column:
+        level = alpha * F.element_at(history, origin) + (1 - alpha) * before.level
+        actual = F.element_at(history, origin + horizon)
+        errors = [guess - actual for guess in _forecasts(origin, F.lit(horizon), level, season)]
+        scored = state(
+            level,
+            F.array(*[before.absolute[at] + F.abs(error) for at, error in enumerate(errors)]),
+            F.array(*[before.squared[at] + error * error for at, error in enumerate(errors)]),
+        )
+        return F.when(origin >= first_origin, scored).otherwise(before.withField("level", level))
 
-    @F.pandas_udf("array<double>")
-    def smoothed_levels(histories: pd.Series) -> pd.Series:
-        return histories.map(lambda h: pd.Series(h).ewm(alpha=alpha, adjust=False).mean().values)
-
-    keys, origin = _series_keys(series), F.col("origin")
-    first_origin, last_origin = F.lit(max(season, 2)), F.size("history") - horizon
-    error = F.col("forecast") - F.col("actual")
+    zeros = F.lit([0.0] * len(METHODS))
+    start = state(history[0].cast("double"), zeros, zeros)
     return (
         series.filter(last_origin >= first_origin)
-        .withColumn("levels", smoothed_levels("history"))
-        .withColumn("origin", F.explode(F.sequence(first_origin, last_origin)))
+        .withColumn("sums", F.aggregate(F.sequence(F.lit(2), last_origin), start, advance))
+        .select("*", F.posexplode(F.lit(list(METHODS))).alias("at", "method"))
         .select(
-            *keys,
-            F.element_at("history", origin + horizon).alias("actual"),
-            *_forecasts(origin, F.lit(horizon), F.element_at("levels", origin), season),
-        )
-        .unpivot([*keys, "actual"], list(METHODS), "method", "forecast")
-        .groupBy(*keys, "method")
-        .agg(
-            F.count("*").alias("n_origins"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
+            *_series_keys(series),
+            "method",
+            n_origins.alias("n_origins"),
+            (F.col("sums.absolute")[F.col("at")] / n_origins).alias("mae"),
+            F.sqrt(F.col("sums.squared")[F.col("at")] / n_origins).alias("rmse"),
         )
     )
 

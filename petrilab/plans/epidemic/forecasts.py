@@ -30,17 +30,17 @@ def site_fitted_smoothing(spark: SparkSession, root: str) -> DataFrame:
     return fit_smoothing(_case_histories(spark, root, "site_id"))
 
 
-def fit_trend_line(days: pd.DataFrame) -> list[dict]:
+def fit_trend_line(reports: pd.DataFrame) -> list[dict]:
     """The least-squares line of a report's cases on the days since the site's first report."""
-    dates = days["report_date"].tolist()
+    dates = reports["report_date"].tolist()
     first_day = min(dates)
     x = np.array([(day - first_day).days for day in dates], float)
-    reports, cases = days["n_reports"].to_numpy(), days["cases"].to_numpy()
-    n_points = int(reports.sum())
+    weights, y = reports["n_reports"].to_numpy(), reports["cases"].to_numpy(float)
+    n_points = int(weights.sum())
     line = {"first_day": first_day, "n_points": n_points}
-    if len(days) > 1:
-        mean_x, mean_y = reports @ x / n_points, cases.sum() / n_points
-        line["slope"] = (x - mean_x) @ (cases - reports * mean_y) / (reports @ (x - mean_x) ** 2)
+    if x.any():
+        mean_x, mean_y = weights @ x / n_points, weights @ y / n_points
+        line["slope"] = weights @ ((x - mean_x) * (y - mean_y)) / (weights @ (x - mean_x) ** 2)
         line["intercept"] = mean_y - line["slope"] * mean_x
     return [line]
 
@@ -53,16 +53,17 @@ def site_trend_lines(
 ) -> DataFrame:
     """Apply a researcher's ``function`` to each site's reports; by default, fit a trend line.
 
-    The function gets the reports folded by day, as ``report_date``, ``n_reports`` and the sum of
-    ``cases``. That keeps even the busiest site as small as the calendar.
+    The function gets every report's own ``report_date`` and ``cases``. Reports that are equal in
+    both come as one row with their number, ``n_reports``, which keeps even the busiest site small.
     """
-    days = (
-        current_reports(spark, root, "site_id", "report_date", "cases")
-        .dropna(subset=["site_id", "report_date", "cases"])
-        .groupBy("site_id", "report_date")
-        .agg(F.count("*").alias("n_reports"), F.sum("cases").alias("cases"))
+    point = ["site_id", "report_date", "cases"]
+    reports = (
+        current_reports(spark, root, *point)
+        .dropna(subset=point)
+        .groupBy(*point)
+        .agg(F.count("*").alias("n_reports"))
     )
-    return map_groups(days, ["site_id"], function, result_schema)
+    return map_groups(reports, ["site_id"], function, result_schema)
 
 
 def _case_histories(spark: SparkSession, root: str, by: str) -> DataFrame:

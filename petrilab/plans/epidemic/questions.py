@@ -82,20 +82,26 @@ def ask(spark: SparkSession, root: str, question: str) -> DataFrame:
     collection = Collection(spark, root)
     if PUBLISHED_REPORTS not in question.lower() or PUBLISHED_REPORTS in collection.names():
         return collection.sql(question)
-    reports = latest_versions(collection.load("case_reports"))
-    return collection.sql(question, current_reports=reports)
+    return _ask_of_feed(spark, root, question)
 
 
 def sql_case_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Totals by county (``depth`` 2), with subtotals by state (1) and the grand total (0)."""
-    return ask(spark, root, CASE_ROLLUP)
+    return _ask_of_feed(spark, root, CASE_ROLLUP)
 
 
 def sql_top_counties_per_state(spark: SparkSession, root: str) -> DataFrame:
     """Each state's three counties with the most cases per 100,000 people, week by week."""
-    return ask(spark, root, TOP_COUNTIES_PER_STATE)
+    return _ask_of_feed(spark, root, TOP_COUNTIES_PER_STATE)
 
 
 def sql_site_turnover(spark: SparkSession, root: str) -> DataFrame:
     """How many sites kept, began and stopped reporting in each week."""
-    return ask(spark, root, SITE_TURNOVER)
+    return _ask_of_feed(spark, root, SITE_TURNOVER)
+
+
+def _ask_of_feed(spark: SparkSession, root: str, question: str) -> DataFrame:
+    """Answer from the feed as it is now, whatever older edition has been published."""
+    collection = Collection(spark, root)
+    reports = latest_versions(collection.load("case_reports"))
+    return collection.sql(question, current_reports=reports)

@@ -23,7 +23,7 @@ from petrilab.models.linear import cross_validate_ridge, fit_linear
 from petrilab.models.moments import complete_rows
 from petrilab.models.scaling import Standardizer
 from petrilab.plans.datasets import load_dataset
-from petrilab.sources.collection import Collection, job_output
+from petrilab.sources.collection import job_output
 
 MEASURES = ("displacement", "horsepower", "weight", "acceleration", "mpg")
 MPG_FEATURES = ("model_year", "displacement", "horsepower", "weight", "acceleration")
@@ -91,11 +91,11 @@ def origin_logistic_classifier(
 ) -> DataFrame:
     """The ``probability`` of each origin for every fully measured car, by logistic regression.
 
-    Saves ``origin_model`` and publishes its held-out ``origin_accuracy``.
+    Saves ``origin_logistic_model`` and publishes its held-out ``origin_logistic_accuracy``.
     """
     cars = _split_cars(spark, root)
     model = fit_logistic(cars.filter(F.col("split") == TRAIN), MEASURES, "origin")
-    _deliver_classifier(model, cars, job_output(spark, output, "origin-logistic"))
+    _deliver_classifier(model, cars, output, "origin_logistic")
     return predict_probabilities(model, cars, "candidate_origin").select(
         "car_id", "candidate_origin", "split", "probability"
     )
@@ -104,11 +104,11 @@ def origin_logistic_classifier(
 def origin_random_forest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The origin of every fully measured car as a random forest predicts it.
 
-    Saves ``origin_model`` and publishes its held-out ``origin_accuracy``.
+    Saves ``origin_forest_model`` and publishes its held-out ``origin_forest_accuracy``.
     """
     cars = _split_cars(spark, root)
     model = fit_forest(cars.filter(F.col("split") == TRAIN), MEASURES, "origin")
-    _deliver_classifier(model, cars, job_output(spark, output, "origin-forest"))
+    _deliver_classifier(model, cars, output, "origin_forest")
     predicted = predict_labels(model, cars, "predicted_origin")
     return predicted.select("car_id", "split", "predicted_origin")
 
@@ -127,8 +127,11 @@ def _split_cars(spark: SparkSession, root: str) -> DataFrame:
     return cars.withColumn("split", holdout_split("car_id", "origin"))
 
 
-def _deliver_classifier(model: PipelineModel | None, cars: DataFrame, results: Collection) -> None:
+def _deliver_classifier(
+    model: PipelineModel | None, cars: DataFrame, output: str | None, name: str
+) -> None:
+    results = job_output(cars.sparkSession, output, name)
     if model:
-        results.save_model("origin_model", model)
+        results.save_model(f"{name}_model", model)
     held_out = predict_labels(model, cars.filter(F.col("split") == TEST), "predicted")
-    results.publish("origin_accuracy", accuracy(confusion_counts(held_out, "origin", "predicted")))
+    results.publish(f"{name}_accuracy", accuracy(confusion_counts(held_out, "origin", "predicted")))

@@ -40,6 +40,12 @@ def test_a_missing_dataset_is_a_plain_message(spark, tmp_path, capsys):
     assert "no dataset named 'stored_objects'" in capsys.readouterr().err
 
 
+def test_a_repeated_job_needs_a_place_to_publish(awkward, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["refresh_case_reports", awkward, "--every", "3600"])
+    assert "--every needs --output" in capsys.readouterr().err
+
+
 def test_a_repeated_job_goes_on_after_a_failure():
     outcomes = [OSError("storage is away"), None, KeyboardInterrupt()]
 

@@ -71,18 +71,16 @@ def test_fitted_smoothing_finds_the_least_error(spark, root):
 
 
 def test_any_function_can_be_applied_to_each_site(spark, awkward):
-    def busy_days(days):
-        return days.loc[days["n_reports"] > 1, ["report_date", "n_reports"]]
-
-    counts = Counter(
-        (row["site_id"], row["report_date"])
-        for row in current_reports(awkward)
-        if None not in (row["site_id"], row["report_date"], row["cases"])
-    )
-    result = forecasts.site_trend_lines(
-        spark, awkward, busy_days, "report_date date, n_reports int"
-    )
-    assert_rows(result, [(*key, n) for key, n in counts.items() if n > 1])
+    def summary(reports):
+        cases = np.repeat(reports["cases"], reports["n_reports"])
+        return [{"most": cases.max(), "median": cases.median()}]
+
+    cases = defaultdict(list)
+    for row in current_reports(awkward):
+        if None not in (row["site_id"], row["report_date"], row["cases"]):
+            cases[row["site_id"]].append(row["cases"])
+    result = forecasts.site_trend_lines(spark, awkward, summary, "most int, median double")
+    assert_rows(result, [(site, max(own), float(np.median(own))) for site, own in cases.items()])
 
 
 def test_location_clusters_are_compact(spark, root):

@@ -156,9 +156,8 @@ def test_logistic_probabilities_are_those_of_the_optimum(spark, root, tmp_path):
     assert len(result) == len(expected)
     assert {row[:3]: row[3] for row in result} == pytest.approx(expected, rel=0.002)
     hits = (chances.argmax(axis=1) == targets.argmax(axis=1))[splits == "test"]
-    assert_rows(
-        Collection(spark, tmp_path).load("origin_accuracy"), [(len(hits), hits.mean())], 0.005
-    )
+    accuracy = Collection(spark, tmp_path).load("origin_logistic_accuracy")
+    assert_rows(accuracy, [(len(hits), hits.mean())], 0.005)
 
 
 @with_rows
@@ -187,9 +186,10 @@ def test_forest_beats_guessing_and_can_be_loaded(spark, root, tmp_path):
     assert accuracy >= np.mean([guess == row["origin"] for row in held_out]) + 0.15
 
     results = Collection(spark, tmp_path)
-    assert_rows(results.load("origin_accuracy"), [(len(held_out), accuracy)])
+    assert_rows(results.load("origin_forest_accuracy"), [(len(held_out), accuracy)])
     new_car = small_table(spark, values[:1], ", ".join(f"{m} double" for m in cars.MEASURES))
-    again = predict_labels(results.load_model("origin_model", PipelineModel), new_car, "origin")
+    saved = results.load_model("origin_forest_model", PipelineModel)
+    again = predict_labels(saved, new_car, "origin")
     assert again.first().origin == predicted[rows[0]["car_id"]]
 
 

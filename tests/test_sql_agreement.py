@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-import petrilab
+from petrilab import plans
 from petrilab.jobs import DATASET_JOBS
 from tests.support import assert_matches_sql, physical_plan
 
-SQL_FILES = sorted(Path(petrilab.__file__).parent.rglob("*.sql"))
+SQL_FILES = sorted(Path(plans.__file__).parent.rglob("*.sql"))
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
