@@ -1,17 +1,18 @@
 """K-means of points in the plane, close to the optimum in a few passes over the data.
 
 A single run of k-means often stops well above the best cost, and each run takes dozens of
-passes. In two dimensions a grid sums the points up so well that many runs on its cells, whose
+passes. In two dimensions a grid sums the points up so well that several runs on its cells, whose
 number is bounded, leave next to nothing for the passes over all points to correct.
 """
 
 import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petrilab.operators.apply import map_documents
+from petrilab.models.clustering import fit_kmeans
 from petrilab.workspace import materialize
 
 Point = list[float]
@@ -31,13 +32,14 @@ def cluster_points(
     y: str,
     k: int,
     tolerance: float = 0.09,
-    starts: int = 48,
+    starts: int = 12,
     seed: int = 0,
 ) -> DataFrame:
     """Add each point's ``cluster`` and that cluster's ``centre_x`` and ``centre_y``.
 
     Every point belongs to its nearest centre, and every centre is within ``tolerance`` of its
-    points' mean. With fewer than ``k`` different points, each is a cluster.
+    points' mean. With fewer than ``k`` different points, each is a cluster. Centres that do not
+    settle are an error.
     """
     points = materialize(points)
     plane = points.select(F.col(x).alias("x"), F.col(y).alias("y"))
@@ -45,7 +47,7 @@ def cluster_points(
     if not span:
         return points.withColumns({"cluster": F.lit(0), "centre_x": F.col(x), "centre_y": F.col(y)})
 
-    centres = _centres_of_grid(plane, k, span / GRID_SIDE, range(seed, seed + starts))
+    centres = _centres_of_grid(plane, k, span / GRID_SIDE, starts, seed)
     centres = _settled_centres(plane, centres, k, tolerance)
     xs, ys = (F.lit(list(axis)) for axis in zip(*centres))
     return points.withColumn("cluster", _nearest_centre(F.col(x), F.col(y), centres)).withColumns(
@@ -53,60 +55,29 @@ def cluster_points(
     )
 
 
-def _centres_of_grid(plane: DataFrame, k: int, width: float, seeds: range) -> list[Point]:
+def _centres_of_grid(plane: DataFrame, k: int, width: float, starts: int, seed: int) -> list[Point]:
     """The best centres for a grid's cells, which are split while they are too coarse and few."""
     for _ in range(_MAX_GRIDS):
-        cells = (
+        cells = materialize(
             plane.groupBy(F.floor(F.col("x") / width), F.floor(F.col("y") / width))
-            .agg(F.avg("x"), F.avg("y"), F.count("*"), _extent())
-            .toArrow()
+            .agg(
+                F.array(F.avg("x"), F.avg("y")).alias("mean"),
+                F.count("*").alias("weight"),
+                (F.count("*") * _extent() ** 2 / 2).alias("blur"),
+            )
+            .select("mean", "weight", "blur")
+            .repartition(1)
+            .sortWithinPartitions("mean")
         )
-        x, y, weights, extents = (column.to_numpy() for column in cells.columns[2:])
-        order = np.lexsort((x, y))
-        means = np.column_stack([x, y])[order]
-        cost, centres = _best_run(plane.sparkSession, means, weights[order], k, seeds)
-        splits = math.isqrt(MAX_CELLS // len(cells))
-        if weights @ extents**2 / 2 <= _MAX_BLUR * cost or splits < 2:
+        estimator = KMeans(k=max(k, 2), weightCol="weight", tol=width / 10)
+        weighted = cells.select(array_to_vector("mean").alias("features"), "weight")
+        model = fit_kmeans(weighted, estimator, starts, seed)
+        n_cells, blur = cells.agg(F.count("*"), F.sum("blur")).first()
+        splits = math.isqrt(MAX_CELLS // n_cells)
+        if blur <= _MAX_BLUR * model.summary.trainingCost or splits < 2:
             break
         width /= splits
-    return centres
-
-
-def _best_run(
-    spark: SparkSession, means: np.ndarray, weights: np.ndarray, k: int, seeds: range
-) -> tuple[float, list[Point]]:
-    runs = map_documents(
-        spark.range(seeds.start, seeds.stop),
-        "id",
-        lambda seed: _weighted_kmeans(means, weights, k, seed),
-        "cost double, centres array<array<double>>",
-    )
-    return runs.agg(F.min("result")).first()[0]
-
-
-def _weighted_kmeans(
-    means: np.ndarray, weights: np.ndarray, k: int, seed: int
-) -> tuple[float, list[Point]]:
-    """One run from a greedy k-means++ start (Arthur and Vassilvitskii, 2007)."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return (means[:, :1] - centres[:, 0]) ** 2 + (means[:, 1:] - centres[:, 1]) ** 2
-
-    generator = np.random.default_rng(seed)
-    centres = generator.choice(means, 1, p=weights / weights.sum())
-    while len(centres) < k and (gaps := distances(centres).min(axis=1)).any():
-        drawn = generator.choice(means, 2 + int(math.log(k)), p=weights * gaps / (weights @ gaps))
-        costs = weights @ np.minimum(distances(drawn), gaps[:, None])
-        centres = np.vstack([centres, drawn[costs.argmin()]])
-
-    for _ in range(_MAX_ITERATIONS):
-        nearest = distances(centres).argmin(axis=1)
-        sizes = np.bincount(nearest, weights)
-        sums = np.column_stack([np.bincount(nearest, weights * axis) for axis in means.T])
-        previous, centres = centres, sums[sizes > 0] / sizes[sizes > 0, None]
-        if np.array_equal(previous, centres):
-            break
-    return weights @ distances(centres).min(axis=1), centres.tolist()
+    return [centre.tolist() for centre in model.clusterCenters()[:k]]
 
 
 def _settled_centres(
@@ -131,10 +102,10 @@ def _settled_centres(
         restarts = [cluster.edge for cluster in widest if cluster.extent > 0]
         is_settled = all(math.dist(centres[c.number], c.mean) <= tolerance for c in clusters)
         if is_settled and not restarts and not was_split:
-            break
+            return centres
         was_split = bool(restarts)
         centres = [cluster.mean for cluster in sorted(clusters)] + restarts
-    return centres
+    raise RuntimeError(f"the centres did not settle within {tolerance} in {_MAX_ITERATIONS} passes")
 
 
 def _extent() -> Column:

@@ -1,10 +1,12 @@
 """Bootstrap confidence intervals of group means, for the error bars of a bar chart."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from petrilab.functions.numbers import finite, total
 from petrilab.operators.partitioning import salted_join
@@ -24,11 +26,11 @@ def mean_intervals(
 ) -> DataFrame:
     """``n``, ``mean``, ``ci_low`` and ``ci_high`` of the finite values of each non-null group.
 
-    Equal values are counted first and resampled as one. A group with few different values draws
-    exactly ``n`` of them with replacement. A larger one is cut into slices that each draw a
-    Poisson number (the Poisson bootstrap), so no task holds a whole group. Draws are seeded by
-    group and slice, which makes the bounds independent of row order and cluster size. They are
-    null below two values.
+    Every resample draws exactly ``n`` values with replacement. Equal values are counted first, and
+    a group's different values are cut into slices, so that no task holds a whole group. A resample's
+    ``n`` is shared among the slices by a multinomial draw, and each slice draws its share. Draws are
+    seeded by group and slice, which makes the bounds independent of row order and cluster size. They
+    are null below two values.
     """
     counts = materialize(
         rows.filter(F.col(group).isNotNull()).groupBy(group, finite(measure).alias("value")).count()
@@ -39,14 +41,18 @@ def mean_intervals(
         F.try_divide(F.sum(F.col("value") * F.col("count")), n).alias("mean"),
         F.ceil(F.count("value") / VALUES_PER_SLICE).alias("slices"),
     )
-    sliced = (
+    slices = materialize(
         salted_join(counts.dropna(), groups.filter(F.col("n") > 1), [group], spread_by="value")
-        .withColumn("slice", F.pmod(F.xxhash64("value"), F.col("slices")))
+        .groupBy(group, F.pmod(F.xxhash64("value"), F.col("slices")).alias("slice"))
+        .agg(
+            F.sum("count").alias("size"),
+            F.sort_array(F.collect_list(F.struct("value", "count"))).alias("values"),
+        )
         .withColumn("seed", F.xxhash64(group, "slice", F.lit(seed)))
     )
     tail = (1 - confidence) / 2
     bounds = (
-        _resampled_means(sliced, group, resamples)
+        _resampled_means(slices, group, resamples)
         .groupBy(group)
         .agg(F.percentile("resampled_mean", [tail, 1 - tail]).alias("bounds"))
     )
@@ -55,33 +61,46 @@ def mean_intervals(
     )
 
 
-def _resampled_means(sliced: DataFrame, group: str, resamples: int) -> DataFrame:
+def _resampled_means(slices: DataFrame, group: str, resamples: int) -> DataFrame:
     """One row per group and resample, put together from the draws of the group's slices."""
 
-    def draw(part: pa.Table) -> pa.Table:
-        part = part.sort_by("value")
-        counts = part["count"].to_numpy()
-        size = counts.sum()
-        generator = np.random.default_rng(part["seed"][0].as_py() % 2**64)
-        if part["slices"][0].as_py() == 1:
-            sizes = np.full(resamples, size)
-        else:
-            sizes = generator.poisson(size, resamples)
-        sums = (generator.multinomial(sizes, counts / size) * part["value"].to_numpy()).sum(axis=1)
-        return pa.table({group: part[group][:1], "sums": [sums], "sizes": [sizes]})
-
-    schema = (
-        StructType([sliced.schema[group]])
-        .add("sums", ArrayType(DoubleType()))
-        .add("sizes", ArrayType(LongType()))
-    )
-    # The counts are small for the work they cause, so their size must not set the parallelism.
-    tasks = sliced.sparkSession.sparkContext.defaultParallelism
+    @F.arrow_udf("array<double>")
+    def drawn_sums(values: pa.Array, shares: pa.Array, seeds: pa.Array) -> pa.Array:
+        sums = []
+        for own, share, seed in zip(values, shares, seeds):
+            numbers, counts = (field.to_numpy() for field in own.values.flatten())
+            drawn = _generator(seed, 1).multinomial(share.values.to_numpy(), counts / counts.sum())
+            sums.append((drawn * numbers).sum(axis=1))
+        return pa.array(sums, pa.list_(pa.float64()))
+
+    # The slices are small for the work they cause, so their size must not set the parallelism.
+    tasks = slices.sparkSession.sparkContext.defaultParallelism
     return (
-        sliced.repartition(tasks, group, "slice")
-        .groupBy(group, "slice")
-        .applyInArrow(draw, schema)
-        .select(group, F.posexplode(F.arrays_zip("sums", "sizes")).alias("resample", "drawn"))
+        slices.repartition(tasks, group, "slice")
+        .join(_shares(slices, group, resamples), [group, "slice"])
+        .withColumn("sums", drawn_sums("values", "shares", "seed"))
+        .select(group, F.posexplode(F.arrays_zip("sums", "shares")).alias("resample", "drawn"))
         .groupBy(group, "resample")
-        .agg(F.try_divide(F.sum("drawn.sums"), F.sum("drawn.sizes")).alias("resampled_mean"))
+        .agg((F.sum("drawn.sums") / F.sum("drawn.shares")).alias("resampled_mean"))
     )
+
+
+def _shares(slices: DataFrame, group: str, resamples: int) -> DataFrame:
+    """How many of each resample's draws fall on each slice: a multinomial, one slice at a time."""
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = pa.Table.from_batches(batches).sort_by("slice")
+        generator, sizes = _generator(parts["seed"][0], 0), parts["size"].to_numpy()
+        draws_left = np.full(resamples, sizes.sum())
+        for at, chance in enumerate(sizes / np.cumsum(sizes[::-1])[::-1]):
+            shares = generator.binomial(draws_left, chance)
+            draws_left -= shares
+            names = parts.select([group, "slice"]).slice(at, 1)
+            yield from names.append_column("shares", pa.array([shares])).to_batches()
+
+    schema = StructType([*slices.select(group, "slice").schema]).add("shares", ArrayType(LongType()))
+    return slices.drop("values").groupBy(group).applyInArrow(share_out, schema)
+
+
+def _generator(seed: pa.Scalar, purpose: int) -> np.random.Generator:
+    return np.random.default_rng([seed.as_py() % 2**64, purpose])

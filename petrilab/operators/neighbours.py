@@ -6,13 +6,15 @@ Inputs have a unique ``id`` and a ``vector``. Results have ``query_id``, ``place
 The approximate searches give every vector a ranked list of cells and compare two vectors only if
 their lists overlap within some depth. That depth is measured, not guessed: a fixed number of
 vectors is searched exactly, and the search goes just as deep as these need to stay within the
-allowed error. If no depth is enough, the whole search is exact.
+allowed error. The lists have no fixed end, and at their full depth nothing is missed.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +33,19 @@ from petrilab.workspace import materialize
 
 # The most vector elements that are broadcast, as queries or as landmarks: 64 MiB of doubles.
 MAX_BROADCAST_ELEMENTS = 2**23
-DEPTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24, 32, 48)
 TRIAL_QUERIES = 256
 
 # A trial query's exact list is this many times k long, to show what stands in for a miss.
 _TRIAL_LIST_FACTOR = 8
 _MIN_INFORMATIVE_TRIALS = 30
 _STANDARD_ERRORS = 4
-_DOCUMENTS_PER_CELL = 32
+_DOCUMENTS_PER_CELL = 192
+_MIN_CELLS = 64
 _SCORES_PER_PRODUCT = 2**22
 
+# For a depth, the column that lists that many of a vector's cells, the best first.
+Ranking = Callable[[int], Column]
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -89,24 +94,30 @@ def approximate_neighbours(vectors: DataFrame, k: int, max_mean_loss: float = 0.
 
     Their mean similarity is at most ``max_mean_loss`` below that of the true nearest. The cells
     are landmarks drawn from the table itself, so they are dense where the data is; a vector ranks
-    them by closeness.
+    them by closeness. A vector that meets too few others in its cells goes on to further ones.
     """
-    vectors = vectors.select("id", "vector")
+    vectors = materialize(vectors.select("id", "vector"))
     n, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if n <= TRIAL_QUERIES:
-        return exact_neighbours(vectors, vectors, k, exclude_self=True)
+    search = TileSearch(k)
+    if not n:
+        return _ranked(search_in_place(vectors.toArrow(), vectors, search), k)
     n_landmarks = min(4 * math.isqrt(n), MAX_BROADCAST_ELEMENTS // dimensions)
-    indexed = materialize(vectors.withColumn("cells", _nearest_landmarks(vectors, n_landmarks)))
-    found = materialize(_search_cells(indexed, TileSearch(k), Tolerance(loss=max_mean_loss)))
-
-    # A vector in thinly filled cells may have met fewer than k others; it is searched exactly.
-    complete = found.filter(F.col("place") == k).select(F.col("query_id").alias("id"))
-    lonely = indexed.join(complete, "id", "left_anti")
-    if lonely.isEmpty():
-        return found
-    return found.join(complete, F.col("query_id") == F.col("id"), "left_semi").unionByName(
-        exact_neighbours(lonely, indexed, k, exclude_self=True)
-    )
+    ranking = _nearest_landmarks(vectors, n_landmarks)
+    depth = _sufficient_depth(vectors, ranking, n_landmarks, search, Tolerance(loss=max_mean_loss))
+
+    placed = _placed(materialize(vectors.withColumn("cells", ranking(depth))), k)
+    members = placed.filter("is_member").withColumn("is_query", F.lit(False))
+    found = materialize(_search_cells(placed, search))
+    while depth < n_landmarks:
+        complete = found.filter(F.col("place") == min(k, n - 1)).select("query_id")
+        short = vectors.join(complete.toDF("id"), "id", "left_anti")
+        if short.isEmpty():
+            break
+        depth = min(4 * depth, n_landmarks)
+        asking = short.select("*", F.explode(ranking(depth)), F.lit(True), F.lit(False))
+        deeper = _search_cells(members.union(asking), search)
+        found = materialize(found.join(complete, "query_id", "left_semi").union(deeper))
+    return found
 
 
 def related_documents(
@@ -117,11 +128,15 @@ def related_documents(
     ``weights`` is the result of :func:`petrilab.operators.terms.tf_idf`. The returned
     similarities add up to at least ``min_share`` of the best possible sum. The cells are words,
     which a document ranks by their weight in it; rare words share a cell to keep tiles full.
+
+    A document lists all its words but the commonest, which together are too light to reach
+    ``min_similarity``. Any two related documents therefore share a listed word (Bayardo, Ma and
+    Srikant, 2007).
     """
-    term = F.struct(F.col("weight"), F.xxhash64("word").alias("term"))
+    term = F.struct("df", F.xxhash64("word").alias("term"), "weight")
     unit_terms = F.transform(
         "terms",
-        lambda t: F.struct(t["term"].alias("term"), (t["weight"] / F.col("norm")).alias("weight")),
+        lambda t: F.struct((t["weight"] / F.col("norm")).alias("weight"), t["term"].alias("term")),
     )
     # A word of a single document counts towards its length but can relate it to nothing.
     vectors = materialize(
@@ -133,29 +148,50 @@ def related_documents(
             F.sort_array(F.collect_list(F.when(F.col("df") > 1, term)), asc=False).alias("terms"),
         )
         .select(F.col(document_id).alias("id"), unit_terms.alias("vector"))
+        .withColumn("listed", F.sort_array(_beyond_norm(min_similarity), asc=False)["term"])
     )
-    n_cells = 1 + vectors.count() // _DOCUMENTS_PER_CELL
-    cells = F.transform(F.slice("vector.term", 1, DEPTHS[-1]), lambda t: F.pmod(t, n_cells))
+
+    def ranking(depth: int) -> Column:
+        return F.slice("listed", 1, depth)
+
     search = TileSearch(k, sparse_cosines, min_similarity=min_similarity)
-    return _search_cells(vectors.withColumn("cells", cells), search, Tolerance(share=min_share))
+    deepest = vectors.agg(F.max(F.size("listed"))).first()[0] or 1
+    depth = _sufficient_depth(vectors, ranking, deepest, search, Tolerance(share=min_share))
+    n_listed = vectors.agg(F.sum(F.size(ranking(depth)))).first()[0] or 0
+    n_cells = _MIN_CELLS + n_listed // _DOCUMENTS_PER_CELL
+    cells = F.transform(ranking(depth), lambda term: F.pmod(term, n_cells))
+    return _search_cells(_placed(vectors.withColumn("cells", cells), k), search)
+
+
+def _beyond_norm(norm: float) -> Column:
+    """The terms of ``vector`` that follow its longest start with a length under ``norm``."""
 
+    def take(start: Column, term: Column) -> Column:
+        squares = start[0] + term["weight"] * term["weight"]
+        return F.array(squares, start[1] + (F.sqrt(squares) < norm - 1e-9).cast("double"))
 
-def _search_cells(indexed: DataFrame, search: TileSearch, tolerance: Tolerance) -> DataFrame:
-    """Search a stored table of ``id``, ``vector`` and ranked ``cells`` as deep as it needs."""
-    depth = _sufficient_depth(indexed, search, tolerance)
-    cells = F.array_distinct(F.slice("cells", 1, depth)) if depth else F.array(F.lit(0))
+    n_light = F.aggregate("vector", F.lit([0.0, 0.0]), take)[1].cast("int")
+    return F.slice("vector", n_light + 1, F.size("vector"))
 
-    # Of many equal vectors only the first k + 1 can be anyone's neighbours. The others just ask,
-    # which keeps the work linear in the number of copies.
+
+def _placed(indexed: DataFrame, k: int) -> DataFrame:
+    """Each vector in each of its ``cells``, as a query and as a member.
+
+    Of many equal vectors only the first ``k + 1`` can be anyone's neighbours. The others just ask,
+    which keeps the work linear in the number of copies.
+    """
     fingerprints = indexed.select("id", F.xxhash64("vector").alias("fingerprint"))
-    first_copies = top_per_key(fingerprints, ["fingerprint"], ["id"], search.k + 1)
-    placed = indexed.join(first_copies, "id", "left").select(
+    first_copies = top_per_key(fingerprints, ["fingerprint"], ["id"], k + 1)
+    return indexed.join(first_copies, "id", "left").select(
         "id",
         "vector",
-        F.explode(cells).alias("cell"),
+        F.explode(F.array_distinct("cells")).alias("cell"),
         F.lit(True).alias("is_query"),
         F.col("place").isNotNull().alias("is_member"),
     )
+
+
+def _search_cells(placed: DataFrame, search: TileSearch) -> DataFrame:
     candidates = (
         search_within_cells(placed, search)
         .repartition("query_id")
@@ -165,59 +201,82 @@ def _search_cells(indexed: DataFrame, search: TileSearch, tolerance: Tolerance)
     return _ranked(candidates, search.k)
 
 
-def _sufficient_depth(indexed: DataFrame, search: TileSearch, tolerance: Tolerance) -> int | None:
-    """The least depth at which the trial queries are safely within ``tolerance``, if any is."""
-    trial = indexed.orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES)
-    wide = replace(search, k=_TRIAL_LIST_FACTOR * search.k)
-    truth = _ranked(search_in_place(trial.select("id", "vector").toArrow(), indexed, wide), wide.k)
+def _sufficient_depth(
+    vectors: DataFrame, ranking: Ranking, deepest: int, search: TileSearch, tolerance: Tolerance
+) -> int:
+    """The least depth that the trial queries show to be within ``tolerance``, else the deepest."""
+    trial = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES)
+    queries, wide = trial.toArrow(), replace(search, k=_TRIAL_LIST_FACTOR * search.k)
+    truth = materialize(_ranked(search_in_place(queries, vectors, wide), wide.k))
+    is_sample = len(queries) == TRIAL_QUERIES
+
+    for depth, pairs in _trial_pairs(vectors, truth, ranking, deepest):
+        best = pairs[pairs["place"] <= search.k].groupby("query_id")["similarity"]
+        needed = tolerance.share * best.sum() - tolerance.loss * best.size()
+        if is_sample and len(needed) < _MIN_INFORMATIVE_TRIALS:
+            break
+        met = pairs[pairs["depth"] <= depth].groupby("query_id").head(search.k)
+        surplus = met.groupby("query_id")["similarity"].sum().sub(needed, fill_value=0)
+        margin = _STANDARD_ERRORS * surplus.sem() * len(surplus) if is_sample else 0
+        if surplus.sum() >= margin:
+            return depth
+    return deepest
+
+
+def _trial_pairs(
+    vectors: DataFrame, truth: DataFrame, ranking: Ranking, deepest: int
+) -> Iterator[tuple[int, pd.DataFrame]]:
+    """Growing depths, each with the true pairs and the ``depth``, if known, at which they meet.
+
+    What is broadcast and collected has a fixed number of rows per trial query.
+    """
+    depths = [1]
+    while depths[-1] < deepest:
+        depths.append(min(deepest, depths[-1] + max(1, depths[-1] // 4)))
+    ids = truth.select(F.explode(F.array("query_id", "neighbour_id")).alias("id"))
+    involved = vectors.join(F.broadcast(ids), "id", "left_semi")
 
     def overlap(depth: int) -> Column:
         return F.arrays_overlap(F.slice("query_cells", 1, depth), F.slice("cells", 1, depth))
 
-    # Both broadcast sides, and the collected result, have a fixed number of rows per trial query.
-    query_cells = trial.select(F.col("id").alias("query_id"), F.col("cells").alias("query_cells"))
-    met_at = F.coalesce(*[F.when(overlap(depth), depth) for depth in DEPTHS])
-    pairs = (
-        indexed.join(F.broadcast(truth), F.col("id") == F.col("neighbour_id"))
-        .join(F.broadcast(query_cells), "query_id")
-        .select("query_id", "place", "similarity", met_at.alias("depth"))
-        .toArrow()
-        .to_pandas()
-        .sort_values("place")
-    )
-    best = pairs[pairs["place"] <= search.k].groupby("query_id")["similarity"]
-    needed = tolerance.share * best.sum() - tolerance.loss * best.size()
-    if len(needed) < _MIN_INFORMATIVE_TRIALS:
-        return DEPTHS[-1] if pairs["depth"].notna().all() else None
-    for depth in DEPTHS:
-        met = pairs[pairs["depth"] <= depth].groupby("query_id").head(search.k)
-        surplus = met.groupby("query_id")["similarity"].sum().sub(needed, fill_value=0)
-        if surplus.mean() >= _STANDARD_ERRORS * surplus.sem():
-            return depth
-    return None
+    for start in range(0, len(depths), 16):
+        some = depths[start : start + 16]
+        ranked = materialize(involved.select("id", ranking(some[-1]).alias("cells")))
+        pairs = (
+            truth.join(ranked.toDF("query_id", "query_cells"), "query_id")
+            .join(ranked.toDF("neighbour_id", "cells"), "neighbour_id")
+            .withColumn("depth", F.coalesce(*[F.when(overlap(depth), depth) for depth in some]))
+            .select("query_id", "place", "similarity", "depth")
+            .toArrow()
+            .to_pandas()
+            .sort_values("place")
+        )
+        yield from ((depth, pairs) for depth in some)
 
 
-def _nearest_landmarks(vectors: DataFrame, n_landmarks: int) -> Column:
-    """A column with the numbers of the landmarks closest to ``vector``, the closest first."""
+def _nearest_landmarks(vectors: DataFrame, n_landmarks: int) -> Ranking:
+    """Ranks the numbers of the landmarks by their closeness to ``vector``."""
     drawn = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_landmarks)
     landmarks = vectors.sparkSession.sparkContext.broadcast(
         unit_rows(drawn.toArrow()["vector"].combine_chunks()).astype(np.float32)
     )
 
-    def rank(units: np.ndarray) -> np.ndarray:
+    def rank(units: np.ndarray, depth: int) -> np.ndarray:
         distances = -units.astype(np.float32) @ landmarks.value.T
-        depth = min(DEPTHS[-1], distances.shape[1])
-        near = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
+        near = np.argpartition(distances, min(depth, distances.shape[1]) - 1, axis=1)[:, :depth]
         order = np.take_along_axis(distances, near, axis=1).argsort(axis=1)
         return np.take_along_axis(near, order, axis=1).astype(np.int32)
 
-    @F.arrow_udf("array<int>")
-    def nearest(batch: pa.Array) -> pa.Array:
-        pieces = math.ceil(len(batch) * len(landmarks.value) / _SCORES_PER_PRODUCT)
-        ranked = np.concatenate([rank(part) for part in np.array_split(unit_rows(batch), pieces)])
-        return pa.array(list(ranked), pa.list_(pa.int32()))
+    def ranking(depth: int) -> Column:
+        @F.arrow_udf("array<int>")
+        def nearest(batch: pa.Array) -> pa.Array:
+            n_pieces = math.ceil(len(batch) * len(landmarks.value) / _SCORES_PER_PRODUCT)
+            ranked = [rank(part, depth) for part in np.array_split(unit_rows(batch), n_pieces)]
+            return pa.array(list(np.concatenate(ranked)), pa.list_(pa.int32()))
+
+        return nearest("vector")
 
-    return nearest("vector")
+    return ranking
 
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
