@@ -5,14 +5,25 @@ from __future__ import annotations
 import copy
 import string
 import uuid
-from urllib.parse import quote
+from collections.abc import Mapping
+from urllib.parse import quote, unquote, urlsplit
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-# Hadoop's names for the schemes that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+# The S3A settings that tasks need, by the names that Arrow's client has for them.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "role_arn": "assumed.role.arn",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+_S3_TLS = "connection.ssl.enabled"
 
 
 class Location:
@@ -21,7 +32,7 @@ class Location:
     def __init__(self, spark: SparkSession, address: str):
         self._jvm = spark._jvm
         path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(address))
-        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = path.getFileSystem(_hadoop_settings(spark))
         self._path = self._system.makeQualified(path)
 
     def __str__(self) -> str:
@@ -54,13 +65,19 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def read_text(self) -> str:
+    def count_files(self) -> int:
+        return self._system.getContentSummary(self._path).getFileCount()
+
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def create_text(self, text: str) -> None:
         """Create this file in one step: readers see all of ``text`` or no file at all."""
         draft = self.parent / f".draft-{uuid.uuid4().hex}"
@@ -92,8 +109,71 @@ class TemporaryFolder(Location):
         self._system.cancelDeleteOnExit(self._made)
 
 
-def arrow_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path behind a URI, for use inside a task."""
-    scheme, _, rest = uri.partition(":")
-    ascii_rest = quote(rest, safe=string.punctuation)
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{ascii_rest}")
+class TaskStorage:
+    """Opens URIs inside tasks, with the session's S3A endpoints and keys and its ViewFs mounts."""
+
+    def __init__(self, settings: Mapping[str, str] | None = None):
+        self._settings = dict(settings or {})
+        self._buckets: dict[str, fs.FileSystem] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> TaskStorage:
+        names = "|".join([*_S3_SETTINGS.values(), _S3_TLS])
+        wanted = rf"^fs\.(s3a\.(bucket\..+\.)?({names})$|viewfs\.mounttable\.)"
+        return cls(_hadoop_settings(spark).getValByRegex(wanted))
+
+    def reaches(self, uri: str) -> bool:
+        """Whether tasks can open ``uri`` as the session would. If not, only Spark's readers can."""
+        scheme = urlsplit(self._unmounted(uri)).scheme
+        if scheme != "hdfs":
+            return scheme in ("file", *_S3_SCHEMES)
+        try:
+            self.locate(uri)
+        except OSError:
+            return False
+        return True
+
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """The file system and the path behind a URI."""
+        uri = self._unmounted(uri)
+        scheme, host, path, _, _ = urlsplit(uri)
+        if scheme == "file":
+            return fs.LocalFileSystem(), unquote(path)
+        if scheme in _S3_SCHEMES:
+            if host not in self._buckets:
+                self._buckets[host] = fs.S3FileSystem(**self._s3_options(host))
+            return self._buckets[host], host + unquote(path)
+        try:
+            return fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))
+        except pa.ArrowInvalid as error:
+            raise FileNotFoundError(f"cannot stream {uri}: {error}") from error
+
+    def open(self, uri: str) -> pa.NativeFile:
+        system, path = self.locate(uri)
+        return system.open_input_file(path)
+
+    def read(self, uri: str) -> bytes:
+        with self.open(uri) as file:
+            return file.read()
+
+    def _s3_options(self, bucket: str) -> dict[str, str]:
+        def setting(name: str) -> str | None:
+            general = self._settings.get(f"fs.s3a.{name}")
+            return self._settings.get(f"fs.s3a.bucket.{bucket}.{name}", general)
+
+        options = {option: setting(name) for option, name in _S3_SETTINGS.items() if setting(name)}
+        return options | {"scheme": "http" if setting(_S3_TLS) == "false" else "https"}
+
+    def _unmounted(self, uri: str) -> str:
+        scheme, table, path, _, _ = urlsplit(uri)
+        if scheme != "viewfs":
+            return uri
+        links, mount = f"fs.viewfs.mounttable.{table or 'default'}.link", path
+        while mount and f"{links}.{unquote(mount)}" not in self._settings:
+            mount = mount.rpartition("/")[0]
+        target = self._settings.get(f"{links}.{unquote(mount)}" if mount else f"{links}Fallback")
+        return target.rstrip("/") + path[len(mount) :] if target else uri
+
+
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()

@@ -4,6 +4,8 @@ Spark's CSV source wants one schema for all files and one kind of line ending in
 cannot read a column of documents. These expressions split each document on its own.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType
@@ -19,6 +21,8 @@ DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ENDED_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?\n".encode()
+_START = rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+"
 _NOTATIONS = {IntegralType: INTEGER_PATTERN, FractionalType: NUMBER_PATTERN, DateType: DATE_PATTERN}
 
 
@@ -31,6 +35,19 @@ def csv_records(text: ColumnOrName) -> Column:
     return F.array_remove(records, "")
 
 
+def whole_records_length(start: bytes) -> int:
+    """How many bytes at the ``start`` of a document hold records that have ended."""
+    if b'"' not in start:
+        return start.rfind(b"\n") + 1
+    return re.match(rb'%s(?:[^"\n]*+\n|%s)*+' % (_START, _ENDED_RECORD), start).end()
+
+
+def header_length(start: bytes) -> int:
+    """Where the header ends in the ``start`` of a document; 0 if it has not ended yet."""
+    header = re.match(_START + _ENDED_RECORD, start)
+    return header.end() if header else 0
+
+
 def csv_fields(record: ColumnOrName) -> Column:
     """The fields of a raw record, unquoted and untrimmed."""
 

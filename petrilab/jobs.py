@@ -19,6 +19,7 @@ def _by_name(*jobs: Callable) -> dict[str, Callable]:
 DATASET_JOBS = _by_name(
     articles.approx_related_articles,
     articles.article_keywords,
+    articles.article_phrases,
     articles.article_preview,
     articles.article_tf_idf,
     articles.article_tokens,
@@ -33,6 +34,7 @@ DATASET_JOBS = _by_name(
     learning.article_subject_classifier,
     learning.article_topic_model,
     learning.nearest_words,
+    learning.search_articles,
     learning.subject_classification_report,
     inventory.bucket_summary,
     inventory.buckets_exist,
@@ -69,6 +71,7 @@ DATASET_JOBS = _by_name(
     refresh.dataset_refresh_changes,
     refresh.refresh_case_reports,
     upstream.update_from_upstream,
+    charts.car_measure_correlations,
     charts.car_model_palette_index,
     charts.car_scatter_chart,
     charts.crash_box_plots,
@@ -76,11 +79,13 @@ DATASET_JOBS = _by_name(
     charts.crash_ranked_bars,
     charts.crash_rates_sorted,
     charts.daily_smoothed_lines,
+    charts.mpg_density_curves,
     charts.nation_seven_day_events,
     charts.walk_facet_panels,
     maps.county_case_choropleth,
     maps.downloaded_map_viewports,
     maps.latest_rate_per_region,
+    maps.map_layers,
     maps.unemployment_case_scatter,
     maps.unemployment_map_frames,
     cars.car_principal_components,

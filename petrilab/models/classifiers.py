@@ -8,17 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import (
-    CountVectorizer,
-    IndexToString,
-    StandardScaler,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petrilab.models.features import term_counter, term_hasher
+
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 
@@ -63,7 +59,7 @@ def fit_forest(
 
 def fit_text_classifier(documents: DataFrame, label: str) -> PipelineModel | None:
     """Multinomial naive Bayes on the ``words`` of each document; it needs no iteration."""
-    stages = [CountVectorizer(inputCol="words", outputCol="features"), NaiveBayes(smoothing=0.3)]
+    stages = [term_hasher(), term_counter("features"), NaiveBayes(smoothing=0.3)]
     return _fit(documents.select("words", label), label, stages)
 
 

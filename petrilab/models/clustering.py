@@ -35,7 +35,7 @@ def cluster_documents(documents: DataFrame, k: int, starts: int = 3, seed: int =
     kept = documents.drop("words").columns
     if documents.isEmpty():
         return documents.select(*kept, F.lit(0).alias("cluster"))
-    present = fit_topical_vocabulary(documents).setBinary(True).transform(documents)
+    present = fit_topical_vocabulary(documents, binary=True).transform(documents)
     # A faint constant gives a direction even to a document without any topical word.
     assembler = VectorAssembler(inputCols=["counts", "constant"], outputCol="features")
     vectors = assembler.transform(present.withColumn("constant", F.lit(1e-3)))

@@ -1,13 +1,8 @@
-"""Evaluating and tuning classifiers."""
+"""Evaluating classifiers."""
 
-from pyspark.ml import Estimator
-from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.param import Param
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petrilab.functions.draws import seeded_int
 from petrilab.functions.numbers import total
 from petrilab.operators.ordering import running_totals
 from petrilab.operators.partitioning import salted_join
@@ -75,25 +70,3 @@ def roc_curves(rows: DataFrame, label: str, score: str, is_positive: Column) ->
         F.try_divide("fp", "n").alias("false_positive_rate"),
         F.try_divide("tp", "p").alias("true_positive_rate"),
     )
-
-
-def cross_validate(
-    rows: DataFrame,
-    row_id: str,
-    estimator: Estimator,
-    grid: list[dict[Param, object]],
-    evaluator: Evaluator,
-    folds: int = 5,
-    seed: int = 0,
-) -> CrossValidatorModel:
-    """Tune any MLlib estimator on folds that depend on the rows' ids and not on their order."""
-    folded = rows.withColumn("fold", seeded_int(row_id, low=0, high=folds, seed=seed))
-    validator = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(grid),
-    )
-    return validator.fit(folded)

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from petrilab.filesystem import arrow_filesystem
-from petrilab.sources.fetch import read_bytes
-
 BatchModel = Callable[[np.ndarray], dict[str, np.ndarray]]
 
 
@@ -70,17 +67,15 @@ class DenseNetwork:
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         return {"predicted_class": scores.argmax(axis=1), "probability": 1 / odds.sum(axis=1)}
 
-    def save(self, uri: str) -> None:
-        """Write the weights and then the biases as a NumPy archive."""
+    def to_bytes(self) -> bytes:
+        """The weights and then the biases as a NumPy archive."""
         archive = io.BytesIO()
         np.savez(archive, *self.weights, *self.biases)
-        system, path = arrow_filesystem(uri)
-        with system.open_output_stream(path, compression=None) as file:
-            file.write(archive.getvalue())
+        return archive.getvalue()
 
     @classmethod
-    def load(cls, uri: str) -> DenseNetwork:
-        with np.load(io.BytesIO(read_bytes(uri))) as archive:
+    def from_bytes(cls, saved: bytes) -> DenseNetwork:
+        with np.load(io.BytesIO(saved)) as archive:
             arrays = list(archive.values())
         layers = len(arrays) // 2
         return cls(arrays[:layers], arrays[layers:])

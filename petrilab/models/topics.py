@@ -4,54 +4,54 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrilab.functions.expressions import bind
+from petrilab.models.features import term_counter, term_hasher
+from petrilab.operators.selection import first_per_key
 from petrilab.sources.literals import small_table
 
 # A word says something about subjects if it is in this many documents, but not in this share.
 MIN_DOCUMENTS = 3
 MAX_DOCUMENT_SHARE = 0.3
 
-_MIN_BATCH_DOCUMENTS = 512
 
-
-def fit_topical_vocabulary(documents: DataFrame) -> CountVectorizerModel:
+def fit_topical_vocabulary(documents: DataFrame, binary: bool = False) -> PipelineModel:
     """A model that turns ``words`` into ``counts`` of the words that tell subjects apart.
 
     A corpus too small or too uniform to have such words keeps all that it has.
     """
-    every_word = CountVectorizer(inputCol="words", outputCol="counts")
-    most = MAX_DOCUMENT_SHARE * documents.count()
+    hasher, every_word = term_hasher(), term_counter("counts").setBinary(binary)
+    terms, most = hasher.transform(documents), MAX_DOCUMENT_SHARE * documents.count()
     if most >= MIN_DOCUMENTS:
-        model = every_word.copy().setMinDF(MIN_DOCUMENTS).setMaxDF(most).fit(documents)
+        model = every_word.copy().setMinDF(MIN_DOCUMENTS).setMaxDF(most).fit(terms)
         if model.vocabulary:
-            return model
-    return every_word.fit(documents)
+            return PipelineModel([hasher, model])
+    return PipelineModel([hasher, every_word.fit(terms)])
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Latent Dirichlet allocation, fitted by online variational Bayes."""
+    """Latent Dirichlet allocation, fitted by expectation maximisation."""
 
-    vocabulary: CountVectorizerModel
+    vocabulary: PipelineModel
     topics: LDAModel
 
     @classmethod
-    def fit(cls, documents: DataFrame, k: int, updates: int = 10, seed: int = 0) -> TopicModel:
-        """Learn ``k`` topics in ``updates`` mini-batches that add up to at least the corpus."""
+    def fit(cls, documents: DataFrame, k: int, passes: int = 25, seed: int = 0) -> TopicModel:
+        """Learn ``k`` topics in ``passes``, each of which uses every document once."""
         vocabulary = fit_topical_vocabulary(documents)
-        batch_share = min(1.0, max(1 / updates, _MIN_BATCH_DOCUMENTS / documents.count()))
         estimator = LDA(
             featuresCol="counts",
             k=k,
-            maxIter=updates,
-            subsamplingRate=batch_share,
-            learningOffset=1.0,
+            optimizer="em",
+            maxIter=passes,
+            docConcentration=[1.1],
+            topicConcentration=1.1,
             seed=seed,
         )
         return cls(vocabulary, estimator.fit(vocabulary.transform(documents).select("counts")))
@@ -73,13 +73,24 @@ class TopicModel:
             .withColumn("top_topic", top_topic.cast("int"))
         )
 
-    def heaviest_words(self, n: int = 15) -> DataFrame:
-        """Each ``topic`` with its ``n`` heaviest words: ``place``, ``word`` and ``weight``."""
-        described, words = self.topics.describeTopics(n), self.vocabulary.vocabulary
+    def heaviest_words(self, documents: DataFrame, n: int = 15) -> DataFrame:
+        """Each ``topic`` with its ``n`` heaviest words: ``place``, ``word`` and ``weight``.
+
+        Words that share a term are named by the commonest of them in ``documents``.
+        """
+        hasher, counter = self.vocabulary.stages
+        terms = counter.vocabulary
         rows = [
-            (topic, place, words[index], weight)
-            for topic, indexes, weights in described.collect()
+            (topic, place, terms[index], weight)
+            for topic, indexes, weights in self.topics.describeTopics(n).collect()
             for place, (index, weight) in enumerate(zip(indexes, weights), start=1)
         ]
-        schema = "topic int, place int, word string, weight double"
-        return small_table(described.sparkSession, rows, schema)
+        schema = "topic int, place int, term string, weight double"
+        uses = (
+            hasher.transform(documents)
+            .select(F.inline(F.arrays_zip("terms", "words")).alias("term", "word"))
+            .join(F.broadcast(small_table(documents.sparkSession, rows, schema)), "term")
+            .groupBy("topic", "place", "word", "weight")
+            .count()
+        )
+        return first_per_key(uses, ["topic", "place"], [F.desc("count"), "word"]).drop("count")

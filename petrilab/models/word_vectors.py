@@ -2,104 +2,105 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrilab.functions.numbers import total
 from petrilab.operators.partitioning import salted_join
+from petrilab.operators.terms import term_frequencies
 from petrilab.workspace import materialize
 
-# MLlib keeps the vectors in one array and sends it to every executor.
+# While it trains, MLlib keeps the vectors in one array and sends it to every executor.
 MAX_MODEL_ELEMENTS = 2**31 - 9
 
-_WORDS_PER_PARTITION = 20_000
-# A corpus with fewer words than this is gone through several times.
-_MIN_TRAINING_WORDS = 250_000
-_MAX_EPOCHS = 5
+
+@dataclass(frozen=True)
+class Training:
+    """How to train; nothing here follows from the size of the corpus or of the cluster.
+
+    A word needs ``min_count`` occurrences for a vector, and is predicted by ``context`` words on
+    either side. Each of the ``epochs`` reads the whole corpus in ``partitions`` tasks, whose results
+    are averaged: more of them train a large corpus faster and a small one worse.
+    """
+
+    min_count: int = 5
+    epochs: int = 3
+    partitions: int = 4
+    dimensions: int = 100
+    context: int = 5
+    seed: int = 0
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A fitted model, None if no word was frequent enough, and each word's ``occurrences``."""
+    """An embedding as a ``table`` of ``word``, ``occurrences`` and ``vector``.
 
-    model: Word2VecModel | None
-    vocabulary: DataFrame
-    dimensions: int
+    Publish the table to keep the embedding. Using it takes joins and no model in memory.
+    """
+
+    table: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        documents: DataFrame,
-        dimensions: int = 100,
-        context: int = 5,
-        min_count: int = 5,
-        seed: int = 0,
-    ) -> WordVectors:
-        """Learn a vector for each word that occurs ``min_count`` times, on all cores.
-
-        Documents are read several times, so store them first if they are costly. They are used
-        whole, and ``context`` words on either side predict a word.
-        """
+    def fit(cls, documents: DataFrame, training: Training = Training()) -> WordVectors:
+        """Learn from whole documents. They are read several times, so store them if costly."""
         vocabulary = materialize(
             documents.select(F.explode("words").alias("word"))
             .groupBy("word")
             .agg(F.count("*").alias("occurrences"))
-            .filter(F.col("occurrences") >= min_count)
+            .filter(F.col("occurrences") >= training.min_count)
         )
-        n_words, occurrences = vocabulary.agg(F.count("*"), total("occurrences")).first()
+        n_words = vocabulary.count()
         if n_words == 0:
-            return cls(None, vocabulary, dimensions)
-        if n_words * dimensions > MAX_MODEL_ELEMENTS:
+            return cls(vocabulary.withColumn("vector", F.array().cast("array<double>")))
+        if n_words * training.dimensions > MAX_MODEL_ELEMENTS:
             raise ValueError(f"{n_words} words are too many for one model; raise min_count")
 
-        cores = documents.sparkSession.sparkContext.defaultParallelism
-        estimator = Word2Vec(
+        model = Word2Vec(
             inputCol="words",
-            outputCol="vector",
-            vectorSize=dimensions,
-            windowSize=context,
-            minCount=min_count,
+            vectorSize=training.dimensions,
+            windowSize=training.context,
+            minCount=training.min_count,
             maxSentenceLength=2**31 - 1,
-            numPartitions=min(cores, math.ceil(occurrences / _WORDS_PER_PARTITION)),
-            maxIter=min(_MAX_EPOCHS, math.ceil(_MIN_TRAINING_WORDS / occurrences)),
+            numPartitions=training.partitions,
+            maxIter=training.epochs,
             stepSize=0.05,
-            seed=seed,
-        )
-        return cls(estimator.fit(documents.select("words")), vocabulary, dimensions)
-
-    def vectors(self) -> DataFrame:
-        """Every ``word`` with its ``occurrences`` and its ``vector``."""
-        if self.model is None:
-            return self.vocabulary.withColumn("vector", F.array().cast("array<double>"))
-        learned = self.model.getVectors().withColumn("vector", vector_to_array("vector"))
-        return self.vocabulary.join(learned, "word")
+            seed=training.seed,
+        ).fit(documents.select("words"))
+        learned = model.getVectors().withColumn("vector", vector_to_array("vector"))
+        return cls(vocabulary.join(learned, "word"))
 
-    def embed(self, documents: DataFrame, document_id: str) -> DataFrame:
-        """Each document's ``n_words``, the ``n_known`` that have a vector, and its ``vector``.
+    def means(self, documents: DataFrame, key: str) -> DataFrame:
+        """Per ``key`` with a known word: their number ``n_known`` and their mean ``vector``.
 
-        That is the sum of the known words' vectors divided by ``n_words``.
+        Rows that share a key count as one text.
         """
-        if self.model is None:
-            averaged = documents.withColumn("vector", F.array_repeat(F.lit(0.0), self.dimensions))
-        else:
-            averaged = self.model.transform(documents).withColumn(
-                "vector", vector_to_array("vector")
-            )
         known = salted_join(
-            documents.select(document_id, F.explode("words").alias("word")),
-            self.vocabulary.select("word"),
+            term_frequencies(documents.select(key, "words")),
+            self.table.select("word", array_to_vector("vector").alias("vector")),
             ["word"],
-            spread_by=document_id,
-            key_counts=self.vocabulary.withColumnRenamed("occurrences", "count"),
+            spread_by=key,
+            key_counts=self.table.withColumnRenamed("occurrences", "count"),
         )
-        return averaged.join(known.groupBy(document_id).count(), document_id, "left").select(
-            document_id,
-            F.size("words").cast("long").alias("n_words"),
-            F.zeroifnull("count").alias("n_known"),
-            "vector",
+        sums = known.groupBy(key).agg(
+            F.sum("tf").alias("n_known"),
+            vector_to_array(Summarizer.sum(known.vector, known.tf.cast("double"))).alias("vector"),
+        )
+        return sums.withColumn("vector", F.transform("vector", lambda x: x / F.col("n_known")))
+
+    def embed(self, documents: DataFrame, key: str, dimensions: int) -> DataFrame:
+        """Each document's ``n_words``, the ``n_known`` that have a vector, and its ``vector``.
+
+        That is the sum of the known words' vectors divided by ``n_words``.
+        """
+        sizes = documents.select(key, F.size("words").cast("long").alias("n_words"))
+        diluted = F.transform("vector", lambda x: x * F.col("n_known") / F.col("n_words"))
+        return sizes.join(self.means(documents, key), key, "left").withColumns(
+            {
+                "n_known": F.zeroifnull("n_known"),
+                "vector": F.coalesce(diluted, F.array_repeat(F.lit(0.0), dimensions)),
+            }
         )

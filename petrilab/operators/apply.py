@@ -113,9 +113,10 @@ def map_groups(
     return rows.withColumn("_starts_group", starts_group).mapInArrow(apply, schema)
 
 
-def estimated_bytes(row: tuple) -> int:
-    """Roughly the memory that a row of plain values takes."""
-    return _ROW_OVERHEAD_BYTES + sum(len(value) for value in row if isinstance(value, bytes | str))
+def estimated_bytes(row: Sequence) -> int:
+    """Roughly the memory that a row of plain values and lists of them takes."""
+    texts = sum(len(value) for value in row if isinstance(value, bytes | str))
+    return _ROW_OVERHEAD_BYTES + texts + sum(estimated_bytes(x) for x in row if isinstance(x, list))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -1,73 +1,91 @@
-"""Unpacking gzip tar archives and gzip text that lie in a binary ``content`` column.
-
-A row without content may instead give the ``address`` of a file in shared storage, which is then
-streamed. That lifts Spark's limit of 2 GiB for a value.
+"""Unpacking gzip tar archives and gzip text, given by ``content`` or streamed from an ``address``.
 
 Gzip proves a stream whole only at its very end, so every input is read through before its first
 row is given out: a damaged file never leaves partial rows behind. Nothing is written to disk.
 """
 
 import gzip
+import hashlib
 import io
 import tarfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrilab.filesystem import arrow_filesystem
-from petrilab.functions.text import BYTE_ORDER_MARK
-from petrilab.operators.apply import estimated_bytes, expand_documents, map_documents
+from petrilab.operators.apply import estimated_bytes
+from petrilab.operators.contents import Opener, expand_files, line_chunks
 
 # Output up to this size is kept from the checking pass; anything larger is unpacked again.
 KEPT_BYTES = 64 * 2**20
 MAX_VALUE_BYTES = 2**31 - 2**25
+TOO_LARGE = "too large for a single Spark value"
 
 _CHUNK_BYTES = 2**20
 # A failure of the storage itself is no damage: it fails the task, which Spark then retries.
 _DAMAGE = (gzip.BadGzipFile, EOFError, ValueError, zlib.error, tarfile.TarError)
-_ENTRY_SCHEMA = "member_index int, member_name string, kind string, content binary, problem string"
-_Source = dict[str, bytes | str | None]
-
-
-class _Entry(NamedTuple):
-    member_index: int
-    member_name: str | None
-    kind: str
-    content: bytes | None = None
-    problem: str | None = None
+_ENTRY = "member_index int, member_name string, kind string"
+_DAMAGED_ENTRY = (-1, None, "damaged")
 
 
 def extract_archives(archives: DataFrame, max_members: int | None = None) -> DataFrame:
     """One row per entry of each archive, or per one of its first ``max_members``.
 
     Adds ``member_index`` (from 0), ``member_name`` and ``kind``, which is ``file``,
-    ``directory``, ``link`` or ``other``; ``content`` becomes the bytes of a regular file. A
-    damaged archive gives one row with index -1, kind ``damaged`` and the reason in ``problem``.
+    ``directory``, ``link`` or ``other``; ``content`` becomes the bytes of a regular file. A file of
+    about 2 GiB or more keeps its row, with a ``problem`` in place of its bytes. A damaged archive
+    gives one row with index -1, kind ``damaged`` and the reason in ``problem``.
     """
 
-    def entries(source: _Source) -> Iterable[_Entry]:
+    def read(open_file: Opener) -> Iterator[tuple]:
+        for entry, size, file in _tar_entries(open_file):
+            if max_members is None or entry[0] < max_members:
+                fits = size <= MAX_VALUE_BYTES
+                yield *entry, file.read() if file and fits else None, None if fits else TOO_LARGE
+
+    def entries(open_file: Opener) -> Iterable[tuple]:
         try:
-            return _read_through(lambda: _tar_entries(source, max_members))
+            return _read_through(lambda: read(open_file))
         except _DAMAGE as error:
-            return [_Entry(-1, None, "damaged", problem=f"damaged archive: {error}")]
+            return [(*_DAMAGED_ENTRY, None, f"damaged archive: {error}")]
+
+    return expand_files(archives, entries, f"{_ENTRY}, content binary, problem string")
 
-    return expand_documents(_with_source(archives), "source", entries, _ENTRY_SCHEMA)
+
+def list_archives(archives: DataFrame) -> DataFrame:
+    """The entries of :func:`extract_archives`, with files of any size measured and not kept.
+
+    A regular file has its ``size_bytes`` and ``content_md5``.
+    """
+
+    def read(open_file: Opener) -> Iterator[tuple]:
+        for entry, size, file in _tar_entries(open_file):
+            digest = hashlib.md5()
+            while file and (chunk := file.read(min(size, _CHUNK_BYTES))):
+                digest.update(chunk)
+            yield (*entry, size, digest.hexdigest()) if file else (*entry, None, None)
+
+    def entries(open_file: Opener) -> Iterable[tuple]:
+        try:
+            return _read_through(lambda: read(open_file))
+        except _DAMAGE:
+            return [(*_DAMAGED_ENTRY, None, None)]
+
+    return expand_files(archives, entries, f"{_ENTRY}, size_bytes bigint, content_md5 string")
 
 
 def archive_texts(archives: DataFrame) -> DataFrame:
     """One row per archive with the ``texts`` of its regular files, in archive order.
 
-    ``status`` is ``ok``, ``damaged`` or ``not_utf8``; the last two have a ``problem`` and no
-    texts. An archive's texts share one row, so prefer :func:`extract_archives` for large ones.
+    ``status`` is ``ok``, or else ``damaged``, ``not_utf8`` or ``too_large`` with a ``problem`` and
+    no texts. An archive's texts share one row and must together stay under 2 GiB, so prefer
+    :func:`extract_archives` for large ones.
     """
     outcome = "status string, texts array<string>, problem string"
-    unpacked = map_documents(_with_source(archives), "source", _decoded_files, outcome)
-    return unpacked.select("*", "result.*").drop("result")
+    return expand_files(archives, lambda open_file: [_decoded_files(open_file)], outcome)
 
 
 def gzip_lines(files: DataFrame) -> DataFrame:
@@ -77,23 +95,20 @@ def gzip_lines(files: DataFrame) -> DataFrame:
     become U+FFFD. Concatenated gzip members form one text.
     """
 
-    def chunks(source: _Source) -> Iterable[tuple]:
+    def read(open_file: Opener) -> Iterator[tuple]:
+        with _open_gzip(open_file) as stream:
+            yield from ((chunk, None) for chunk in line_chunks(stream))
+
+    def chunks(open_file: Opener) -> Iterable[tuple]:
         try:
-            return _read_through(lambda: ((chunk, None) for chunk in _line_chunks(source)))
+            return _read_through(lambda: read(open_file))
         except _DAMAGE as error:
             return [(None, f"damaged gzip: {error}")]
 
-    unpacked = expand_documents(
-        _with_source(files), "source", chunks, "lines string, problem string"
-    )
+    unpacked = expand_files(files, chunks, "lines string, problem string")
     return unpacked.withColumn("line", F.explode_outer(F.split("lines", "\n"))).drop("lines")
 
 
-def _with_source(files: DataFrame) -> DataFrame:
-    given = [name for name in ("content", "address") if name in files.columns]
-    return files.withColumn("source", F.struct(*given)).drop(*given)
-
-
 def _read_through(read: Callable[[], Iterator[tuple]]) -> Iterable[tuple]:
     """The rows of ``read()``, after a complete pass has shown that it does not fail."""
     kept, size = [], 0
@@ -105,16 +120,8 @@ def _read_through(read: Callable[[], Iterator[tuple]]) -> Iterable[tuple]:
 
 
 @contextmanager
-def _open_gzip(source: _Source) -> Iterator[gzip.GzipFile]:
-    if source["content"] is None:
-        try:
-            system, path = arrow_filesystem(source["address"])
-        except pa.ArrowInvalid as error:
-            raise OSError(f"cannot stream {source['address']}") from error
-        file = system.open_input_file(path)
-    else:
-        file = pa.BufferReader(source["content"])
-    with file:
+def _open_gzip(open_file: Opener) -> Iterator[gzip.GzipFile]:
+    with open_file() as file:
         if file.size() == 0:
             raise EOFError("the file is empty")
         buffered = io.BufferedReader(file, min(file.size(), _CHUNK_BYTES))
@@ -122,14 +129,20 @@ def _open_gzip(source: _Source) -> Iterator[gzip.GzipFile]:
             yield stream
 
 
-def _tar_entries(source: _Source, max_members: int | None = None) -> Iterator[_Entry]:
+def _tar_entries(open_file: Opener) -> Iterator[tuple[tuple[int, str, str], int, BinaryIO | None]]:
+    """Each entry's index, name and kind; and a regular file's size and stream of bytes."""
     with (
-        _open_gzip(source) as stream,
+        _open_gzip(open_file) as stream,
         tarfile.open(fileobj=stream, mode="r:", encoding="utf-8", errors="replace") as archive,
     ):
         for index, member in enumerate(archive):
-            if max_members is None or index < max_members:
-                yield _entry(archive, member, index)
+            name = member.name.rstrip("/")
+            if member.isfile():
+                yield (index, name, "file"), member.size, archive.extractfile(member)
+            elif member.issym() or member.islnk():
+                yield (index, name, "link"), 0, None
+            else:
+                yield (index, name, "directory" if member.isdir() else "other"), 0, None
         # tarfile takes an unreadable header for the end of the archive.
         stream.seek(archive.offset)
         if any(stream.read(tarfile.BLOCKSIZE)):
@@ -138,37 +151,18 @@ def _tar_entries(source: _Source, max_members: int | None = None) -> Iterator[_E
             pass
 
 
-def _entry(archive: tarfile.TarFile, member: tarfile.TarInfo, index: int) -> _Entry:
-    name = member.name.rstrip("/")
-    if member.isfile() and member.size > MAX_VALUE_BYTES:
-        return _Entry(index, name, "file", problem="too large for a single value")
-    if member.isfile():
-        return _Entry(index, name, "file", archive.extractfile(member).read())
-    if member.issym() or member.islnk():
-        return _Entry(index, name, "link")
-    return _Entry(index, name, "directory" if member.isdir() else "other")
-
-
-def _decoded_files(source: _Source) -> tuple[str, list[str] | None, str | None]:
+def _decoded_files(open_file: Opener) -> tuple[str, list[str] | None, str | None]:
+    texts, n_bytes, refusal = [], 0, None
     try:
-        files = [entry for entry in _tar_entries(source) if entry.kind == "file"]
+        for (_, name, _), size, file in _tar_entries(open_file):
+            n_bytes += size
+            if n_bytes > MAX_VALUE_BYTES:
+                refusal = refusal or ("too_large", None, f"the texts are {TOO_LARGE}")
+            if file and not refusal:
+                try:
+                    texts.append(file.read().decode())
+                except UnicodeDecodeError:
+                    refusal = "not_utf8", None, f"{name} is not UTF-8"
     except _DAMAGE as error:
         return "damaged", None, f"damaged archive: {error}"
-    texts = []
-    for file in files:
-        if file.problem:
-            return "damaged", None, f"{file.member_name} is {file.problem}"
-        try:
-            texts.append(file.content.decode())
-        except UnicodeDecodeError:
-            return "not_utf8", None, f"{file.member_name} is not UTF-8"
-    return "ok", texts, None
-
-
-def _line_chunks(source: _Source) -> Iterator[str]:
-    """The text in pieces of whole lines, which are separated but not ended by LF."""
-    with _open_gzip(source) as stream, io.TextIOWrapper(stream, "utf-8", "replace") as text:
-        chunk = text.read(_CHUNK_BYTES).removeprefix(BYTE_ORDER_MARK)
-        while chunk:
-            yield (chunk + text.readline()).removesuffix("\n")
-            chunk = text.read(_CHUNK_BYTES)
+    return refusal or ("ok", texts, None)

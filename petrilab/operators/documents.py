@@ -1,7 +1,8 @@
 """Turning whole JSON, GeoJSON and CSV files, held in a binary ``content`` column, into rows.
 
 Nothing here fails on bad input. A file or record that cannot be used keeps its row and gets a
-``problem`` that says why.
+``problem`` that says why. CSV files from storage should first go through ``contents.csv_pieces``,
+so that none has to fit in a cell.
 """
 
 from collections.abc import Sequence
@@ -49,11 +50,12 @@ def json_documents(files: DataFrame, layout: str, strict_strings: bool = True) -
     return parsed.withColumn("problem", _first_problem(files, problem)).drop("content")
 
 
-def geojson_features(files: DataFrame) -> DataFrame:
+def geojson_features(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per feature of each GeoJSON feature collection.
 
     Adds ``feature_index`` (from 0), ``feature_id``, ``properties`` as a map of texts,
-    ``geometry_type`` and ``polygons``. Any other file gives one row with a ``problem``.
+    ``geometry_type`` and ``polygons``. Any other file gives one row with a ``problem``. With
+    ``keep_empty``, a collection without features gives one row of nulls.
     """
     kept = files.drop("content", "problem").columns
     parsed = json_documents(files, _FEATURE_COLLECTION, strict_strings=False)
@@ -62,7 +64,7 @@ def geojson_features(files: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("problem", problem)
         .select(*kept, "problem", F.posexplode_outer(features).alias("feature_index", "feature"))
-        .filter(F.col("problem").isNotNull() | F.col("feature_index").isNotNull())
+        .filter(F.col("problem").isNotNull() | F.col("feature_index").isNotNull() | keep_empty)
         .select(
             *kept,
             "feature_index",
@@ -132,6 +134,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     fields differs from the header's are left out.
     """
     file = _identity(files)
+    largest = with_sizes(files).agg(F.max("size_bytes")).first()[0] or 0
     value = F.col("value")
     width = (
         F.when((F.col("record_index") == 0) | (value == ""), 0)
@@ -140,7 +143,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         .otherwise(3)
     )
     return (
-        _csv_fields(files)
+        _csv_fields(files, spread_records=largest > LARGE_FILE_BYTES)
         .filter(F.size("fields") == F.size("header"))
         .select("*", F.posexplode("fields").alias("column_index", "value"))
         .withColumns({"column_name": F.get("header", "column_index"), "width": width})
@@ -152,11 +155,11 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def _csv_fields(files: DataFrame) -> DataFrame:
+def _csv_fields(files: DataFrame, spread_records: bool = False) -> DataFrame:
     """Each ``record`` with its ``fields`` and its file's ``header``; nulls for an empty file.
 
-    Only finding the records needs a file whole. If any file is large, they are then spread over
-    the cluster in runs, so that its fields do not keep a single task busy.
+    Only finding the records needs a file whole. With ``spread_records`` they are then spread over
+    the cluster in runs, so that the fields of a large file do not keep a single task busy.
     """
     last_record = F.greatest(F.size("records") - 1, F.lit(0))
     runs = (
@@ -166,7 +169,7 @@ def _csv_fields(files: DataFrame) -> DataFrame:
         .withColumn("run", F.slice("records", F.col("start") + 1, RECORDS_PER_RUN))
         .drop("content", "records")
     )
-    if (with_sizes(files).agg(F.max("size_bytes")).first()[0] or 0) > LARGE_FILE_BYTES:
+    if spread_records:
         runs = runs.hint("rebalance")
     return (
         runs.select("*", F.posexplode_outer("run").alias("offset", "record"))

@@ -1,5 +1,6 @@
 """Keeping work evenly spread over the cluster."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -15,6 +16,8 @@ MAX_HOT_KEYS = 10_000
 
 _MIN_SPLIT_BYTES = 4 * 2**20
 _MAX_SPLIT_BYTES = 128 * 2**20
+# Opening a file counts as much as reading this many bytes of it.
+_OPENING_BYTES = 2**16
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -27,14 +30,24 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * _scanned_bytes(scan) < cores * _MIN_SPLIT_BYTES else scan
 
 
-def pack(scan: DataFrame) -> DataFrame:
-    """Merge the many splits of a small scan of tiny files into two per core, without a shuffle.
+def deal_by_size(work: DataFrame, size: str = "size_bytes") -> DataFrame:
+    """Share out narrow rows that each stand for ``size`` bytes to read, the largest first.
 
-    A scan beyond the size of one ordinary split is returned as it is, since merging could put its
-    large files together.
+    Every core gets a task, and a task gets about one ordinary split or a single larger row.
+    ``work`` is read twice, so store it first if it is costly.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(2 * cores) if _scanned_bytes(scan) <= _MAX_SPLIT_BYTES else scan
+    n_rows, n_bytes = work.agg(F.count("*"), F.sum(F.col(size) + _OPENING_BYTES)).first()
+    if not n_rows:
+        return work
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_rows, max(cores, math.ceil(n_bytes / _MAX_SPLIT_BYTES)))
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    return (
+        work.sortWithinPartitions(F.desc(size), *work.columns)
+        .withColumn("_task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
+        .repartitionById(n_tasks, "_task")
+        .drop("_task")
+    )
 
 
 def salted_join(

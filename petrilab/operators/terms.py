@@ -34,12 +34,12 @@ def tf_idf(documents: DataFrame, document_id: str) -> DataFrame:
     The weight is ``tf * ln((N + 1) / (df + 1))``, where ``N`` counts all documents, wordless ones
     included. Words are kept as they are, never hashed together or pruned.
     """
-    different_words = F.explode(F.array_distinct("words")).alias("word")
-    frequencies = materialize(documents.select(different_words).groupBy("word").count())
+    terms = materialize(term_frequencies(documents.select(document_id, "words")))
+    frequencies = materialize(terms.groupBy("word").count())
     n_documents = documents.agg(F.count("*")).scalar()
     weight = F.col("tf") * F.ln((n_documents + 1) / (F.col("df") + 1))
     return salted_join(
-        term_frequencies(documents.select(document_id, "words")),
+        terms,
         frequencies.withColumnRenamed("count", "df"),
         ["word"],
         spread_by=document_id,

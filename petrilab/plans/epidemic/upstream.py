@@ -2,107 +2,106 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from petrilab.functions.expressions import once
-from petrilab.functions.text import decode_utf8
-from petrilab.operators.partitioning import spread
-from petrilab.plans.datasets import SCHEMAS, load_dataset
-from petrilab.plans.epidemic.reports import PUBLISHED_REPORTS, latest_versions
-from petrilab.plans.literature.corpus import publish_papers
+
+from petrilab.operators.contents import raw_lines
+from petrilab.operators.documents import json_documents
+from petrilab.operators.partitioning import deal_by_size
+from petrilab.operators.selection import first_per_key
+from petrilab.plans.datasets import load_dataset
+from petrilab.plans.literature.corpus import newest_papers, paper_versions
 from petrilab.sources.collection import Collection, job_output
-from petrilab.sources.fetch import fetch
-from petrilab.sources.tables import SharedTable
+from petrilab.sources.fetch import fetch_to_files
 from petrilab.workspace import materialize
 
-PAPERS = "papers"
+PAPERS_ENDING, REPORTS_ENDING = ".tar.gz", ".jsonl"
+REPORT_LAYOUT = """
+    report_id bigint, issued_at string, report_date string, county_id string, site_id bigint,
+    age_group string, tests bigint, cases bigint, deaths bigint
+"""
+
+_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 
 def update_from_upstream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Fetch the ``upstream_sources`` and rebuild ``papers`` and ``current_reports`` from them.
+    """Fetch the ``upstream_sources`` and rebuild the datasets that they feed.
 
-    Each source has a unique ``url``, its ``released_at`` and the ``dataset`` that it feeds: an
-    article archive feeds ``papers``, and a file of JSON lines feeds ``current_reports``.
+    Each source has a unique ``url``, its ``released_at`` and the name of its ``dataset``. A
+    ``.tar.gz`` serves papers and a ``.jsonl`` case reports. ``upstream_papers`` and
+    ``upstream_reports`` hold the newest version of each within its ``dataset``, and
+    ``upstream_problems`` what could not be used.
 
-    The last good copy of each source is kept in ``upstream_mirror``, so an outage upstream never
-    removes data. Failures go to ``unreachable_sources``, and a dataset is rebuilt only if it is
-    older than its part of the mirror. Returns each dataset's ``n_sources``, ``n_unreachable``,
-    ``was_rebuilt`` and ``n_rows``.
+    The last good copy of each source is kept as a file, so an outage upstream never removes data.
+    Failures go to ``unreachable_sources``, and a dataset is rebuilt only if its sources have
+    changed. Returns each dataset's ``n_sources``, ``n_unreachable``, ``was_rebuilt`` and ``n_rows``.
     """
     shared = job_output(spark, output, "upstream-update")
     sources = load_dataset(spark, root, "upstream_sources").select("url", "dataset", "released_at")
-    fetched = materialize(
-        fetch(spread(sources), "url")
-        .withColumn("checksum", F.sha2("content", 256))
-        .withColumnRenamed("error", "problem")
-    )
-    shared.report_problems("unreachable_sources", fetched, ["url", "dataset"])
-    mirror = _update_mirror(shared.table("upstream_mirror"), fetched)
-
-    stale = _stale_datasets(mirror, shared)
-    if PAPERS in stale:
-        archives = mirror.filter(F.col("dataset") == PAPERS).select(
-            F.col("url").alias("archive_path"), F.col("released_at").alias("modified_at"), "content"
-        )
-        publish_papers(archives, shared)
-    if PUBLISHED_REPORTS in stale:
-        _publish_reports(mirror.filter(F.col("dataset") == PUBLISHED_REPORTS), shared)
+    fetched = materialize(fetch_to_files(sources, "url", f"{shared.root}/_upstream_files"))
+    failures = fetched.withColumnRenamed("error", "problem")
+    shared.report_problems("unreachable_sources", failures, ["url", "dataset"])
+
+    copies = fetched.filter(F.col("error").isNull()).select(*sources.columns, "file.*")
+    built_from = shared.table("upstream_mirror")
+    built_from.create_if_absent(copies.schema)
+    last_good = built_from.read().drop("dataset")
+    standing_in = fetched.dropna(subset="error").select("url", "dataset").join(last_good, "url")
+    mirror = materialize(copies.unionByName(standing_in))
+
+    differing = mirror.union(built_from.read()).groupBy(*mirror.columns).count().filter("count = 1")
+    stale = materialize(differing.select("dataset").distinct())
+    if not stale.isEmpty() or not shared.table("upstream_problems").exists():
+        _rebuild(mirror.join(stale, "dataset", "left_semi"), stale, shared)
     # Recorded last, so that a run which stops earlier is made up for by the next.
-    shared.publish("built_from", mirror.drop("content"))
-
-    def summary(dataset: str) -> DataFrame:
-        counts = fetched.filter(F.col("dataset") == dataset).agg(
-            F.count("*").alias("n_sources"), F.count("problem").alias("n_unreachable")
-        )
-        return counts.select(
-            F.lit(dataset).alias("dataset"),
-            "*",
-            F.lit(dataset in stale).alias("was_rebuilt"),
-            shared.load(dataset).agg(F.count("*")).scalar().alias("n_rows"),
-        )
-
-    return summary(PAPERS).union(summary(PUBLISHED_REPORTS))
-
-
-def _update_mirror(mirror: SharedTable, fetched: DataFrame) -> DataFrame:
-    """Store what is new or changed and forget the sources that are no longer listed."""
-    copies = fetched.filter(F.col("problem").isNull()).drop("problem")
-    if not mirror.exists():
-        mirror.replace(copies, keys=["url"])
-        return mirror.read()
-    held = mirror.read().drop("content")
-    changed = copies.drop("content").subtract(held)
-    mirror.merge(
-        upserts=copies.join(changed, "url", "left_semi"),
-        deletes=held.join(fetched, "url", "left_anti"),
+    built_from.replace(mirror)
+    return _summary(fetched, stale, shared)
+
+
+def _rebuild(files: DataFrame, stale: DataFrame, shared: Collection) -> None:
+    def ending_in(ending: str) -> DataFrame:
+        chosen = deal_by_size(files.filter(F.col("url").endswith(ending)))
+        return chosen.select("dataset", "url", "released_at", "address")
+
+    archives = ending_in(PAPERS_ENDING).toDF("dataset", "archive_path", "modified_at", "address")
+    papers = materialize(paper_versions(archives))
+    reports = materialize(_report_versions(ending_in(REPORTS_ENDING)))
+
+    is_valid = F.col("problem").isNull()
+    recency = [F.desc(name) for name in ("issued_at", "released_at", "url", "line_index")]
+    latest = first_per_key(reports.filter(is_valid), ["dataset", "report_id"], recency)
+    problems = reports.select("dataset", "url", F.col("line_index").alias("position"), "problem")
+    problems = problems.union(papers.select("dataset", "archive_path", "member_index", "problem"))
+    results = {
+        "upstream_papers": newest_papers(papers.filter(is_valid), by=["dataset"]),
+        "upstream_reports": latest.drop("released_at", "line_index", "problem"),
+        "upstream_problems": problems.filter(~is_valid),
+    }
+    for name, rows in results.items():
+        table = shared.table(name)
+        table.create_if_absent(rows.schema, split_by="xxhash64(dataset)")
+        table.replace_parts(rows, holding=stale)
+
+
+def _report_versions(files: DataFrame) -> DataFrame:
+    lines = raw_lines(files).filter(F.length("content") > 0)
+    written = F.col("issued_at")
+    issued_at = F.when(written.rlike(_TIME_PATTERN), written.try_cast("timestamp_ntz"))
+    has_no_key = F.col("report_id").isNull() | F.col("issued_at").isNull()
+    return (
+        json_documents(lines, REPORT_LAYOUT)
+        .select("dataset", "document.*", "url", "released_at", "line_index", "problem")
+        .withColumn("issued_at", issued_at)
+        .withColumn("problem", F.coalesce("problem", F.when(has_no_key, "no id or time")))
     )
-    return mirror.read()
 
 
-def _stale_datasets(mirror: DataFrame, shared: Collection) -> set[str]:
-    """The datasets whose sources are not the ones they were last built from."""
-    datasets = {PAPERS, PUBLISHED_REPORTS}
-    if not shared.table("built_from").exists():
-        return datasets
-    now, then = mirror.drop("content"), shared.load("built_from")
-    differing = now.subtract(then).union(then.subtract(now)).filter(F.col("dataset").isin(datasets))
-    return {row.dataset for row in differing.select("dataset").distinct().collect()}
-
-
-def _publish_reports(files: DataFrame, shared: Collection) -> None:
-    schema = StructType.fromDDL(SCHEMAS["case_reports"])
-    lines = F.split(decode_utf8("content", errors="replace"), r"\r?\n")
-    report = F.from_json(
-        "line", StructType([*schema]).add("raw", "string"), {"columnNameOfCorruptRecord": "raw"}
-    )
-    has_no_key = F.col("report_id").isNull() | F.col("issued_at").isNull()
-    problem = F.when(F.col("raw").isNotNull(), "not a report").when(has_no_key, "no id or time")
-    parsed = (
-        files.select("url", F.posexplode(lines).alias("line_index", "line"))
-        .filter(F.col("line") != "")
-        .select("url", "line_index", once(report).alias("report"))
-        .select("url", "line_index", "report.*")
-        .withColumn("problem", problem)
+def _summary(fetched: DataFrame, stale: DataFrame, shared: Collection) -> DataFrame:
+    papers, reports = (shared.load(f"upstream_{x}").select("dataset") for x in ("papers", "reports"))
+    return (
+        fetched.groupBy("dataset")
+        .agg(F.count("*").alias("n_sources"), F.count("error").alias("n_unreachable"))
+        .join(stale.withColumn("was_rebuilt", F.lit(True)), "dataset", "full")
+        .join(papers.union(reports).groupBy("dataset").count(), "dataset", "left")
+        .withColumnRenamed("count", "n_rows")
+        .fillna(0)
+        .fillna(False)
     )
-    versions = shared.quarantine("invalid_reports", parsed, ["url", "line_index", "raw"])
-    shared.publish(PUBLISHED_REPORTS, latest_versions(versions.select(*schema.names)))

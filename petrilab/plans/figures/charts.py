@@ -1,11 +1,14 @@
 """Line, scatter, bar and small-panel charts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrilab.functions.numbers import finite
 from petrilab.functions.windows import WEEK_DAYS, rebased, running_sum, trailing_mean
 from petrilab.operators.bootstrap import mean_intervals
+from petrilab.operators.distributions import correlations, density_curves
 from petrilab.operators.encodings import category_indexes, facet_panels, ranked_bars, scatter_table
 from petrilab.operators.ordering import number_rows, running_totals, trailing_means
 from petrilab.operators.quantiles import box_plots
@@ -13,6 +16,7 @@ from petrilab.operators.reshape import array_to_columns, array_to_rows, wide_to_
 from petrilab.operators.series import fill_calendar
 from petrilab.plans.datasets import load_dataset
 
+CAR_MEASURES = ("model_year", "displacement", "horsepower", "weight", "acceleration", "mpg")
 LINES = ("A", "B", "C", "D")
 # The day that has number 0 in ``daily_changes``.
 FIRST_DAY = "2016-01-01"
@@ -86,6 +90,18 @@ def car_scatter_chart(spark: SparkSession, root: str) -> DataFrame:
     return scatter_table(cars, "car_id", x="horsepower", y="mpg", hue="origin", size="weight")
 
 
+def car_measure_correlations(
+    spark: SparkSession, root: str, measures: Sequence[str] = CAR_MEASURES
+) -> DataFrame:
+    """The heat map of linear and rank correlations between every two ``measures`` of the cars."""
+    return correlations(load_dataset(spark, root, "cars"), measures)
+
+
+def mpg_density_curves(spark: SparkSession, root: str, steps: int = 100) -> DataFrame:
+    """A smooth curve of fuel economy for each origin, for density and violin charts."""
+    return density_curves(load_dataset(spark, root, "cars"), "origin", "mpg", steps)
+
+
 def car_model_palette_index(spark: SparkSession, root: str) -> DataFrame:
     """Stable colour indexes for each car's model, by first appearance, and year, in order."""
     cars = load_dataset(spark, root, "cars").select("car_id", "model_name", "model_year")

@@ -1,24 +1,34 @@
 """Choropleth maps, coloured from yellow to red, and charts of the regions on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from petrilab.functions.csv_text import typed_field
 from petrilab.functions.geometry import bounds, viewport
 from petrilab.functions.numbers import finite, per_100k
-from petrilab.functions.paths import folder_name
+from petrilab.functions.paths import base_name, folder_name
+from petrilab.functions.text import decode_utf8
+from petrilab.operators.contents import csv_pieces, with_content
 from petrilab.operators.documents import csv_columns, geojson_features
 from petrilab.operators.encodings import choropleth, scatter_table
-from petrilab.operators.partitioning import spread
+from petrilab.operators.partitioning import deal_by_size, spread
 from petrilab.operators.selection import first_per_key, last_per_key
 from petrilab.plans.datasets import load_dataset
 from petrilab.plans.epidemic.reports import counties, current_reports
 from petrilab.sources.collection import job_output
+from petrilab.sources.fetch import fetch_to_files
 from petrilab.sources.files import FileTree
 from petrilab.workspace import materialize
 
 SHAPES_FILE, RATES_FILE = "shapes.json", "rates.csv"
+# The outline and opacity of a layer's features, as web maps name them.
+LAYER_STYLE = {"color": "black", "fillOpacity": 0.8, "dashArray": "5, 5"}
+
+_STATE = ["map_url", "feature_id"]
+_WHOLE_FEATURES = (
+    "features array<struct<id: variant, properties: map<string, variant>, geometry: variant>>"
+)
 
 
 def read_geojson(tree: FileTree, output: str | None = None, pattern: str = "*.json") -> DataFrame:
@@ -46,35 +56,63 @@ def colour_downloaded_maps(tree: FileTree, output: str | None = None) -> DataFra
     record in the rates wins. The features are published with their geometry as ``state_maps``,
     and maps with a missing or invalid file go to ``unusable_maps``.
     """
-    files = tree.files(f"{{{SHAPES_FILE},{RATES_FILE}}}", include_empty=True)
-
-    def files_named(name: str) -> DataFrame:
-        named = files.filter(F.col("path").endswith(f"/{name}"))
-        return named.select(folder_name("path").alias("map_url"), "size_bytes", "content")
-
-    features = materialize(geojson_features(files_named(SHAPES_FILE).drop("size_bytes")))
-    records = materialize(csv_columns(files_named(RATES_FILE), ["State", "Unemployment"]))
+    files = tree.sources(f"{{{SHAPES_FILE},{RATES_FILE}}}").drop("modified_at", "size_bytes")
+    parsed = _parsed_maps(_map_files(files, "path").drop("path"))
     results = job_output(tree.spark, output, "state-maps")
-    unusable = results.publish(
-        "unusable_maps", _map_problems(files_named(SHAPES_FILE), features, records)
+    unusable = results.publish("unusable_maps", _map_problems(parsed))
+    return results.publish("state_maps", _coloured(parsed, unusable)).select(
+        "map_url", "feature_index", "feature_id", "value", "colour"
     )
 
-    rates = records.filter((F.col("record_index") > 0) & (F.col("State") != "")).select(
-        "map_url",
-        F.col("State").alias("feature_id"),
-        "record_index",
-        finite(typed_field(F.trim("Unemployment"), DoubleType())).alias("value"),
-    )
-    state = ["map_url", "feature_id"]
-    coloured = choropleth(
-        features.drop("problem").join(unusable, "map_url", "left_anti"),
-        last_per_key(rates, state, "record_index").drop("record_index"),
-        on=state,
-        scale_by=["map_url"],
+
+def build_map_layers(
+    resources: DataFrame, output: str | None = None, address: str = "url"
+) -> DataFrame:
+    """Download every ``url``, or its mirror in ``address``, and turn each map into a styled layer.
+
+    Maps are those of :func:`colour_downloaded_maps`. Each has a ``status``: ``unreachable``,
+    ``invalid`` or ``ok``. An ``ok`` one has its scale from ``lo`` to ``hi`` and its features'
+    ``colours``, and ``map_layers`` adds the address of its GeoJSON ``layer``. ``map_files`` says
+    where each download was saved, and ``layer_problems`` why a map has no layer.
+    """
+    spark = resources.sparkSession
+    results = job_output(spark, output, "map-layers")
+    downloads = fetch_to_files(resources, address, f"{results.root}/_map_files")
+    fetched = _map_files(results.publish("map_files", downloads.select("url", "file.*", "error")))
+    saved = fetched.filter(F.col("error").isNull()).drop("url", "error")
+    parsed = _parsed_maps(deal_by_size(saved).drop("size_bytes"))
+    failures = fetched.dropna(subset="error").select("map_url", "file", "error")
+    outcomes = parsed.select("map_url", "file", "problem").union(failures)
+    unusable = results.publish("layer_problems", _map_problems(outcomes))
+
+    fills = F.sort_array(F.collect_list(F.struct("feature_index", "colour")))["colour"]
+    colours = _coloured(parsed, unusable).groupBy("map_url").agg(fills.alias("colours"))
+    scales = _rates(parsed).groupBy("map_url").agg(F.min("value"), F.max("value"))
+    usable = materialize(
+        saved.filter(F.col("file") == SHAPES_FILE)
+        .join(unusable, "map_url", "left_anti")
+        .join(scales.toDF("map_url", "lo", "hi"), "map_url", "left")
+        .join(colours, "map_url", "left")
+        .withColumn("colours", F.coalesce("colours", F.array()))
+        .withColumn("path", F.concat("map_url", F.lit("layer.geojson")))
     )
-    return results.publish("state_maps", coloured).select(
-        "map_url", "feature_index", "feature_id", "value", "colour"
+    layers = FileTree(spark, f"{results.root}/_map_layers", escaped=True)
+    layers.write(with_content(deal_by_size(usable)).withColumn("content", _styled_layer()))
+
+    status = F.when(F.col("n_fetched") < 2, "unreachable").when(F.col("layer").isNull(), "invalid")
+    written = usable.select("map_url", "lo", "hi", "colours", layers.address("path").alias("layer"))
+    maps = (
+        fetched.groupBy("map_url")
+        .agg(F.count("address").alias("n_fetched"))
+        .join(written, "map_url", "left")
+        .select("map_url", status.otherwise("ok").alias("status"), "lo", "hi", "colours", "layer")
     )
+    return results.publish("map_layers", maps).drop("layer")
+
+
+def map_layers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Fetch the addresses of ``map_downloads`` anew and build a coloured layer of each map."""
+    return build_map_layers(load_dataset(spark, root, "map_downloads").select("url"), output)
 
 
 def downloaded_map_viewports(spark: SparkSession, root: str, pixels: int = 800) -> DataFrame:
@@ -175,25 +213,70 @@ def _county_case_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _map_problems(shape_files: DataFrame, features: DataFrame, records: DataFrame) -> DataFrame:
+def _map_files(rows: DataFrame, name: str = "url") -> DataFrame:
+    """The rows that are a map's shapes or rates, with its ``map_url`` and that ``file``."""
+    named = rows.withColumns({"map_url": folder_name(name), "file": base_name(name)})
+    return named.filter((F.col("map_url") != "") & F.col("file").isin(SHAPES_FILE, RATES_FILE))
+
+
+def _parsed_maps(files: DataFrame) -> DataFrame:
+    """One stored table of all features and rate records, with at least one row for each file."""
+    shapes, rates = (files.filter(F.col("file") == name) for name in (SHAPES_FILE, RATES_FILE))
+    records = csv_columns(csv_pieces(rates), ["State", "Unemployment"])
+    features = geojson_features(with_content(shapes), keep_empty=True)
+    return materialize(features.unionByName(records, allowMissingColumns=True))
+
+
+def _rates(parsed: DataFrame) -> DataFrame:
+    """The ``value`` of each state's last record."""
+    records = parsed.filter((F.col("record_index") > 0) & (F.col("State") != "")).select(
+        "map_url",
+        F.col("State").alias("feature_id"),
+        (F.shiftleft(F.col("piece").cast("long"), 32) + F.col("record_index")).alias("position"),
+        finite(typed_field(F.trim("Unemployment"), DoubleType())).alias("value"),
+    )
+    return last_per_key(records, _STATE, "position").drop("position")
+
+
+def _coloured(parsed: DataFrame, unusable: DataFrame) -> DataFrame:
+    features = (
+        parsed.dropna(subset="feature_index")
+        .select(*_STATE, "feature_index", "properties", "geometry_type", "polygons")
+        .join(unusable, "map_url", "left_anti")
+    )
+    return choropleth(features, _rates(parsed), on=_STATE, scale_by=["map_url"])
+
+
+def _map_problems(outcomes: DataFrame) -> DataFrame:
     """One row for each ``file`` of a map that is missing or has a ``problem``."""
-    bad_shapes = features.filter(F.col("problem").isNotNull()).select("map_url", "problem")
-    shapes = shape_files.select("map_url").join(bad_shapes, "map_url", "left")
-    rates = records.filter(F.col("record_index") == 0)
-    outcomes = [
-        rows.select("map_url", F.struct("problem").alias(name))
-        for name, rows in (("shapes", shapes), ("rates", rates))
-    ]
-    findings = [
-        F.struct(
-            F.lit(file).alias("file"),
-            F.when(outcome.isNull(), "missing").otherwise(outcome["problem"]).alias("problem"),
+
+    def finding(name: str) -> Column:
+        is_own = F.col("file") == name
+        problem = F.when(F.bool_or(is_own), F.min(F.when(is_own, F.col("problem"))))
+        return F.struct(F.lit(name).alias("file"), problem.otherwise("missing").alias("problem"))
+
+    findings = F.array(finding(SHAPES_FILE), finding(RATES_FILE)).alias("findings")
+    return outcomes.groupBy("map_url").agg(findings).select("map_url", F.inline("findings")).dropna()
+
+
+def _styled_layer() -> Column:
+    """The feature collection in ``content``, with a ``style`` among each feature's properties."""
+
+    def styled(feature: Column, colour: Column) -> Column:
+        fixed = [F.lit(value).alias(name) for name, value in LAYER_STYLE.items()]
+        style = F.to_variant_object(F.struct(*fixed, colour.alias("fillColor")))
+        own = F.map_filter(feature.properties, lambda name, _: name != "style")
+        added = F.create_map(F.lit("style"), style)
+        return F.struct(
+            F.lit("Feature").alias("type"),
+            feature.id.alias("id"),
+            F.coalesce(F.map_concat(own, added), added).alias("properties"),
+            F.coalesce(feature.geometry, F.parse_json(F.lit("null"))).alias("geometry"),
         )
-        for file, outcome in ((SHAPES_FILE, F.col("shapes")), (RATES_FILE, F.col("rates")))
-    ]
-    return (
-        outcomes[0]
-        .join(outcomes[1], "map_url", "full")
-        .select("map_url", F.inline(F.array(*findings)))
-        .dropna(subset="problem")
+
+    features = F.from_json(decode_utf8("content"), _WHOLE_FEATURES)["features"]
+    layer = F.struct(
+        F.lit("FeatureCollection").alias("type"),
+        F.zip_with(features, "colours", styled).alias("features"),
     )
+    return F.to_json(layer).cast("binary")

@@ -20,10 +20,13 @@ from petrilab.operators.apply import map_documents
 from petrilab.operators.neighbours import related_documents
 from petrilab.operators.ordering import number_rows
 from petrilab.operators.partitioning import spread
+from petrilab.operators.phrases import find_phrases, join_phrases
 from petrilab.operators.profiles import json_field_profile
 from petrilab.operators.selection import preview, top_per_key
 from petrilab.operators.terms import tf_idf, vocabulary
 from petrilab.plans.datasets import load_dataset
+from petrilab.sources.collection import job_output
+from petrilab.workspace import materialize
 
 METADATA_LAYOUT = "license string, pages bigint, authors array<struct<name: string, lab: string>>"
 TEXT_PROFILE = "n_chars bigint, n_words bigint, n_distinct_words bigint, top_word string"
@@ -37,6 +40,16 @@ def tokenized_articles(spark: SparkSession, root: str, *columns: str) -> DataFra
     return spread(articles).withColumn("words", words("body")).drop("body")
 
 
+def article_phrases(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Each article's ``terms``: its words, with the pairs that form phrases joined by ``_``.
+
+    The pairs are published as ``phrases``, with their counts and scores, for use on new texts.
+    """
+    articles = materialize(tokenized_articles(spark, root))
+    phrases = job_output(spark, output, "phrases").publish("phrases", find_phrases(articles))
+    return join_phrases(articles, "article_id", phrases)
+
+
 def article_preview(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
     """The first ``n`` articles in the order of their loading, uncut."""
     articles = load_dataset(spark, root, "articles")

@@ -1,20 +1,23 @@
 """Jobs over the archived corpus: gzip tars with one JSON file per article.
 
-A damaged archive or an invalid file never stops a job. It is published with its reason as the
-dataset ``corpus_problems``.
+A damaged archive or an invalid file never stops a job. Each job publishes them, with the reason, in
+a dataset of its own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrilab.functions.text import words
-from petrilab.models.word_vectors import WordVectors
-from petrilab.operators.archives import archive_texts, extract_archives
+from petrilab.models.word_vectors import Training, WordVectors
+from petrilab.operators.archives import archive_texts, extract_archives, list_archives
 from petrilab.operators.documents import json_documents
 from petrilab.operators.partitioning import spread
 from petrilab.plans.datasets import load_dataset
-from petrilab.sources.collection import Collection, job_output
+from petrilab.sources.collection import job_output
 from petrilab.sources.files import FileTree
+from petrilab.workspace import materialize
 
 ARTICLE_LAYOUT = """
     paper_id string,
@@ -22,24 +25,22 @@ ARTICLE_LAYOUT = """
     authors array<string>,
     body array<struct<section: string, text: string>>
 """
-MAX_CARRIED_BYTES = 128 * 2**20
-PROBLEMS = "corpus_problems"
 FILE_IDENTITY = ["archive_path", "member_index", "member_name"]
 
 
 def read_archives(tree: FileTree, releases: DataFrame | None = None) -> DataFrame:
-    """Every file of ``tree`` as an archive: ``archive_path``, ``modified_at`` and ``content``.
+    """Every file of ``tree`` as an archive, with its ``archive_path`` and ``modified_at``.
 
-    One that is too large to carry in a row has its ``address`` instead. Copying files resets
-    their times, so ``releases`` may give the true ``modified_at`` for each ``archive_path``.
+    Copying files resets their times, so ``releases`` may give the true ``modified_at`` for each
+    ``archive_path``.
     """
-    archives = tree.files_or_addresses(MAX_CARRIED_BYTES).withColumnRenamed("path", "archive_path")
-    if releases is not None:
-        times = releases.select("archive_path", F.col("modified_at").alias("released_at"))
-        archives = archives.join(times, "archive_path", "left").withColumn(
-            "modified_at", F.coalesce("released_at", "modified_at")
-        )
-    return archives.select("archive_path", "modified_at", "content", "address")
+    if releases is None:
+        files = tree.sources()
+    else:
+        times = releases.select("archive_path", "modified_at").toDF("path", "released_at")
+        released_at = F.coalesce("released_at", "modified_at")
+        files = tree.sources(details=times).withColumn("modified_at", released_at)
+    return files.drop("size_bytes", "released_at").withColumnRenamed("path", "archive_path")
 
 
 def article_files(archives: DataFrame) -> DataFrame:
@@ -63,31 +64,33 @@ def archive_entry_listing(spark: SparkSession, root: str) -> DataFrame:
     A damaged archive gives a single row of kind ``damaged``.
     """
     archives = load_dataset(spark, root, "article_archives").select("archive_path", "content")
-    return extract_archives(spread(archives)).select(
-        *FILE_IDENTITY,
-        "kind",
-        F.octet_length("content").cast("long").alias("size_bytes"),
-        F.md5("content").alias("content_md5"),
-    )
+    return list_archives(spread(archives))
 
 
 def unpack_corpus(tree: FileTree, output: str | None = None) -> DataFrame:
-    """One row per archive with its ``status`` and, if that is ``ok``, its files' ``texts``."""
+    """One row per archive with its ``status`` and, if that is ``ok``, its files' ``texts``.
+
+    The others are explained in ``unpacking_problems``.
+    """
     results = job_output(tree.spark, output, "unpack-corpus")
     unpacked = results.publish(
         "archive_texts", archive_texts(read_archives(tree).drop("modified_at"))
     )
-    results.report_problems(PROBLEMS, unpacked, ["archive_path"])
+    results.report_problems("unpacking_problems", unpacked, ["archive_path"])
     return unpacked.select(
         "archive_path", "status", F.array_size("texts").cast("long").alias("n_files"), "texts"
     )
 
 
 def archive_heads(tree: FileTree, output: str | None = None, n: int = 6) -> DataFrame:
-    """The first ``n`` entries of every sound archive with their bytes, for a first look."""
-    entries = extract_archives(read_archives(tree).drop("modified_at"), max_members=n)
+    """The first ``n`` entries of every sound archive with their bytes, for a first look.
+
+    Damaged archives, and entries too large to have their bytes, go to ``preview_problems``.
+    """
+    entries = materialize(extract_archives(read_archives(tree).drop("modified_at"), max_members=n))
     results = job_output(tree.spark, output, "archive-heads")
-    return results.quarantine(PROBLEMS, entries, ["archive_path"]).select(
+    results.report_problems("preview_problems", entries, FILE_IDENTITY)
+    return entries.filter(F.col("kind") != "damaged").select(
         *FILE_IDENTITY, (F.col("kind") == "file").alias("is_file"), "content"
     )
 
@@ -95,50 +98,63 @@ def archive_heads(tree: FileTree, output: str | None = None, n: int = 6) -> Data
 def ingest_corpus(
     tree: FileTree, output: str | None = None, releases: DataFrame | None = None
 ) -> DataFrame:
-    """Build the table ``papers``, the newest valid version of each, from a folder of archives."""
+    """Build the table ``papers``, the newest valid version of each, from a folder of archives.
+
+    What cannot be used goes to ``corpus_problems``. A rerun publishes the same table again.
+    """
     results = job_output(tree.spark, output, "ingest-corpus")
-    return publish_papers(read_archives(tree, releases), results)
+    versions = paper_versions(read_archives(tree, releases))
+    valid = results.quarantine("corpus_problems", versions, FILE_IDENTITY)
+    return results.publish("papers", newest_papers(valid))
 
 
-def publish_papers(archives: DataFrame, results: Collection) -> DataFrame:
-    """Publish the newest valid version of each paper as ``papers``, and return it as read back.
+def paper_versions(archives: DataFrame) -> DataFrame:
+    """Every article file as a version of a paper, or with a ``problem`` if it is none."""
+    paper_id = F.nullif(F.col("document.paper_id"), F.lit(""))
+    columns = {
+        "paper_id": paper_id,
+        "title": F.col("document.title"),
+        "n_authors": F.zeroifnull(F.array_size("document.authors")),
+        "body_text": F.array_join(body_texts(), "\n"),
+        "problem": F.coalesce("problem", F.when(paper_id.isNull(), "no paper_id")),
+    }
+    return article_files(archives).withColumns(columns).drop("document")
+
+
+def newest_papers(versions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The newest of the stored, valid ``versions`` of each paper, within each group ``by``.
 
     The newest version is in the latest archive, then in the one with the greatest path, then last
-    in it. ``n_copies`` counts all valid versions. A rerun publishes the same table again.
+    in it. It is chosen without reading any text. ``n_copies`` counts all versions.
     """
-    paper_id = F.nullif(F.col("document.paper_id"), F.lit(""))
-    candidates = article_files(archives).select(
-        *FILE_IDENTITY,
-        "modified_at",
-        paper_id.alias("paper_id"),
-        "document.title",
-        F.zeroifnull(F.array_size("document.authors")).alias("n_authors"),
-        F.array_join(body_texts(), "\n").alias("body_text"),
-        F.coalesce("problem", F.when(paper_id.isNull(), "no paper_id")).alias("problem"),
-    )
-    version = F.struct("archive_path", "title", "n_authors", "body_text")
     recency = F.struct("modified_at", "archive_path", "member_index")
-    papers = (
-        results.quarantine(PROBLEMS, candidates, FILE_IDENTITY)
-        .groupBy("paper_id")
-        .agg(F.max_by(version, recency).alias("newest"), F.count("*").alias("n_copies"))
-        .select("paper_id", "newest.*", "n_copies")
+    winners = (
+        versions.groupBy(*by, "paper_id")
+        .agg(F.max(recency).alias("newest"), F.count("*").alias("n_copies"))
+        .select("newest.archive_path", "newest.member_index", "n_copies")
+    )
+    return versions.join(winners, ["archive_path", "member_index"]).select(
+        *by, "paper_id", "archive_path", "title", "n_authors", "body_text", "n_copies"
     )
-    return results.publish("papers", papers)
 
 
-def learn_corpus_vectors(tree: FileTree, output: str | None = None) -> DataFrame:
+def learn_corpus_vectors(
+    tree: FileTree,
+    output: str | None = None,
+    min_count: int = Training.min_count,
+    epochs: int = Training.epochs,
+    partitions: int = Training.partitions,
+) -> DataFrame:
     """Learn word vectors from every section of every archived article, copies included.
 
-    Returns each frequent ``word`` with its ``occurrences`` and ``vector``, and saves the model as
-    ``word_vectors``.
+    Publishes and returns ``word_vectors``: each frequent ``word`` with its ``occurrences`` and
+    ``vector``. What cannot be read goes to ``word_vector_problems``.
     """
     results = job_output(tree.spark, output, "corpus-vectors")
     files = article_files(read_archives(tree).drop("modified_at")).select(
         *FILE_IDENTITY, "problem", F.transform(body_texts(), words).alias("sections")
     )
-    valid = results.quarantine(PROBLEMS, files, FILE_IDENTITY)
-    embedding = WordVectors.fit(valid.select(F.explode("sections").alias("words")))
-    if embedding.model:
-        results.save_model("word_vectors", embedding.model)
-    return embedding.vectors()
+    valid = results.quarantine("word_vector_problems", files, FILE_IDENTITY)
+    sections = valid.select(F.explode("sections").alias("words"))
+    embedding = WordVectors.fit(sections, Training(min_count, epochs, partitions))
+    return results.publish("word_vectors", embedding.table)

@@ -1,8 +1,11 @@
 """Embeddings, topics and subjects learned from the loaded ``articles``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrilab.functions.text import words
 from petrilab.models.classifiers import (
     TEST,
     TRAIN,
@@ -13,18 +16,34 @@ from petrilab.models.classifiers import (
 from petrilab.models.clustering import cluster_documents
 from petrilab.models.evaluation import classification_report, confusion_counts
 from petrilab.models.topics import TopicModel
-from petrilab.models.word_vectors import WordVectors
+from petrilab.models.word_vectors import Training, WordVectors
 from petrilab.operators.neighbours import exact_neighbours
 from petrilab.plans.datasets import load_dataset
 from petrilab.plans.literature.articles import tokenized_articles
-from petrilab.sources.collection import job_output
+from petrilab.sources.collection import Collection, job_output
+from petrilab.sources.literals import small_table
 from petrilab.workspace import materialize
 
 
-def nearest_words(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Each frequent word's learned ``vector`` and its ``k`` most similar words, exactly."""
-    embedding = WordVectors.fit(_stored_words(spark, root))
-    vectors = materialize(embedding.vectors().select(F.col("word").alias("id"), "vector"))
+def nearest_words(
+    spark: SparkSession,
+    root: str,
+    k: int = 5,
+    embedding: str | None = None,
+    min_count: int = Training.min_count,
+    epochs: int = Training.epochs,
+    partitions: int = Training.partitions,
+) -> DataFrame:
+    """Each frequent word's ``vector`` and its ``k`` most similar words, exactly.
+
+    The vectors are those saved at the address ``embedding``, or else learned from the articles.
+    """
+    if embedding:
+        learned = saved_embedding(spark, embedding)
+    else:
+        training = Training(min_count, epochs, partitions)
+        learned = WordVectors.fit(_stored_words(spark, root), training)
+    vectors = materialize(learned.table.select(F.col("word").alias("id"), "vector"))
     neighbour = F.struct("place", "neighbour_id", "similarity")
     nearest = (
         exact_neighbours(vectors, vectors, k, exclude_self=True)
@@ -39,13 +58,65 @@ def nearest_words(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     )
 
 
-def article_mean_vectors(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Each article as the average of its words' vectors, which are saved as ``word_vectors``."""
+def article_mean_vectors(
+    spark: SparkSession,
+    root: str,
+    output: str | None = None,
+    embedding: str | None = None,
+    min_count: int = Training.min_count,
+    epochs: int = Training.epochs,
+    partitions: int = Training.partitions,
+) -> DataFrame:
+    """Each article as the average of its words' vectors.
+
+    The vectors are those saved at the address ``embedding``, or else learned from the articles and
+    published as ``article_word_vectors``.
+    """
     articles = _stored_words(spark, root)
-    embedding = WordVectors.fit(articles)
-    if embedding.model:
-        job_output(spark, output, "article-vectors").save_model("word_vectors", embedding.model)
-    return embedding.embed(articles, "article_id")
+    if embedding:
+        saved = saved_embedding(spark, embedding)
+    else:
+        learned = WordVectors.fit(articles, Training(min_count, epochs, partitions))
+        results = job_output(spark, output, "article-vectors")
+        saved = WordVectors(results.publish("article_word_vectors", learned.table))
+    dimensions = saved.table.select(F.size("vector")).first() or [Training.dimensions]
+    return saved.embed(articles, "article_id", dimensions[0])
+
+
+def search_articles(
+    spark: SparkSession, root: str, embedding: str, queries: Sequence[str] = (), k: int = 10
+) -> DataFrame:
+    """The ``k`` articles closest in meaning to each ``query``, by the vectors saved at ``embedding``.
+
+    A text's vector is the mean of its known words' vectors, and texts are compared by cosine.
+    Without ``queries``, each subject is one, made of the titles of its articles.
+    """
+    saved = saved_embedding(spark, embedding)
+    if queries:
+        asked = small_table(spark, zip(queries, queries), "query string, text string")
+    else:
+        asked = load_dataset(spark, root, "articles").select("subject", "title").toDF("query", "text")
+
+    def directions(texts: DataFrame, key: str) -> DataFrame:
+        means = saved.means(texts, key).select(key, "vector")
+        return materialize(means).filter(F.exists("vector", lambda element: element != 0))
+
+    questions = directions(asked.dropna().withColumn("words", words("text")), "query")
+    questions = questions.withColumn("id", F.xxhash64("query"))
+    articles = directions(tokenized_articles(spark, root), "article_id")
+    return (
+        exact_neighbours(questions, articles.withColumnRenamed("article_id", "id"), k)
+        .withColumnsRenamed({"query_id": "id", "neighbour_id": "article_id"})
+        .join(questions.withColumnRenamed("vector", "query_vector"), "id")
+        .join(articles.withColumnRenamed("vector", "article_vector"), "article_id")
+        .select("query", "place", "article_id", "similarity", "query_vector", "article_vector")
+    )
+
+
+def saved_embedding(spark: SparkSession, address: str) -> WordVectors:
+    """The word vectors published at ``address``, such as ``/lab/shared/word_vectors``."""
+    collection, _, name = address.rstrip("/").rpartition("/")
+    return WordVectors(Collection(spark, collection or ".").load(name))
 
 
 def article_topic_model(
@@ -58,7 +129,8 @@ def article_topic_model(
             "article_id", F.lit([1.0]).alias("topic_mix"), F.lit(0).alias("top_topic")
         )
     model = TopicModel.fit(articles, k)
-    job_output(spark, output, "article-topics").publish("topic_words", model.heaviest_words())
+    results = job_output(spark, output, "article-topics")
+    results.publish("topic_words", model.heaviest_words(articles))
     return model.mixes(articles)
 
 

@@ -37,11 +37,13 @@ def approx_nearest_vectors(spark: SparkSession, root: str, k: int = 10) -> DataF
 
 def score_embeddings(spark: SparkSession, root: str, weights: str) -> DataFrame:
     """Each vector's class and its probability under the network saved at ``weights``."""
-    uri = Location(spark, weights).uri
+    saved = spark.sparkContext.broadcast(Location(spark, weights).read_bytes())
+
+    def load() -> DenseNetwork:
+        return DenseNetwork.from_bytes(saved.value)
+
     vectors = load_dataset(spark, root, "embeddings").select("vec_id", "embedding")
-    return score_batches(
-        vectors, "embedding", DIMENSIONS, lambda: DenseNetwork.load(uri), DenseNetwork.RESULT_SCHEMA
-    )
+    return score_batches(vectors, "embedding", DIMENSIONS, load, DenseNetwork.RESULT_SCHEMA)
 
 
 def _usable_embeddings(spark: SparkSession, root: str) -> DataFrame:

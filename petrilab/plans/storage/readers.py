@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from petrilab.functions.paths import base_name
 from petrilab.functions.text import decode_utf8, is_utf8
 from petrilab.operators.archives import gzip_lines
+from petrilab.operators.contents import csv_pieces, with_content
 from petrilab.operators.documents import NOT_UTF8, csv_rows, json_documents
 from petrilab.operators.objects import OBJECT_KEY
-from petrilab.operators.partitioning import spread
 from petrilab.operators.profiles import column_profile
 from petrilab.sources.buckets import BucketTree
 from petrilab.sources.collection import Collection, job_output
@@ -45,7 +45,8 @@ def read_gzip_logs(
 ) -> DataFrame:
     """All compressed logs as one table of lines; cut ones give none and go to ``damaged_logs``."""
     results = job_output(tree.spark, output, "gzip-logs")
-    return results.quarantine("damaged_logs", gzip_lines(_contents(tree, pattern)), OBJECT_KEY)
+    lines = gzip_lines(BucketTree(tree).sources(pattern))
+    return results.quarantine("damaged_logs", lines, OBJECT_KEY)
 
 
 def read_csv_reports(
@@ -58,7 +59,7 @@ def read_csv_reports(
     """
     results = job_output(tree.spark, output, "csv-reports")
     is_valid = F.col("problem").isNull()
-    parsed = csv_rows(BucketTree(tree).objects(pattern).drop("modified_at"), schema)
+    parsed = csv_rows(csv_pieces(BucketTree(tree).sources(pattern)).drop("piece"), schema)
     records = results.publish(
         "report_records", parsed.withColumn("record", F.when(~is_valid, F.col("record")))
     )
@@ -69,7 +70,8 @@ def read_csv_reports(
 
 def read_dataset_descriptions(tree: FileTree, pattern: str = "*.json") -> DataFrame:
     """One row per JSON file that describes a dataset; an invalid file has no values."""
-    return json_documents(_contents(tree, pattern), DESCRIPTION_LAYOUT).select(
+    files = with_content(BucketTree(tree).sources(pattern))
+    return json_documents(files, DESCRIPTION_LAYOUT).select(
         *OBJECT_KEY,
         F.col("problem").isNull().alias("is_valid"),
         "document.dataset",
@@ -87,7 +89,7 @@ def fetch_texts(resources: DataFrame, output: str | None = None, address: str =
     """
     is_text = is_utf8("content")
     status = F.when(F.col("content").isNull(), "unreachable").when(is_text, "ok")
-    texts = fetch(spread(resources), address).select(
+    texts = fetch(resources, address).select(
         "url",
         status.otherwise("not_utf8").alias("status"),
         F.octet_length("content").cast("long").alias("size_bytes"),
@@ -108,7 +110,3 @@ def describe_datasets(spark: SparkSession, root: str, names: Sequence[str] = ())
         for name in names or collection.names()
     )
     return reduce(DataFrame.union, profiles)
-
-
-def _contents(tree: FileTree, pattern: str) -> DataFrame:
-    return BucketTree(tree).objects(pattern, include_empty=True).select(*OBJECT_KEY, "content")

@@ -1,77 +1,140 @@
-"""Downloading a table of addresses."""
+"""Downloading a table of addresses.
 
+Addresses are web URLs or URIs of shared storage. They are shared out by their number, since their
+bytes say nothing about the work behind them. Each task keeps several downloads going and retries
+passing failures. Every action downloads again, so store a result before using it twice.
+"""
+
+import hashlib
+import math
 import time
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from http import HTTPStatus
-from http.client import HTTPException
+from http.client import HTTPException, IncompleteRead
+from typing import TypeVar
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StringType, StructType
+
+from petrilab.filesystem import Location, TaskStorage
 
-from petrilab.filesystem import arrow_filesystem
+DOWNLOADS_PER_TASK = 2000
 
 _WEB_SCHEMES = ("http", "https", "ftp")
 _FIRST_PAUSE_SECONDS = 0.5
+_CHUNK_BYTES = 2**18
 
+Kept = TypeVar("Kept")
 
-def fetch(
-    rows: DataFrame, address: str, timeout: float = 30.0, attempts: int = 3, connections: int = 8
-) -> DataFrame:
-    """Add the ``content`` behind each ``address``, or an ``error`` that says why there is none.
 
-    Addresses are web URLs or URIs of shared storage. Each task keeps ``connections`` downloads
-    going and retries passing failures. Every action downloads again, so store the result before
-    using it twice.
-    """
+class _SourceError(Exception):
+    """The address did not deliver. Unlike a failure to save a download, this fails no task."""
 
-    def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(connections) as pool:
-            for batch in batches:
-                # Responses are handed on in small groups, since a batch of them may be large.
-                for start in range(0, len(batch), 4 * connections):
-                    group = batch.slice(start, 4 * connections)
-                    outcomes = pool.map(
-                        lambda uri: download(uri, timeout, attempts), group[address].to_pylist()
-                    )
-                    contents, errors = zip(*outcomes)
-                    group = group.append_column("content", pa.array(contents, pa.binary()))
-                    yield group.append_column("error", pa.array(errors, pa.string()))
 
-    schema = StructType([*rows.schema]).add("content", BinaryType()).add("error", StringType())
-    return rows.mapInArrow(download_all, schema)
+@dataclass(frozen=True)
+class Client:
+    """How patiently to download, and how many ``connections`` each task keeps going."""
+
+    timeout: float = 30.0
+    attempts: int = 3
+    connections: int = 8
 
+    def download(
+        self, uri: str | None, storage: TaskStorage, keep: Callable[[Iterator[bytes]], Kept]
+    ) -> tuple[Kept | None, str | None]:
+        """What ``keep`` makes of one address's chunks and no error, or nothing and the last error."""
+        if not uri:
+            return None, "no address"
+        attempt = 1
+        while True:
+            try:
+                return keep(self._chunks(uri, storage)), None
+            except _SourceError as failure:
+                error = failure.__cause__
+                if attempt >= self.attempts or not _may_pass(error):
+                    return None, f"{type(error).__name__}: {error}"
+            time.sleep(_FIRST_PAUSE_SECONDS * 2 ** (attempt - 1))
+            attempt += 1
 
-def download(uri: str | None, timeout: float, attempts: int) -> tuple[bytes | None, str | None]:
-    """The bytes at one address and no error, or no bytes and the last error."""
-    if not uri:
-        return None, "no address"
-    attempt = 1
-    while True:
+    def _chunks(self, uri: str, storage: TaskStorage) -> Iterator[bytes]:
         try:
-            return read_bytes(uri, timeout), None
+            is_web = urlsplit(uri).scheme in _WEB_SCHEMES
+            with urlopen(uri, timeout=self.timeout) if is_web else storage.open(uri) as source:
+                while chunk := source.read(_CHUNK_BYTES):
+                    yield chunk
+                # A response that is read in chunks does not complain when it ends early.
+                if missing := getattr(source, "length", None):
+                    raise IncompleteRead(b"", missing)
         except (OSError, ValueError, HTTPException, pa.ArrowException) as error:
-            if attempt >= attempts or not _may_pass(error):
-                return None, f"{type(error).__name__}: {error}"
-        time.sleep(_FIRST_PAUSE_SECONDS * 2 ** (attempt - 1))
-        attempt += 1
+            raise _SourceError from error
+
+
+def fetch(rows: DataFrame, address: str, client: Client = Client()) -> DataFrame:
+    """Add the ``content`` behind each ``address``, or an ``error`` that says why there is none."""
+    return _download_all(rows, address, client, b"".join, "content", "binary")
+
+
+def fetch_to_files(
+    rows: DataFrame, address: str, folder: str, client: Client = Client()
+) -> DataFrame:
+    """Stream what is behind each ``address``, of any size, into a file of ``folder``.
+
+    Adds the ``file``, with its ``address`` and ``size_bytes``, or else an ``error``. A file is
+    named by its SHA-256 and appears whole, so retries and unchanged downloads add nothing.
+    """
+    target = Location(rows.sparkSession, folder)
+    target.make_folder()
+    uri, storage = target.uri, TaskStorage.of(rows.sparkSession)
+
+    def save(chunks: Iterator[bytes]) -> tuple[str, int]:
+        system, path = storage.locate(uri)
+        draft, digest = f"{path}/.draft-{uuid.uuid4().hex}", hashlib.sha256()
+        try:
+            with system.open_output_stream(draft, compression=None) as file:
+                for chunk in chunks:
+                    file.write(chunk)
+                    digest.update(chunk)
+                size = file.tell()
+        except _SourceError:
+            system.delete_file(draft)
+            raise
+        system.move(draft, f"{path}/{digest.hexdigest()}")
+        return f"{uri}/{digest.hexdigest()}", size
+
+    return _download_all(rows, address, client, save, "file", "address string, size_bytes bigint")
 
 
-def read_bytes(uri: str, timeout: float = 30.0) -> bytes:
-    """The bytes at a web URL or a URI of shared storage."""
-    if urlsplit(uri).scheme in _WEB_SCHEMES:
-        with urlopen(uri, timeout=timeout) as response:
-            return response.read()
-    system, path = arrow_filesystem(uri)
-    with system.open_input_stream(path, compression=None) as file:
-        return file.read()
+def _download_all(
+    rows: DataFrame, address: str, client: Client, keep: Callable, name: str, kept_type: str
+) -> DataFrame:
+    spark, data_type = rows.sparkSession, DataType.fromDDL(kept_type)
+    storage, arrow_type = TaskStorage.of(spark), to_arrow_type(data_type)
+
+    def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(client.connections) as pool:
+            for batch in batches:
+                # Responses are handed on in small groups, since a batch of them may be large.
+                for start in range(0, len(batch), 4 * client.connections):
+                    group = batch.slice(start, 4 * client.connections)
+                    uris = group[address].to_pylist()
+                    kept, errors = zip(*pool.map(lambda x: client.download(x, storage, keep), uris))
+                    group = group.append_column(name, pa.array(kept, arrow_type))
+                    yield group.append_column("error", pa.array(errors, pa.string()))
+
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / DOWNLOADS_PER_TASK))
+    schema = StructType([*rows.schema]).add(name, data_type).add("error", StringType())
+    return rows.repartition(n_tasks).mapInArrow(download, schema)
 
 
-def _may_pass(error: Exception) -> bool:
+def _may_pass(error: BaseException) -> bool:
     if isinstance(error, HTTPError):
         is_busy = error.code == HTTPStatus.TOO_MANY_REQUESTS
         return is_busy or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR

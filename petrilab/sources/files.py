@@ -1,5 +1,7 @@
 """Plain files under a folder of shared storage, as tables."""
 
+import io
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -7,16 +9,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrilab.filesystem import Location, arrow_filesystem
+from petrilab.filesystem import Location, TaskStorage
 from petrilab.functions.expressions import ColumnOrName, column
 from petrilab.functions.paths import escape_path, is_file_path, percent_decode, unescape_path
 from petrilab.functions.text import decode_utf8
-from petrilab.operators.partitioning import pack
+from petrilab.operators.apply import expand_documents
+from petrilab.operators.contents import line_chunks, with_content
+from petrilab.operators.partitioning import deal_by_size
 from petrilab.settings import batched_listing
+from petrilab.sources.listing import list_files
 
+logger = logging.getLogger(__name__)
+
+SPLIT_BYTES = 64 * 2**20
+MARKER_PATTERN = r"(\A|/)[_.]"
 # Left alone, a file stream skips files that are dated a week before the newest it has seen.
 UNLIMITED_FILE_AGE = "36500d"
 
+_COMPRESSED_PATTERN = r"\.(gz|bz2|zst)\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Hadoop's checksum layer for mounted folders cannot open a file whose name holds a colon.
 _PLAIN_MOUNTS = {
@@ -30,7 +40,11 @@ class FileTree:
     """The files at any depth under ``root``, each known by its ``path`` below it.
 
     ``root`` is any address that Spark can read. A ``pattern`` is a glob on the file's own name.
-    Names that start with ``_`` or ``.`` are markers and are not read.
+    With ``skips_markers``, files and folders whose names start with ``_`` or ``.`` are left out.
+
+    Mounted folders, S3 and HDFS are listed and read by the tasks, which see every file and can
+    stream one of any size. Other stores, such as Alluxio, go through Spark's own readers. Those
+    skip empty files and markers, which is logged, and take no whole file above 2 GiB.
 
     In an ``escaped`` tree the names on disk are encoded, so that any text at all can be a path:
     use one to export object keys or web addresses without loss. Patterns then see the encoded
@@ -40,40 +54,35 @@ class FileTree:
     spark: SparkSession
     root: str
     escaped: bool = False
+    skips_markers: bool = False
 
-    def files(self, pattern: str | None = None, include_empty: bool = False) -> DataFrame:
-        """One row per file: ``path``, ``modified_at`` (UTC), ``size_bytes`` and ``content``.
+    def sources(self, pattern: str | None = None, details: DataFrame | None = None) -> DataFrame:
+        """One row per file, shared out by size, for the readers of ``operators.contents``.
 
-        Spark plans no task for an empty file. With ``include_empty`` these are added, without a
-        time, from the listing that Spark has made anyway.
+        Has ``path``, ``modified_at`` (UTC), ``size_bytes``, and an ``address`` or a ``content``.
+        ``details`` adds its columns by ``path``, before any file is read.
         """
-        scan = self._scan("binaryFile", pattern)
-        files = pack(self._describe(scan))
-        return files.unionByName(self._empty_files(scan)) if include_empty else files
-
-    def empty_files(self, pattern: str | None = None) -> DataFrame:
-        """Only the :meth:`files` of zero bytes."""
-        return self._empty_files(self._scan("binaryFile", pattern))
-
-    def files_or_addresses(self, max_bytes: int) -> DataFrame:
-        """All :meth:`files`, empty ones too, but a larger one has an ``address`` and no content.
+        is_listed = self._is_reached_by_tasks()
+        files = self._listing(pattern) if is_listed else self._describe(self._scan(pattern))
+        if details is not None:
+            files = files.join(details, "path", "left")
+        return deal_by_size(files) if is_listed else files
 
-        A task can stream such a file from there, whatever its size.
-        """
-        scan, size = self._scan("binaryFile", None), F.col("size_bytes")
-        carried = pack(self._describe(scan).filter(size <= max_bytes))
-        others = self._listing(scan).filter(~size.between(1, max_bytes))
-        return carried.unionByName(
-            others.withColumn("content", F.when(size == 0, F.lit(b""))), allowMissingColumns=True
-        )
+    def files(self, pattern: str | None = None, include_empty: bool = False) -> DataFrame:
+        """One row per file: ``path``, ``modified_at``, ``size_bytes`` and its whole ``content``."""
+        files = self.sources(pattern)
+        return with_content(files if include_empty else files.filter(F.col("size_bytes") > 0))
 
     def arrivals(self, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-        """:meth:`files` as a stream, in which each non-empty file appears once."""
+        """:meth:`sources` as a stream, in which each non-empty file that is no marker comes once."""
         reader = self.spark.readStream.options(**self._options(pattern))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         reader = reader.option("maxFileAge", UNLIMITED_FILE_AGE)
-        return self._describe(reader.load(self.root, "binaryFile", _BINARY_FILE_SCHEMA))
+        files = self._describe(reader.load(self.root, "binaryFile", _BINARY_FILE_SCHEMA))
+        if self._is_reached_by_tasks():
+            return files.drop("content").withColumn("address", self.address("path"))
+        return files
 
     def lines(self, pattern: str | None = None) -> DataFrame:
         """One row per ``line`` of each text file, with its ``path``; large files are split.
@@ -81,8 +90,25 @@ class FileTree:
         Lines end at LF, CRLF or CR. A leading byte-order mark is dropped and bytes that are not
         UTF-8 become U+FFFD. Files are decompressed according to their ending.
         """
-        line = decode_utf8("value", errors="replace").alias("line")
-        return pack(self._with_paths(self._scan("text", pattern)).select("path", line))
+        return self.line_runs(pattern).select("path", F.explode("lines").alias("line"))
+
+    def line_runs(self, pattern: str | None = None) -> DataFrame:
+        """The :meth:`lines` in arrays, for work that is due once per file and not per line."""
+        if not self._is_reached_by_tasks():
+            lines = F.array(decode_utf8("value", errors="replace")).alias("lines")
+            return self._with_paths(self._scan(pattern, "text")).select("path", lines)
+
+        size, start = F.col("size_bytes"), F.col("start")
+        step = F.when(F.col("address").rlike(_COMPRESSED_PATTERN), size).otherwise(SPLIT_BYTES)
+        splits = deal_by_size(
+            self._listing(pattern)
+            .filter(size > 0)
+            .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
+            .withColumn("size_bytes", F.least(step, size - start))
+        ).select("path", F.struct("address", "start", "size_bytes").alias("split"))
+        storage = TaskStorage.of(self.spark)
+        chunks = expand_documents(splits, "split", lambda x: _read(storage, **x), "lines string")
+        return chunks.withColumn("lines", F.split("lines", "\n"))
 
     def write(self, files: DataFrame) -> None:
         """Write each row's ``content`` to its ``path``, in parallel. Paths must be unique.
@@ -92,10 +118,10 @@ class FileTree:
         """
         root = Location(self.spark, self.root)
         root.make_folder()
-        uri = root.uri
+        uri, storage = root.uri, TaskStorage.of(self.spark)
 
         def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, folder = arrow_filesystem(uri)
+            system, folder = storage.locate(uri)
             for batch in batches:
                 paths = [f"{folder}/{path}" for path in batch["path"].to_pylist()]
                 for parent in {path.rpartition("/")[0] for path in paths}:
@@ -114,24 +140,23 @@ class FileTree:
         encoded = F.replace(F.replace(encoded, F.lit("%2F"), F.lit("/")), F.lit("+"), F.lit("%20"))
         return F.concat(F.lit(f"{Location(self.spark, self.root).uri}/"), encoded)
 
-    def _scan(self, file_format: str, pattern: str | None) -> DataFrame:
-        with batched_listing(self.spark):
-            return self.spark.read.load(str(self.root), file_format, **self._options(pattern))
-
-    def _listing(self, scan: DataFrame) -> DataFrame:
-        """Every listed file, empty ones too, with its ``address`` but without its content."""
-        addresses = pa.table({"address": pa.array(scan.inputFiles(), pa.string())})
-        # The listing spells out an empty host, which the scan's own column leaves out.
-        uri = F.regexp_replace("address", r"\A([^:/]+:)///", "$1/")
-        return (
-            self._with_paths(self.spark.createDataFrame(addresses), uri)
-            .join(pack(self._describe(scan).drop("content")), "path", "left")
-            .fillna({"size_bytes": 0})
-        )
+    def _is_reached_by_tasks(self) -> bool:
+        return TaskStorage.of(self.spark).reaches(Location(self.spark, self.root).uri)
 
-    def _empty_files(self, scan: DataFrame) -> DataFrame:
-        empty = self._listing(scan).filter(F.col("size_bytes") == 0)
-        return empty.drop("address").withColumn("content", F.lit(b""))
+    def _listing(self, pattern: str | None) -> DataFrame:
+        root = Location(self.spark, self.root)
+        if not root.exists():
+            raise FileNotFoundError(f"there is no file or folder {root}")
+        listed = self._named(list_files(self.spark, root.uri, pattern), F.col("path"))
+        return listed.select("path", "modified_at", "size_bytes", "address")
+
+    def _scan(self, pattern: str | None, file_format: str = "binaryFile") -> DataFrame:
+        with batched_listing(self.spark):
+            shown = self.spark.read.load(str(self.root), "binaryFile", **self._options(None))
+            scan = self.spark.read.load(str(self.root), file_format, **self._options(pattern))
+        if n_skipped := Location(self.spark, self.root).count_files() - shown.count():
+            logger.warning("Spark skips %d empty or marker files in %s", n_skipped, self.root)
+        return scan
 
     def _options(self, pattern: str | None) -> dict[str, str]:
         selection = {"pathGlobFilter": pattern} if pattern else {}
@@ -144,22 +169,41 @@ class FileTree:
             "path", modified_at.alias("modified_at"), F.col("length").alias("size_bytes"), "content"
         )
 
-    def _with_paths(self, rows: DataFrame, uri: ColumnOrName = "_metadata.file_path") -> DataFrame:
-        """Set ``path``, and drop the few markers that Spark lets through, such as ``_a=b``.
-
-        This runs for every line of a text scan, so the root is cut off without a pattern.
-        """
+    def _with_paths(self, rows: DataFrame) -> DataFrame:
+        """Set ``path`` on the rows of one of Spark's own scans."""
+        uri = F.col("_metadata.file_path")
         root = Location(self.spark, self.root)
         folder = root.parent if root.is_file() else root
         depth = str(folder).rstrip("/").count("/") + 1
         below_root = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
-        if self.escaped:
-            return rows.withColumn("path", unescape_path(percent_decode(below_root)))
-        is_marker = below_root.startswith("_") | below_root.contains("/_")
-        return rows.filter(~is_marker).withColumn("path", percent_decode(below_root))
+        return self._named(rows, percent_decode(below_root))
+
+    def _named(self, rows: DataFrame, name_on_disk: Column) -> DataFrame:
+        named = rows.withColumn("path", unescape_path(name_on_disk) if self.escaped else name_on_disk)
+        return named.filter(~F.col("path").rlike(MARKER_PATTERN)) if self.skips_markers else named
 
     def _name_on_disk(self, path: ColumnOrName) -> Column:
         if self.escaped:
             return escape_path(path)
         refusal = F.raise_error(F.concat(F.lit("not a path inside the tree: "), path))
         return F.when(is_file_path(path), column(path)).otherwise(refusal)
+
+
+def _read(storage: TaskStorage, address: str, start: int, size_bytes: int) -> Iterator[tuple[str]]:
+    """The lines of a split. One that is cut by the split's end is its own and not the next's."""
+    system, path = storage.locate(address)
+    with system.open_input_file(path) as file:
+        if size_bytes == file.size():
+            stream = system.open_input_stream(path)
+        else:
+            begin, end = (_next_line(file, at) for at in (start, start + size_bytes))
+            stream = file.get_stream(begin, end - begin)
+        yield from zip(line_chunks(stream, is_start=start == 0))
+
+
+def _next_line(file: pa.NativeFile, position: int) -> int:
+    if not 0 < position < file.size():
+        return position
+    rest = file.get_stream(position, file.size() - position)
+    with io.TextIOWrapper(rest, "latin-1", newline="") as text:
+        return position + len(text.readline())

@@ -6,28 +6,34 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from petrilab.functions.text import words
-from petrilab.operators.archives import extract_archives
 from petrilab.operators.terms import vocabulary
 from petrilab.plans.literature.corpus import FILE_IDENTITY, article_files, body_texts
 from petrilab.sources.collection import Collection
-from petrilab.sources.files import FileTree
+from petrilab.sources.files import MARKER_PATTERN, FileTree
 from petrilab.sources.tables import SharedTable
 from petrilab.streaming.deliveries import Tally, follow
 from petrilab.workspace import cached
 
 _PROBLEM_SCHEMA = "archive_path string, member_index int, member_name string, problem string"
+_WORD_HASHES = "pmod(xxhash64(word), 8)"
 
 
 def track_vocabulary(
-    landing: FileTree, target: str, every: str | None = None, files_per_batch: int | None = None
+    landing: FileTree,
+    target: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    sweep_every: int = 24,
 ) -> StreamingQuery:
     """Keep ``corpus_vocabulary`` current: each word's ``occurrences`` and ``n_files``.
 
-    Damaged archives and invalid files are added to ``landing_problems`` and stop nothing.
+    Damaged archives and invalid files are added to ``landing_problems`` and stop nothing. Files
+    that a stream does not show are looked for at the start and every ``sweep_every`` batches.
     ``every`` is an interval such as ``"1 hour"``; without it the job catches up once and returns.
     """
     tables = Collection(landing.spark, target)
-    counts = Tally(tables.table("corpus_vocabulary"), "word string", ["occurrences", "n_files"])
+    sums = ["occurrences", "n_files"]
+    counts = Tally(tables.table("corpus_vocabulary"), "word string", sums, split_by=_WORD_HASHES)
     problems = tables.table("landing_problems")
     problems.create_if_absent(StructType.fromDDL(_PROBLEM_SCHEMA))
 
@@ -37,21 +43,27 @@ def track_vocabulary(
             found = vocabulary(files.select(words("text").alias("words")))
             counts.add(found.withColumnRenamed("df", "n_files"), batch_id)
             problems.append(files.filter(F.col("problem").isNotNull()), batch_id)
-        if every:
-            _report_empty_files(landing, problems)
+        if every and (batch_id + 1) % sweep_every == 0:
+            _report_unseen_files(landing, problems)
 
-    _report_empty_files(landing, problems)
-    arrivals = landing.arrivals(files_per_batch=files_per_batch)
-    archives = arrivals.select(F.col("path").alias("archive_path"), "content")
+    _report_unseen_files(landing, problems)
+    arrivals = landing.arrivals(files_per_batch=files_per_batch).drop("modified_at", "size_bytes")
+    archives = arrivals.withColumnRenamed("path", "archive_path")
     return follow(archives, tables, "track_vocabulary", absorb, every)
 
 
-def _report_empty_files(landing: FileTree, problems: SharedTable) -> None:
-    """A file stream never shows an archive of zero bytes, so these are found by listing."""
+def _report_unseen_files(landing: FileTree, problems: SharedTable) -> None:
+    """A file stream shows no file of zero bytes, and none that is named as an upload under way."""
+    is_unfinished = F.col("path").rlike(rf"{MARKER_PATTERN}|\._COPYING_(/|\z)")
+    problem = F.when(is_unfinished, "not read under a marker's name").when(
+        F.col("size_bytes") == 0, "damaged archive: the file is empty"
+    )
     unreported = (
-        landing.empty_files()
-        .select(F.col("path").alias("archive_path"), "content")
+        landing.sources()
+        .select("path", F.lit(-1), F.lit(None).cast("string"), problem)
+        .toDF(*FILE_IDENTITY, "problem")
+        .dropna(subset="problem")
         .join(problems.read(), "archive_path", "left_anti")
     )
     if not unreported.isEmpty():
-        problems.append(extract_archives(unreported))
+        problems.append(unreported)

@@ -8,12 +8,15 @@ import json
 import os
 from datetime import datetime
 
+import numpy as np
 import pytest
-from pyspark.ml.feature import Word2VecModel
 
+from petrilab.filesystem import TaskStorage
+from petrilab.models.scoring import DenseNetwork
 from petrilab.plans.epidemic import questions, refresh, upstream
 from petrilab.plans.figures import maps
 from petrilab.plans.literature import corpus
+from petrilab.plans.modelling.vectors import score_embeddings
 from petrilab.plans.storage import maintenance, readers
 from petrilab.sources.collection import Collection
 from petrilab.sources.files import FileTree
@@ -52,16 +55,13 @@ def archives(spark, tmp_path):
     return FileTree(spark, folder)
 
 
-@pytest.mark.parametrize("max_carried_bytes", [corpus.MAX_CARRIED_BYTES, 10])
-def test_ingest_keeps_the_newest_paper_and_explains_the_rest(
-    archives, results, monkeypatch, max_carried_bytes
-):
-    monkeypatch.setattr(corpus, "MAX_CARRIED_BYTES", max_carried_bytes)
+def test_ingest_keeps_the_newest_paper_and_explains_the_rest(archives, results):
     for _ in range(2):
         papers = corpus.ingest_corpus(archives, results.root)
         assert_rows(papers, [("p", "a-newer.tar.gz", None, 0, "new " * 5, 2)])
+    corpus.archive_heads(archives, results.root)
     assert_rows(
-        results.load(corpus.PROBLEMS),
+        results.load("corpus_problems"),
         [
             ("a-newer.tar.gz", 1, "2.json", "no paper_id"),
             ("b-older.tar.gz", 1, "2.json", "not JSON of the expected layout"),
@@ -74,15 +74,14 @@ def test_ingest_keeps_the_newest_paper_and_explains_the_rest(
 def test_unpacking_and_previewing_report_bad_archives(archives, results):
     unpacked = corpus.unpack_corpus(archives, results.root).select("status", "n_files")
     assert_rows(unpacked, [("ok", 2), ("not_utf8", None), ("damaged", None)])
-    assert ("b-older.tar.gz", "3.json is not UTF-8") in tuples(results.load(corpus.PROBLEMS))
+    assert ("b-older.tar.gz", "3.json is not UTF-8") in tuples(results.load("unpacking_problems"))
     assert corpus.archive_heads(archives, results.root, n=2).count() == 4
-    assert_rows(results.load(corpus.PROBLEMS).select("archive_path"), [("empty.tar.gz",)])
+    assert_rows(results.load("preview_problems").select("archive_path"), [("empty.tar.gz",)])
 
 
 def test_corpus_vectors_are_saved(archives, results):
     learned = corpus.learn_corpus_vectors(archives, results.root)
-    saved = results.load_model("word_vectors", Word2VecModel).getVectors().first()
-    assert_rows(learned, [("new", 5, saved.vector.tolist())])
+    assert_rows(learned, [("new", 5, results.load("word_vectors").first().vector)])
 
 
 def test_readers_set_bad_files_and_records_aside(spark, tmp_path, results):
@@ -118,6 +117,9 @@ def test_files_are_added_once_under_their_base_names(spark, tmp_path, results):
 
     assert_rows(add({"a/x.txt": b"1", "b/x.txt": b"22"}), [("x.txt", 2)])
     assert_rows(add({"b/x.txt": b"changed", "n.txt": b""}), [("x.txt", 2), ("n.txt", 0)])
+    assert add({"_done.txt": b"1", ".d/.n.txt": b"1", "a._COPYING_": b""}).count() == 5
+    sources = results.load(maintenance.STORE).select("source_path")
+    assert_rows(sources, zip(["b/x.txt", "n.txt", "_done.txt", ".d/.n.txt", "a._COPYING_"]))
 
 
 def test_maps_keep_their_geometry_and_unusable_ones_are_explained(spark, tmp_path, results):
@@ -140,10 +142,84 @@ def test_maps_keep_their_geometry_and_unusable_ones_are_explained(spark, tmp_pat
             ("bad/", "rates.csv", "no header with State and Unemployment"),
         ],
     )
-    assert maps.read_geojson(tree, results.root).count() == 8
+    assert_rows(
+        maps.read_geojson(tree, results.root),
+        [
+            (f"{folder}/shapes.json", at, state, None, None, "Polygon", [[[[0.0, 0.0], [1.0, 1.0]]]])
+            for folder in ("m", "lone")
+            for at, state in enumerate(("AA", "BB", "CC", "DD"))
+        ],
+    )
     assert_rows(results.load("invalid_shapes"), [("bad/shapes.json", "not a feature collection")])
 
 
+def test_addresses_become_styled_layers(spark, tmp_path, results):
+    point = {"type": "Point", "coordinates": [1.25, 2]}
+    features = [{"id": "AA", "properties": {"rank": 1, "name": None}, "geometry": point}, {"id": 7}]
+    shapes, bare = (
+        json.dumps({"type": "FeatureCollection", "features": own}).encode() for own in (features, [])
+    )
+    rates = b"State,Unemployment\nAA,4\nZZ,10\n"
+    served = {"m": (shapes, rates), "bare": (bare, rates), "bad": (shapes, b""), "cut": (b"{", None)}
+    files = {
+        f"{name}/{file}": content
+        for name, contents in served.items()
+        for file, content in zip(("shapes.json", "rates.csv"), contents)
+    }
+    web = write_files(tmp_path / "web", {x: data for x, data in files.items() if data is not None})
+    urls = [(f"file:{web}/{path}",) for path in [*files, "lone/rates.csv", "other.txt"]]
+    Collection(spark, tmp_path).publish("map_downloads", small_table(spark, urls, "url string"))
+
+    outcomes = {
+        "m": ("ok", 4.0, 10.0, ["#ffffb2", None]),
+        "bare": ("ok", 4.0, 10.0, []),
+        "bad": ("invalid", None, None, None),
+        **dict.fromkeys(["cut", "lone"], ("unreachable", None, None, None)),
+    }
+    expected = [(f"file:{web}/{name}/", *outcome) for name, outcome in outcomes.items()]
+    assert_rows(maps.map_layers(spark, str(tmp_path), results.root), expected)
+    assert results.load("layer_problems").count() == 5
+
+    layer = results.load("map_layers").filter("size(colours) = 2").first().layer
+    style = {"color": "black", "fillOpacity": 0.8, "dashArray": "5, 5", "fillColor": None}
+    filled = {"rank": 1, "name": None, "style": style | {"fillColor": "#ffffb2"}}
+    assert json.loads(TaskStorage().read(layer))["features"] == [
+        {"type": "Feature", "id": "AA", "properties": filled, "geometry": point},
+        {"type": "Feature", "id": 7, "properties": {"style": style}, "geometry": None},
+    ]
+
+
+def test_fetched_texts_are_saved_with_their_status(spark, tmp_path, results):
+    write_files(tmp_path, {"text": "é\r\n".encode(), "latin": b"\xe9", "empty": b""})
+    urls = [(name, (tmp_path / name).as_uri()) for name in ("text", "latin", "empty", "gone")]
+    readers.fetch_texts(small_table(spark, urls, "url string, at string"), results.root, "at")
+    assert_rows(
+        results.load("fetched_texts").selectExpr("* EXCEPT (error)", "error IS NULL"),
+        [
+            ("text", "ok", 4, "é\r\n", True),
+            ("latin", "not_utf8", 1, None, False),
+            ("empty", "ok", 0, "", True),
+            ("gone", "unreachable", None, None, False),
+        ],
+    )
+
+
+def test_a_collection_is_described_column_by_column(spark, tmp_path):
+    root = write_files(tmp_path, {"a.csv": b"x,y\n1,\n1,b\n", "b.json": b'{"z": 1}\n{"z": 2}\n'})
+    expected = [("a", "x", 2, 0, 1), ("a", "y", 2, 1, 1), ("b", "z", 2, 0, 2)]
+    assert_rows(readers.describe_datasets(spark, root), expected)
+
+
+def test_embeddings_are_scored_with_saved_weights(spark, tmp_path):
+    network = DenseNetwork([np.eye(64)[:, :2]], [np.zeros(2)])
+    root = write_files(tmp_path, {"weights.npz": network.to_bytes()})
+    rows = [(1, [0.0, 2.0] + [9.0] * 62), (2, [1.0])]
+    table = small_table(spark, rows, "vec_id bigint, embedding array<float>")
+    Collection(spark, root).publish("embeddings", table)
+    scored = score_embeddings(spark, root, f"{root}/weights.npz")
+    assert_rows(scored, [(1, 1, 1 / (1 + np.exp(-2))), (2, None, None)])
+
+
 def test_a_refresh_survives_a_failure_and_leaves_no_old_rows(
     spark, sample, awkward, tmp_path, results
 ):
@@ -158,14 +234,14 @@ def test_a_refresh_survives_a_failure_and_leaves_no_old_rows(
 
 def test_the_upstream_update_rides_out_outages_and_skips_idle_work(spark, tmp_path, results):
     outside, settings = tmp_path / "outside", Collection(spark, tmp_path / "settings")
-    files = {"a.tar.gz": tar_gz(("1.json", paper("p", "text"))), "one": report_lines((1, 1, 5))}
-    write_files(outside, files | {"two": report_lines((1, 2, 6), (2, 1, 7)) + b"\n{cut"})
+    files = {"a.tar.gz": tar_gz(("1.json", paper("p", "x"))), "one.jsonl": report_lines((1, 1, 5))}
+    write_files(outside, files | {"two.jsonl": report_lines((1, 2, 6), (2, 1, 7)) + b"\n{cut"})
 
     def update(*names):
         sources = [
             (
                 (outside / name).as_uri(),
-                "papers" if "." in name else "current_reports",
+                "papers" if ".tar" in name else "current_reports",
                 datetime.min,
             )
             for name in names
@@ -175,18 +251,18 @@ def test_the_upstream_update_rides_out_outages_and_skips_idle_work(spark, tmp_pa
         return upstream.update_from_upstream(spark, settings.root, results.root)
 
     def cases():
-        return results.load("current_reports").select("report_id", "cases")
+        return results.load("upstream_reports").select("report_id", "cases")
 
-    first = update("a.tar.gz", "one", "two")
+    first = update("a.tar.gz", "one.jsonl", "two.jsonl")
     assert_rows(first, [("papers", 1, 0, True, 1), ("current_reports", 2, 0, True, 2)])
     assert_rows(cases(), [(1, 6), (2, 7)])
-    assert_rows(results.load("invalid_reports").select("raw"), [("{cut",)])
+    assert_rows(results.load("upstream_problems").select("position"), [(2,)])
 
     (outside / "a.tar.gz").unlink()
-    write_files(outside, {"one": report_lines((1, 3, 8))})
-    second = update("a.tar.gz", "one", "two")
+    write_files(outside, {"one.jsonl": report_lines((1, 3, 8))})
+    second = update("a.tar.gz", "one.jsonl", "two.jsonl")
     assert_rows(second, [("papers", 1, 1, False, 1), ("current_reports", 2, 0, True, 2)])
     assert_rows(cases(), [(1, 8), (2, 7)])
 
-    update("a.tar.gz", "one")
+    update("a.tar.gz", "one.jsonl")
     assert_rows(cases(), [(1, 8)])

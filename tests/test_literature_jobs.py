@@ -2,15 +2,16 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Word2VecModel
 
 from petrilab.models.classifiers import predict_labels
+from petrilab.models.word_vectors import WordVectors
 from petrilab.plans.literature import articles, corpus, learning
-from petrilab.sources.collection import Collection
+from petrilab.sources.collection import Collection, UnknownDatasetError
 from tests import brute_force
 from tests.support import assert_rows, table_rows, tuples
 
@@ -147,8 +148,8 @@ def test_nearest_words_share_their_subject(spark, sample):
 @pytest.mark.parametrize("root", ["sample", "awkward"], indirect=True)
 def test_article_vectors_average_the_saved_word_vectors(spark, root, tmp_path):
     result = learning.article_mean_vectors(spark, root, str(tmp_path))
-    saved = Collection(spark, tmp_path).load_model("word_vectors", Word2VecModel)
-    vectors = {word: vector.toArray() for word, vector in saved.getVectors().collect()}
+    saved = Collection(spark, tmp_path).load("article_word_vectors")
+    vectors = {row.word: np.array(row.vector) for row in saved.collect()}
     expected = []
     for article in table_rows(root, "articles"):
         words = brute_force.words(article["body"])
@@ -158,6 +159,59 @@ def test_article_vectors_average_the_saved_word_vectors(spark, root, tmp_path):
     assert_rows(result, expected, tolerance=1e-6)
 
 
+def test_a_saved_embedding_is_searched_and_used_without_training(
+    spark, sample, tmp_path, monkeypatch
+):
+    averaged = tuples(learning.article_mean_vectors(spark, sample, str(tmp_path)))
+    address = f"{tmp_path}/article_word_vectors"
+    monkeypatch.delattr(WordVectors, "fit")
+    assert_rows(learning.article_mean_vectors(spark, sample, embedding=address), averaged)
+    saved = {x.word: x.vector for x in learning.nearest_words(spark, sample, 1, address).collect()}
+
+    def mean(text):
+        known = [saved[word] for word in brute_force.words(text) if word in saved]
+        return np.mean(known, axis=0) if known else None
+
+    rows = table_rows(sample, "articles")
+    bodies = {x["article_id"]: own for x in rows if (own := mean(x["body"])) is not None}
+
+    def closest(name, text):
+        query = mean(text)
+        cosines = brute_force.unit(np.array([*bodies.values()])) @ query / np.linalg.norm(query)
+        best = sorted(zip((-cosines).round(12).tolist(), bodies))[:10]
+        return [
+            (name, place, key, -cosine, query.tolist(), bodies[key].tolist())
+            for place, (cosine, key) in enumerate(best, start=1)
+        ]
+
+    titles = defaultdict(str)
+    for row in rows:
+        titles[row["subject"]] += f" {row['title'] or ''}"
+    by_subject = [hit for name, text in titles.items() if name for hit in closest(name, text)]
+    assert_rows(learning.search_articles(spark, sample, address), by_subject)
+    own = learning.search_articles(spark, sample, address, [min(saved), "unheardof"])
+    assert_rows(own, closest(min(saved), min(saved)))
+    with pytest.raises(UnknownDatasetError, match="no dataset named 'missing'"):
+        learning.search_articles(spark, sample, f"{tmp_path}/missing")
+
+
+def test_phrases_are_joined_as_by_counting_in_python(spark, root, tmp_path):
+    bodies = {x["article_id"]: brute_force.words(x["body"]) for x in table_rows(root, "articles")}
+    words = Counter(word for body in bodies.values() for word in body)
+    pairs = Counter(pair for body in bodies.values() for pair in pairwise(body))
+    size = len(words) + len(pairs)
+    phrases = {(a, b) for (a, b), n in pairs.items() if (n - 5) * size > 10 * words[a] * words[b]}
+    expected = []
+    for key, body in bodies.items():
+        terms = []
+        for word in body:
+            terms.append(f"{terms.pop()}_{word}" if (*terms[-1:], word) in phrases else word)
+        expected.append((key, terms, len(body) - len(terms)))
+    assert_rows(articles.article_phrases(spark, root, str(tmp_path)), expected)
+    saved = Collection(spark, tmp_path).load("phrases").select("first_word", "second_word")
+    assert_rows(saved, phrases)
+
+
 def test_topics_follow_the_subjects(spark, root, tmp_path):
     rows = tuples(learning.article_topic_model(spark, root, str(tmp_path)))
     expected = articles_with_words(root)

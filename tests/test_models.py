@@ -2,22 +2,19 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from petrilab.models import classifiers
+from petrilab.models import areas, classifiers
 from petrilab.models.areas import cluster_points
 from petrilab.models.clustering import cluster_documents
 from petrilab.models.components import PrincipalComponents
-from petrilab.models.evaluation import cross_validate, roc_curves
+from petrilab.models.evaluation import roc_curves
 from petrilab.models.linear import cross_validate_ridge, fit_linear
 from petrilab.models.moments import moments
 from petrilab.models.scaling import Standardizer
 from petrilab.models.scoring import DenseNetwork, score_batches
-from petrilab.models.topics import TopicModel
-from petrilab.models.word_vectors import WordVectors
+from petrilab.models.topics import TopicModel, fit_topical_vocabulary
+from petrilab.models.word_vectors import Training, WordVectors
 from petrilab.sources.literals import small_table
 from tests.support import assert_rows, tuples
 
@@ -95,7 +92,7 @@ def test_a_far_outlier_does_not_blur_the_other_clusters(spark):
 @pytest.mark.parametrize("texts", [["one"], ["all the same"] * 20, [f"w{n}" for n in range(20)]])
 def test_text_models_on_corpora_without_topical_words(spark, texts):
     corpus = documents(spark, *texts)
-    mixes = TopicModel.fit(corpus, k=3, updates=2).mixes(corpus).collect()
+    mixes = TopicModel.fit(corpus, k=3, passes=2).mixes(corpus).collect()
     assert [sum(row.topic_mix) for row in mixes] == pytest.approx([1] * len(texts))
     assert len(tuples(cluster_documents(corpus, k=3, starts=1))) == len(texts)
 
@@ -103,7 +100,8 @@ def test_text_models_on_corpora_without_topical_words(spark, texts):
 @pytest.mark.parametrize(("text", "known"), [("too few words", 0), ("a a a a a b", 5)])
 def test_word_vectors_of_tiny_vocabularies(spark, text, known):
     corpus = documents(spark, text, "")
-    embedded = sorted(tuples(WordVectors.fit(corpus, dimensions=4).embed(corpus, "id")))
+    embedding = WordVectors.fit(corpus, Training(dimensions=4))
+    embedded = sorted(tuples(embedding.embed(corpus, "id", dimensions=4)))
     assert [row[:3] for row in embedded] == [(0, len(text.split()), known), (1, 0, 0)]
     assert [(len(row[3]), any(row[3])) for row in embedded] == [(4, known > 0), (4, False)]
 
@@ -115,12 +113,30 @@ def test_roc_points_count_the_rows_from_each_threshold_up(spark):
     assert_rows(roc_curves(rows, "label", "p", F.col("hit")), [*expected, ("b", 0.3, 1.0, None)])
 
 
-def test_cross_validation_of_any_estimator_finds_the_better_setting(spark):
-    rows = spark.range(60).select("id", array_to_vector(F.array("id")).alias("features"))
-    estimator = LinearRegression(labelCol="id")
-    grid = [{estimator.regParam: penalty} for penalty in (50.0, 0.001)]
-    tuned = cross_validate(rows, "id", estimator, grid, RegressionEvaluator(labelCol="id"), folds=2)
-    assert tuned.bestModel.getRegParam() == 0.001
+def test_no_word_of_a_large_vocabulary_is_dropped(spark):
+    own_words = "transform(sequence(1, 50), n -> concat('w', id DIV 3, 'x', n)) AS words"
+    corpus = spark.range(3 * 6000).selectExpr("id", own_words, "string(id DIV 3 % 2) AS kind")
+    last = corpus.filter("id % 180 = 0")
+
+    counted = fit_topical_vocabulary(corpus).transform(last).select("counts").collect()
+    assert counted[0].counts.size > 2**18
+    assert {row.counts.values.sum() for row in counted} == {50}
+    model = classifiers.fit_text_classifier(corpus.filter("id % 3 = 0"), "kind")
+    scored = model.transform(last).select("features", "kind", "predicted_label").collect()
+    assert {(x.features.values.sum(), x.kind == x.predicted_label) for x in scored} == {(50, True)}
+
+
+def test_topics_learn_from_every_document_in_a_single_pass(spark):
+    corpus = spark.range(6000).selectExpr("id", "array(concat('w', id DIV 3)) AS words")
+    uses = TopicModel.fit(corpus, k=2, passes=1).topics.topicsMatrix().toArray().sum(axis=1)
+    assert uses.sum() == pytest.approx(6000) and uses.min() == pytest.approx(3)
+
+
+def test_centres_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(areas, "_MAX_ITERATIONS", 2)
+    points = spark.range(20).selectExpr("double(id) AS a", "0D AS b")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_points(points, "a", "b", k=2, tolerance=-1, starts=1)
 
 
 def test_any_model_can_score_batches(spark):
@@ -134,10 +150,9 @@ def test_any_model_can_score_batches(spark):
     assert_rows(scored, [(1, 3.0), (2, None), (3, None), (4, None), (5, 7.0)])
 
 
-def test_a_network_survives_saving(tmp_path):
+def test_a_network_survives_saving():
     network = DenseNetwork(
         [np.eye(2), np.array([[1.0, 0.0], [0.0, 2.0]])], [np.ones(2), np.zeros(2)]
     )
-    network.save((tmp_path / "weights.npz").as_uri())
-    scores = DenseNetwork.load((tmp_path / "weights.npz").as_uri())(np.array([[-5.0, 0.0]]))
+    scores = DenseNetwork.from_bytes(network.to_bytes())(np.array([[-5.0, 0.0]]))
     assert (*scores["predicted_class"], *scores["probability"]) == (1, 1 / (1 + np.exp(-2)))

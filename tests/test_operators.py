@@ -1,6 +1,9 @@
 """The operators' ways of splitting large work, forced into action on small tables."""
 
+import csv
 import gzip
+import hashlib
+import io
 import random
 import tarfile
 
@@ -12,11 +15,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from petrilab.functions.windows import running_sum, trailing_mean
-from petrilab.operators import apply, archives, bootstrap, documents, neighbours, ordering
+from petrilab.operators import apply, archives, bootstrap, contents, documents, neighbours, ordering
 from petrilab.operators.objects import Listing, list_objects
 from petrilab.operators.partitioning import salted_join
+from petrilab.operators.phrases import join_phrases
 from petrilab.operators.profiles import column_profile
 from petrilab.operators.reshape import long_to_wide, wide_to_long
+from petrilab.operators.terms import tf_idf
 from petrilab.sources.literals import small_table
 from tests import brute_force
 from tests.support import assert_rows, tar, tar_gz, tuples
@@ -127,6 +132,39 @@ def test_large_archives_are_streamed_in_batches(spark, monkeypatch):
     assert_rows(entries, [("cut", None, None), *[("sound", *file) for file in files]])
 
 
+def test_an_entry_too_large_for_a_value_is_measured_and_never_called_damaged(spark, monkeypatch):
+    monkeypatch.setattr(archives, "MAX_VALUE_BYTES", 1000)
+    large = b"x" * 3_000_000
+    rows = small_table(spark, [(tar_gz(("small", b"1"), ("large", large)),)], "content binary")
+    listed = archives.list_archives(rows).filter("member_index = 1")
+    assert_rows(listed, [(1, "large", "file", len(large), hashlib.md5(large).hexdigest())])
+    entries = archives.extract_archives(rows).select("kind", "content", "problem")
+    assert_rows(entries, [("file", b"1", None), ("file", None, archives.TOO_LARGE)])
+    assert_rows(archives.archive_texts(rows).select("status", "texts"), [("too_large", None)])
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 200])
+def test_csv_pieces_end_only_between_records(spark, monkeypatch, piece_bytes):
+    monkeypatch.setattr(contents, "PIECE_BYTES", piece_bytes)
+    generator, text = random.Random(0), io.StringIO()
+    values = ["".join(generator.choices('aé,"\n\r', k=generator.randrange(6))) for _ in range(300)]
+    csv.writer(text).writerows([("long\nname", "value"), *enumerate(values)])
+    content = ("\ufeff\n\r\n" + text.getvalue() + '300,un"quoted\n301,last').encode()
+
+    pieces = contents.csv_pieces(small_table(spark, [(content,)], "content binary"))
+    assert max(len(piece.content) for piece in pieces.collect()) < 2 * piece_bytes + 80
+    records = documents.csv_columns(pieces, ["value"]).filter("record_index > 0")
+    found = [row.value for row in records.orderBy("piece", "record_index").collect()]
+    assert found == [*values, 'un"quoted', "last"]
+
+
+def test_overlapping_phrases_are_joined_from_the_left(spark):
+    texts = [(0, list("aaaaab")), (1, list("xabab")), (2, [])]
+    phrases = small_table(spark, ["aa", "ab", "ba"], "first_word string, second_word string")
+    joined = join_phrases(small_table(spark, texts, "id int, words array<string>"), "id", phrases)
+    assert_rows(joined, [(0, ["a_a", "a_a", "a_b"], 3), (1, ["x", "a_b", "a_b"], 2), (2, [], 0)])
+
+
 def test_a_broken_tar_inside_a_sound_gzip_is_damaged(spark):
     plain = tar(("a", b"1"), ("b", b"2" * 600))
     second = 2 * tarfile.BLOCKSIZE
@@ -144,7 +182,7 @@ def test_unreachable_storage_is_not_taken_for_damage(spark, address):
 
 
 def test_gzip_lines_do_not_depend_on_chunk_borders(spark, monkeypatch):
-    monkeypatch.setattr(archives, "_CHUNK_BYTES", 5)
+    monkeypatch.setattr(contents, "PIECE_BYTES", 5)
     text = "".join(random.Random(0).choices(["a", "é", "\n", "\r", "\r\n"], k=3000)).encode()
     rows = small_table(spark, [(gzip.compress(text),)], "content binary")
     assert [row.line for row in archives.gzip_lines(rows).collect()] == brute_force.lines(text)
@@ -175,6 +213,50 @@ def test_bootstrap_bounds_match_endless_resampling(spark, monkeypatch, values_pe
         assert bounds == pytest.approx(endless, abs=0.5 * values.std(ddof=1) / np.sqrt(n))
 
 
+def test_a_sliced_resample_still_draws_exactly_n_values(spark, monkeypatch):
+    monkeypatch.setattr(bootstrap, "VALUES_PER_SLICE", 1)
+    rows = small_table(spark, [("g", 5.0 * at) for at in range(5)], "name string, value double")
+    for seed in range(3):
+        bounds = bootstrap.mean_intervals(rows, "name", "value", 0.5, 5, seed).first()[3:]
+        assert all(bound.is_integer() for bound in bounds)
+
+
+@pytest.fixture
+def fullest_cells(monkeypatch):
+    """The most members that any cell of each search has had."""
+    sizes, search = [], neighbours.search_within_cells
+
+    def watched(placed, *options):
+        cells = placed.filter("is_member").groupBy("cell").count()
+        sizes.append(max(size for _, size in tuples(cells)))
+        return search(placed, *options)
+
+    monkeypatch.setattr(neighbours, "search_within_cells", watched)
+    return sizes
+
+
+def test_the_few_related_documents_are_found_through_their_lightest_words(spark, fullest_cells):
+    def ring(at):
+        return [f"ring{at}", f"ring{(at + 1) % 1500}", *(f"own{at}x{n}" for n in range(30))]
+
+    texts = [(at, ring(at)) for at in range(1500)]
+    for at in (-1, -2):
+        heavy = [f"ring{60 * -at + n}" for n in range(60)] * 2
+        texts.append((at, heavy + [f"light{n}" for n in range(150)]))
+    weights = tf_idf(small_table(spark, texts, "id bigint, words array<string>"), "id")
+    found = neighbours.related_documents(weights, "id", k=5, min_similarity=0.2)
+    assert_rows(found.select("query_id", "neighbour_id"), [(-1, -2), (-2, -1)])
+    assert max(fullest_cells) < 300
+
+
+def test_only_the_vectors_that_fall_short_search_deeper(spark, fullest_cells):
+    generator = np.random.default_rng(2)
+    matrix = np.repeat(generator.normal(size=(25, 32)), 8, axis=0) + generator.normal(size=(200, 32))
+    found = neighbours.approximate_neighbours(vector_table(spark, matrix), 7, max_mean_loss=0.9)
+    assert_rows(found.groupBy("query_id").count(), [(at, 7) for at in range(200)])
+    assert len(fullest_cells) > 1 and max(fullest_cells) < 50
+
+
 @pytest.mark.parametrize("max_broadcast_elements", [neighbours.MAX_BROADCAST_ELEMENTS, 0])
 def test_exact_neighbours_by_broadcast_and_by_tiles(spark, as_if_large, max_broadcast_elements):
     matrix = np.random.default_rng(0).normal(size=(90, 5))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petrilab import workspace
+from petrilab.filesystem import TaskStorage
 from petrilab.sources import fetch, tables
 from petrilab.sources.buckets import BucketTree
 from petrilab.sources.collection import Collection, UnknownDatasetError
@@ -24,10 +25,11 @@ def pairs(spark, mapping):
     return small_table(spark, mapping.items(), "key int, value string")
 
 
-def test_a_table_follows_any_series_of_changes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 3)
+@pytest.mark.parametrize(("split_by", "n_parts"), [(None, 1), ("key DIV 2 - 1", 3)])
+def test_a_table_follows_any_series_of_changes(spark, tmp_path, monkeypatch, split_by, n_parts):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     rng, expected, table = random.Random(0), {}, SharedTable(spark, tmp_path)
-    table.create_if_absent(pairs(spark, {}).schema, ["key"])
+    table.create_if_absent(pairs(spark, {}).schema, ["key"], split_by)
     for step in range(10):
         first, second, gone = rng.sample(range(6), 3)
         written = {first: f"v{step}", second: None}
@@ -39,7 +41,7 @@ def test_a_table_follows_any_series_of_changes(spark, tmp_path, monkeypatch):
             table.append(pairs(spark, written))
         expected |= written
         assert_rows(table.read(), expected.items())
-        assert len(table.editions.current()["pending"]) < 3
+        assert len(SharedTable(spark, tmp_path).editions.current()["folders"]) <= 2 * n_parts
     asked = pairs(spark, {first: "", gone: ""})
     assert_rows(table.read(matching=asked), [p for p in expected.items() if p[0] in (first, gone)])
 
@@ -126,9 +128,8 @@ def test_nested_documents_can_be_read_without_a_schema(spark, tmp_path):
 
 def test_a_file_tree_keeps_names_and_can_show_empty_files(spark, tmp_path):
     files = {"a b/é+%20:1.txt": b"x\ny", "a b/empty.txt": b"", "k=v/other.bin": b"z"}
-    tree = FileTree(
-        spark, write_files(tmp_path / "the %25 root", files | {"_m.txt": b"m", "_a=b/c": b"m"})
-    )
+    folder = write_files(tmp_path / "the %25 root", files | {"_m.txt": b"m", "_a=b/c": b"m"})
+    tree = FileTree(spark, folder, skips_markers=True)
     assert_rows(tree.files(include_empty=True).select("path", "content"), files.items())
     assert_rows(tree.files("*.txt").select("path"), [("a b/é+%20:1.txt",)])
     assert_rows(tree.lines("*.txt").select("line"), [("x",), ("y",)])
@@ -170,10 +171,28 @@ def test_only_passing_web_failures_are_retried(monkeypatch, statuses, content, u
 
     monkeypatch.setattr(fetch, "urlopen", respond)
     monkeypatch.setattr(fetch, "_FIRST_PAUSE_SECONDS", 0)
-    found, error = fetch.download("https://atlas.example/a", timeout=1, attempts=3)
+    found, error = fetch.Client().download("https://atlas.example/a", TaskStorage(), b"".join)
     assert (found, error is None, len(statuses)) == (content, content is not None, unused)
 
 
+def test_a_response_that_ends_early_is_an_error(monkeypatch):
+    class CutResponse(io.BytesIO):
+        length = 5
+
+    monkeypatch.setattr(fetch, "urlopen", lambda url, timeout: CutResponse(b"half"))
+    found, error = fetch.Client(attempts=1).download("https://a.example", TaskStorage(), b"".join)
+    assert found is None and "IncompleteRead" in error
+
+
+def test_a_long_table_of_addresses_in_one_row_group_is_shared_out(spark, tmp_path):
+    padding = "array_join(transform(sequence(1, 30), n -> sha2(string(id * 30 + n), 256)), '')"
+    urls = spark.range(9000, numPartitions=1).selectExpr(f"concat('odd://x/', {padding}) AS url")
+    urls.write.parquet(str(tmp_path / "urls"))
+    fetched = fetch.fetch(spark.read.parquet(str(tmp_path / "urls")), "url")
+    shares = [n for _, n in tuples(fetched.groupBy(F.spark_partition_id()).count())]
+    assert len(shares) == 5 and max(shares) <= fetch.DOWNLOADS_PER_TASK
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get(workspace.SHARED_FOLDER_SETTING)).as_uri()
     assert all(

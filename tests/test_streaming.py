@@ -3,8 +3,9 @@
 import json
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from petrilab.functions.numbers import total
 from petrilab.plans.epidemic.reports import COUNTS, current_reports, latest_versions
 from petrilab.plans.storage.maintenance import store_replay_requests
+from petrilab.sources import tables
 from petrilab.sources.collection import Collection
 from petrilab.sources.editions import Editions
 from petrilab.sources.files import FileTree
+from petrilab.sources.literals import small_table
 from petrilab.streaming import case_feed
 from petrilab.streaming.corpus import track_vocabulary
+from petrilab.streaming.deliveries import Tally
 from petrilab.streaming.store import track_store_usage
 from tests.support import assert_rows, table_rows, tar_gz, tuples, write_files
 
@@ -129,17 +133,46 @@ def test_vocabulary_grows_with_each_archive(spark, landing, target, run_with_cra
     assert_rows(problems, [("1.tar.gz", "cut.json"), ("2.tar.gz", "cut.json"), ("3.tar.gz", None)])
 
 
-def test_an_empty_archive_is_reported_once(spark, landing, target):
+def test_an_archive_that_the_stream_hides_is_reported_once(spark, landing, target):
     tree = FileTree(spark, write_files(landing, {"first.tar.gz": b""}))
     track_vocabulary(tree, target.root)
-    query = track_vocabulary(tree, target.root, every="100 milliseconds")
+    query = track_vocabulary(tree, target.root, every="100 milliseconds", sweep_every=1)
     try:
-        write_files(landing, {"second.tar.gz": b""})
+        write_files(landing, {"_third.tar.gz": b"x", "second.tar.gz": b""})
         query.processAllAvailable()
     finally:
         query.stop()
     problems = target.load("landing_problems").select("archive_path")
-    assert_rows(problems, [("first.tar.gz",), ("second.tar.gz",)])
+    assert_rows(problems, [("first.tar.gz",), ("second.tar.gz",), ("_third.tar.gz",)])
+
+
+@pytest.mark.parametrize("days_apart", [0, 10])
+def test_what_a_delivery_reads_does_not_grow_with_the_history(
+    spark, landing, target, monkeypatch, days_apart
+):
+    n_folders, load = [], tables.SharedTable._load
+
+    def counted_load(self, edition, folders, schema):
+        n_folders.append(len(folders))
+        return load(self, edition, folders, schema)
+
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(tables.SharedTable, "_load", counted_load)
+    for at in range(8):
+        times = [datetime(2020, 1, 1) + timedelta(days_apart * number) for number in (0, at)]
+        pq.write_table(pa.table({"report_id": [0, at], "issued_at": times}), landing / f"{at}.pq")
+    case_feed.ingest_versions(spark, str(landing), target.root, files_per_batch=1)
+    assert max(n_folders) == (1 if days_apart else 3)
+    assert_rows(target.load("report_versions").select("report_id"), zip(range(8)))
+
+
+def test_a_tally_writes_only_the_keys_that_change(spark, target):
+    tally = Tally(target.table("sums"), "id bigint", ["n"], keep=F.col("n") > 0)
+    tally.add(spark.range(1000).withColumn("n", F.lit(1)), batch_id=0)
+    tally.add(small_table(spark, [(1, 2), (1, 3), (2, -1)], "id bigint, n bigint"), batch_id=1)
+    editions = tally.table.editions
+    assert spark.read.parquet(editions.address(editions.current()["folders"][-1])).count() == 2
+    assert_rows(target.load("sums").filter("id < 4"), [(0, 1), (1, 6), (3, 1)])
 
 
 def test_a_job_on_an_interval_picks_up_later_deliveries(spark, awkward, landing, target):
