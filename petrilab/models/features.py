@@ -1,7 +1,8 @@
 """Counting a document's ``words`` for MLlib, whose models have a column for each thing counted.
 
 No word is dropped to bound such a model. Words are hashed into ``TERM_BUCKETS`` terms, and only the
-terms in use get a column. A model thus grows with a small vocabulary, and in a huge one words share.
+terms in use get a column. A model thus grows with a small vocabulary, and in a huge one words
+share.
 """
 
 from pyspark.ml.feature import CountVectorizer, SQLTransformer

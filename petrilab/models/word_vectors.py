@@ -23,8 +23,8 @@ class Training:
     """How to train; nothing here follows from the size of the corpus or of the cluster.
 
     A word needs ``min_count`` occurrences for a vector, and is predicted by ``context`` words on
-    either side. Each of the ``epochs`` reads the whole corpus in ``partitions`` tasks, whose results
-    are averaged: more of them train a large corpus faster and a small one worse.
+    either side. Each of the ``epochs`` reads the whole corpus in ``partitions`` tasks, whose
+    results are averaged: more of them train a large corpus faster and a small one worse.
     """
 
     min_count: int = 5

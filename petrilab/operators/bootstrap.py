@@ -27,10 +27,10 @@ def mean_intervals(
     """``n``, ``mean``, ``ci_low`` and ``ci_high`` of the finite values of each non-null group.
 
     Every resample draws exactly ``n`` values with replacement. Equal values are counted first, and
-    a group's different values are cut into slices, so that no task holds a whole group. A resample's
-    ``n`` is shared among the slices by a multinomial draw, and each slice draws its share. Draws are
-    seeded by group and slice, which makes the bounds independent of row order and cluster size. They
-    are null below two values.
+    a group's different values are cut into slices, so that no task holds a whole group. A
+    resample's ``n`` is shared among the slices by a multinomial draw, and each slice draws its
+    share. Draws are seeded by group and slice, which makes the bounds independent of row order and
+    cluster size. They are null below two values.
     """
     counts = materialize(
         rows.filter(F.col(group).isNotNull()).groupBy(group, finite(measure).alias("value")).count()
@@ -98,7 +98,8 @@ def _shares(slices: DataFrame, group: str, resamples: int) -> DataFrame:
             names = parts.select([group, "slice"]).slice(at, 1)
             yield from names.append_column("shares", pa.array([shares])).to_batches()
 
-    schema = StructType([*slices.select(group, "slice").schema]).add("shares", ArrayType(LongType()))
+    schema = StructType([*slices.select(group, "slice").schema])
+    schema.add("shares", ArrayType(LongType()))
     return slices.drop("values").groupBy(group).applyInArrow(share_out, schema)
 
 

@@ -95,7 +95,7 @@ def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _pairwise_ranks(values: DataFrame, n_measures: int) -> DataFrame:
-    """Each ``value`` of each ``measure``, with its ``ranks`` among the rows that have each other."""
+    """Each ``value`` of each ``measure``, with its ``ranks`` when paired with each measure."""
     partners = [f"with_{at}" for at in range(n_measures)]
     present = [F.count(F.col("values")[at]).alias(name) for at, name in enumerate(partners)]
     counts = (

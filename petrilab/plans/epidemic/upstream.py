@@ -32,7 +32,8 @@ def update_from_upstream(spark: SparkSession, root: str, output: str | None = No
 
     The last good copy of each source is kept as a file, so an outage upstream never removes data.
     Failures go to ``unreachable_sources``, and a dataset is rebuilt only if its sources have
-    changed. Returns each dataset's ``n_sources``, ``n_unreachable``, ``was_rebuilt`` and ``n_rows``.
+    changed. Returns each dataset's ``n_sources``, ``n_unreachable``, ``was_rebuilt`` and
+    ``n_rows``.
     """
     shared = job_output(spark, output, "upstream-update")
     sources = load_dataset(spark, root, "upstream_sources").select("url", "dataset", "released_at")
@@ -95,7 +96,8 @@ def _report_versions(files: DataFrame) -> DataFrame:
 
 
 def _summary(fetched: DataFrame, stale: DataFrame, shared: Collection) -> DataFrame:
-    papers, reports = (shared.load(f"upstream_{x}").select("dataset") for x in ("papers", "reports"))
+    papers = shared.load("upstream_papers").select("dataset")
+    reports = shared.load("upstream_reports").select("dataset")
     return (
         fetched.groupBy("dataset")
         .agg(F.count("*").alias("n_sources"), F.count("error").alias("n_unreachable"))

@@ -256,7 +256,8 @@ def _map_problems(outcomes: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("file"), problem.otherwise("missing").alias("problem"))
 
     findings = F.array(finding(SHAPES_FILE), finding(RATES_FILE)).alias("findings")
-    return outcomes.groupBy("map_url").agg(findings).select("map_url", F.inline("findings")).dropna()
+    maps = outcomes.groupBy("map_url").agg(findings)
+    return maps.select("map_url", F.inline("findings")).dropna()
 
 
 def _styled_layer() -> Column:

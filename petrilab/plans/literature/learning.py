@@ -86,7 +86,7 @@ def article_mean_vectors(
 def search_articles(
     spark: SparkSession, root: str, embedding: str, queries: Sequence[str] = (), k: int = 10
 ) -> DataFrame:
-    """The ``k`` articles closest in meaning to each ``query``, by the vectors saved at ``embedding``.
+    """The ``k`` articles closest in meaning to each ``query``, by a saved ``embedding``.
 
     A text's vector is the mean of its known words' vectors, and texts are compared by cosine.
     Without ``queries``, each subject is one, made of the titles of its articles.
@@ -95,7 +95,7 @@ def search_articles(
     if queries:
         asked = small_table(spark, zip(queries, queries), "query string, text string")
     else:
-        asked = load_dataset(spark, root, "articles").select("subject", "title").toDF("query", "text")
+        asked = load_dataset(spark, root, "articles").selectExpr("subject query", "title text")
 
     def directions(texts: DataFrame, key: str) -> DataFrame:
         means = saved.means(texts, key).select(key, "vector")

@@ -50,7 +50,7 @@ class Client:
     def download(
         self, uri: str | None, storage: TaskStorage, keep: Callable[[Iterator[bytes]], Kept]
     ) -> tuple[Kept | None, str | None]:
-        """What ``keep`` makes of one address's chunks and no error, or nothing and the last error."""
+        """What ``keep`` makes of an address's chunks and no error, or None and the last error."""
         if not uri:
             return None, "no address"
         attempt = 1
@@ -129,7 +129,8 @@ def _download_all(
                     group = group.append_column(name, pa.array(kept, arrow_type))
                     yield group.append_column("error", pa.array(errors, pa.string()))
 
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / DOWNLOADS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(rows.count() / DOWNLOADS_PER_TASK))
     schema = StructType([*rows.schema]).add(name, data_type).add("error", StringType())
     return rows.repartition(n_tasks).mapInArrow(download, schema)
 

@@ -74,7 +74,7 @@ class FileTree:
         return with_content(files if include_empty else files.filter(F.col("size_bytes") > 0))
 
     def arrivals(self, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-        """:meth:`sources` as a stream, in which each non-empty file that is no marker comes once."""
+        """:meth:`sources` as a stream: each file comes once, unless it is empty or a marker."""
         reader = self.spark.readStream.options(**self._options(pattern))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -178,8 +178,8 @@ class FileTree:
         below_root = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
         return self._named(rows, percent_decode(below_root))
 
-    def _named(self, rows: DataFrame, name_on_disk: Column) -> DataFrame:
-        named = rows.withColumn("path", unescape_path(name_on_disk) if self.escaped else name_on_disk)
+    def _named(self, rows: DataFrame, on_disk: Column) -> DataFrame:
+        named = rows.withColumn("path", unescape_path(on_disk) if self.escaped else on_disk)
         return named.filter(~F.col("path").rlike(MARKER_PATTERN)) if self.skips_markers else named
 
     def _name_on_disk(self, path: ColumnOrName) -> Column:

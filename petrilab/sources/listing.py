@@ -42,7 +42,8 @@ def list_files(spark: SparkSession, uri: str, pattern: str | None = None) -> Dat
         while folders and (n_given > 0 or time.monotonic() < deadline):
             folder, n_given = folders.popleft(), n_given - 1
             entries = system.get_file_info(fs.FileSelector(f"{root.rstrip('/')}/{folder}"))
-            folders += [f"{folder}{x.base_name}/" for x in entries if x.type == fs.FileType.Directory]
+            inner = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+            folders += [f"{folder}{name}/" for name in inner]
             yield _describe(entries, folder, uri.rstrip("/"), globs)
         yield _as_batch([(folder, None, None, None) for folder in folders])
 
@@ -58,12 +59,15 @@ def list_files(spark: SparkSession, uri: str, pattern: str | None = None) -> Dat
         unlisted = found[-1].filter(~is_file).select("path").repartition(n_tasks)
 
 
-def _describe(entries: list[fs.FileInfo], folder: str, uri: str, globs: list[str]) -> pa.RecordBatch:
-    files = [x for x in entries if x.is_file and any(fnmatchcase(x.base_name, g) for g in globs)]
-    paths = [folder + file.base_name for file in files]
-    return _as_batch(
-        [(path, f"{uri}/{quote(path)}", x.size, x.mtime_ns // 1000) for path, x in zip(paths, files)]
-    )
+def _describe(
+    entries: list[fs.FileInfo], folder: str, uri: str, globs: list[str]
+) -> pa.RecordBatch:
+    rows = []
+    for entry in entries:
+        if entry.is_file and any(fnmatchcase(entry.base_name, glob) for glob in globs):
+            path = folder + entry.base_name
+            rows.append((path, f"{uri}/{quote(path)}", entry.size, entry.mtime_ns // 1000))
+    return _as_batch(rows)
 
 
 def _as_batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -22,9 +22,9 @@ class SharedTable:
     """A table under ``root``, of which every write makes a new edition in one step.
 
     :meth:`append` and :meth:`merge` write only their own rows, so their cost follows the size of
-    the change and not that of the table. A table may be ``split_by`` an integer SQL expression of its
-    keys, such as their week. Each value is then a part with its own partition folders, and a lookup
-    or a compaction touches only the parts concerned. An unsplit table is a single part.
+    the change and not that of the table. A table may be ``split_by`` an integer SQL expression of
+    its keys, such as their week. Each value is then a part with its own partition folders, and a
+    lookup or a compaction touches only the parts concerned. An unsplit table is a single part.
 
     Streaming jobs pass their ``batch_id`` to a write. A batch that the table already holds is
     skipped, which makes a replay after a crash harmless.
@@ -134,7 +134,9 @@ class SharedTable:
             folders = [folder for folder in edition["folders"] if _part(folder) in crowded]
             self._rewrite(edition, crowded, self._read(edition, folders))
 
-    def _read(self, edition: dict, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
+    def _read(
+        self, edition: dict, folders: list[str], wanted: DataFrame | None = None
+    ) -> DataFrame:
         schema, keys = _schema(edition), edition["keys"]
         pending = sorted(set(folders).intersection(edition["pending"]))
 
@@ -165,7 +167,8 @@ class SharedTable:
         """Write ``rows`` to a new folder, and name what was written for each part."""
         folder, partition_by = self.editions.new_folder(), edition["partition_by"]
         if split_by := edition.get("split_by"):
-            rows, partition_by = rows.withColumn("_part", F.expr(split_by)), ["_part", *partition_by]
+            rows = rows.withColumn("_part", F.expr(split_by))
+            partition_by = ["_part", *partition_by]
         if partition_by:
             # Gathers each partition's rows into few files, yet splits a partition that is large.
             rows = rows.hint("rebalance", *partition_by)

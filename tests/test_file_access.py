@@ -67,7 +67,7 @@ def test_large_archives_get_a_task_each_among_many_small_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [1, 37, 10**6])
-def test_text_lines_do_not_depend_on_where_a_file_is_split(spark, tmp_path, monkeypatch, split_bytes):
+def test_lines_do_not_depend_on_where_a_file_is_split(spark, tmp_path, monkeypatch, split_bytes):
     monkeypatch.setattr(files, "SPLIT_BYTES", split_bytes)
     pieces = [b"a", "é".encode(), "\ufeff".encode(), b"\xff", b"\n", b"\r", b"\r\n"]
     text = b"".join([pieces[2], *random.Random(0).choices(pieces, k=400)])

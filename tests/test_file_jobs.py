@@ -145,8 +145,8 @@ def test_maps_keep_their_geometry_and_unusable_ones_are_explained(spark, tmp_pat
     assert_rows(
         maps.read_geojson(tree, results.root),
         [
-            (f"{folder}/shapes.json", at, state, None, None, "Polygon", [[[[0.0, 0.0], [1.0, 1.0]]]])
-            for folder in ("m", "lone")
+            (path, at, state, None, None, "Polygon", [[[[0.0, 0.0], [1.0, 1.0]]]])
+            for path in ("m/shapes.json", "lone/shapes.json")
             for at, state in enumerate(("AA", "BB", "CC", "DD"))
         ],
     )
@@ -157,10 +157,10 @@ def test_addresses_become_styled_layers(spark, tmp_path, results):
     point = {"type": "Point", "coordinates": [1.25, 2]}
     features = [{"id": "AA", "properties": {"rank": 1, "name": None}, "geometry": point}, {"id": 7}]
     shapes, bare = (
-        json.dumps({"type": "FeatureCollection", "features": own}).encode() for own in (features, [])
+        json.dumps({"type": "FeatureCollection", "features": x}).encode() for x in (features, [])
     )
     rates = b"State,Unemployment\nAA,4\nZZ,10\n"
-    served = {"m": (shapes, rates), "bare": (bare, rates), "bad": (shapes, b""), "cut": (b"{", None)}
+    served = {"m": (shapes, rates), "bare": (bare, rates), "bad": (shapes, b""), "cut": (b"", None)}
     files = {
         f"{name}/{file}": content
         for name, contents in served.items()

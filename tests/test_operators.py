@@ -251,7 +251,7 @@ def test_the_few_related_documents_are_found_through_their_lightest_words(spark,
 
 def test_only_the_vectors_that_fall_short_search_deeper(spark, fullest_cells):
     generator = np.random.default_rng(2)
-    matrix = np.repeat(generator.normal(size=(25, 32)), 8, axis=0) + generator.normal(size=(200, 32))
+    matrix = generator.normal(size=(25, 32)).repeat(8, axis=0) + generator.normal(size=(200, 32))
     found = neighbours.approximate_neighbours(vector_table(spark, matrix), 7, max_mean_loss=0.9)
     assert_rows(found.groupBy("query_id").count(), [(at, 7) for at in range(200)])
     assert len(fullest_cells) > 1 and max(fullest_cells) < 50

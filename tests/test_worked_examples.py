@@ -77,7 +77,7 @@ def test_ranks_are_shared_by_ties_and_taken_among_complete_pairs(given, run):
 
 def test_tied_puts_go_to_the_greater_id_and_tied_adds_to_the_smaller(given, run):
     given("stored_objects", "bucket_name object_key modified_at content", [("b", "d/k", LATE, b"")])
-    requests = [(1, LATE, b"x"), (2, LATE, b"x"), (3, EARLY, b"x"), (4, EARLY, b"x"), (5, LATE, None)]
+    requests = [(1, LATE, b"x"), (2, LATE, b""), (3, EARLY, b""), (4, EARLY, b"x"), (5, LATE, None)]
     given(
         "object_requests",
         "request_id requested_at content verb bucket_name object_key file_path",
@@ -92,7 +92,8 @@ def test_tied_puts_go_to_the_greater_id_and_tied_adds_to_the_smaller(given, run)
 
 
 def test_the_standing_questions_read_the_feed_and_no_older_edition(given, run, tmp_path):
-    given("region_shapes", "feature_id region_kind state_code population", [("1", "county", "S", 1)])
+    county = ("1", "county", "S", 1)
+    given("region_shapes", "feature_id region_kind state_code population", [county])
     columns = "report_id issued_at report_date county_id site_id cases"
     given("case_reports", columns, [(1, EARLY, MAY, "1", 1, 5)])
     run("refresh_case_reports", output=str(tmp_path))
