@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before has kept, and the folder of the
 collection, which also holds ``labels`` and ``benchmark``. All but the last return the columns that
-they were given. The operators in ``petrilab.llm`` say what becomes of nulls, ties and repeated rows.
+they were given. The operators in ``petrilab.llm`` say what becomes of nulls, ties and repeated
+rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

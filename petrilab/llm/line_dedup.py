@@ -11,8 +11,8 @@ are applied.
 3. Each pair is aligned by patience diff, and the aligned blocks leave the later document.
 
 Lines end at LF, and blank lines neither match nor interrupt a block. "Earlier" means a smaller
-``doc_id``: a null id is the latest, and rows with one id never delete from each other. All pairs are
-judged on the input. Null and empty texts stay as they are, and repeated rows are treated alike.
+``doc_id``: a null id is the latest, and rows with one id never delete from each other. All pairs
+are judged on the input. Null and empty texts stay as they are, and repeated rows are treated alike.
 """
 
 from bisect import bisect_left, bisect_right

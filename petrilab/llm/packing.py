@@ -40,7 +40,7 @@ class Packing:
     certificates: DataFrame
 
     def sequences(self) -> DataFrame:
-        """Per ``sequence_id``: the pieces' ``ids`` joined, and their ``doc_ids`` and ``offsets``."""
+        """Per ``sequence_id``: the pieces' ``ids`` joined, their ``doc_ids`` and ``offsets``."""
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
         joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
         return (

@@ -3,8 +3,8 @@
 Two base rules reject texts that are too short or mostly repetition. The signals of all other texts
 are sketched for each language and source, and a text is kept if none of them is far out for its
 group: more than ``reach`` interquartile ranges beyond a quartile, which is Tukey's fence. Code may
-thus keep its symbols and German its long words. A group too small to judge by itself uses the merged
-sketches of its language, or else those of the whole corpus.
+thus keep its symbols and German its long words. A group too small to judge by itself uses the
+merged sketches of its language, or else those of the whole corpus.
 
 Words are the runs between ASCII white space, and a null text has none. A null language or source is
 a value like any other. Every row is counted and judged, also if its id is null or repeated.

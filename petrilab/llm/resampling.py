@@ -2,9 +2,9 @@
 
 Target and raw text are each modelled as a bag of hashed tokens and token pairs. A document's
 importance weight is the ratio of its probabilities under the two models. The method compares
-examples of one length, so the log ratio of the whole text is scaled to ``EXAMPLE_NGRAMS``; otherwise
-a slight leaning would outweigh all else in a long text. Adding Gumbel noise to the log weights and
-taking the top k draws k documents without replacement in proportion to their weights.
+examples of one length, so the log ratio of the whole text is scaled to ``EXAMPLE_NGRAMS``;
+otherwise a slight leaning would outweigh all else in a long text. Adding Gumbel noise to the log
+weights and taking the top k draws k documents without replacement in proportion to their weights.
 
 Tokens are lower-cased words and runs of punctuation. A token that repeats the one before counts as
 a special token, so that the models see stammering whichever word it repeats.

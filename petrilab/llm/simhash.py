@@ -9,8 +9,8 @@ Tiles alone would make the work quadratic in a large corpus. There, fingerprints
 by ``radius + 1`` disjoint groups of bits, of which two linked fingerprints must share one. That
 keeps buckets at a fixed size and loses no link.
 
-Null, empty and wordless texts have the fingerprint zero and link like any other. Rows with a null or
-repeated id are grouped by their texts alone.
+Null, empty and wordless texts have the fingerprint zero and link like any other. Rows with a null
+or repeated id are grouped by their texts alone.
 """
 
 import math

@@ -19,7 +19,7 @@ _ZERO_BUCKET = -1024
 
 
 def sketch(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """A sketch of ``value`` for each group ``by``, as ``bucket`` and ``count``; nulls are skipped."""
+    """A sketch of the non-null ``value`` of each group ``by``, as ``bucket`` and ``count``."""
     bucket = F.greatest(F.ceil(F.ln(value) / math.log(_GROWTH)), F.lit(_ZERO_BUCKET))
     return rows.filter(F.col(value).isNotNull()).groupBy(*by, bucket.alias("bucket")).count()
 
@@ -30,7 +30,7 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Each group's ``count`` and, by name, the least value that each share of it does not exceed."""
+    """Each group's ``count`` and, by name, its quantile at each of the ``shares``."""
     group = Window.partitionBy(*by)
     bucket = F.col("bucket")
     value = F.when(bucket > _ZERO_BUCKET, 2 * F.pow(_GROWTH, bucket) / (_GROWTH + 1)).otherwise(0.0)

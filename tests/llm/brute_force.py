@@ -100,8 +100,8 @@ def maximal_repeats(texts: list[bytes], min_length: int) -> dict[bytes, set[tupl
                 places[text[start:end]].add((number, start))
 
     def varies(found: set[tuple[int, int]], step: int) -> bool:
-        beside = {texts[n][at + step] if 0 <= at + step < len(texts[n]) else -n - 1 for n, at in found}
-        return len(beside) > 1
+        beside = [(number, texts[number], at + step) for number, at in found]
+        return len({text[at] if 0 <= at < len(text) else -n - 1 for n, text, at in beside}) > 1
 
     return {x: found for x, found in places.items() if varies(found, -1) and varies(found, len(x))}
 

@@ -68,7 +68,7 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
 def test_own_templates_and_labelled_paragraphs_are_learned(spark):
     denials = [(f"{prose(at, 3)} never shared under the lab terms", None) for at in range(200)]
     labelled = small_table(spark, [*denials, (None, "lab")], "text string, family string")
-    templates = {"lab": ["Shared under the lab terms."], "closed": ["This is never shared outside."]}
+    templates = {"lab": ["Shared under the lab terms."], "closed": ["It is never shared outside."]}
     model = train_licence_model(spark, templates, labelled, max_labelled=150)
     rows = scan(spark, model, ["Shared under the lab terms", "Never shared under the lab terms"])
     assert [row.families for row in rows] == [["lab"], []]

@@ -62,7 +62,8 @@ def test_exchanges_save_sequences_and_the_result_ignores_partitioning(spark):
     assert sum(row.n_sequences for row in certificates if row.exchange == 0) == n_sequences(first)
     assert all(row.lower_bound <= row.n_sequences for row in certificates)
     assert n_sequences(improved) < n_sequences(first)
-    assert max(total for _, total in tuples(improved.pieces.groupBy("sequence_id").sum("length"))) <= 100
+    loads = improved.pieces.groupBy("sequence_id").sum("length")
+    assert max(load for _, load in tuples(loads)) <= 100
     again = pack(rows.repartition(7), 100, pieces_per_partition=25)
     assert_rows(again.pieces, tuples(improved.pieces))
 

@@ -68,7 +68,7 @@ def test_contamination_matches_comparing_every_alignment(spark, root):
         assert row["contaminated"] == bool(row["overlaps"])
         return frozenset((x["item_id"], x["doc_start"] - x["item_start"]) for x in row["overlaps"])
 
-    wanted = Counter((doc["doc_id"], expected(doc["text"])) for doc in table_rows(root, "documents"))
+    wanted = Counter((x["doc_id"], expected(x["text"])) for x in table_rows(root, "documents"))
     assert Counter((row["doc_id"], found(row)) for row in records(result)) == wanted
 
 

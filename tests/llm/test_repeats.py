@@ -47,7 +47,10 @@ def patchwork(seed, n_texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("ab\0", max_size=14).map(str.encode), min_size=1, max_size=4), st.integers(1, 4))
+@given(
+    st.lists(st.text("ab\0", max_size=14).map(str.encode), min_size=1, max_size=4),
+    st.integers(1, 4),
+)
 def test_the_interval_tree_gives_every_maximal_repeat_with_all_occurrences(texts, min_length):
     index = EnhancedSuffixArray(texts, np.arange(len(texts)), min_length)
     found = {}
@@ -98,7 +101,8 @@ def test_groups_list_all_occurrences_and_cover_every_shared_window(spark):
     found = groups(spark, texts, RepeatSearch(shard_bytes=2000))
 
     def places(part):
-        return {(n, at) for n, x in enumerate(texts) for at in range(len(x)) if x.startswith(part, at)}
+        starts = ((number, at) for number, text in enumerate(texts) for at in range(len(text)))
+        return {(number, at) for number, at in starts if texts[number].startswith(part, at)}
 
     assert all(listed == places(part) for part, listed in found.items())
     windows = {text[at : at + 50] for text in texts for at in range(len(text) - 49)}

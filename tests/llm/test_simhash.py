@@ -19,7 +19,9 @@ def members(roots):
     return [(node, root) for node, root in roots.items() if node != root]
 
 
-@pytest.mark.parametrize("text", ["", " \n", "A", "É b\x0bC", "a b c d", prose(1, 40_000)[:-1]], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \n", "A", "É b\x0bC", "a b c d", prose(1, 40_000)], ids=len
+)
 def test_fingerprint_follows_its_definition(text):
     assert SimHash().fingerprint(text.encode()) % 2**64 == brute_force.fingerprint(text)
 
@@ -53,7 +55,8 @@ def test_a_task_that_runs_out_of_room_for_links_loses_none(monkeypatch):
     links = np.random.default_rng(0).integers(0, 300, (40, 2, 5))
     stars = [tuple(row.values()) for x in as_stars(map(tuple, links)) for row in x.to_pylist()]
     given, nodes = [link for some in links for link in zip(*some.tolist())], set(range(300))
-    assert brute_force.smallest_reachable(nodes, stars) == brute_force.smallest_reachable(nodes, given)
+    expected = brute_force.smallest_reachable(nodes, given)
+    assert brute_force.smallest_reachable(nodes, stars) == expected
 
 
 def test_exactly_the_first_row_of_each_group_stays(spark):
