@@ -8,7 +8,8 @@ are applied.
    rarest of them pairs the document with its earliest holder. Rarity is relative to the lines
    around, so boilerplate yields to the lines that identify a source, and yet no frequency is too
    high: a million copies make a million pairs, each with the original.
-3. Each pair is aligned by patience diff, and the aligned blocks leave the later document.
+3. The stretches of both documents around those lines are aligned by patience diff, and the aligned
+   blocks leave the later document. Quoting a long source thus costs only as much as the quotation.
 
 Lines end at LF, and blank lines neither match nor interrupt a block. "Earlier" means a smaller
 ``doc_id``: a null id is the latest, and rows with one id never delete from each other. All pairs
@@ -16,13 +17,14 @@ are judged on the input. Null and empty texts stay as they are, and repeated row
 """
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petrilab.functions.expressions import bind
+from petrilab.functions.expressions import bind, once
 from petrilab.llm.patience import align
 from petrilab.llm.rows import KEY, join_back, keyed
 from petrilab.llm.udfs import row_function
@@ -31,7 +33,10 @@ from petrilab.workspace import materialize
 
 MIN_BLOCK_CHARS = 100
 
-_STRETCHES = "array<struct<partner: bigint, start: int, stop: int>>"
+_LINE = ["rank", "number", "hash", "chars"]
+_STRETCHES = """array<struct<
+    partner: bigint, partner_digest: bigint, start: int, stop: int, first_rank: int, last_rank: int
+>>"""
 _BLOCKS = "array<struct<first_line: int, last_line: int, source_line: int>>"
 
 
@@ -62,69 +67,92 @@ def find_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
 def _with_blocks(docs: DataFrame, min_block_chars: int) -> DataFrame:
     if min_block_chars < 1:
         raise ValueError("a block has at least one character")
-    shared = materialize(_shared_lines(docs))
-    sources = shared.select(F.col("doc").alias("partner"), F.col("lines").alias("source_lines"))
+    lines = materialize(_filled_lines(docs))
+    pairs = materialize(_pairs(materialize(_copied_lines(lines)), min_block_chars))
+    partner = ["partner", "partner_digest"]
+    sources = materialize(
+        lines.join(pairs.select(*partner).toDF(*KEY).distinct(), KEY, "left_semi")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set(F.struct(*_LINE))))
+        .toDF(*partner, "source")
+    )
+    start = F.greatest(F.col("first_rank") - F.size("lines"), F.lit(0))
+    around = F.slice("source", start + 1, F.col("last_rank") + F.size("lines") - start)
     aligned = row_function(_aligned_blocks, _BLOCKS, min_chars=min_block_chars)
     block = F.struct("first_line", "last_line", F.col("partner").alias("source_id"), "source_line")
     blocks = (
-        salted_join(materialize(_pairs(shared, min_block_chars)), sources, ["partner"], "doc")
-        .select(*KEY, "partner", F.inline(aligned("lines", "source_lines")))
+        salted_join(pairs, sources, partner, "doc")
+        .select(*KEY, "partner", "lines", once(around).alias("around"))
+        .select(*KEY, "partner", F.inline(aligned("lines", "around")))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(block)).alias("blocks"))
     )
     return join_back(keyed(docs), blocks, "left")
 
 
-def _shared_lines(docs: DataFrame) -> DataFrame:
-    """Per document, the ``lines`` that others hold too; ``rank`` counts its non-blank lines."""
+def _filled_lines(docs: DataFrame) -> DataFrame:
+    """Each non-blank line, with its ``rank`` among those and its ``number`` among all lines."""
     numbered = F.transform(
         F.split("row.text", "\n"), lambda text, at: F.struct(text.alias("text"), at.alias("number"))
     )
     filled = F.filter(numbered, lambda line: line.text.rlike(r"\S"))
-    lines = materialize(
+    return (
         keyed(spread(docs))
         .select(*KEY, F.posexplode(filled).alias("rank", "line"))
-        .select(
-            *KEY,
-            "rank",
-            "line.number",
-            F.xxhash64("line.text").alias("hash"),
-            F.length("line.text").alias("chars"),
-        )
+        .select(*KEY, "rank", "line.number", F.xxhash64("line.text"), F.length("line.text"))
+        .toDF(*KEY, *_LINE)
     )
+
+
+def _copied_lines(lines: DataFrame) -> DataFrame:
+    """Per document, the ``lines`` that an earlier one has, and where the first of those does."""
     holders = materialize(
         lines.groupBy("hash", "chars")
-        .agg(F.count("*").alias("count"), F.min("doc").alias("holder"), F.max("doc").alias("last"))
-        .filter(F.col("holder") < F.col("last"))
-        .drop("last")
+        .agg(
+            F.count("*").alias("count"),
+            F.min(F.struct(*KEY, "rank")).alias("first"),
+            (-F.min(F.struct(*KEY, (-F.col("rank")).alias("rank"))).rank).alias("last_rank"),
+            F.max("doc").alias("last_doc"),
+        )
+        .filter(F.col("first.doc") < F.col("last_doc"))
+    )
+    line = F.struct(
+        *_LINE,
+        F.col("count").alias("frequency"),
+        F.col("first.doc").alias("holder"),
+        F.col("first.digest").alias("holder_digest"),
+        F.col("first.rank").alias("first_rank"),
+        "last_rank",
     )
-    line = F.struct("rank", "number", "hash", "chars", F.col("count").alias("frequency"), "holder")
     return (
         salted_join(lines, holders, ["hash", "chars"], "doc", key_counts=holders)
+        .filter(F.col("first.doc") < F.col("doc"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(line)).alias("lines"))
     )
 
 
-def _pairs(shared: DataFrame, min_block_chars: int) -> DataFrame:
+def _pairs(copied: DataFrame, min_block_chars: int) -> DataFrame:
     """Each document with each ``partner``, and the stretch of its ``lines`` that points there."""
     nominate = row_function(_partner_stretches, _STRETCHES, min_chars=min_block_chars)
-    stretch = F.slice("lines", F.col("start") + 1, F.col("stop") - F.col("start"))
     return (
-        shared.withColumn("lines", F.filter("lines", lambda line: line.holder < F.col("doc")))
-        .filter(F.aggregate("lines.chars", F.lit(0), lambda a, b: a + b) >= min_block_chars)
-        .select(*KEY, "lines", F.inline(nominate("lines")))
-        .select(*KEY, "partner", stretch.alias("lines"))
+        copied.filter(F.aggregate("lines.chars", F.lit(0), lambda a, b: a + b) >= min_block_chars)
+        .select("*", F.inline(nominate("lines")))
+        .withColumn("lines", F.slice("lines", F.col("start") + 1, F.col("stop") - F.col("start")))
     )
 
 
-def _partner_stretches(lines: list[tuple], min_chars: int) -> list[tuple[int, int, int]]:
-    stretches: dict[int, tuple[int, int]] = {}
+def _partner_stretches(lines: list[tuple], min_chars: int) -> list[tuple]:
+    """Each partner, with the bounds of the lines that point to it and of their ranks in it."""
+    pointers = defaultdict(list)
     for start, stop in _shortest_blocks(lines, min_chars):
         rarest = min(lines[start:stop], key=lambda line: (line.frequency, -line.holder))
-        first, last = stretches.get(rarest.holder, (start, stop))
-        stretches[rarest.holder] = min(first, start), max(last, stop)
-    return [(partner, *stretch) for partner, stretch in stretches.items()]
+        bounds = start, stop, rarest.first_rank, rarest.last_rank
+        pointers[rarest.holder, rarest.holder_digest].append(bounds)
+    return [
+        (*partner, *(widest(side) for widest, side in zip((min, max, min, max), zip(*bounds))))
+        for partner, bounds in pointers.items()
+    ]
 
 
 def _shortest_blocks(lines: list[tuple], min_chars: int) -> Iterator[tuple[int, int]]:

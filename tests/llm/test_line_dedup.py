@@ -63,3 +63,11 @@ def test_the_rare_line_picks_the_partner_and_any_number_of_copies_is_cleared(spa
     rows = find_common_blocks(docs, min_block_chars=10).collect()
     assert sorted(row.doc_id for row in rows if row.text) == [0, 1]
     assert {tuple(block) for row in rows for block in row.blocks} == {(0, 2, 1, 0)}
+
+
+def test_many_quotations_of_one_long_source_are_each_aligned_in_place(spark, as_if_large):
+    lines = [f"line {number:05}" for number in range(20_000)]
+    quotations = [f"own {at}\n{lines[at]}\n{lines[at + 1]}" for at in range(0, 20_000, 2)]
+    result = find_common_blocks(documents(spark, ["\n".join(lines), *quotations]), 20)
+    found = result.filter("doc_id > 0").select("text", "blocks.source_line")
+    assert_rows(found, [(f"own {at}", [at]) for at in range(0, 20_000, 2)])
