@@ -7,7 +7,8 @@ single document goes no further. Each other anchor is given a route, named after
 occurs, so that the windows of a copied passage travel together as one piece of text.
 
 The more often an anchor occurs, the narrower its route: 64 KiB of a text, 2 KiB, the anchor alone,
-and finally each different window alone. That keeps a route near 4 MiB at most and drops nothing.
+and finally, if it also occurs in a great many different surroundings, each window alone. That keeps
+a route near 4 MiB of different passages at most and drops nothing.
 """
 
 import math
@@ -36,18 +37,22 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SECTIONS = "doc bigint, digest bigint, start bigint, data binary"
 _ANCHORS = (
     "bucket bigint, tag array<int>, block array<int>, count array<int>, shared array<boolean>, "
-    "shard bigint"
+    "varied array<boolean>, shard bigint"
 )
 _ROUTES = "shard bigint, anchor array<bigint>, route array<bigint>"
 
 
 class _Runs(NamedTuple):
-    """Runs of consecutive windows with one anchor. A long run is cut, and then ``is_sequel``."""
+    """Runs of consecutive windows with one anchor, and a hash of the ``surroundings`` of that.
+
+    A long run is cut, and each part but the first then ``is_sequel``.
+    """
 
     section: np.ndarray
     start: np.ndarray
     stop: np.ndarray
     anchor: np.ndarray
+    surroundings: np.ndarray
     is_sequel: np.ndarray
 
 
@@ -70,7 +75,7 @@ def shared_passages(
         .groupBy("shard")
     )
     routes = (
-        shards.applyInArrow(lambda shard: _count_anchors(shard, window, n_shards), _ANCHORS)
+        shards.applyInArrow(lambda x: _count_anchors(x, window, n_shards, route_bytes), _ANCHORS)
         .repartition(n_shards, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _route_anchors(bucket, route_bytes), _ROUTES)
@@ -80,9 +85,15 @@ def shared_passages(
         lambda shard, known: _cut_passages(shard, known, window, n_shards, cuts_periodic),
         f"{_SECTIONS}, route bigint",
     )
-    is_single_window = F.col("route") == _BY_WINDOW
-    return passages.withColumn(
-        "route", F.when(is_single_window, F.xxhash64("data")).otherwise(F.col("route"))
+    is_split, step = F.col("route") == _BY_WINDOW, F.col("step")
+    steps = F.sequence(F.lit(0), F.when(is_split, F.length("data") - window).otherwise(0))
+    one_window = F.substring("data", step + 1, window)
+    return passages.withColumn("step", F.explode(steps)).select(
+        "doc",
+        "digest",
+        (F.col("start") + step).alias("start"),
+        F.when(is_split, one_window).otherwise(F.col("data")).alias("data"),
+        F.when(is_split, F.xxhash64(one_window)).otherwise(F.col("route")).alias("route"),
     )
 
 
@@ -103,8 +114,12 @@ def _sections(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Rec
             yield keys.append_column("start", starts).append_column("data", sections)
 
 
-def _count_anchors(shard: pa.Table, window: int, n_buckets: int) -> pa.Table:
-    """A shard's different anchors, as one row of lists for each bucket."""
+def _count_anchors(shard: pa.Table, window: int, n_buckets: int, route_bytes: int) -> pa.Table:
+    """A shard's different anchors, as one row of lists for each bucket.
+
+    An anchor is ``varied`` if one of its surroundings has a hash so small that it takes about a
+    route's worth of different ones to meet it. Such a flag merges across shards and costs a bit.
+    """
     shard = _in_order(shard)
     runs = _anchor_runs(shard, window, n_buckets)
     order = np.argsort(runs.anchor)
@@ -112,6 +127,7 @@ def _count_anchors(shard: pa.Table, window: int, n_buckets: int) -> pa.Table:
     first, last = np.minimum.reduceat(order, groups), np.maximum.reduceat(order, groups)
     docs = shard["doc"].to_numpy()[runs.section]
     block = (runs.section[first] * _SECTION_BYTES + runs.start[first]) // _BLOCK_BYTES
+    smallest = np.minimum.reduceat(runs.surroundings[order], groups) / 2.0**64
     lists = _as_lists(
         "bucket",
         runs.anchor[first] >> 32,
@@ -119,13 +135,15 @@ def _count_anchors(shard: pa.Table, window: int, n_buckets: int) -> pa.Table:
         block=block.astype(np.int32),
         count=np.diff(groups, append=len(order)).astype(np.int32),
         shared=docs[first] != docs[last],
+        varied=smallest * route_bytes < 2 * _ANCHOR_BYTES,
     )
     return lists.append_column("shard", pa.repeat(shard["shard"][0], len(lists)))
 
 
 def _route_anchors(bucket: pa.Table, route_bytes: int) -> pa.Table:
     """The routes of a bucket's shared anchors, as one row of lists for each shard that has some."""
-    tags, blocks, counts, shared = _flat(bucket, "tag", "block", "count", "shared")
+    tags, blocks, counts = _flat(bucket, "tag", "block", "count")
+    shared, varied = _flat(bucket, "shared", "varied")
     shards = np.repeat(bucket["shard"].to_numpy(), pc.list_value_length(bucket["tag"]).to_numpy())
     anchors = bucket["bucket"][0].as_py() << 32 | tags.view(np.uint32).astype(np.int64)
     distinct, group = np.unique(anchors, return_inverse=True)
@@ -135,11 +153,9 @@ def _route_anchors(bucket: pa.Table, route_bytes: int) -> pa.Table:
     np.minimum.at(origin, group, shards << 31 | blocks)
     widths = (_WIDE_BLOCK_BYTES, _BLOCK_BYTES, _ANCHOR_BYTES)
     places = (origin // (_WIDE_BLOCK_BYTES // _BLOCK_BYTES), origin, distinct)
-    routes = np.select(
-        [total * width <= route_bytes for width in widths],
-        [place << 2 | kind for kind, place in enumerate(places)],
-        _BY_WINDOW,
-    )
+    fits = [total * width <= route_bytes for width in widths]
+    fits[-1] |= np.bincount(group, varied) == 0
+    routes = np.select(fits, [place << 2 | kind for kind, place in enumerate(places)], _BY_WINDOW)
 
     kept = np.flatnonzero(shared | (np.bincount(group)[group] > 1))
     kept = kept[np.argsort(shards[kept], kind="stable")]
@@ -156,14 +172,12 @@ def _cut_passages(
     found = pc.index_in(runs.anchor, pa.array(anchors)).fill_null(-1).to_numpy()
     route = np.append(routes, _UNSHARED)[found]
 
-    is_cut = (runs.start == 0) | (runs.is_sequel & cuts_periodic)
+    is_cut = (runs.start == 0) | (runs.is_sequel & cuts_periodic) | (route == _BY_WINDOW)
     first = np.flatnonzero(is_cut | (route != np.roll(route, 1)))
     last = np.append(first[1:], len(route)) - 1
     first, last = first[route[first] != _UNSHARED], last[route[first] != _UNSHARED]
-    most = np.where(route[first] == _BY_WINDOW, 1, _SECTION_BYTES)
-    whole, start, stop = _cut(runs.start[first], runs.stop[last], most)
 
-    section = runs.section[first[whole]]
+    section, start, stop = runs.section[first], runs.start[first], runs.stop[last]
     data = shard["data"].to_pylist()
     spans = zip(section.tolist(), start.tolist(), (stop + window - 1).tolist())
     return pa.table(
@@ -172,7 +186,7 @@ def _cut_passages(
             "digest": shard["digest"].take(section),
             "start": shard["start"].to_numpy()[section] + start,
             "data": pa.array([data[at][begin:end] for at, begin, end in spans], pa.binary()),
-            "route": route[first[whole]],
+            "route": route[first],
         }
     )
 
@@ -180,22 +194,24 @@ def _cut_passages(
 def _anchor_runs(shard: pa.Table, window: int, n_buckets: int) -> _Runs:
     """An anchor is numbered by its bucket and, in the low 32 bits, a tag within the bucket."""
     gram = (window + 1) // 2
-    starts, stops, hashes = [], [], []
+    starts, stops, hashes, edges = [], [], [], []
     for data in shard["data"]:
         symbols = np.frombuffer(data.as_buffer(), np.uint8).astype(np.uint64)
         grams = _slide(symbols, gram, lambda head, tail: _scrambled(head) + tail) * _ODD
         smallest = _slide(grams, window - gram + 1, np.minimum)
         changes = run_starts(smallest)
         starts.append(changes)
-        stops += [changes[1:], [len(smallest)]]
+        stops.append(np.append(changes[1:], len(smallest)))
         hashes.append(smallest[changes])
+        edges.append(grams[changes] * _ODD + grams[stops[-1] - 1 + window - gram])
 
     mixed = _scrambled(np.concatenate(hashes))
     anchor = (((mixed >> 32) % n_buckets) << 32 | mixed & 0xFFFFFFFF).astype(np.int64)
     section = np.repeat(np.arange(len(shard)), [len(changes) for changes in starts])
     # Only periodic text keeps an anchor for long. Cutting it makes its length count as load.
     whole, start, stop = _cut(np.concatenate(starts), np.concatenate(stops), 2 * window)
-    return _Runs(section[whole], start, stop, anchor[whole], np.diff(whole, prepend=-1) == 0)
+    surroundings, is_sequel = _scrambled(np.concatenate(edges)), np.diff(whole, prepend=-1) == 0
+    return _Runs(section[whole], start, stop, anchor[whole], surroundings[whole], is_sequel)
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrilab.llm.passages import ROUTE_BYTES, SHARD_BYTES, shared_passages
-from petrilab.llm.rows import KEY, keyed
+from petrilab.llm.rows import KEY, join_back, keyed
 from petrilab.llm.suffix_arrays import EnhancedSuffixArray
 from petrilab.operators.partitioning import salted_join
 from petrilab.settings import freeing_shuffles
@@ -51,12 +51,15 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     copied = _search(passages, search, _copied_spans, f"first_doc bigint, spans {_SPANS}")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("length").alias("end")))
     spans = F.when(F.col("doc") > F.col("first_doc"), whole).otherwise(F.col("spans"))
-    in_text = F.struct(*[(F.col("span")[x] + F.col("start")).alias(x) for x in ("start", "end")])
-    removals = materialize(
+    start, end = (F.col("span")[side] + F.col("start") for side in ("start", "end"))
+    removals = (
         salted_join(passages.drop("data", "route"), copied, ["passage"], "doc")
         .select(*KEY, "start", F.explode(spans).alias("span"))
+        # Spans that start this close together overlap, so a text has few of them for its length.
+        .groupBy(*KEY, F.floor(start / search.min_length))
+        .agg(F.struct(F.min(start).alias("start"), F.max(end).alias("end")).alias("span"))
         .groupBy(*KEY)
-        .agg(F.collect_set(in_text).alias("spans"))
+        .agg(F.collect_list("span").alias("spans"))
     )
 
     @F.arrow_udf(f"struct<removed: {_SPANS}, kept: binary>")
@@ -65,9 +68,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         return pa.array(results, pa.struct({"removed": _ARROW_SPANS, "kept": pa.binary()}))
 
     return (
-        keyed(docs)
-        .select(*KEY, "row.doc_id", _text_bytes())
-        .join(removals, KEY, "left")
+        join_back(keyed(docs).select(*KEY, "row.doc_id", _text_bytes()), removals, "left")
         .withColumn("result", excise("data", "spans"))
         .select("doc_id", F.length("data").cast("long").alias("n_bytes"), "result.*")
     )
@@ -79,7 +80,8 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     The repeats are those that several documents hold, and they are maximal: their occurrences do
     not all go on alike on either side. Only where a repeat runs through a passage that still more
     places hold may it come in parts, that passage and the stretches beside it, each with all its
-    own occurrences. A null id is given as the largest 64-bit number.
+    own occurrences; so does an occurrence across a multiple of 1 MiB in its text. A null id is
+    given as the largest 64-bit number.
     """
     passages = _stored_passages(docs, search, cuts_periodic=False)
     inner = _search(passages, search, _occurrences, "part binary, offset bigint, length bigint")

@@ -3,12 +3,14 @@
 import hashlib
 import random
 from collections import defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from petrilab.llm.passages import shared_passages
 from petrilab.llm.repeats import RepeatSearch, remove_repeats, repeat_groups
 from petrilab.llm.suffix_arrays import EnhancedSuffixArray
 from tests.llm import brute_force
@@ -65,7 +67,7 @@ def test_the_interval_tree_gives_every_maximal_repeat_with_all_occurrences(texts
     [
         RepeatSearch(),
         RepeatSearch(20, shard_bytes=3000, route_bytes=2**17),
-        RepeatSearch(21, shard_bytes=5000, route_bytes=2**12),
+        RepeatSearch(21, shard_bytes=5000, route_bytes=2**10),
         RepeatSearch(1),
     ],
 )
@@ -86,6 +88,15 @@ def test_a_text_longer_than_a_section_is_matched_across_the_cut(spark):
     assert_removes_like_brute_force(spark, texts, RepeatSearch())
 
 
+def test_long_periodic_texts_travel_as_few_different_passages(spark):
+    docs = documents(spark, ["word " * 1_000_000, "a " + "word " * 900_000 + "end"])
+    texts = docs.selectExpr("doc_id AS doc", "0L AS digest", "binary(text) AS data")
+    passages = shared_passages(texts, *astuple(RepeatSearch()), cuts_periodic=True)
+    counts = [row["count"] for row in passages.groupBy("data").count().collect()]
+    assert len(counts) < 20 and sum(counts) < 100_000
+    assert remove_repeats(docs).filter("doc_id = 1").first().kept == b"aend"
+
+
 @pytest.mark.parametrize("route_bytes", [2**22, 2**9, 2**7])
 def test_a_group_is_maximal_and_whole_however_it_was_routed(spark, route_bytes):
     passage, other = prose(1, 40), prose(2, 20)
