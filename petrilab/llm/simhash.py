@@ -6,8 +6,8 @@ only the tiles whose counts are within the radius. NumPy compares two tiles by e
 count, and each task reduces its matches to a forest, so that pairs are never listed.
 
 Tiles alone would make the work quadratic in a large corpus. There, fingerprints are first bucketed
-by ``radius + 1`` disjoint groups of bits, of which two linked fingerprints must share one. That
-keeps buckets at a fixed size and loses no link.
+by groups of bits, chosen so that two linked fingerprints must share a bucket (Manku, Jain and Das
+Sarma, 2007). That keeps buckets at a fixed size and loses no link.
 
 Null, empty and wordless texts have the fingerprint zero and link like any other. Rows with a null
 or repeated id are grouped by their texts alone.
@@ -16,7 +16,7 @@ or repeated id are grouped by their texts alone.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +101,8 @@ def close_links(prints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
             for links in _matches(left.values.to_numpy(), right.values.to_numpy(), radius)
         )
 
-    return _tile_pairs(prints, simhash).mapInArrow(compare, LINKS)
+    # A repeated task may choose other links to the same effect, so they must not feed a shuffle.
+    return materialize(_tile_pairs(prints, simhash).mapInArrow(compare, LINKS))
 
 
 def _grouped_fingerprints(docs: DataFrame, simhash: SimHash) -> tuple[DataFrame, DataFrame]:
@@ -166,13 +167,21 @@ def _tile_pairs(prints: DataFrame, simhash: SimHash) -> DataFrame:
 
 
 def _buckets(n_prints: int, simhash: SimHash) -> Column:
-    """The buckets of a ``fingerprint``; any two within the radius have one in common."""
-    n_groups = simhash.radius + 1
-    bits = min(math.ceil(math.log2(max(n_prints / simhash.bucket_rows, 1))), 48, 64 // n_groups)
-    if 2**bits <= n_groups:
-        return F.array(F.lit(0))
-    shifted = [F.shiftrightunsigned("fingerprint", group * bits) for group in range(n_groups)]
-    return F.array(*[x.bitwiseAND(2**bits - 1) + at * 2**bits for at, x in enumerate(shifted)])
+    """The buckets of a ``fingerprint``; any two within the radius have one in common.
+
+    Of ``radius + n_intact`` disjoint groups of bits, such fingerprints agree in ``n_intact``.
+    """
+    bits = math.ceil(math.log2(max(n_prints / simhash.bucket_rows, 1)))
+    for n_intact in (1, 2, 3):
+        n_groups = simhash.radius + n_intact
+        width = min(math.ceil(bits / n_intact), 63 // n_groups)
+        if width * n_intact >= bits:
+            break
+    groups = [(2**width - 1) << (at * width) for at in range(n_groups)]
+    masks = [sum(chosen) for chosen in combinations(groups, n_intact)]
+    if len(masks) >= 2 ** (width * n_intact):
+        masks = [0]
+    return F.array(*[F.xxhash64(F.lit(x), F.col("fingerprint").bitwiseAND(x)) for x in masks])
 
 
 def _matches(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[Links]:

@@ -28,13 +28,18 @@ def test_fingerprint_follows_its_definition(text):
 
 @pytest.mark.parametrize(
     "simhash",
-    [SimHash(tile_rows=4), SimHash(tile_rows=2, bucket_rows=8), SimHash(radius=1, bucket_rows=50)],
+    [
+        SimHash(tile_rows=4),
+        SimHash(tile_rows=2, bucket_rows=8),
+        SimHash(radius=1, bucket_rows=50),
+        SimHash(radius=7, bucket_rows=1),
+    ],
 )
 def test_links_connect_what_all_pairs_do(spark, simhash):
     generator = random.Random(1)
     prints = [0, 2**64 - 1, *(generator.getrandbits(64) for _ in range(20))]
     for _ in range(500):
-        flips = generator.sample(range(64), generator.randint(1, 6))
+        flips = generator.sample(range(64), generator.randint(1, simhash.radius + 2))
         prints.append(generator.choice(prints) ^ sum(1 << bit for bit in flips))
     signed = {value - 2**64 * (value >> 63) for value in prints}
     table = small_table(spark, zip(signed), "fingerprint bigint")
