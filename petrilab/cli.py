@@ -9,7 +9,7 @@ import datetime
 import inspect
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +36,9 @@ _ARGUMENT_TYPES = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the one of ``jobs``, by default the lab's own, that the arguments name."""
+    parser = _parser(jobs or DATASET_JOBS | FILE_JOBS | STREAMING_JOBS)
     options = parser.parse_args(argv)
     if getattr(options, "save_as", None) and not options.output:
         parser.error("--save-as needs --output")
@@ -85,10 +86,10 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="petrilab", description="Run one of the lab's jobs.")
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
-    for name, job in {**DATASET_JOBS, **FILE_JOBS, **STREAMING_JOBS}.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)

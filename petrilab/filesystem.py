@@ -110,7 +110,12 @@ class TemporaryFolder(Location):
 
 
 class TaskStorage:
-    """Opens URIs inside tasks, with the session's S3A endpoints and keys and its ViewFs mounts."""
+    """Opens URIs inside tasks, with the session's S3A endpoints and keys and its mount tables.
+
+    A mount table applies to its host under any scheme. One can thus tell tasks where a store that
+    Arrow has no client for is mounted:
+    ``fs.viewfs.mounttable.HOST.linkFallback=file:///mnt/store``.
+    """
 
     def __init__(self, settings: Mapping[str, str] | None = None):
         self._settings = dict(settings or {})
@@ -165,10 +170,11 @@ class TaskStorage:
         return options | {"scheme": "http" if setting(_S3_TLS) == "false" else "https"}
 
     def _unmounted(self, uri: str) -> str:
-        scheme, table, path, _, _ = urlsplit(uri)
-        if scheme != "viewfs":
+        scheme, host, path, _, _ = urlsplit(uri)
+        table = host.partition(":")[0] or ("default" if scheme == "viewfs" else None)
+        if not table:
             return uri
-        links, mount = f"fs.viewfs.mounttable.{table or 'default'}.link", path
+        links, mount = f"fs.viewfs.mounttable.{table}.link", path
         while mount and f"{links}.{unquote(mount)}" not in self._settings:
             mount = mount.rpartition("/")[0]
         target = self._settings.get(f"{links}.{unquote(mount)}" if mount else f"{links}Fallback")

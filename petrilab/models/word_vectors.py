@@ -28,8 +28,8 @@ class Training:
     """
 
     min_count: int = 5
-    epochs: int = 3
-    partitions: int = 4
+    epochs: int = 1
+    partitions: int = 8
     dimensions: int = 100
     context: int = 5
     seed: int = 0

@@ -1,10 +1,14 @@
 """The file formats of shared datasets and the options that they are read and written with."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from petrilab.workspace import PARQUET_OPTIONS
 
 _STANDARD_CSV = {"header": "true", "escape": '"', "multiLine": "true"}
+# A line in which every quoted field is closed again.
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -50,9 +54,13 @@ def scan_table(
 ) -> DataFrame:
     """The files at ``address`` as one table; types are inferred unless ``schema`` is given.
 
-    CSV has a header and may have line breaks in quoted fields. JSON has one record per line, or
-    one nested document per file with the reader option ``multiLine=True``.
+    CSV has a header and may have line breaks in quoted fields; unless it does, large files are read
+    in parallel splits. JSON has one record per line, or one nested document per file with the
+    reader option ``multiLine=True``.
     """
     if file_format not in READ_OPTIONS:
         raise ValueError(f"the format must be one of {sorted(READ_OPTIONS)}, not {file_format!r}")
+    if file_format == "csv" and "multiLine" not in options:
+        lines = spark.read.options(**options).text(address)
+        options["multiLine"] = not lines.filter(~F.col("value").rlike(_CLOSED_RECORD)).isEmpty()
     return spark.read.load(address, file_format, schema, **(READ_OPTIONS[file_format] | options))

@@ -112,7 +112,10 @@ def test_tasks_get_the_sessions_s3_endpoint_and_keys(spark, settings, monkeypatc
 
 
 def test_a_store_that_tasks_cannot_open_is_read_by_spark(spark, tmp_path, monkeypatch, caplog):
-    assert not TaskStorage().reaches("alluxio://master:19998/corpus")
+    address = "alluxio://master:19998/corpus"
+    mounted = TaskStorage({"fs.viewfs.mounttable.master.linkFallback": "file:///mnt/cache"})
+    assert not TaskStorage().reaches(address) and mounted.locate(address)[1] == "/mnt/cache/corpus"
+
     monkeypatch.setattr(FileTree, "_is_reached_by_tasks", lambda self: False)
     laid_out = {"b/a.tar.gz": tar_gz(("a", b"text")), "b/n.txt": b"x\ny", "b/_done.txt": b"x"}
     tree = FileTree(spark, write_files(tmp_path, laid_out))

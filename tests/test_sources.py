@@ -120,6 +120,13 @@ def test_plain_files_load_by_name_and_unknown_names_are_refused(spark, tmp_path)
         collection.load("../rates")
 
 
+def test_a_large_csv_without_quoted_line_breaks_is_read_in_splits(spark, tmp_path):
+    content = b"n,note\r\n" + b'1,"a, ""b"" and some more words"\r\n' * 300_000
+    rows = Collection(spark, write_files(tmp_path, {"notes.csv": content})).load("notes")
+    assert_rows(rows.groupBy("n", "note").count(), [(1, 'a, "b" and some more words', 300_000)])
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_nested_documents_can_be_read_without_a_schema(spark, tmp_path):
     folder = write_files(tmp_path, {"a.json": b'{\n"publisher": {"name": "n"},\n"tags": [1]\n}'})
     documents = scan_table(spark, folder, "json", multiLine=True)
