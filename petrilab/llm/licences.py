@@ -164,7 +164,32 @@ def train_licence_model(
         dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist())),
         {x: [row.pairs for row in known if row.family == x and row.pairs] for x in templates},
     )
-    return _calibrated(model, examples.filter("is_held_out"))
+    return calibrated(model, examples.filter("is_held_out"))
+
+
+def calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
+    """Fold in the temperature and the unknown class's bias that give the least log loss.
+
+    ``held_out`` has each example's features as ``grams``, and its class's position as ``label``.
+    """
+    adjusted = F.transform(
+        "scores",
+        lambda score, at: score / F.col("temperature") + F.col("bias") * (at == 0).cast("int"),
+    )
+    loss = bind(adjusted, lambda scores: _log_sum_exp(scores) - scores[F.col("label")])
+    temperature, bias = (
+        held_out.select("label", once(model.scores(F.col("grams"))).alias("scores"))
+        .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
+        .withColumn("bias", F.explode(F.lit(_UNKNOWN_BIASES)))
+        .groupBy("temperature", "bias")
+        .agg(F.avg(loss).alias("loss"))
+        .orderBy("loss", "temperature", "bias")
+        .first()
+    )[:2]
+    intercepts = np.divide(model.intercepts, temperature)
+    intercepts[0] += bias
+    weights = {gram: np.divide(row, temperature).tolist() for gram, row in model.weights.items()}
+    return replace(model, intercepts=intercepts.tolist(), weights=weights)
 
 
 def _variants(seeds: DataFrame, telling_words: list[str]) -> DataFrame:
@@ -190,28 +215,6 @@ def _variants(seeds: DataFrame, telling_words: list[str]) -> DataFrame:
     )
 
 
-def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
-    """Fold in the temperature and the unknown class's bias that give the least log loss."""
-    adjusted = F.transform(
-        "scores",
-        lambda score, at: score / F.col("temperature") + F.col("bias") * (at == 0).cast("int"),
-    )
-    loss = bind(adjusted, lambda scores: _log_sum_exp(scores) - scores[F.col("label")])
-    temperature, bias = (
-        held_out.select("label", once(model.scores(F.col("grams"))).alias("scores"))
-        .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
-        .withColumn("bias", F.explode(F.lit(_UNKNOWN_BIASES)))
-        .groupBy("temperature", "bias")
-        .agg(F.avg(loss).alias("loss"))
-        .orderBy("loss", "temperature", "bias")
-        .first()
-    )[:2]
-    intercepts = np.divide(model.intercepts, temperature)
-    intercepts[0] += bias
-    weights = {gram: np.divide(row, temperature).tolist() for gram, row in model.weights.items()}
-    return replace(model, intercepts=intercepts.tolist(), weights=weights)
-
-
 def _tokens(text: Column) -> Column:
     return words(F.replace(text, F.lit("icence"), F.lit("icense")))
 

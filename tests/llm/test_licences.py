@@ -1,9 +1,11 @@
 """The licence classifier on wordings that it was not trained on."""
 
+import math
+
 import pytest
 
 from petrilab.llm.licence_texts import TEMPLATES
-from petrilab.llm.licences import scan_licences, train_licence_model
+from petrilab.llm.licences import LicenceModel, calibrated, scan_licences, train_licence_model
 from petrilab.sources.literals import small_table
 from tests.llm.corpora import documents, prose
 
@@ -65,6 +67,14 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
     assert [(notice.family, notice.confirmed) for notice in row.notices] == [("LGPL", False)]
 
 
+def test_calibration_brings_probabilities_to_the_held_out_frequencies(spark):
+    overconfident = LicenceModel(["unknown", "lab"], [2.0, 0.0], {"terms": [0.0, 6.0]}, {"lab": []})
+    rows = [(0, [])] * 9 + [(1, [])] + [(0, ["terms"])] * 3 + [(1, ["terms"])] * 7
+    model = calibrated(overconfident, small_table(spark, rows, "label int, grams array<string>"))
+    assert scan(spark, model, ["terms"])[0].notices[0].probability == pytest.approx(0.7, abs=0.05)
+    assert math.exp(model.intercepts[0] - model.intercepts[1]) == pytest.approx(9, rel=0.2)
+
+
 def test_own_templates_and_labelled_paragraphs_are_learned(spark):
     denials = [(f"{prose(at, 3)} never shared under the lab terms", None) for at in range(200)]
     labelled = small_table(spark, [*denials, (None, "lab")], "text string, family string")
