@@ -18,11 +18,10 @@ from petrilab.functions.expressions import once
 from petrilab.functions.geometry import polygons
 from petrilab.functions.json_text import parse_document
 from petrilab.functions.text import decode_utf8, is_utf8
+from petrilab.operators import contents
 from petrilab.operators.objects import with_sizes
 
 NOT_UTF8 = "not UTF-8"
-LARGE_FILE_BYTES = 2**20
-RECORDS_PER_RUN = 1024
 
 # Column types from the narrowest to the widest; a column takes the widest among its values.
 _INFERRED_TYPES = ["empty", "integer", "decimal", "text"]
@@ -134,7 +133,8 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     fields differs from the header's are left out.
     """
     file = _identity(files)
-    largest = with_sizes(files).agg(F.max("size_bytes")).first()[0] or 0
+    if (with_sizes(files).agg(F.max("size_bytes")).first()[0] or 0) > contents.PIECE_BYTES:
+        files = contents.csv_pieces(files)
     value = F.col("value")
     width = (
         F.when((F.col("record_index") == 0) | (value == ""), 0)
@@ -143,7 +143,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         .otherwise(3)
     )
     return (
-        _csv_fields(files, spread_records=largest > LARGE_FILE_BYTES)
+        _csv_fields(files)
         .filter(F.size("fields") == F.size("header"))
         .select("*", F.posexplode("fields").alias("column_index", "value"))
         .withColumns({"column_name": F.get("header", "column_index"), "width": width})
@@ -155,26 +155,13 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def _csv_fields(files: DataFrame, spread_records: bool = False) -> DataFrame:
-    """Each ``record`` with its ``fields`` and its file's ``header``; nulls for an empty file.
-
-    Only finding the records needs a file whole. With ``spread_records`` they are then spread over
-    the cluster in runs, so that the fields of a large file do not keep a single task busy.
-    """
-    last_record = F.greatest(F.size("records") - 1, F.lit(0))
-    runs = (
+def _csv_fields(files: DataFrame) -> DataFrame:
+    """Each ``record`` with its ``fields`` and its file's ``header``; nulls for an empty file."""
+    records = F.posexplode_outer("records").alias("record_index", "record")
+    return (
         files.withColumn("records", once(csv_records(decode_utf8("content", errors="replace"))))
         .withColumn("header", once(csv_fields(F.get("records", 0))))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_record, F.lit(RECORDS_PER_RUN))))
-        .withColumn("run", F.slice("records", F.col("start") + 1, RECORDS_PER_RUN))
-        .drop("content", "records")
-    )
-    if spread_records:
-        runs = runs.hint("rebalance")
-    return (
-        runs.select("*", F.posexplode_outer("run").alias("offset", "record"))
-        .withColumn("record_index", F.col("start") + F.col("offset"))
-        .select(*_identity(files), "header", "record_index", "record")
+        .select(*_identity(files), "header", records)
         .withColumn("fields", once(csv_fields("record")))
     )
 

@@ -110,13 +110,15 @@ def test_profile_takes_nan_and_zero_as_one_value_each(spark):
     assert_rows(column_profile(small_table(spark, values, "`a.b` double")), [("a.b", 5, 1, 2)])
 
 
-def test_csv_records_keep_their_place_and_header_across_runs(spark, monkeypatch):
-    monkeypatch.setattr(documents, "LARGE_FILE_BYTES", 1000)
-    numbers = range(1, 3 * documents.RECORDS_PER_RUN)
+def test_csv_records_keep_their_place_and_types_span_all_pieces(spark, monkeypatch):
+    monkeypatch.setattr(contents, "PIECE_BYTES", 1000)
+    numbers = range(1, 3072)
     content = "other,n\n" + "".join(f'"a\nb",{number}\n' for number in numbers)
     files = small_table(spark, [(content.encode(),)], "content binary")
     expected = [(0, "n", None), *[(number, str(number), None) for number in numbers]]
     assert_rows(documents.csv_columns(files, ["n"]), expected)
+    types = [(0, "other", len(numbers), "text"), (1, "n", len(numbers), "integer")]
+    assert_rows(documents.infer_column_types(files), types)
 
 
 def test_large_archives_are_streamed_in_batches(spark, monkeypatch):
