@@ -12,7 +12,6 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,6 @@ from petrilab.functions.expressions import bind, once
 from petrilab.functions.text import words
 from petrilab.llm.licence_texts import CREDITS, FUNCTION_WORDS, ORDINARY_SENTENCES, TEMPLATES
 from petrilab.operators.partitioning import spread
-from petrilab.sources.literals import small_table
 from petrilab.workspace import materialize
 
 UNKNOWN = "unknown"
@@ -132,13 +130,14 @@ def train_licence_model(
     """
     classes = [UNKNOWN, *sorted(templates)]
     wordings = {**templates, UNKNOWN: ORDINARY_SENTENCES}
-    seeds = small_table(
-        spark,
-        [(family, text) for family in classes for text in wordings[family]],
-        "family string, text string",
-    ).select("family", _tokens(F.col("text")).alias("tokens"))
-    known = seeds.filter(F.col("family") != UNKNOWN).withColumn("pairs", _pairs(F.col("tokens")))
-    known = known.collect()
+    seeds = (
+        spark.range(1, numPartitions=1)
+        .select(F.explode(_constant(wordings, "map<string, array<string>>")))
+        .select(F.col("key").alias("family"), F.explode("value").alias("text"))
+        .select("family", _tokens(F.col("text")).alias("tokens"))
+    )
+    paired = seeds.withColumn("pairs", _pairs(F.col("tokens")))
+    known = paired.filter(F.col("family") != UNKNOWN).collect()
     vocabulary = sorted(filter(_is_telling, {x for row in known for x in row.tokens + row.pairs}))
 
     examples = _variants(seeds, [gram for gram in vocabulary if " " not in gram])
@@ -186,10 +185,10 @@ def calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
         .orderBy("loss", "temperature", "bias")
         .first()
     )[:2]
-    intercepts = np.divide(model.intercepts, temperature)
+    intercepts = [value / temperature for value in model.intercepts]
     intercepts[0] += bias
-    weights = {gram: np.divide(row, temperature).tolist() for gram, row in model.weights.items()}
-    return replace(model, intercepts=intercepts.tolist(), weights=weights)
+    weights = {gram: [value / temperature for value in row] for gram, row in model.weights.items()}
+    return replace(model, intercepts=intercepts, weights=weights)
 
 
 def _variants(seeds: DataFrame, telling_words: list[str]) -> DataFrame:

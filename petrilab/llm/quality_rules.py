@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from petrilab.llm import sketches
 from petrilab.llm.batches import split_words, text_slices
+from petrilab.llm.rows import KEY, keyed, without
 from petrilab.operators.partitioning import salted_join, spread
 from petrilab.workspace import materialize
 
@@ -86,8 +87,13 @@ def apply_quality_rules(
     )
 
 
+def keep_passing(docs: DataFrame, **options: object) -> DataFrame:
+    """The rows of ``docs`` that :func:`apply_quality_rules` keeps, given its ``options``."""
+    return without(docs, apply_quality_rules(docs, **options).filter("NOT kept"))
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, ``lang``, ``source``, the ``COUNTS`` and ``base_failed``.
+    """For every row: its ``KEY``, ``doc_id``, ``lang``, ``source``, ``COUNTS`` and ``base_failed``.
 
     ``word_chars`` counts the code points in words, and ``n_symbols`` the ``SYMBOLS``. ``n_lines``
     counts the lines with a word, and ``n_dup_lines`` those equal to an earlier one.
@@ -97,10 +103,11 @@ def text_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             counts = _word_counts(batch["text"]) | _line_counts(batch["text"])
-            labels = {name: batch[name] for name in ("doc_id", "lang", "source")}
+            labels = {name: batch[name] for name in batch.column_names if name != "text"}
             yield pa.record_batch(labels | {name: counts[name].astype(np.int64) for name in COUNTS})
 
-    texts = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("row.text", F.lit("")).alias("text")
+    texts = keyed(docs).select(*KEY, "row.doc_id", "row.lang", "row.source", text)
     schema = texts.drop("text").withColumns({x: F.lit(0).cast("long") for x in COUNTS}).schema
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | is_repetitive

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from petrilab.functions.expressions import ColumnOrName
 from petrilab.llm.rows import number_with_ties
+from petrilab.sources.tables import SharedTable
 from petrilab.workspace import materialize
 
 # The multiplier of the paper's linear congruential generator.
@@ -68,7 +69,21 @@ def assign_shards(
     return numbered.join(firsts, "shard").select(row.alias("row")).select("row.*")
 
 
-def rows_to_move(rows: DataFrame, n_shards: int, n_grown: int, key: str = "doc_id") -> DataFrame:
-    """The rows that change shard when there are ``n_grown``, with ``shard`` and ``grown_shard``."""
-    shards = {"shard": shard_of(key, n_shards), "grown_shard": shard_of(key, n_grown)}
-    return rows.withColumns(shards).filter(F.col("shard") != F.col("grown_shard"))
+def write_shards(rows: DataFrame, table: SharedTable, n_shards: int, key: str = "doc_id") -> None:
+    """Make ``rows`` the contents of ``table``, with a folder for each ``shard``."""
+    table.replace(rows.withColumn("shard", shard_of(key, n_shards)), split_by="shard")
+
+
+def append_shards(table: SharedTable, n_shards: int, n_grown: int, key: str = "doc_id") -> None:
+    """Grow a table from ``n_shards`` to ``n_grown``, writing only the rows that move.
+
+    The old shards stay as they are, so readers can keep to the old count until they switch.
+    """
+    rows = read_shards(table, n_shards, key).withColumn("shard", shard_of(key, n_grown))
+    new_shards = table.spark.range(n_shards, n_grown).toDF("shard")
+    table.replace_parts(rows.filter(F.col("shard") >= n_shards), holding=new_shards)
+
+
+def read_shards(table: SharedTable, n_shards: int, key: str = "doc_id") -> DataFrame:
+    """Every row once, in the ``shard`` that it has among ``n_shards``."""
+    return table.read().filter(F.col("shard") == shard_of(key, n_shards))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petrilab.llm import resampling, sketches
-from petrilab.llm.quality_rules import apply_quality_rules
+from petrilab.llm.quality_rules import apply_quality_rules, keep_passing
 from petrilab.llm.resampling import importance_resample, ngram_counts, resample_like_labelled
 from petrilab.sources.collection import Collection
 from petrilab.sources.literals import small_table
@@ -46,6 +46,7 @@ def test_the_same_text_passes_in_one_source_and_fails_in_another(spark):
     docs = small_table(spark, rows, "doc_id int, lang string, source string, text string")
     verdicts = apply_quality_rules(docs).filter("NOT kept").select("doc_id", "outlying")
     assert_rows(verdicts, [(0, ["symbols"]), (2, ["symbols"]), (4, ["symbols"])])
+    assert_rows(keep_passing(docs), [row for row in rows if row[0] not in (0, 2, 4)])
 
 
 def test_ngrams_are_counted_within_each_text(spark):

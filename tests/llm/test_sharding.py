@@ -4,7 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from petrilab.llm.sharding import assign_shards, jump_hash, rows_to_move, shard_of
+from petrilab.llm.sharding import (
+    append_shards,
+    assign_shards,
+    jump_hash,
+    read_shards,
+    shard_of,
+    write_shards,
+)
+from petrilab.sources.tables import SharedTable
 from tests.support import assert_rows, tuples
 
 
@@ -23,12 +31,19 @@ def test_jump_hash_equals_the_scalar_algorithm(n_shards):
     assert jump_hash(np.array(keys, np.uint64), n_shards).tolist() == expected
 
 
-def test_shards_are_even_and_growing_moves_only_what_it_must(spark):
-    rows = spark.range(40_000).toDF("doc_id")
-    sizes = [size for _, size in tuples(rows.groupBy(shard_of("doc_id", 8)).count())]
-    assert sizes == pytest.approx([5000] * 8, rel=0.06)
-    moved = dict(tuples(rows_to_move(rows, 8, 10).groupBy("grown_shard").count()))
-    assert moved == pytest.approx({8: 4000, 9: 4000}, rel=0.06)
+def test_shards_are_even_and_growing_writes_only_what_must_move(spark, tmp_path):
+    rows, table = spark.range(40_000).toDF("doc_id"), SharedTable(spark, str(tmp_path))
+    write_shards(rows, table, 8)
+    old_folders = table.editions.current()["folders"]
+    for _ in range(2):
+        append_shards(table, 8, 10)
+
+    assert table.editions.current()["folders"][:8] == old_folders
+    sizes = [size for _, size in sorted(tuples(table.read().groupBy("shard").count()))]
+    assert sizes == pytest.approx([5000] * 8 + [4000] * 2, rel=0.06)
+    for n_shards in (8, 10):
+        expected = tuples(rows.withColumn("shard", shard_of("doc_id", n_shards)))
+        assert_rows(read_shards(table, n_shards), expected)
 
 
 def test_slots_ignore_partitioning_and_number_a_hot_key(spark, as_if_large):
