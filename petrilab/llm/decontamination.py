@@ -5,8 +5,8 @@ taken at every position of both sides and joined. A hit fixes how a document lie
 and the words around the hits are then compared one by one. Everything runs as Spark SQL functions.
 
 Words are lower-cased runs of letters and numbers. Null and empty texts have none and match nothing.
-Items with the same words count as one, under their smallest ``item_id``. Null ids are passed on, and
-repeated rows are treated alike.
+Items with the same words count as one, under their smallest ``item_id``. Null ids are passed on,
+and repeated rows are treated alike.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from petrilab.functions.expressions import once
 from petrilab.functions.text import words
-from petrilab.llm.rows import KEY, keyed, without
+from petrilab.llm.rows import KEY, join_back, keyed, without
 from petrilab.operators.partitioning import spread
 from petrilab.workspace import materialize
 
@@ -63,8 +63,9 @@ def find_contamination(
     """For every row of ``docs``: ``doc_id``, whether it is ``contaminated``, and its ``overlaps``.
 
     ``benchmark`` has ``item_id`` and ``text``. An overlap gives the ``item_id``, the words at which
-    it begins (``doc_start`` and ``item_start``, from 0), ``n_words`` and ``n_substituted``. It runs
-    from the first to the last matching word of the passing windows in one alignment.
+    it begins (``doc_start`` and ``item_start``, from 0) and ``n_words``. It runs from the first to
+    the last word that matches in a passing window of one alignment, and ``n_substituted`` counts
+    the other words between them.
     """
     overlap = F.struct("item_id", "doc_start", "item_start", "n_words", "n_substituted")
     found = (
@@ -100,28 +101,42 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     )
     n_seeds = len(matching.masks) * (items.agg(F.sum(F.size("tokens"))).first()[0] or 0)
     item_seeds = _seeds(items, ["item"], matching).withColumnRenamed("at", "item_at")
+    hits = _hits(docs, item_seeds, n_seeds <= MAX_BROADCAST_SEEDS, matching)
     if n_seeds <= MAX_BROADCAST_SEEDS:
-        items, item_seeds = F.broadcast(items), F.broadcast(item_seeds)
+        items = F.broadcast(items)
 
-    texts = keyed(spread(docs)).select(*KEY, "row.text")
-    hits = materialize(
-        _seeds(texts.select(*KEY, once(_tokens("text")).alias("tokens")), KEY, matching)
-        .join(item_seeds, "seed")
-        .groupBy(*KEY, "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("item", "shift", "first_hit", "last_hit")).alias("hits"))
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    start = F.greatest(F.col("at") - matching.window + 1, shift, F.lit(0))
+    context = F.slice("tokens", start + 1, F.col("at") + matching.window - start)
+    around_hits = hits.select(*KEY, "item", shift, start.alias("start"), context.alias("context"))
+    n_words = F.max("at") - F.min("at") + 1
+    return (
+        _verified_words(around_hits.join(items, "item"), matching)
+        .groupBy(*KEY, "item", "item_id", "shift")
+        .agg(
+            F.min("at").alias("doc_start"),
+            (F.min("at") - F.col("shift")).alias("item_start"),
+            n_words.alias("n_words"),
+            (n_words - F.size(F.collect_set("at"))).alias("n_substituted"),
+        )
     )
 
-    start = F.greatest(F.col("first_hit") - matching.window + 1, F.col("shift"), F.lit(0))
-    around_hits = F.slice("tokens", start + 1, F.col("last_hit") + matching.window - start)
-    contexts = (
-        texts.join(hits, KEY)
-        .select(*KEY, "hits", once(_tokens("text")).alias("tokens"))
-        .select(*KEY, "tokens", F.inline("hits"))
-        .select(*KEY, "item", "shift", start.alias("start"), around_hits.alias("context"))
-    )
-    return _verified(contexts.join(items, "item"), matching)
+
+def _hits(docs: DataFrame, item_seeds: DataFrame, is_small: bool, matching: Matching) -> DataFrame:
+    """Where a document's seeds are an item's, with the document's ``tokens``.
+
+    A small benchmark meets the texts where they lie. A large one meets the bare seeds in a shuffle,
+    and the hits then go back to their texts.
+    """
+    texts = keyed(spread(docs)).select(*KEY, "row.text")
+    tokens = once(_tokens("text")).alias("tokens")
+    seeds = _seeds(texts.select(*KEY, tokens), [*KEY, "tokens"], matching)
+    if is_small:
+        return seeds.join(F.broadcast(item_seeds), "seed")
+    hit = F.struct("item", "at", "item_at")
+    hits = seeds.join(item_seeds, "seed").groupBy(*KEY).agg(F.collect_set(hit).alias("hits"))
+    with_tokens = join_back(texts, hits, "inner").select(*KEY, "hits", tokens)
+    return with_tokens.select(*KEY, "tokens", F.inline("hits"))
 
 
 def _tokens(text: str) -> Column:
@@ -137,43 +152,33 @@ def _seeds(rows: DataFrame, keys: list[str], matching: Matching) -> DataFrame:
         return F.when(at + len(mask) <= length, F.xxhash64(F.lit(number), *kept))
 
     seeds = F.array(*[seed(number, mask) for number, mask in enumerate(matching.masks)])
-    positions = rows.select(*keys, "tokens", F.explode(F.sequence(F.lit(0), length)).alias("at"))
+    positions = rows.withColumn("at", F.explode(F.sequence(F.lit(0), length)))
     return positions.select(*keys, "at", F.explode(seeds).alias("seed"))
 
 
-def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
-    """Compare each ``context`` with its item's ``tokens``, and measure those that overlap."""
+def _verified_words(candidates: DataFrame, matching: Matching) -> DataFrame:
+    """The words, ``at`` their places, that match the item in a passing window of a ``context``."""
     item_start = F.col("start") - F.col("shift")
     length = F.least(F.size("context"), F.size("tokens") - item_start)
-    agrees = F.zip_with(
-        F.slice("context", 1, length),
-        F.slice("tokens", item_start + 1, length),
-        lambda own, theirs: own == theirs,
+    aligned = candidates.withColumns(
+        {
+            "context": F.slice("context", 1, length),
+            "tokens": F.slice("tokens", item_start + 1, length),
+            "window": F.least(F.size("tokens"), F.lit(matching.window)),
+        }
     )
+    agrees, window = F.zip_with("context", "tokens", lambda a, b: a == b), F.col("window")
+    allowed = F.lit([matching.tolerance(size) for size in range(matching.window + 1)])[window]
 
-    def n_differing(start: Column, count: Column) -> Column:
-        return F.size(F.array_remove(F.slice("agrees", start + 1, count), True))
+    def passes(at: Column) -> Column:
+        n_differing = F.size(F.array_remove(F.slice("agrees", at + 1, window), True))
+        return (at + window <= F.size("agrees")) & (n_differing <= allowed)
 
-    window = F.least(F.size("tokens"), F.lit(matching.window))
-    allowed = F.lit([matching.tolerance(size) for size in range(matching.window + 1)])[window]
-    passing = F.filter(
-        F.sequence(F.lit(0), F.size("agrees") - 1),
-        lambda at: (at + window <= F.size("agrees")) & (n_differing(at, window) <= allowed),
-    )
     covered = F.sequence(F.array_min("passing"), F.array_max("passing") + window - 1)
-    first = F.array_min("matched")
-    n_words = F.array_max("matched") - first + 1
     return (
-        candidates.withColumn("agrees", once(agrees))
-        .withColumn("passing", once(passing))
-        .filter(F.size("passing") > 0)
-        .withColumn("matched", once(F.filter(covered, lambda at: F.col("agrees")[at])))
-        .select(
-            *KEY,
-            "item_id",
-            (F.col("start") + first).alias("doc_start"),
-            (item_start + first).alias("item_start"),
-            n_words.alias("n_words"),
-            n_differing(first, n_words).alias("n_substituted"),
-        )
+        aligned.withColumn("agrees", once(agrees))
+        .withColumn("passing", once(F.filter(F.sequence(F.lit(0), F.size("agrees") - 1), passes)))
+        .withColumn("place", F.explode(covered))
+        .filter(F.col("agrees")[F.col("place")])
+        .withColumn("at", F.col("start") + F.col("place"))
     )

@@ -41,6 +41,13 @@ def test_short_items_must_appear_whole_and_the_shortest_are_ignored(spark):
     assert_rows(drop_contaminated(documents(spark, texts), items), list(enumerate(texts))[1:])
 
 
+def test_a_long_item_in_a_long_document_is_one_overlap(spark):
+    words = prose(1, 100_000).split()
+    docs, items = documents(spark, [" ".join(words)]), benchmark(spark, words[5000:20_000])
+    overlaps = find_contamination(docs, items).first().overlaps
+    assert list(map(tuple, overlaps)) == [(0, 5000, 0, 15_000, 0)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         Matching(masks=("11111",))
