@@ -28,6 +28,7 @@ from petrilab.settings import freeing_shuffles
 from petrilab.workspace import materialize
 
 _INDEX_BYTES = 2**17
+_INDEXES_PER_TASK = 24
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -126,7 +127,7 @@ def _search(
     n_bytes = passages.agg(F.sum("length")).first()[0] or 1
     n_indexes = math.ceil(n_bytes / min(_INDEX_BYTES, search.route_bytes))
     n_cores = passages.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_indexes, max(2 * n_cores, n_bytes // search.shard_bytes))
+    n_tasks = min(n_indexes, max(n_cores, n_indexes // _INDEXES_PER_TASK))
     with freeing_shuffles(passages.sparkSession):
         return materialize(
             passages.groupBy("route", "passage", "data")
