@@ -1,9 +1,13 @@
 """The awkward and empty collections, as the corpus jobs need them."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm import corpora
 
+settings.register_profile("patient", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("patient")
+
 
 @pytest.fixture(scope="package")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:

@@ -34,7 +34,7 @@ def optimum(lengths, capacity):
     return min(map(len, states))
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=8), st.integers(20, 23))
 def test_the_bound_never_exceeds_the_optimum(lengths, capacity):
     ordered = np.array(sorted(lengths, reverse=True))

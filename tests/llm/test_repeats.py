@@ -48,7 +48,7 @@ def patchwork(seed, n_texts):
     return generator.sample(texts, len(texts))
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(
     st.lists(st.text("ab\0", max_size=14).map(str.encode), min_size=1, max_size=4),
     st.integers(1, 4),
