@@ -23,7 +23,14 @@ _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 
 def update_from_upstream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Fetch the ``upstream_sources`` and rebuild the datasets that they feed.
+    """Fetch the ``upstream_sources`` and rebuild the datasets that they feed."""
+    return update_datasets(load_dataset(spark, root, "upstream_sources"), output)
+
+
+def update_datasets(
+    sources: DataFrame, output: str | None = None, address: str = "url"
+) -> DataFrame:
+    """Fetch every source, or its mirror in the column ``address``, and rebuild what has changed.
 
     Each source has a unique ``url``, its ``released_at`` and the name of its ``dataset``. A
     ``.tar.gz`` serves papers and a ``.jsonl`` case reports. ``upstream_papers`` and
@@ -35,13 +42,12 @@ def update_from_upstream(spark: SparkSession, root: str, output: str | None = No
     changed. Returns each dataset's ``n_sources``, ``n_unreachable``, ``was_rebuilt`` and
     ``n_rows``.
     """
-    shared = job_output(spark, output, "upstream-update")
-    sources = load_dataset(spark, root, "upstream_sources").select("url", "dataset", "released_at")
-    fetched = materialize(fetch_to_files(sources, "url", f"{shared.root}/_upstream_files"))
+    shared = job_output(sources.sparkSession, output, "upstream-update")
+    fetched = materialize(fetch_to_files(sources, address, f"{shared.root}/_upstream_files"))
     failures = fetched.withColumnRenamed("error", "problem")
     shared.report_problems("unreachable_sources", failures, ["url", "dataset"])
 
-    copies = fetched.filter(F.col("error").isNull()).select(*sources.columns, "file.*")
+    copies = fetched.dropna(subset="file").select("url", "dataset", "released_at", "file.*")
     built_from = shared.table("upstream_mirror")
     built_from.create_if_absent(copies.schema)
     last_good = built_from.read().drop("dataset")
