@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from petrilab.llm.batches import places_in_runs, run_starts
@@ -36,10 +36,10 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _SECTIONS = "doc bigint, digest bigint, start bigint, data binary"
 _ANCHORS = (
-    "bucket bigint, tag array<int>, block array<int>, count array<int>, shared array<boolean>, "
-    "varied array<boolean>, shard bigint"
+    "bucket int, tag array<int>, block array<int>, count array<int>, shared array<boolean>, "
+    "varied array<boolean>, shard int"
 )
-_ROUTES = "shard bigint, anchor array<bigint>, route array<bigint>"
+_ROUTES = "shard int, anchor array<bigint>, route array<bigint>"
 
 
 class _Runs(NamedTuple):
@@ -68,20 +68,19 @@ def shared_passages(
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(math.ceil(n_bytes / shard_bytes), min(n_tasks, 1 + n_bytes // _WIDE_BLOCK_BYTES))
-    shards = (
-        texts.mapInArrow(lambda batches: _sections(batches, window), _SECTIONS)
-        .withColumn("shard", F.pmod(F.xxhash64("doc", "digest", "start"), F.lit(n_shards)))
-        .repartition(n_shards, "shard")
-        .groupBy("shard")
-    )
-    routes = (
-        shards.applyInArrow(lambda x: _count_anchors(x, window, n_shards, route_bytes), _ANCHORS)
-        .repartition(n_shards, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _route_anchors(bucket, route_bytes), _ROUTES)
-        .repartition(n_shards, "shard")
+
+    def a_task_each(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(n_shards, number).groupBy(number)
+
+    sections = texts.mapInArrow(lambda batches: _sections(batches, window), _SECTIONS)
+    shard = F.pmod(F.xxhash64("doc", "digest", "start"), F.lit(n_shards)).cast("int")
+    shards = a_task_each(sections.withColumn("shard", shard), "shard")
+    anchors = shards.applyInArrow(
+        lambda shard: _count_anchors(shard, window, n_shards, route_bytes), _ANCHORS
     )
-    passages = shards.cogroup(routes.groupBy("shard")).applyInArrow(
+    buckets = a_task_each(anchors, "bucket")
+    routes = buckets.applyInArrow(lambda bucket: _route_anchors(bucket, route_bytes), _ROUTES)
+    passages = shards.cogroup(a_task_each(routes, "shard")).applyInArrow(
         lambda shard, known: _cut_passages(shard, known, window, n_shards, cuts_periodic),
         f"{_SECTIONS}, route bigint",
     )
@@ -150,7 +149,7 @@ def _route_anchors(bucket: pa.Table, route_bytes: int) -> pa.Table:
 
     total = np.bincount(group, counts)
     origin = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(origin, group, shards << 31 | blocks)
+    np.minimum.at(origin, group, shards.astype(np.int64) << 31 | blocks)
     widths = (_WIDE_BLOCK_BYTES, _BLOCK_BYTES, _ANCHOR_BYTES)
     places = (origin // (_WIDE_BLOCK_BYTES // _BLOCK_BYTES), origin, distinct)
     fits = [total * width <= route_bytes for width in widths]
@@ -246,7 +245,7 @@ def _as_lists(key_name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Tabl
     starts = run_starts(keys)
     offsets = np.append(starts, len(keys)).astype(np.int32)
     lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
-    return pa.table({key_name: keys[starts], **lists})
+    return pa.table({key_name: keys[starts].astype(np.int32), **lists})
 
 
 def _flat(table: pa.Table, *names: str) -> list[np.ndarray]:
