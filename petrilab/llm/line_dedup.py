@@ -1,31 +1,39 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Lines are compared by their 64-bit hashes and lengths, so no text is shuffled until the deletions
-are applied.
+A line goes exactly if it lies in a long enough run of lines that an earlier document has too. Lines
+are compared by their 64-bit hashes and lengths, so no text is shuffled until the deletions are
+applied.
 
 1. Every line that several documents hold is given its frequency and its earliest holder.
 2. Wherever consecutive lines of a document all occur earlier and are long enough for a block, the
-   rarest of them pairs the document with its earliest holder. Rarity is relative to the lines
-   around, so boilerplate yields to the lines that identify a source, and yet no frequency is too
-   high: a million copies make a million pairs, each with the original.
+   rarest of them pairs the document with its earliest holder. Holders that precede another of the
+   lines cannot have the run and are passed over. Rarity is relative to the lines around, so
+   boilerplate yields to the lines that identify a source, and yet no frequency is too high: a
+   million copies make a million pairs, each with the original.
 3. The stretches of both documents around those lines are aligned by patience diff, and the aligned
-   blocks leave the later document. Quoting a long source thus costs only as much as the quotation.
+   blocks leave the later document, as do those that were moved or repeated. Quoting a long source
+   thus costs only as much as the quotation.
+4. A run that the partner turns out to lack is a new arrangement of old lines. It is hashed as if it
+   were one line, and leaves all but the earliest of the documents that have it.
 
 Lines end at LF, and blank lines neither match nor interrupt a block. "Earlier" means a smaller
 ``doc_id``: a null id is the latest, and rows with one id never delete from each other. All pairs
 are judged on the input. Null and empty texts stay as they are, and repeated rows are treated alike.
 """
 
+import hashlib
+from array import array
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrilab.functions.expressions import bind, once
-from petrilab.llm.patience import align
+from petrilab.llm.patience import Match, align
 from petrilab.llm.rows import KEY, join_back, keyed
 from petrilab.llm.udfs import row_function
 from petrilab.operators.partitioning import salted_join, spread
@@ -33,11 +41,25 @@ from petrilab.workspace import materialize
 
 MIN_BLOCK_CHARS = 100
 
+# Runs further apart than this many lines are aligned separately, which keeps the work linear.
+_MAX_GAP = 32
+
 _LINE = ["rank", "number", "hash", "chars"]
+_BLOCK = ["first_line", "last_line", "source_id", "source_line"]
 _STRETCHES = """array<struct<
-    partner: bigint, partner_digest: bigint, start: int, stop: int, first_rank: int, last_rank: int
+    partner: bigint, partner_digest: bigint, start: int, stop: int, first_rank: int, last_rank: int,
+    runs: array<struct<start: int, stop: int>>
 >>"""
-_BLOCKS = "array<struct<first_line: int, last_line: int, source_line: int>>"
+_OUTCOMES = "array<struct<first_line: int, last_line: int, source_line: int, lacking: binary>>"
+
+
+class _Pointer(NamedTuple):
+    """A run of lines, and the first and last rank at which the partner has the rarest of them."""
+
+    start: int
+    stop: int
+    first_rank: int
+    last_rank: int
 
 
 def remove_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
@@ -54,7 +76,7 @@ def find_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
     """For every row: ``doc_id``, the remaining ``text``, ``n_removed_lines`` and the ``blocks``.
 
     A block gives its ``first_line`` and ``last_line``, from 0, and the ``source_id`` and
-    ``source_line`` at which the earlier document has it. Blocks from different sources may overlap.
+    ``source_line`` at which the earlier document has it. Blocks may overlap.
     """
     return _with_blocks(docs, min_block_chars).select(
         "row.doc_id",
@@ -78,16 +100,44 @@ def _with_blocks(docs: DataFrame, min_block_chars: int) -> DataFrame:
     )
     start = F.greatest(F.col("first_rank") - F.size("lines"), F.lit(0))
     around = F.slice("source", start + 1, F.col("last_rank") + F.size("lines") - start)
-    aligned = row_function(_aligned_blocks, _BLOCKS, min_chars=min_block_chars)
-    block = F.struct("first_line", "last_line", F.col("partner").alias("source_id"), "source_line")
-    blocks = (
+    compare = row_function(_compared, _OUTCOMES, min_chars=min_block_chars)
+    outcomes = materialize(
         salted_join(pairs, sources, partner, "doc")
-        .select(*KEY, "partner", "lines", once(around).alias("around"))
-        .select(*KEY, "partner", F.inline(aligned("lines", "around")))
+        .select(*KEY, "partner", "lines", "runs", once(around).alias("around"))
+        .select(*KEY, "partner", F.inline(compare("lines", "runs", "around")))
+        .withColumnRenamed("partner", "source_id")
+    )
+    aligned = outcomes.filter(F.col("lacking").isNull()).select(*KEY, *_BLOCK)
+    blocks = aligned.union(_rearranged(outcomes)).filter(F.col("source_id") < F.col("doc"))
+    return join_back(keyed(docs), _outermost(blocks), "left")
+
+
+def _rearranged(outcomes: DataFrame) -> DataFrame:
+    """The runs that their partners lack, each as a block of the earliest document that has it.
+
+    That document is among them: had it been first with any of the lines, it would be the partner.
+    """
+    runs = outcomes.filter(F.col("lacking").isNotNull()).drop("source_id", "source_line")
+    first = F.min(F.struct("doc", "first_line"))
+    holders = materialize(
+        runs.groupBy("lacking")
+        .agg(F.count("*"), first.doc, first.first_line)
+        .toDF("lacking", "count", "source_id", "source_line")
+        .filter(F.col("count") > 1)
+    )
+    return salted_join(runs, holders, ["lacking"], "doc", key_counts=holders).select(*KEY, *_BLOCK)
+
+
+def _outermost(blocks: DataFrame) -> DataFrame:
+    """Per document, the sorted ``blocks`` that lie within no other."""
+    along = Window.partitionBy(*KEY).orderBy("first_line", F.desc("last_line"), *_BLOCK[2:])
+    reach = F.max("last_line").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        blocks.withColumn("reach", F.coalesce(reach, F.lit(-1)))
+        .filter(F.col("reach") < F.col("last_line"))
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(block)).alias("blocks"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_BLOCK))).alias("blocks"))
     )
-    return join_back(keyed(docs), blocks, "left")
 
 
 def _filled_lines(docs: DataFrame) -> DataFrame:
@@ -126,14 +176,14 @@ def _copied_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         salted_join(lines, holders, ["hash", "chars"], "doc", key_counts=holders)
-        .filter(F.col("first.doc") < F.col("doc"))
+        .filter(F.struct("first.doc", "first.digest") < F.struct(*KEY))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(line)).alias("lines"))
     )
 
 
 def _pairs(copied: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each document with each ``partner``, and the stretch of its ``lines`` that points there."""
+    """Each document with each ``partner``, a stretch of its ``lines`` and the ``runs`` to seek."""
     nominate = row_function(_partner_stretches, _STRETCHES, min_chars=min_block_chars)
     return (
         copied.filter(F.aggregate("lines.chars", F.lit(0), lambda a, b: a + b) >= min_block_chars)
@@ -143,16 +193,22 @@ def _pairs(copied: DataFrame, min_block_chars: int) -> DataFrame:
 
 
 def _partner_stretches(lines: list[tuple], min_chars: int) -> list[tuple]:
-    """Each partner, with the bounds of the lines that point to it and of their ranks in it."""
-    pointers = defaultdict(list)
-    for start, stop in _shortest_blocks(lines, min_chars):
-        rarest = min(lines[start:stop], key=lambda line: (line.frequency, -line.holder))
-        bounds = start, stop, rarest.first_rank, rarest.last_rank
-        pointers[rarest.holder, rarest.holder_digest].append(bounds)
-    return [
-        (*partner, *(widest(side) for widest, side in zip((min, max, min, max), zip(*bounds))))
-        for partner, bounds in pointers.items()
-    ]
+    """The stretches of lines whose runs point to one partner, with their ranks' bounds in it."""
+    stretches = defaultdict(list)
+    for start, stop in sorted(set(_shortest_blocks(lines, min_chars))):
+        rarest = max(lines[start:stop], key=lambda x: (x.holder, x.holder_digest, -x.frequency))
+        own = stretches[rarest.holder, rarest.holder_digest]
+        if not own or start > own[-1][-1].stop + _MAX_GAP:
+            own.append([])
+        own[-1].append(_Pointer(start, stop, rarest.first_rank, rarest.last_rank))
+    return [(*partner, *_spanned(some)) for partner, own in stretches.items() for some in own]
+
+
+def _spanned(pointers: list[_Pointer]) -> tuple:
+    """The bounds of the pointers on both sides, and their runs counted from the first."""
+    starts, stops, first_ranks, last_ranks = zip(*pointers)
+    runs = [(start - starts[0], stop - starts[0]) for start, stop in zip(starts, stops)]
+    return starts[0], max(stops), min(first_ranks), max(last_ranks), runs
 
 
 def _shortest_blocks(lines: list[tuple], min_chars: int) -> Iterator[tuple[int, int]]:
@@ -169,14 +225,46 @@ def _shortest_blocks(lines: list[tuple], min_chars: int) -> Iterator[tuple[int,
                 yield start, at + 1
 
 
-def _aligned_blocks(lines: list[tuple], source: list[tuple], min_chars: int) -> list[tuple]:
-    matches = align(*([(line.hash, line.chars) for line in side] for side in (lines, source)))
-    pairs = [(step, lines[here], source[there]) for step, (here, there) in enumerate(matches)]
+def _compared(
+    lines: list[tuple], runs: list[tuple], source: list[tuple], min_chars: int
+) -> list[tuple]:
+    """The blocks that ``source`` has, with their line in it, and the hashed runs that it lacks."""
+    own, theirs = (tuple(line.hash for line in side) for side in (lines, source))
+    blocks = _aligned_blocks(lines, align(own, theirs), min_chars)
+    aligned_until = {at: stop for start, stop, _ in blocks for at in range(start, stop)}
+    unaligned = [run for run in runs if aligned_until.get(run.start, 0) < run.stop]
+    places = {theirs[a:b]: a for a, b in _shortest_blocks(source, min_chars)} if unaligned else {}
+
+    lacking, reach = [], 0
+    for start, stop in unaligned:
+        if stop <= reach:
+            continue
+        if (there := places.get(own[start:stop])) is None:
+            name = hashlib.md5(array("q", own[start:stop])).digest()
+            lacking.append((lines[start].number, lines[stop - 1].number, None, name))
+            continue
+        reach, end = stop, min(len(own), len(theirs) - there + start)
+        while (
+            reach < end
+            and lines[reach].rank == lines[reach - 1].rank + 1
+            and own[reach] == theirs[there + reach - start]
+        ):
+            reach += 1
+        blocks.append((start, reach, there))
+    return lacking + [
+        (lines[start].number, lines[stop - 1].number, source[there].number, None)
+        for start, stop, there in blocks
+    ]
+
+
+def _aligned_blocks(lines: list[tuple], matches: list[Match], min_chars: int) -> list[tuple]:
+    """The long enough runs of matches without a gap: start and stop here, and start there."""
+    pairs = [(step, here, there) for step, (here, there) in enumerate(matches)]
     blocks = []
-    for _, run in groupby(pairs, lambda pair: (pair[1].rank - pair[0], pair[2].rank - pair[0])):
+    for _, run in groupby(pairs, lambda pair: (lines[pair[1]].rank - pair[0], pair[2] - pair[0])):
         _, own, theirs = zip(*run)
-        if sum(line.chars for line in own) >= min_chars:
-            blocks.append((own[0].number, own[-1].number, theirs[0].number))
+        if sum(lines[at].chars for at in own) >= min_chars:
+            blocks.append((own[0], own[-1] + 1, theirs[0]))
     return blocks
 
 

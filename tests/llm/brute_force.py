@@ -5,7 +5,7 @@ import re
 import struct
 import zlib
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import combinations, groupby
 
 import xxhash
 
@@ -146,3 +146,21 @@ def overlapping_shifts(text: str | None, item: str | None, window: int = 13) ->
         for start in range(max(0, -shift), min(len(theirs), len(own) - shift) - window + 1)
         if len(same.intersection(range(start, start + window))) >= window - 3
     }
+
+
+def uncopied_lines(docs: list[tuple[int, str]], min_chars: int) -> list[list[str]]:
+    """Each text's non-blank lines that lie in no long enough run that a smaller id has too."""
+    filled = [[line for line in text.split("\n") if line.strip()] for _, text in docs]
+    first_holder: dict[tuple[str, ...], int] = {}
+    for (doc_id, _), lines in zip(docs, filled):
+        for start, stop in combinations(range(len(lines) + 1), 2):
+            if sum(map(len, run := tuple(lines[start:stop]))) >= min_chars:
+                first_holder[run] = min(doc_id, first_holder.get(run, doc_id))
+    remaining = []
+    for (doc_id, _), lines in zip(docs, filled):
+        gone = set()
+        for start, stop in combinations(range(len(lines) + 1), 2):
+            if first_holder.get(tuple(lines[start:stop]), doc_id) < doc_id:
+                gone.update(range(start, stop))
+        remaining.append([line for at, line in enumerate(lines) if at not in gone])
+    return remaining

@@ -1,12 +1,16 @@
 """Patience diff, and which blocks of lines leave which document."""
 
+import random
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from petrilab.llm.line_dedup import find_common_blocks, remove_common_blocks
 from petrilab.llm.patience import align
+from petrilab.sources.literals import small_table
+from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows
 
@@ -71,3 +75,40 @@ def test_many_quotations_of_one_long_source_are_each_aligned_in_place(spark, as_
     result = find_common_blocks(documents(spark, ["\n".join(lines), *quotations]), 20)
     found = result.filter("doc_id > 0").select("text", "blocks.source_line")
     assert_rows(found, [(f"own {at}", [at]) for at in range(0, 20_000, 2)])
+
+
+def test_blocks_that_were_moved_or_quoted_twice_all_go(spark):
+    cases = [
+        ([A, B, C], [A, B, C]),
+        ([C, "x", B, "y", A], ["x", "y"]),
+        ([A, "z", A, A], ["z"]),
+    ]
+    assert_deduplicated(spark, cases)
+
+
+def test_a_block_goes_even_if_each_of_its_lines_is_older_than_the_block(spark):
+    cases = [
+        (["home", "x"], ["home", "x"]),
+        (["y", "about"], ["y", "about"]),
+        (["home", "about", "first"], ["home", "about", "first"]),
+        (["second", "home", "", "about"], ["second"]),
+    ]
+    assert_deduplicated(spark, cases, min_block_chars=9)
+
+
+@pytest.mark.parametrize(("n_lines", "most_lines", "min_chars"), [(6, 12, 14), (400, 150, 7)])
+def test_exactly_the_runs_that_an_earlier_document_has_go(
+    spark, as_if_large, n_lines, most_lines, min_chars
+):
+    draw = random.Random(n_lines)
+    lines = ["", *(str(at).ljust(draw.randint(1, 8), ".") for at in range(n_lines))]
+    texts = [[]]
+    for _ in range(120):
+        own, quoted = draw.choices(lines, k=draw.randint(0, most_lines)), draw.choice(texts)
+        start = draw.randint(0, len(quoted))
+        texts.append(own[::2] + quoted[start : start + 8] + own[1::2])
+    docs = [(draw.randrange(80), "\n".join(text)) for text in texts]
+    table = small_table(spark, docs + docs[:5], "doc_id bigint, text string")
+    rows = remove_common_blocks(table, min_chars).collect()
+    wanted = [(doc[0], x) for doc, x in zip(docs, brute_force.uncopied_lines(docs, min_chars))]
+    assert sorted((row.doc_id, row.text.split()) for row in rows) == sorted(wanted + wanted[:5])
