@@ -21,7 +21,8 @@ def number_rows(
     rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 0
 ) -> DataFrame:
     """Add ``name``, which numbers all rows from ``start`` without gaps in the given order."""
-    ranged = _sorted_ranges(rows, order_by)
+    ordered = _ranges(rows, order_by).sortWithinPartitions(*order_by)
+    ranged = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
     sizes = ranged.groupBy("_series", "_range").agg(
         F.count("*").alias("size"), F.min("_row").alias("first_row")
     )
@@ -42,7 +43,7 @@ def running_totals(
 
     ``totals`` maps each new column to the column that it sums. Nulls are skipped.
     """
-    ranged = _sorted_ranges(rows, order_by, by)
+    ranged = materialize(_ranges(rows, order_by, by))
     subtotals = ranged.groupBy("_series", "_range").agg(
         *[F.sum(value).alias(name) for name, value in totals.items()]
     )
@@ -58,7 +59,7 @@ def running_totals(
         .filter(F.col("earlier_ranges") > 0)
         .drop("earlier_ranges")
     )
-    within_range = Window.partitionBy("_series", "_range").orderBy("_row")
+    within_range = Window.partitionBy("_range", "_series").orderBy(*order_by)
     sums = {
         name: _add_present(F.col("_carry")[name], running_sum(value, within_range))
         for name, value in totals.items()
@@ -66,7 +67,7 @@ def running_totals(
     return (
         ranged.join(F.broadcast(carried), ["_series", "_range"], "left")
         .withColumns(sums)
-        .drop("_series", "_range", "_row", "_carry")
+        .drop("_series", "_range", "_carry")
     )
 
 
@@ -96,21 +97,14 @@ def trailing_means(
     )
 
 
-def _sorted_ranges(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``_series``, ``_range`` and a ``_row`` number that is consecutive within a range.
+def _ranges(rows: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_series`` and the ``_range`` that each row falls in, without sorting the ranges.
 
-    There is one range per shuffle partition, which bounds the summaries that are broadcast. The
-    result is stored because range limits come from a sample and would differ between two passes.
+    There is one range per shuffle partition, which bounds the summaries that are broadcast. Store
+    the result, because range limits come from a sample and would differ between two passes.
     """
-    ordered = rows.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
-    marks = {
-        "_series": F.struct(*by) if by else F.lit(0),
-        "_range": F.spark_partition_id(),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return materialize(ordered.withColumns(marks))
+    marks = {"_series": F.struct(*by) if by else F.lit(0), "_range": F.spark_partition_id()}
+    return rows.repartitionByRange(*by, *order_by).withColumns(marks)
 
 
 def _along_ranges() -> WindowSpec:

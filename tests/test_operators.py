@@ -57,6 +57,13 @@ def test_running_totals_equal_a_single_window(long_series, by):
     assert_rows(split, tuples(long_series.withColumn("total", whole)))
 
 
+def test_running_totals_follow_a_falling_order_with_nulls(long_series):
+    order = [F.desc_nulls_first("series"), "id"]
+    whole = running_sum("value", Window.orderBy(*order))
+    split = ordering.running_totals(long_series, {"total": "value"}, order)
+    assert_rows(split, tuples(long_series.withColumn("total", whole)))
+
+
 @pytest.mark.parametrize(("by", "n"), [([], 7), (["series"], 3), ([], 1)])
 def test_trailing_means_equal_a_single_window(long_series, by, n):
     whole = trailing_mean("value", Window.partitionBy(*by).orderBy("time", "id"), n)
