@@ -183,7 +183,7 @@ def _copied_lines(lines: DataFrame) -> DataFrame:
 
 
 def _pairs(copied: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each document with each ``partner``, a stretch of its ``lines`` and the ``runs`` to seek."""
+    """Each stretch of a document's ``lines``, its ``partner`` and the ``runs`` to seek there."""
     nominate = row_function(_partner_stretches, _STRETCHES, min_chars=min_block_chars)
     return (
         copied.filter(F.aggregate("lines.chars", F.lit(0), lambda a, b: a + b) >= min_block_chars)

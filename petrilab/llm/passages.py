@@ -13,6 +13,7 @@ a route near 4 MiB of different passages at most and drops nothing.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ SHARD_BYTES = 8 * 2**20
 ROUTE_BYTES = 4 * 2**20
 
 _SECTION_BYTES = 2**20
+_BUNDLE_BYTES = 2**15
 _WIDE_BLOCK_BYTES = 2**16
 _BLOCK_BYTES = 2**11
 _ANCHOR_BYTES = 2**6
@@ -191,31 +193,48 @@ def _cut_passages(
 
 
 def _anchor_runs(shard: pa.Table, window: int, n_buckets: int) -> _Runs:
+    """The runs of all sections, which are hashed in bundles that fit the processor's cache."""
+    sizes = pc.binary_length(shard["data"]).to_numpy()
+    bundles = pairwise([*run_starts(np.cumsum(sizes) // _BUNDLE_BYTES), len(shard)])
+    runs = [_bundle_runs(shard["data"][a:b].to_pylist(), a, window, n_buckets) for a, b in bundles]
+    return _Runs(*map(np.concatenate, zip(*runs)))
+
+
+def _bundle_runs(sections: list[bytes], first_section: int, window: int, n_buckets: int) -> _Runs:
     """An anchor is numbered by its bucket and, in the low 32 bits, a tag within the bucket."""
     gram = (window + 1) // 2
-    starts, stops, hashes, edges = [], [], [], []
-    for data in shard["data"]:
-        symbols = np.frombuffer(data.as_buffer(), np.uint8).astype(np.uint64)
-        grams = _slide(symbols, gram, lambda head, tail: _scrambled(head) + tail) * _ODD
-        smallest = _slide(grams, window - gram + 1, np.minimum)
-        changes = run_starts(smallest)
-        starts.append(changes)
-        stops.append(np.append(changes[1:], len(smallest)))
-        hashes.append(smallest[changes])
-        edges.append(grams[changes] * _ODD + grams[stops[-1] - 1 + window - gram])
-
-    mixed = _scrambled(np.concatenate(hashes))
-    anchor = (((mixed >> 32) % n_buckets) << 32 | mixed & 0xFFFFFFFF).astype(np.int64)
-    section = np.repeat(np.arange(len(shard)), [len(changes) for changes in starts])
+    grams = _gram_hashes(b"".join(sections), gram)
+    smallest = _slide(grams, window - gram + 1, np.minimum)
+    ends = np.cumsum([len(data) for data in sections])
+    begins = np.append(0, ends[:-1])
+    is_start = np.append(True, smallest[1:] != smallest[:-1])
+    is_start[begins] = True
+    start = np.flatnonzero(is_start)
+    n_runs = np.diff(np.searchsorted(start, begins), append=len(start))
+    section = np.repeat(np.arange(len(sections)), n_runs)
+    # The windows that reach into the next section leave their runs, some of which become empty.
+    stop = np.clip(ends[section] - window + 1, start, np.append(start[1:], len(smallest)))
+
+    mixed = _scrambled(smallest[start])
+    anchor = (((mixed >> 32) % n_buckets) << 32 | mixed & 0xFFFFFFFF).view(np.int64)
+    surroundings = _scrambled(grams[start] * _ODD + grams[stop - 1 + window - gram])
     # Only periodic text keeps an anchor for long. Cutting it makes its length count as load.
-    whole, start, stop = _cut(np.concatenate(starts), np.concatenate(stops), 2 * window)
-    surroundings, is_sequel = _scrambled(np.concatenate(edges)), np.diff(whole, prepend=-1) == 0
-    return _Runs(section[whole], start, stop, anchor[whole], surroundings[whole], is_sequel)
+    whole, start, stop = _cut(start - begins[section], stop - begins[section], 2 * window)
+    section, is_sequel = first_section + section[whole], np.diff(whole, prepend=-1) == 0
+    return _Runs(section, start, stop, anchor[whole], surroundings[whole], is_sequel)
+
+
+def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
+    """A hash of every ``gram`` consecutive bytes, which are read up to eight at a time."""
+    width = min(gram, 8)
+    words = np.ndarray(len(data) - width + 1, "<u8", data + bytes(8), strides=1).copy()
+    words &= np.uint64(256**width - 1)
+    words *= _ODD
+    return _slide(_scrambled(words), gram, lambda head, tail: _scrambled(head) + tail, width)
 
 
-def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` consecutive values, doubling the width that is covered."""
-    covered = 1
+def _slide(values: np.ndarray, width: int, combine: Callable, covered: int = 1) -> np.ndarray:
+    """Combine values until each covers ``width`` places, doubling the width that is ``covered``."""
     while covered < width:
         step = min(covered, width - covered)
         values = combine(values[:-step], values[step:])
@@ -224,7 +243,10 @@ def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
-    return (values ^ (values >> 29)) * _ODD
+    mixed = values >> 29
+    mixed ^= values
+    mixed *= _ODD
+    return mixed
 
 
 def _cut(start: np.ndarray, stop: np.ndarray, most: np.ndarray | int) -> tuple[np.ndarray, ...]:

@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_WORD_BITS = 63
+
 
 class Repeat(NamedTuple):
     """A maximal repeat, whose occurrences are the suffixes from ``first`` up to ``stop``.
@@ -33,13 +35,14 @@ class EnhancedSuffixArray:
         symbols[ends - 1] = 256 + np.arange(len(texts))
 
         suffixes, prefix_ranks = _sorted_suffixes(symbols)
-        depths = _common_prefixes(suffixes, prefix_ranks)
+        turns = np.diff(symbols[suffixes - 1], append=-1) != 0
+        depths = _common_prefixes(suffixes, prefix_ranks, turns)
         depths[depths < min_length] = 0
-        turns = (symbols[suffixes - 1] != symbols[np.roll(suffixes, -1) - 1]) & (depths > 0)
+        turns &= depths > 0
         trees = np.cumsum(np.roll(depths, 1) == 0)
         kept = np.bincount(trees, turns)[trees] > 0
 
-        self.passages = np.searchsorted(ends, suffixes[kept], side="right")
+        self.passages = np.repeat(np.arange(len(texts)), sizes)[suffixes[kept]]
         self.offsets = suffixes[kept] - (ends - sizes)[self.passages]
         self._docs = docs[self.passages]
         self._depths = depths[kept]
@@ -89,10 +92,10 @@ def _sorted_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]
     prefix_ranks = [symbols]
     while True:
         ranks, width = prefix_ranks[-1], 2 ** (len(prefix_ranks) - 1)
-        pairs = ranks.astype(np.int64) << 32
+        rank_bits = int(ranks.max()).bit_length()
+        pairs = np.left_shift(ranks, rank_bits, dtype=np.int64)
         pairs[:-width] |= ranks[width:]
-        suffixes = np.argsort(pairs)
-        pairs = pairs[suffixes]
+        suffixes = _sort_in_place(pairs, 2 * rank_bits)
         is_new = pairs[1:] != pairs[:-1]
         if is_new.all():
             return suffixes, prefix_ranks
@@ -101,11 +104,40 @@ def _sorted_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]
         prefix_ranks.append(doubled)
 
 
-def _common_prefixes(suffixes: np.ndarray, prefix_ranks: list[np.ndarray]) -> np.ndarray:
-    """How many symbols each suffix shares with the next, found one binary digit at a time."""
-    here, there = suffixes[:-1].copy(), suffixes[1:].copy()
+def _sort_in_place(keys: np.ndarray, key_bits: int) -> np.ndarray:
+    """Sort ``keys`` and say where each came from.
+
+    Sorting numbers is several times faster than sorting places by them, so the places ride in the
+    spare bits if there are enough.
+    """
+    place_bits = len(keys).bit_length()
+    if key_bits + place_bits > _WORD_BITS:
+        places = np.argsort(keys)
+        keys[:] = keys[places]
+        return places
+    places = np.arange(len(keys))
+    keys <<= place_bits
+    keys |= places
+    keys.sort()
+    np.bitwise_and(keys, 2**place_bits - 1, out=places)
+    keys >>= place_bits
+    return places
+
+
+def _common_prefixes(
+    suffixes: np.ndarray, prefix_ranks: list[np.ndarray], turns: np.ndarray
+) -> np.ndarray:
+    """How many symbols each suffix shares with the next, found one binary digit at a time.
+
+    Only the ``turns`` are compared, the neighbours that follow different symbols. Any other match
+    ends where that of the symbol before it does (Kärkkäinen, Manzini and Puglisi, 2009).
+    """
+    compared = np.flatnonzero(turns[:-1])
+    here, there = suffixes[compared], suffixes[compared + 1]
     for level, ranks in reversed(list(enumerate(prefix_ranks))):
         steps = (ranks[here] == ranks[there]) * 2**level
         here += steps
         there += steps
-    return np.append(here - suffixes[:-1], 0)
+    match_ends = np.arange(len(suffixes))
+    match_ends[suffixes[compared]] = here
+    return np.maximum.accumulate(match_ends)[suffixes] - suffixes

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from petrilab.llm import suffix_arrays
 from petrilab.llm.passages import shared_passages
 from petrilab.llm.repeats import RepeatSearch, remove_repeats, repeat_groups
 from petrilab.llm.suffix_arrays import EnhancedSuffixArray
@@ -62,6 +63,17 @@ def test_the_interval_tree_gives_every_maximal_repeat_with_all_occurrences(texts
     assert found == brute_force.maximal_repeats(texts, min_length)
 
 
+def test_an_index_too_large_to_pack_its_places_finds_the_same_repeats(monkeypatch):
+    def repeats():
+        texts = [text.encode() for text in patchwork(3, 20)]
+        index = EnhancedSuffixArray(texts, np.arange(len(texts)), 20)
+        return index.passages.tolist(), index.offsets.tolist(), list(index.maximal_repeats())
+
+    packed = repeats()
+    monkeypatch.setattr(suffix_arrays, "_WORD_BITS", 0)
+    assert packed[-1] and repeats() == packed
+
+
 @pytest.mark.parametrize(
     "search",
     [
