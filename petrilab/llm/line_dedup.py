@@ -1,8 +1,7 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
 A line goes exactly if it lies in a long enough run of lines that an earlier document has too. Lines
-are compared by their 64-bit hashes and lengths, so no text is shuffled until the deletions are
-applied.
+are compared by their 64-bit hashes, so no text is shuffled until the deletions are applied.
 
 1. Every line that several documents hold is given its frequency and its earliest holder.
 2. Wherever consecutive lines of a document all occur earlier and are long enough for a block, the
