@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrilab.operators.partitioning import salted_join
-from petrilab.operators.terms import term_frequencies
 from petrilab.workspace import materialize
 
 # While it trains, MLlib keeps the vectors in one array and sends it to every executor.
 MAX_MODEL_ELEMENTS = 2**31 - 9
+# Texts are averaged in blocks of about this many words.
+WORDS_PER_BLOCK = 2**21
 
 
 @dataclass(frozen=True)
@@ -76,20 +78,39 @@ class WordVectors:
     def means(self, documents: DataFrame, key: str) -> DataFrame:
         """Per ``key`` with a known word: their number ``n_known`` and their mean ``vector``.
 
-        Rows that share a key count as one text.
+        Rows that share a key count as one text. The rows are dealt into blocks, and a word's vector
+        goes once to each block that uses it, however many of the block's rows do.
         """
-        known = salted_join(
-            term_frequencies(documents.select(key, "words")),
-            self.table.select("word", array_to_vector("vector").alias("vector")),
-            ["word"],
-            spread_by=key,
-            key_counts=self.table.withColumnRenamed("occurrences", "count"),
+        texts = materialize(
+            documents.select(F.col(key).alias("key"), "words")
+            .withColumn("n_words", F.size("words"))
+            .withColumn("row", F.monotonically_increasing_id())
+        ).filter(F.col("n_words") > 0)
+        n_blocks = 1 + (texts.agg(F.sum("n_words")).first()[0] or 0) // WORDS_PER_BLOCK
+        block = F.pmod(F.hash("row"), F.lit(n_blocks))
+        vectors = (
+            texts.select(block.alias("block"), F.explode("words").alias("word"))
+            .distinct()
+            .join(self.table.select("word", "vector"), "word")
         )
-        sums = known.groupBy(key).agg(
-            F.sum("tf").alias("n_known"),
-            vector_to_array(Summarizer.sum(known.vector, known.tf.cast("double"))).alias("vector"),
+        key_type = texts.schema["key"].dataType.simpleString()
+        block_sums = (
+            texts.select(block.alias("block"), "key", "words")
+            .repartitionById(n_blocks, "block")
+            .groupBy("block")
+            .cogroup(vectors.repartitionById(n_blocks, "block").groupBy("block"))
+            .applyInArrow(_sum_vectors, f"key {key_type}, n_known bigint, vector array<double>")
         )
-        return sums.withColumn("vector", F.transform("vector", lambda x: x / F.col("n_known")))
+        sums = block_sums.groupBy("key").agg(
+            F.sum("n_known").alias("n_known"), F.collect_list("vector").alias("parts")
+        )
+        total = F.aggregate(
+            F.slice("parts", 2, F.size("parts")),
+            F.col("parts")[0],
+            lambda so_far, part: F.zip_with(so_far, part, lambda x, y: x + y),
+        )
+        mean = F.transform(total, lambda x: x / F.col("n_known"))
+        return sums.select(F.col("key").alias(key), "n_known", mean.alias("vector"))
 
     def embed(self, documents: DataFrame, key: str, dimensions: int) -> DataFrame:
         """Each document's ``n_words``, the ``n_known`` that have a vector, and its ``vector``.
@@ -104,3 +125,27 @@ class WordVectors:
                 "vector": F.coalesce(diluted, F.array_repeat(F.lit(0.0), dimensions)),
             }
         )
+
+
+def _sum_vectors(texts: pa.Table, vectors: pa.Table) -> pa.Table:
+    """Per ``key`` of one block's ``texts``: how many words have ``vectors``, and their sum."""
+    words = texts["words"].combine_chunks()
+    keys = texts["key"].combine_chunks().dictionary_encode(null_encoding="encode")
+    found = pc.index_in(words.flatten(), vectors["word"].combine_chunks())
+    owners = keys.indices.take(pc.list_parent_indices(words)).filter(found.is_valid()).to_numpy()
+    order = np.argsort(owners, stable=True)
+    found = found.drop_null().to_numpy()[order].astype(np.intp)
+    present, starts, n_known = np.unique(owners[order], return_index=True, return_counts=True)
+
+    elements = vectors["vector"].combine_chunks().flatten().to_numpy()
+    dimensions = len(elements) // max(len(vectors), 1)
+    sums = np.empty((len(present), dimensions))
+    for at in range(dimensions):
+        sums[:, at] = np.add.reduceat(elements[at::dimensions].astype(np.float64)[found], starts)
+    return pa.table(
+        {
+            "key": keys.dictionary.take(present),
+            "n_known": n_known,
+            "vector": pa.ListArray.from_arrays(np.arange(len(sums) + 1) * dimensions, sums.ravel()),
+        }
+    )

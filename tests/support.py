@@ -48,6 +48,21 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Compute ``result``, and add up the uncompressed sizes of the shuffles in its final plan."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(i)) for i in range(step.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

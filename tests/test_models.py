@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from petrilab.models import areas, classifiers
+from petrilab.models import areas, classifiers, word_vectors
 from petrilab.models.areas import cluster_points
 from petrilab.models.clustering import cluster_documents
 from petrilab.models.components import PrincipalComponents
@@ -16,7 +16,7 @@ from petrilab.models.scoring import DenseNetwork, score_batches
 from petrilab.models.topics import TopicModel, fit_topical_vocabulary
 from petrilab.models.word_vectors import Training, WordVectors
 from petrilab.sources.literals import small_table
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, shuffled_bytes, tuples
 
 
 def documents(spark, *texts):
@@ -106,6 +106,27 @@ def test_word_vectors_of_tiny_vocabularies(spark, text, known):
     assert [(len(row[3]), any(row[3])) for row in embedded] == [(4, known > 0), (4, False)]
 
 
+def test_a_vector_is_not_shuffled_for_every_text_that_uses_it(spark, as_if_large):
+    vectors = np.random.default_rng(0).normal(size=(200, 100))
+    rows = [(f"w{at}", 1000, vector) for at, vector in enumerate(vectors.tolist())]
+    table = small_table(spark, rows, "word string, occurrences bigint, vector array<double>")
+    own_words = "transform(sequence(0, 19), n -> concat('w', (id + n) % 200)) AS words"
+    means = WordVectors(table).means(spark.range(2000).selectExpr("id", own_words), "id")
+    assert shuffled_bytes(means) < 2 * 2000 * vectors[0].nbytes
+    expected = [np.roll(vectors, -at, axis=0)[:20].mean(axis=0).tolist() for at in range(2000)]
+    assert_rows(means, [(at, 20, mean) for at, mean in enumerate(expected)])
+
+
+def test_rows_of_one_key_are_averaged_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "WORDS_PER_BLOCK", 8)
+    rows = [("a", 5, [3.0, 0.0]), ("b", 5, [0.0, 6.0])]
+    table = small_table(spark, rows, "word string, occurrences bigint, vector array<float>")
+    texts = [("x", ["a", "a", "c"]), ("x", ["b"]), (None, ["b"]), ("y", ["c"]), ("z", None)] * 9
+    corpus = small_table(spark, texts, "name string, words array<string>")
+    expected = [("x", 27, [2.0, 2.0]), (None, 9, [0.0, 6.0])]
+    assert_rows(WordVectors(table).means(corpus, "name"), expected)
+
+
 def test_roc_points_count_the_rows_from_each_threshold_up(spark):
     scores = [("a", 0.9, True), ("a", 0.5, True), ("a", 0.5, False), ("a", 0.1, False)]
     rows = small_table(spark, [*scores, ("b", 0.3, False)], "label string, p double, hit boolean")
