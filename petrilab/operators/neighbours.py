@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petrilab.functions.numbers import is_finite_vector
+from petrilab.operators.partitioning import salted_join
 from petrilab.operators.selection import top_per_key
+from petrilab.operators.term_vectors import Rarities, number_words, packed_counts
 from petrilab.operators.tiles import (
     TILE_ROWS,
     TileSearch,
     search_in_place,
     search_within_cells,
-    sparse_cosines,
     unit_rows,
 )
 from petrilab.workspace import materialize
@@ -131,30 +132,43 @@ def related_documents(
 
     A document lists all its words but the commonest, which together are too light to reach
     ``min_similarity``. Any two related documents therefore share a listed word (Bayardo, Ma and
-    Srikant, 2007).
+    Srikant, 2007). Its vector goes to each cell packed into a few bytes a word.
     """
-    term = F.struct("df", F.xxhash64("word").alias("term"), "weight")
+    weights = weights.filter(F.col("weight") > 0)
+    # A word of a single document counts towards its length but can relate it to nothing.
+    is_shared = F.col("df") > 1
+    words = number_words(weights.filter(is_shared))
+    numbered = salted_join(
+        weights,
+        words.select("word", "number"),
+        ["word"],
+        spread_by=document_id,
+        how="left",
+        key_counts=words.withColumnRenamed("df", "count"),
+    )
+    term = F.struct("df", F.xxhash64("word").alias("term"), "weight", "number", "tf")
     unit_terms = F.transform(
         "terms",
         lambda t: F.struct((t["weight"] / F.col("norm")).alias("weight"), t["term"].alias("term")),
     )
-    # A word of a single document counts towards its length but can relate it to nothing.
+    packed = F.struct("norm", packed_counts(F.col("number"), F.col("tf")).alias("counts"))
     vectors = materialize(
-        weights.filter(F.col("weight") > 0)
-        .repartition(document_id)
+        numbered.repartition(document_id)
         .groupBy(document_id)
         .agg(
             F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
-            F.sort_array(F.collect_list(F.when(F.col("df") > 1, term)), asc=False).alias("terms"),
+            F.sort_array(F.collect_list(F.when(is_shared, term)), asc=False).alias("terms"),
         )
-        .select(F.col(document_id).alias("id"), unit_terms.alias("vector"))
+        .withColumn("vector", unit_terms)
         .withColumn("listed", F.sort_array(_beyond_norm(min_similarity), asc=False)["term"])
+        .select(F.col(document_id).alias("id"), "norm", "terms.number", "terms.tf", "listed")
+        .select("id", packed.alias("vector"), "listed")
     )
 
     def ranking(depth: int) -> Column:
         return F.slice("listed", 1, depth)
 
-    search = TileSearch(k, sparse_cosines, min_similarity=min_similarity)
+    search = TileSearch(k, Rarities.of(words).cosines, min_similarity=min_similarity)
     deepest = vectors.agg(F.max(F.size("listed"))).first()[0] or 1
     depth = _sufficient_depth(vectors, ranking, deepest, search, Tolerance(share=min_share))
     n_listed = vectors.agg(F.sum(F.size(ranking(depth)))).first()[0] or 0

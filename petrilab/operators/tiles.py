@@ -23,6 +23,9 @@ TILE_ROWS = 2048
 # Cosines keep this many decimals, so that equal vectors tie wherever they lie in a product.
 _DECIMALS = 12
 _TERMS_PER_PRODUCT = 2048
+# A term that links at most this share of a tile's pairs is cheaper to add to just those pairs.
+_RARE_SHARE = 1 / 256
+_PAIRS_PER_STEP = 2**18
 
 Cosines = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
@@ -44,21 +47,34 @@ def sparse_cosines(vectors: pa.Array, queries: np.ndarray, members: np.ndarray)
     entries = pc.list_flatten(vectors)
     terms = entries.field("term").dictionary_encode().indices.to_numpy()
     rows = pc.list_parent_indices(vectors).to_numpy()
-    # Only a term that links a query to another member needs a column.
-    is_shared = np.bincount(terms) > 1
-    for selection in (queries, members):
-        is_shared &= np.bincount(terms, np.isin(rows, selection)) > 0
-    kept = is_shared[terms]
-    rows, weights = rows[kept], entries.field("weight").to_numpy()[kept]
-    columns = (np.cumsum(is_shared) - 1)[terms[kept]]
+    weights = entries.field("weight").to_numpy()
+    # Each entry's row among the queries and among the members, or -1.
+    places = np.full((2, len(vectors)), -1)
+    places[0, queries], places[1, members] = np.arange(len(queries)), np.arange(len(members))
+    as_query, as_member = places.take(rows, axis=1)
+
+    uses = np.bincount(terms)
+    holders = np.bincount(terms[as_member >= 0], minlength=len(uses))
+    links = np.bincount(terms[as_query >= 0], minlength=len(uses)) * holders * (uses > 1)
+    is_common = links > _RARE_SHARE * len(queries) * len(members)
+    is_rare = (links > 0) & ~is_common
 
     cosines = np.zeros((len(queries), len(members)))
-    width = np.count_nonzero(is_shared)
+    columns = np.where(is_common, np.cumsum(is_common) - 1, -1)[terms]
+    width = np.count_nonzero(is_common)
     for start in range(0, width, _TERMS_PER_PRODUCT):
         block = np.zeros((len(vectors), min(_TERMS_PER_PRODUCT, width - start)))
         inside = (columns >= start) & (columns < start + _TERMS_PER_PRODUCT)
         block[rows[inside], columns[inside] - start] = weights[inside]
         cosines += block[queries] @ block[members].T
+
+    asked, held = (np.flatnonzero(is_rare[terms] & (role >= 0)) for role in (as_query, as_member))
+    held, ends = held[np.argsort(terms[held])], np.cumsum(holders * is_rare)
+    for some in np.array_split(asked, 1 + links[is_rare].sum() // _PAIRS_PER_STEP):
+        n = holders[terms[some]]
+        partners = held[np.arange(n.sum()) + np.repeat(ends[terms[some]] - np.cumsum(n), n)]
+        pairs = np.repeat(as_query[some] * len(members), n) + as_member[partners]
+        np.add.at(cosines.reshape(-1), pairs, np.repeat(weights[some], n) * weights[partners])
     return cosines
 
 

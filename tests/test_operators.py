@@ -9,6 +9,7 @@ import tarfile
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import Window
@@ -21,10 +22,12 @@ from petrilab.operators.partitioning import salted_join
 from petrilab.operators.phrases import join_phrases
 from petrilab.operators.profiles import column_profile
 from petrilab.operators.reshape import long_to_wide, wide_to_long
+from petrilab.operators.term_vectors import Rarities, packed_counts
 from petrilab.operators.terms import tf_idf
+from petrilab.operators.tiles import sparse_cosines
 from petrilab.sources.literals import small_table
 from tests import brute_force
-from tests.support import assert_rows, tar, tar_gz, tuples
+from tests.support import assert_rows, shuffled_bytes, tar, tar_gz, tuples
 
 
 @pytest.fixture(scope="module")
@@ -258,6 +261,40 @@ def test_the_few_related_documents_are_found_through_their_lightest_words(spark,
     assert max(fullest_cells) < 300
 
 
+def test_related_documents_meet_with_a_few_bytes_for_each_word(spark):
+    own_words = "transform(sequence(1, 400), n -> concat('w', id DIV 2, 'x', n)) AS words"
+    weights = tf_idf(spark.range(60).selectExpr("id", own_words), "id")
+    found = neighbours.related_documents(weights, "id", k=5, min_similarity=0.2)
+    assert shuffled_bytes(found) < 8 * 60 * 400
+    assert_rows(found, [(at, 1, at ^ 1, 1.0) for at in range(60)])
+
+
+def test_packed_vectors_keep_numbers_and_counts_of_any_size(spark):
+    numbers, tfs = [2**40, 0, 128, 127], [1, 2**33, 127, 128]
+    rows = [(0, [], []), (1, numbers, tfs), (2, [], []), (3, [5], [1])]
+    table = small_table(spark, rows, "id int, numbers array<bigint>, tfs array<bigint>").coalesce(1)
+    counts = packed_counts(F.col("numbers"), F.col("tfs")).alias("counts")
+    packed = table.select("id", F.struct(F.lit(2.0).alias("norm"), counts).alias("vector"))
+    vectors = packed.toArrow().sort_by("id")["vector"].combine_chunks()
+    units = Rarities(np.array([0, 128]), np.array([2.0, 4.0])).unit_vectors(vectors).to_pylist()
+    assert [[tuple(entry.values()) for entry in unit] for unit in units] == [
+        [],
+        [(0, 2**33), (127, 128), (128, 254), (2**40, 2)],
+        [],
+        [(5, 1)],
+    ]
+
+
+def test_sparse_cosines_add_up_common_and_rare_terms():
+    generator = np.random.default_rng(0)
+    is_used = generator.random((1500, 3000)) < 20 / np.arange(1, 3001)
+    matrix = brute_force.unit(generator.random(is_used.shape) * is_used)
+    rows = [[{"term": at, "weight": row[at]} for at in np.flatnonzero(row)] for row in matrix]
+    queries, members = np.arange(1000), np.arange(400, 1500)
+    errors = sparse_cosines(pa.array(rows), queries, members) - matrix[queries] @ matrix[members].T
+    assert np.abs(errors[queries[:, None] != members]).max() < 1e-14
+
+
 def test_only_the_vectors_that_fall_short_search_deeper(spark, fullest_cells):
     generator = np.random.default_rng(2)
     matrix = generator.normal(size=(25, 32)).repeat(8, axis=0) + generator.normal(size=(200, 32))
