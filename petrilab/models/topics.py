@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import DenseMatrix
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petrilab.functions.expressions import bind
 from petrilab.models.features import term_counter, term_hasher
 from petrilab.operators.selection import first_per_key
 from petrilab.sources.literals import small_table
+from petrilab.workspace import materialize, scratch_scope
 
 # A word says something about subjects if it is in this many documents, but not in this share.
 MIN_DOCUMENTS = 3
 MAX_DOCUMENT_SHARE = 0.3
+# Of the Dirichlet priors on a document's topics and on a topic's terms.
+CONCENTRATION = 1.1
+
+# How often a document's mix is refined in each pass, and once the topics are learned.
+_LEARNING_STEPS = 5
+_FINAL_STEPS = 50
+# The topics start almost equal, so that the corpus pulls them apart rather than chance.
+_STARTING_NOISE = 1e-4
+# About this many term counts are worked on at once.
+_COUNTS_PER_BLOCK = 2**13
+_BLOCK_FIELDS = ("lengths", "terms", "counts")
+
+# Each document's number of different terms, and all their terms and counts end to end.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def fit_topical_vocabulary(documents: DataFrame, binary: bool = False) -> PipelineModel:
@@ -34,42 +51,74 @@ def fit_topical_vocabulary(documents: DataFrame, binary: bool = False) -> Pipeli
     return PipelineModel([hasher, every_word.fit(terms)])
 
 
+@dataclass(frozen=True)
+class Topics:
+    """The expected ``uses`` of every term, in one row per topic."""
+
+    uses: np.ndarray
+
+    def topicsMatrix(self) -> DenseMatrix:
+        """The uses as MLlib's topic models give them: a row per term and a column per topic."""
+        return DenseMatrix(*self.uses.T.shape, self.uses.ravel())
+
+    def chances(self) -> np.ndarray:
+        """Each topic's most probable distribution over the terms."""
+        smoothed = self.uses + (CONCENTRATION - 1)
+        return smoothed / smoothed.sum(axis=1, keepdims=True)
+
+    def heaviest(self, n: int) -> Iterator[tuple[int, int, int, float]]:
+        """The topic, place from 1, term and weight of each topic's ``n`` heaviest terms."""
+        for topic, uses in enumerate(self.uses):
+            for place, term in enumerate(np.argsort(-uses, stable=True)[:n].tolist(), start=1):
+                yield topic, place, term, float(uses[term] / uses.sum())
+
+
 @dataclass(frozen=True)
 class TopicModel:
     """Latent Dirichlet allocation, fitted by expectation maximisation."""
 
     vocabulary: PipelineModel
-    topics: LDAModel
+    topics: Topics
 
     @classmethod
     def fit(cls, documents: DataFrame, k: int, passes: int = 25, seed: int = 0) -> TopicModel:
-        """Learn ``k`` topics in ``passes``, each of which uses every document once."""
+        """Learn ``k`` topics in ``passes``, each of which uses every document once.
+
+        The documents stay where they lie; a pass shuffles only each task's sums per term.
+        """
+        if k < 2:
+            raise ValueError(f"a topic model needs at least 2 topics, not {k}")
         vocabulary = fit_topical_vocabulary(documents)
-        estimator = LDA(
-            featuresCol="counts",
-            k=k,
-            optimizer="em",
-            maxIter=passes,
-            docConcentration=[1.1],
-            topicConcentration=1.1,
-            seed=seed,
-        )
-        return cls(vocabulary, estimator.fit(vocabulary.transform(documents).select("counts")))
+        # Equally frequent terms are listed in no fixed order, so the start goes by their names.
+        _, ranks = np.unique(vocabulary.stages[-1].vocabulary, return_inverse=True)
+        noise = np.random.default_rng(seed % 2**64).normal(1, _STARTING_NOISE, (k, len(ranks)))
+        topics = Topics(noise.take(ranks, axis=1))
+        counted = vocabulary.transform(documents).select(*_terms_and_counts())
+        schema = ", ".join(f"{field} binary" for field in _BLOCK_FIELDS)
+        with scratch_scope():
+            blocks = materialize(counted.mapInArrow(_packed_blocks, schema))
+            for _ in range(passes):
+                topics = _improved(topics, blocks)
+        return cls(vocabulary, topics)
 
     def mixes(self, documents: DataFrame) -> DataFrame:
         """Replace ``words`` by ``topic_mix`` and ``top_topic``, the position of its largest share.
 
         A document without any word that the model knows gets equal shares.
         """
-        k = self.topics.getK()
-        mix = bind(
-            vector_to_array("topicDistribution"),
-            lambda shares: F.when(F.array_max(shares) > 0, shares).otherwise(F.lit([1 / k] * k)),
-        )
+        chances = documents.sparkSession.sparkContext.broadcast(self.topics.chances())
+
+        @F.arrow_udf("array<double>")
+        def mix(terms: pa.Array, counts: pa.Array) -> pa.Array:
+            parts = [_assign(x, chances.value, _FINAL_STEPS)[1] for x in _blocks(terms, counts)]
+            shares = np.hstack(parts).T + CONCENTRATION
+            shares /= shares.sum(axis=1, keepdims=True)
+            return pa.array(list(shares), pa.list_(pa.float64()))
+
         top_topic = F.array_position("topic_mix", F.array_max("topic_mix")) - 1
         return (
-            self.topics.transform(self.vocabulary.transform(documents))
-            .select(*documents.drop("words").columns, mix.alias("topic_mix"))
+            self.vocabulary.transform(documents)
+            .select(*documents.drop("words").columns, mix(*_terms_and_counts()).alias("topic_mix"))
             .withColumn("top_topic", top_topic.cast("int"))
         )
 
@@ -82,8 +131,7 @@ class TopicModel:
         terms = counter.vocabulary
         rows = [
             (topic, place, terms[index], weight)
-            for topic, indexes, weights in self.topics.describeTopics(n).collect()
-            for place, (index, weight) in enumerate(zip(indexes, weights), start=1)
+            for topic, place, index, weight in self.topics.heaviest(n)
         ]
         schema = "topic int, place int, term string, weight double"
         uses = (
@@ -94,3 +142,67 @@ class TopicModel:
             .count()
         )
         return first_per_key(uses, ["topic", "place"], [F.desc("count"), "word"]).drop("count")
+
+
+def _terms_and_counts() -> tuple[Column, Column]:
+    sparse = F.unwrap_udt("counts")
+    return sparse["indices"].alias("terms"), sparse["values"].alias("counts")
+
+
+def _blocks(terms: pa.Array, counts: pa.Array) -> Iterator[Block]:
+    """Whole documents in blocks of bounded size, beyond at most one longer document."""
+    lengths = terms.value_lengths()
+    _, starts = np.unique(np.cumsum(lengths.to_numpy()) // _COUNTS_PER_BLOCK, return_index=True)
+    for start, stop in pairwise([*starts, len(terms)]):
+        fields = lengths[start:stop], terms[start:stop].flatten(), counts[start:stop].flatten()
+        yield tuple(field.to_numpy().astype(np.int32) for field in fields)
+
+
+def _packed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block as one row of bytes, which the many passes read at little cost."""
+    for batch in batches:
+        for block in _blocks(*batch.columns):
+            yield pa.record_batch([[field.tobytes()] for field in block], list(_BLOCK_FIELDS))
+
+
+def _assign(block: Block, chances: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """How much of each term count, and of each document, falls to each topic (the rows)."""
+    lengths, terms, counts = block
+    filled = lengths[lengths > 0]
+    starts = np.cumsum(filled) - filled
+    likelihoods = chances.take(terms, axis=1)
+    totals = np.zeros((len(chances), len(filled)))
+    for _ in range(steps):
+        assigned = np.repeat(totals + (CONCENTRATION - 1), filled, axis=1)
+        assigned *= likelihoods
+        assigned *= counts / assigned.sum(axis=0)
+        totals = np.add.reduceat(assigned, starts, axis=1)
+    per_document = np.zeros((len(chances), len(lengths)))
+    per_document[:, lengths > 0] = totals
+    return assigned, per_document
+
+
+def _improved(topics: Topics, blocks: DataFrame) -> Topics:
+    """One pass: share out every term count among the ``topics``, and sum the shares per term."""
+    shape = topics.uses.shape
+    chances = blocks.sparkSession.sparkContext.broadcast(topics.chances())
+    names = [f"topic_{topic}" for topic in range(shape[0])]
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(shape)
+        for batch in batches:
+            for row in zip(*batch.columns):
+                block = tuple(np.frombuffer(field.as_buffer(), np.int32) for field in row)
+                assigned, _ = _assign(block, chances.value, _LEARNING_STEPS)
+                terms = block[1].astype(np.intp)
+                for sums, shares in zip(uses, assigned):
+                    np.add.at(sums, terms, shares)
+        seen = np.flatnonzero(uses.any(axis=0))
+        yield pa.record_batch([seen, *uses.take(seen, axis=1)], ["term", *names])
+
+    schema = ", ".join(["term bigint", *(f"{name} double" for name in names)])
+    terms, *sums = blocks.mapInArrow(tally, schema).groupBy("term").sum(*names).toArrow().columns
+    chances.destroy()
+    improved = np.zeros(shape)
+    improved[:, terms.to_numpy()] = [column.to_numpy() for column in sums]
+    return Topics(improved)

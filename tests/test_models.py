@@ -153,6 +153,20 @@ def test_topics_learn_from_every_document_in_a_single_pass(spark):
     assert uses.sum() == pytest.approx(6000) and uses.min() == pytest.approx(3)
 
 
+def test_topics_do_not_depend_on_where_the_documents_lie(spark):
+    own_words = "transform(sequence(1, 60), n -> concat('w', id % 4, 'x', (id + n) % 89)) AS words"
+
+    def mixes(partitions):
+        corpus = spark.range(0, 400, 1, partitions).selectExpr("id", own_words)
+        unknown = spark.range(400, 401).selectExpr("id", "array('unheard') AS words")
+        return TopicModel.fit(corpus, k=4, passes=5).mixes(corpus.union(unknown))
+
+    together = sorted(tuples(mixes(1)))
+    assert_rows(mixes(3).drop("top_topic"), [row[:2] for row in together], tolerance=1e-5)
+    assert together[400] == (400, [0.25] * 4, 0)
+    assert len({(at % 4, top_topic) for at, _, top_topic in together[:400]}) == 4
+
+
 def test_centres_that_do_not_settle_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(areas, "_MAX_ITERATIONS", 2)
     points = spark.range(20).selectExpr("double(id) AS a", "0D AS b")
