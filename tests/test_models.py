@@ -117,6 +117,16 @@ def test_a_vector_is_not_shuffled_for_every_text_that_uses_it(spark, as_if_large
     assert_rows(means, [(at, 20, mean) for at, mean in enumerate(expected)])
 
 
+def test_embedding_shuffles_about_one_vector_for_each_document(spark, as_if_large):
+    table = spark.range(200).selectExpr(
+        "concat('w', id) AS word", "1000L AS occurrences", "array_repeat(1D, 100) AS vector"
+    )
+    own_words = "transform(sequence(0, 19), n -> concat('w', (id + n) % 200)) AS words"
+    embedded = WordVectors(table).embed(spark.range(2000).selectExpr("id", own_words), "id", 100)
+    assert shuffled_bytes(embedded) < 2 * 2000 * 100 * 8
+    assert_rows(embedded, [(at, 20, 20, [1.0] * 100) for at in range(2000)])
+
+
 def test_rows_of_one_key_are_averaged_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(word_vectors, "WORDS_PER_BLOCK", 8)
     rows = [("a", 5, [3.0, 0.0]), ("b", 5, [0.0, 6.0])]
