@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,11 @@ from petrilab.workspace import materialize
 
 # While it trains, MLlib keeps the vectors in one array and sends it to every executor.
 MAX_MODEL_ELEMENTS = 2**31 - 9
-# Texts are averaged in blocks of about this many words.
-WORDS_PER_BLOCK = 2**21
+# Texts are averaged in blocks, which end at about this many words or this many different ones.
+WORDS_PER_BLOCK = 2**23
+DIFFERENT_WORDS_PER_BLOCK = 2**17
+# A block is numbered and summed in about this many slices, to keep the working arrays small.
+_SLICES_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -78,28 +83,33 @@ class WordVectors:
     def means(self, documents: DataFrame, key: str) -> DataFrame:
         """Per ``key`` with a known word: their number ``n_known`` and their mean ``vector``.
 
-        Rows that share a key count as one text. The rows are dealt into blocks, and a word's vector
-        goes once to each block that uses it, however many of the block's rows do.
+        Rows that share a key count as one text. The rows are cut into blocks where they lie, and
+        their words travel as numbers. A word's vector goes once to each block that uses it, however
+        many of the block's rows do.
         """
-        texts = materialize(
-            documents.select(F.col(key).alias("key"), "words")
-            .withColumn("n_words", F.size("words"))
-            .withColumn("row", F.monotonically_increasing_id())
-        ).filter(F.col("n_words") > 0)
-        n_blocks = 1 + (texts.agg(F.sum("n_words")).first()[0] or 0) // WORDS_PER_BLOCK
-        block = F.pmod(F.hash("row"), F.lit(n_blocks))
+        texts = documents.select(F.col(key).alias("key"), "words")
+        key_type = texts.schema["key"].dataType.simpleString()
+        numbered = materialize(
+            texts.mapInArrow(
+                partial(_number_words, WORDS_PER_BLOCK, DIFFERENT_WORDS_PER_BLOCK),
+                f"key {key_type}, words array<int>, turn int, n_seen int, new_words array<string>",
+            ).withColumn("task", F.spark_partition_id())
+        )
+        last_task, last_turn = numbered.agg(F.max("task"), F.max("turn")).fillna(0).first()
+        n_blocks = (last_task + 1) * (last_turn + 1)
+        block = F.col("turn") * (last_task + 1) + F.col("task")
         vectors = (
-            texts.select(block.alias("block"), F.explode("words").alias("word"))
-            .distinct()
-            .join(self.table.select("word", "vector"), "word")
+            numbered.select("*", F.posexplode("new_words").alias("at", "word"))
+            .select(block.alias("block"), (F.col("n_seen") + F.col("at")).alias("number"), "word")
+            .join(_narrowed(self.table.select("word", "vector")), "word")
+            .drop("word")
         )
-        key_type = texts.schema["key"].dataType.simpleString()
         block_sums = (
-            texts.select(block.alias("block"), "key", "words")
+            numbered.select(block.alias("block"), "key", "words")
             .repartitionById(n_blocks, "block")
             .groupBy("block")
             .cogroup(vectors.repartitionById(n_blocks, "block").groupBy("block"))
-            .applyInArrow(_sum_vectors, f"key {key_type}, n_known bigint, vector array<double>")
+            .applyInArrow(_sum_block, f"key {key_type}, n_known bigint, vector array<double>")
         )
         sums = block_sums.groupBy("key").agg(
             F.sum("n_known").alias("n_known"), F.collect_list("vector").alias("parts")
@@ -127,11 +137,62 @@ class WordVectors:
         )
 
 
+def _narrowed(table: DataFrame) -> DataFrame:
+    """``table`` with its vectors in single precision, as they are learned, if none changes."""
+    single = F.col("vector").cast("array<float>")
+    is_exact = table.filter(single != F.col("vector")).isEmpty()
+    return table.withColumn("vector", single) if is_exact else table
+
+
+def _slices(texts: pa.Table | pa.RecordBatch, n_words: int) -> Iterator[pa.Table | pa.RecordBatch]:
+    """``texts`` in runs of whole rows that hold about ``n_words`` words."""
+    sizes = pc.list_value_length(texts["words"]).to_numpy()
+    runs = (np.cumsum(sizes) - sizes) // n_words
+    _, starts, lengths = np.unique(runs, return_index=True, return_counts=True)
+    return map(texts.slice, starts, lengths)
+
+
+def _number_words(
+    max_words: int, max_different: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut one task's texts into blocks, one per ``turn``, and number the ``words`` within each.
+
+    The first row of a slice lists the slice's ``new_words``, whose numbers run on from ``n_seen``.
+    """
+    turn, n_words, seen = 0, 0, pa.array([], pa.string())
+    for batch in batches:
+        has_words = pc.greater(pc.list_value_length(batch["words"]), 0)
+        for texts in _slices(batch.filter(has_words), max_words // _SLICES_PER_BLOCK):
+            if n_words >= max_words or len(seen) >= max_different:
+                turn, n_words, seen = turn + 1, 0, seen[:0]
+            words, offsets = texts["words"].flatten(), texts["words"].offsets.to_numpy()
+            # Numbers are given in order of first use, so the words seen so far keep theirs.
+            coded = pa.concat_arrays([seen.cast(words.type), words]).dictionary_encode()
+            numbers, new_words = coded.indices[len(seen) :], coded.dictionary[len(seen) :]
+            all_in_first_row = np.sign(np.arange(len(offsets))) * len(new_words)
+            yield pa.record_batch(
+                {
+                    "key": texts["key"],
+                    "words": pa.ListArray.from_arrays(offsets - offsets[0], numbers),
+                    "turn": np.full(len(texts), turn, np.int32),
+                    "n_seen": np.full(len(texts), len(seen), np.int32),
+                    "new_words": pa.ListArray.from_arrays(all_in_first_row, new_words),
+                }
+            )
+            n_words, seen = n_words + len(words), coded.dictionary
+
+
+def _sum_block(texts: pa.Table, vectors: pa.Table) -> pa.Table:
+    """The sums of each slice of one block's ``texts``."""
+    slices = _slices(texts, WORDS_PER_BLOCK // _SLICES_PER_BLOCK)
+    return pa.concat_tables(_sum_vectors(some, vectors) for some in slices)
+
+
 def _sum_vectors(texts: pa.Table, vectors: pa.Table) -> pa.Table:
-    """Per ``key`` of one block's ``texts``: how many words have ``vectors``, and their sum."""
+    """Per ``key`` of numbered ``texts``: how many words have ``vectors``, and their sum."""
     words = texts["words"].combine_chunks()
     keys = texts["key"].combine_chunks().dictionary_encode(null_encoding="encode")
-    found = pc.index_in(words.flatten(), vectors["word"].combine_chunks())
+    found = pc.index_in(words.flatten(), vectors["number"].combine_chunks())
     owners = keys.indices.take(pc.list_parent_indices(words)).filter(found.is_valid()).to_numpy()
     order = np.argsort(owners, stable=True)
     found = found.drop_null().to_numpy()[order].astype(np.intp)

@@ -137,6 +137,40 @@ def test_rows_of_one_key_are_averaged_across_blocks(spark, monkeypatch):
     assert_rows(WordVectors(table).means(corpus, "name"), expected)
 
 
+def test_the_words_of_long_texts_are_not_shuffled_as_strings(spark, as_if_large):
+    table = spark.range(50).selectExpr("concat('word', id) AS word", "array(double(id)) AS vector")
+    own_words = "transform(sequence(1, 2000), n -> concat('word', (id + n) % 100)) AS words"
+    embedded = WordVectors(table).embed(spark.range(100).selectExpr("id", own_words), "id", 1)
+    assert shuffled_bytes(embedded) < 5 * 100 * 2000
+    assert_rows(embedded, [(at, 2000, 1000, [12.25]) for at in range(100)])
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_vectors_are_shuffled_in_the_precision_they_have(spark, as_if_large, precision):
+    vector = np.random.default_rng(0).normal(size=100).astype(precision)
+    table = spark.range(512).selectExpr("concat('w', id) AS word")
+    own_words = "transform(sequence(0, 511), n -> concat('w', n)) AS words"
+    embedding = WordVectors(table.withColumn("vector", F.lit(vector.tolist())).checkpoint())
+    means = embedding.means(spark.range(1).selectExpr("id", own_words), "id")
+    assert shuffled_bytes(means) < 3 * 512 * vector.nbytes
+    assert_rows(means, [(0, 512, vector.tolist())], tolerance=1e-13)
+
+
+@pytest.mark.parametrize(("n_words", "n_different"), [(64, 1000), (256, 10)])
+def test_means_do_not_depend_on_where_blocks_end(spark, monkeypatch, n_words, n_different):
+    monkeypatch.setattr(word_vectors, "WORDS_PER_BLOCK", n_words)
+    monkeypatch.setattr(word_vectors, "DIFFERENT_WORDS_PER_BLOCK", n_different)
+    random = np.random.default_rng(0)
+    vectors = {f"w{at}": random.normal(size=3).tolist() for at in range(30)}
+    choices = [*vectors, "unheard", "", None]
+    texts = [random.choice(choices, n).tolist() for n in [*range(12), 300] * 8]
+    table = small_table(spark, vectors.items(), "word string, vector array<double>")
+    corpus = small_table(spark, enumerate(texts), "id int, words array<string>").repartition(2)
+    known = [[vectors[word] for word in text if word in vectors] for text in texts]
+    expected = [(at, len(x), np.mean(x, axis=0).tolist()) for at, x in enumerate(known) if x]
+    assert_rows(WordVectors(table).means(corpus, "id"), expected)
+
+
 def test_roc_points_count_the_rows_from_each_threshold_up(spark):
     scores = [("a", 0.9, True), ("a", 0.5, True), ("a", 0.5, False), ("a", 0.1, False)]
     rows = small_table(spark, [*scores, ("b", 0.3, False)], "label string, p double, hit boolean")
